@@ -1,0 +1,68 @@
+"""Stored tables that take each micro-batch exactly once.
+
+After a stop Spark repeats the last batch under the same id. A table publishes that id together with the batch's rows,
+so it recognises the repeat, even when the stop came between the writes to two tables.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotelens.operators.ordering import first_rows
+from quotelens.sources.store import Table, day_of
+
+# The id under which a table is filled before its stream starts. Spark numbers batches from 0.
+SEED_BATCH = -1
+
+
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether the table already holds that batch."""
+    return table.version().progress.get("batch_id", SEED_BATCH - 1) >= batch_id
+
+
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows, unless an earlier attempt did."""
+    if not has_batch(table, batch_id):
+        table.append(rows, batch_id=batch_id)
+
+
+class KeyedTable:
+    """A table with one row per key that takes upserts and deletes.
+
+    A batch writes only the rows it changes, and readers take the newest row of each key. Once a day has collected
+    more than ``max_parts`` such writes they are folded into one, which bounds what a reader has to merge.
+    """
+
+    def __init__(self, table: Table, keys: Sequence[str], max_parts: int = 16) -> None:
+        self.table = table
+        self.keys = list(keys)
+        self._max_parts = max_parts
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``matching``, whose columns are among the keys."""
+        changes = self.table.read()
+        if matching is not None:
+            changes = changes.join(matching, matching.columns, "left_semi")
+        return self._newest(changes).drop("_batch_id", "_deleted")
+
+    def upsert(self, rows: DataFrame, batch_id: int, deleting: DataFrame | None = None) -> None:
+        """In one step, delete the keys in ``deleting`` and then insert or update ``rows``."""
+        changes = rows.withColumn("_deleted", F.lit(False))
+        if deleting is not None:
+            gone = deleting.select(*self.keys, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        append_once(self.table, changes.withColumn("_batch_id", F.lit(batch_id).cast("long")), batch_id)
+        self._compact()
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_rows(changes, self.keys, [F.desc("_batch_id"), "_deleted"]).where("NOT _deleted")
+
+    def _compact(self) -> None:
+        parts = Counter(map(day_of, self.table.version().parts))
+        crowded = {day for day, count in parts.items() if count > self._max_parts}
+        if crowded:
+            self.table.replace_days(self._newest(self.table.read(crowded)), crowded)
