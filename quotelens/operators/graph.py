@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.session import materialize
+from quotelens.session import materialize, rows_per_task
 
 # The first hops find most nodes and the later ones few, so later passes afford more hops before they are stored.
 _FIRST_PASS_HOPS = 4
@@ -59,8 +59,12 @@ def reachable(roots: DataFrame, edges: DataFrame, max_hops: int | None = None) -
             raise DepthLimitError(f"some nodes lie more than {max_hops} hops from their root")
         passes.append(found)
         frontier = found.where("open")
-        if frontier.isEmpty():
+        frontier_size = frontier.count()
+        if not frontier_size:
             return _union(passes).drop("open")
+        if frontier_size <= rows_per_task(roots.sparkSession):
+            # While the edges are small enough to broadcast, rows that lie by root need no shuffle between hops.
+            frontier = frontier.repartition("root")
         if len(passes) == _MAX_UNION_WIDTH:
             passes = [materialize(_union(passes))]
 

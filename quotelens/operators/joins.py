@@ -2,44 +2,40 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 200_000
-_MAX_SLICES = 4096
-_MAX_HOT_KEYS = 1000
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    *,
-    spread_by: str,
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """An inner or left equi-join that cuts the hottest keys of ``rows`` into slices for different tasks.
-
-    The rows of a hot key are spread by the hash of ``spread_by``, which a retried task reproduces, and only that
-    key's ``lookup`` rows are repeated per slice. The broadcast list of hot keys has a fixed maximum length; a key
-    beyond it is joined whole, where Spark's adaptive skew handling can still split it.
+from quotelens.session import rows_per_task, shuffle_partitions
+
+# Keys are counted in hash buckets, enough of them to tell a hot key from its neighbours.
+_BUCKETS_PER_PARTITION = 4
+_BUCKET_RANGE = (256, 65_536)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
+    """An inner or left equi-join that cuts the hot keys of ``rows`` into slices for different tasks.
+
+    One pass over the keys counts them in a fixed number of buckets. The rows of an overfull bucket are then spread by
+    the hash of ``spread_by``, which a retried task reproduces, and only that bucket's ``lookup`` rows are repeated.
     """
-    keys = list(keys)
-    hot = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(_MAX_HOT_KEYS)
-    )
-    slices = F.expr(f"least(coalesce(_slices, 1), {_MAX_SLICES})")
-    left = rows.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
-    right = lookup.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return left.drop("_slices").join(right.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
+    spark, keys = rows.sparkSession, list(keys)
+    fewest, most = _BUCKET_RANGE
+    buckets = min(max(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), fewest), most)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    slice_rows = max(rows_per_task(spark), 2 * sum(sizes.values()) / buckets)
+    hot = [f"{index}L, {math.ceil(size / slice_rows)}L" for index, size in sizes.items() if size > slice_rows]
+    if not hot:
+        return rows.join(lookup, keys, how)
+
+    slices = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
+    left = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
+    right = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return left.join(right, [*keys, "_slice"], how).drop("_slice")
 
 
 def as_of_join(days: DataFrame, series: DataFrame, day: str, series_day: str, *, same_day: bool) -> DataFrame:

@@ -1,68 +1,85 @@
 """Matching of quotes to securities by CUSIP, or ISIN, or ticker.
 
-Spark can run a join on "this or that" only by comparing all pairs. Here each distinct spelling, that is each
-combination of identifiers that dealers wrote, is resolved once through an equi-join, and the quotes then take their
-answer from a second equi-join on the spelling.
+Spark can run a join on "this or that" only by comparing all pairs. Here it is one equi-join: each side gets a key for
+every set of ways in which it could match, and a security's matching alias rows are counted by inclusion and exclusion
+(those that match in one way, less those in two, plus those in all three). A quote therefore meets a security at most
+seven times, however many aliases that security has.
 """
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import TICKER_PARTS
 from quotelens.operators.joins import salted_join
+from quotelens.session import broadcast_bytes, materialize
 
 IDENTIFIERS = ("cusip", "isin", *TICKER_PARTS)
 
-# The ways to match and the columns that each compares. Their order of precedence is also their alphabetical order.
+# The ways to match, in order of precedence, and the columns that each compares.
 _WAYS = {"CUSIP": ("cusip",), "ISIN": ("isin",), "TICKER": TICKER_PARTS}
 
+# The memory that an index row takes beside its two texts.
+_ROW_OVERHEAD_BYTES = 64
 
-def _match_key(ways: tuple[str, ...]) -> str:
-    """SQL for the key on which two rows agree in all of ``ways``; null if the row lacks one of those identifiers."""
-    compared = [name for way in ways for name in _WAYS[way]]
-    present = " AND ".join(f"{name} <> ''" for name in compared)
-    key = ", ".join(name if name in compared else f"'' AS {name}" for name in IDENTIFIERS)
-    sign = 1 if len(ways) % 2 else -1
-    return f"if({present}, struct(struct({key}) AS match_key, '{ways[0]}' AS way, {sign} AS sign), NULL)"
 
+def _way_key(way: str) -> str:
+    """SQL for what one way compares, as one text; null if the row lacks an identifier for it.
 
-def _with_match_keys(rows: DataFrame, owner: str) -> DataFrame:
-    subsets = (ways for size in range(len(_WAYS)) for ways in itertools.combinations(_WAYS, size + 1))
-    keys = ", ".join(map(_match_key, subsets))
-    return rows.selectExpr(owner, f"inline(array({keys}))").where("match_key IS NOT NULL")
-
-
-def spelling() -> Column:
-    """A row's five identifier columns as one value, in which nulls compare equal."""
-    return F.struct(*IDENTIFIERS)
-
+    Each identifier is followed by the way's initial and its own length, so rows with different identifiers never give
+    the same text, however many of these keys are strung together.
+    """
+    parts = (f"{name}, '{way[0]}', nullif(octet_length({name}), 0)" for name in _WAYS[way])
+    return f"concat({', '.join(parts)})"
 
-def resolve_spellings(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row (spelling, sec_id, copies, matched_by) per row of ``spellings`` and security that it names.
 
-    ``spellings`` holds the identifier columns and a unique column ``spelling``. ``copies`` is the number of the
-    security's alias rows that match in any way. It is counted by inclusion and exclusion (the matches in one way,
-    less those in two, plus those in all three), so the work per spelling does not grow with the number of aliases.
-    """
-    alias_counts = _with_match_keys(aliases, "sec_id").groupBy("match_key", "sec_id").count()
+def _with_match_keys(rows: DataFrame) -> DataFrame:
+    """One row per row and set of ways that it has identifiers for. Rows share a match_key if all those ways agree."""
+    keys = (
+        f"struct(concat({', '.join(f'_{way}' for way in ways)}) AS match_key,"
+        f" {list(_WAYS).index(ways[0])} AS way, {1 if len(ways) % 2 else -1} AS sign)"
+        for size in range(len(_WAYS))
+        for ways in itertools.combinations(_WAYS, size + 1)
+    )
     return (
-        _with_match_keys(spellings, "spelling")
-        .join(alias_counts, "match_key")
-        .groupBy("spelling", "sec_id")
-        .agg(F.expr("sum(sign * count) AS copies"), F.expr("min(way) AS matched_by"))
+        rows.selectExpr("*", *(f"{_way_key(way)} AS _{way}" for way in _WAYS))
+        .selectExpr("*", f"inline(array({', '.join(keys)}))")
+        .where("match_key IS NOT NULL")
+        .drop(*(f"_{way}" for way in _WAYS))
     )
 
 
-def match_quotes(quotes: DataFrame, aliases: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per quote and security that it names, with sec_id, copies and matched_by added.
-
-    With ``how="left"`` a quote that names no security stays, with nulls in those columns.
-    """
-    spellings = quotes.select(*IDENTIFIERS).distinct().withColumn("spelling", spelling())
-    resolved = resolve_spellings(spellings, aliases)
-    spelled = quotes.withColumn("spelling", spelling())
-    return salted_join(spelled, resolved, ["spelling"], how, spread_by="quote_id").drop("spelling")
+class AliasIndex:
+    """An alias table, stored once in the form that quotes are looked up in."""
+
+    def __init__(self, aliases: DataFrame) -> None:
+        counts = _with_match_keys(aliases).groupBy("match_key", "sec_id").agg(F.count("*").alias("alias_rows"))
+        self._counts = materialize(counts)
+        row_bytes = 2 * F.octet_length("match_key") + F.octet_length("sec_id") + _ROW_OVERHEAD_BYTES
+        self._bytes = self._counts.agg(F.sum(row_bytes)).first()[0] or 0
+
+    def hits(self, quotes: DataFrame) -> DataFrame:
+        """One or more rows per quote and security that it names, whose signed ``copies`` add up to those of ``match``.
+
+        A step that only sums copies, and takes least or greatest values, saves a shuffle by starting from these.
+        """
+        keyed = _with_match_keys(quotes)
+        if self._bytes <= broadcast_bytes(quotes.sparkSession):
+            joined = keyed.join(F.broadcast(self._counts), "match_key")
+        else:
+            joined = salted_join(keyed, self._counts, ["match_key"], "inner", spread_by="quote_id")
+        return joined.withColumn("copies", F.expr("sign * alias_rows")).drop("match_key", "sign", "alias_rows")
+
+    def match(self, quotes: DataFrame) -> DataFrame:
+        """One row per quote and security that it names.
+
+        Adds ``sec_id``, ``copies`` (how many of its alias rows match in any way) and ``matched_by`` (the first way in
+        which one does).
+        """
+        carried = (F.first(name).alias(name) for name in quotes.columns if name != "quote_id")
+        matched_by = F.get(F.lit(list(_WAYS)), F.min("way"))
+        by_match = self.hits(quotes).groupBy("quote_id", "sec_id")
+        return by_match.agg(F.sum("copies").alias("copies"), matched_by.alias("matched_by"), *carried)

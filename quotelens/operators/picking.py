@@ -11,24 +11,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import map_values
+from quotelens.operators.matching import AliasIndex
+from quotelens.operators.ordering import running_totals
+from quotelens.session import materialize, rows_per_task
 from quotelens.settings import ColorRules
 
 SECURITY_DAY = ("sec_id", "quote_date")
 STANDING = ("grade", "barred", "priority")
 
 
-def with_standing(matched: DataFrame, rules: ColorRules, min_confidence: Column | None = None) -> DataFrame:
+def with_standing(matched: DataFrame, rules: ColorRules, threshold_column: str | None = None) -> DataFrame:
     """Add all that the first two steps need to know of a quote.
 
     ``grade`` is its confidence, capped at the threshold; an unknown confidence gets the top grade. ``barred`` marks a
-    distrusted dealer's quote that does not reach the threshold. ``priority`` is that of its bias. ``min_confidence``
-    replaces the rules' threshold by one that may differ from row to row.
+    distrusted dealer's quote that does not reach the threshold. ``priority`` is that of its bias. The threshold is
+    the rules' min_confidence, unless ``threshold_column`` gives each row its own.
     """
-    threshold = F.lit(rules.min_confidence) if min_confidence is None else min_confidence
+    threshold = F.col(threshold_column) if threshold_column else F.lit(rules.min_confidence)
     believed = F.coalesce(F.col("confidence") >= threshold, F.lit(False))
     return matched.withColumns(
         {
@@ -39,17 +42,17 @@ def with_standing(matched: DataFrame, rules: ColorRules, min_confidence: Column
     )
 
 
-def merge_levels(levels: DataFrame, keys: Sequence[str] = SECURITY_DAY) -> DataFrame:
-    """Combine price levels that were built from different sets of quotes."""
-    return levels.groupBy(*keys, *STANDING, "price").agg(
-        F.sum("copies").alias("copies"), F.sum("quotes").alias("quotes"), F.min("first").alias("first")
-    )
+def merge_levels(levels: DataFrame, keys: Sequence[str] = SECURITY_DAY, **totals: Column) -> DataFrame:
+    """Combine price levels that were built from different sets of quotes. ``totals`` are further aggregates."""
+    totals = {"copies": F.sum("copies"), "first": F.min("first"), **totals}
+    return levels.groupBy(*keys, *STANDING, "price").agg(*(total.alias(name) for name, total in totals.items()))
 
 
-def price_levels(graded: DataFrame, carry: Sequence[str] = (), keys: Sequence[str] = SECURITY_DAY) -> DataFrame:
+def price_levels(
+    graded: DataFrame, carry: Sequence[str] = (), keys: Sequence[str] = SECURITY_DAY, **totals: Column
+) -> DataFrame:
     """Merge quotes from ``with_standing`` into levels. ``first`` is a level's earliest quote, with ``carry``."""
-    first = F.struct("quote_time", "quote_id", *carry)
-    return merge_levels(graded.withColumns({"quotes": F.lit(1), "first": first}), keys)
+    return merge_levels(graded.withColumn("first", F.struct("quote_time", "quote_id", *carry)), keys, **totals)
 
 
 def _surviving(value: str) -> Column:
@@ -60,30 +63,36 @@ def _drop_unless(levels: DataFrame, keep: Column, step: str) -> DataFrame:
     return levels.withColumn("dropped_by", F.coalesce("dropped_by", F.when(~keep, step)))
 
 
+def _whole_day(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("price").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def confidence_filter(levels: DataFrame, keys: Sequence[str] = SECURITY_DAY) -> DataFrame:
     """Step 1: keep the day's top grade. A barred quote can set that grade but never survives itself."""
-    keep = (F.col("grade") == F.max("grade").over(Window.partitionBy(*keys))) & ~F.col("barred")
+    keep = (F.col("grade") == F.max("grade").over(_whole_day(keys))) & ~F.col("barred")
     return levels.withColumn("dropped_by", F.when(~keep, "CONFIDENCE"))
 
 
 def bias_filter(levels: DataFrame, keys: Sequence[str] = SECURITY_DAY) -> DataFrame:
     """Step 2: keep the survivors whose kind of quote has the best priority."""
-    best = F.min(_surviving("priority")).over(Window.partitionBy(*keys))
+    best = F.min(_surviving("priority")).over(_whole_day(keys))
     return _drop_unless(levels, F.col("priority") == best, "BIAS")
 
 
+def _keep_median(totalled: DataFrame) -> DataFrame:
+    excess = "2 * greatest(weight_before, weight_total - weight_before - copies) - weight_total"
+    marked = totalled.withColumn("middle", F.expr(f"dropped_by IS NULL AND {excess} <= 0"))
+    return _drop_unless(marked, F.expr(f"{excess} < 0"), "MEDIAN").drop("weight_before", "weight_total")
+
+
 def median_filter(levels: DataFrame, keys: Sequence[str] = SECURITY_DAY) -> DataFrame:
     """Step 3: keep the survivors' median price, each quote counted ``copies`` times.
 
     ``middle`` marks the levels that hold a middle price. Where two do, the median lies between them and neither stays.
     """
-    by_price = Window.partitionBy(*keys).orderBy("price")
-    weight = F.sum(_surviving("copies"))
-    through = weight.over(by_price.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = weight.over(by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    larger_side = F.greatest(through - F.col("copies"), total - through)
-    marked = levels.withColumn("_excess", 2 * larger_side - total).withColumn("middle", _surviving("_excess") <= 0)
-    return _drop_unless(marked, F.col("_excess") < 0, "MEDIAN").drop("_excess")
+    weight, day = F.sum(_surviving("copies")), _whole_day(keys)
+    before = weight.over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("copies")
+    return _keep_median(levels.withColumns({"weight_before": before, "weight_total": weight.over(day)}))
 
 
 def first_quote(levels: DataFrame, keys: Sequence[str] = SECURITY_DAY) -> DataFrame:
@@ -91,13 +100,40 @@ def first_quote(levels: DataFrame, keys: Sequence[str] = SECURITY_DAY) -> DataFr
     return levels.where(F.col("dropped_by").isNull()).select(*keys, "price", "first.*")
 
 
-def judge_levels(levels: DataFrame, keys: Sequence[str] = SECURITY_DAY) -> DataFrame:
-    """Apply the first three steps, which share one shuffle."""
+def _judge_in_windows(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
     return median_filter(bias_filter(confidence_filter(levels, keys), keys), keys)
 
 
+def _judge_in_slices(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same steps for crowded days: the first two on one level per standing, the median over slices of prices."""
+    standings = levels.groupBy(*keys, *STANDING).agg(F.min("price").alias("price"))
+    verdicts = materialize(bias_filter(confidence_filter(standings, keys), keys).drop("price"))
+    weighed = levels.join(verdicts, [*keys, *STANDING]).withColumn("_weight", _surviving("copies"))
+    return _keep_median(running_totals(weighed.fillna({"_weight": 0}), keys, "price", "_weight")).drop("_weight")
+
+
+def judge_levels(levels: DataFrame, source: DataFrame, keys: Sequence[str] = SECURITY_DAY) -> DataFrame:
+    """Apply the first three steps, in one shuffle and sort.
+
+    Dealers quote in ticks, which bounds the levels of a day. That is checked on ``source``, a table that holds every
+    ``price`` of the levels and is cheaper to read. If it has too many, crowded days are found and split across tasks.
+    """
+    limit = rows_per_task(levels.sparkSession)
+    if source.agg(F.approx_count_distinct("price", rsd=0.1)).first()[0] <= limit:
+        return _judge_in_windows(levels, keys)
+    levels = materialize(levels)
+    crowded = materialize(levels.groupBy(*keys).count().where(F.col("count") > limit))
+    ordinary = _judge_in_windows(levels.join(crowded, list(keys), "left_anti"), keys)
+    return ordinary.unionByName(_judge_in_slices(levels.join(crowded, list(keys), "left_semi"), keys))
+
+
 def daily_picks(
-    matched: DataFrame, rules: ColorRules, carry: Sequence[str] = (), keys: Sequence[str] = SECURITY_DAY
+    eligible: DataFrame,
+    index: AliasIndex,
+    rules: ColorRules,
+    carry: Sequence[str] = (),
+    keys: Sequence[str] = SECURITY_DAY,
 ) -> DataFrame:
     """At most one row per security and day: the chosen quote's price, quote_time, quote_id and ``carry`` columns."""
-    return first_quote(judge_levels(price_levels(with_standing(matched, rules), carry, keys), keys), keys)
+    levels = price_levels(with_standing(index.hits(eligible), rules), carry, keys)
+    return first_quote(judge_levels(levels, eligible, keys), keys)

@@ -52,6 +52,12 @@ def rejected_quotes(quotes: DataFrame, rules: ColorRules) -> DataFrame:
     return quotes.withColumn("reason", rejection_reason(rules)).where(F.col("reason").isNotNull())
 
 
+def unused_quotes(quotes: DataFrame, matched: DataFrame, rules: ColorRules) -> DataFrame:
+    """The quotes that are absent from ``matched``, each with its ``reason``: a failed test, or else UNMATCHED."""
+    reason = F.coalesce(rejection_reason(rules), F.lit("UNMATCHED"))
+    return quotes.withColumn("reason", reason).join(matched.select("quote_id"), "quote_id", "left_anti")
+
+
 def lookback(quotes: DataFrame, run_day: date, lag_days: int) -> DataFrame:
     """The quotes that a run sees, both bounding midnights included. Other days of a feed stored by day stay unread."""
     first, last = lookback_bounds(run_day, lag_days)

@@ -6,17 +6,17 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.functions.dates import instant
 from quotelens.operators import aliases, color, pricing, universe
 from quotelens.operators.attributes import AttributeField, read_fields
 from quotelens.operators.layout import SheetField, read_layout
-from quotelens.operators.matching import match_quotes
+from quotelens.operators.matching import AliasIndex
 from quotelens.operators.picking import daily_picks
 from quotelens.operators.quotes import eligible_quotes, lookback
-from quotelens.session import materialize, scratch_path
+from quotelens.session import scratch_path
 from quotelens.settings import Settings
 from quotelens.sources.catalog import Catalog
 from quotelens.sources.store import Store
@@ -76,8 +76,12 @@ class Desk:
     @cached_property
     def aliases(self) -> DataFrame:
         """The identifiers under which dealers may quote each universe security."""
-        bond_info = self.tables["bond_info"]
-        return materialize(aliases.security_aliases(self.universe, self.closure, bond_info, self.master_tickers))
+        return aliases.security_aliases(self.universe, self.closure, self.tables["bond_info"], self.master_tickers)
+
+    @cached_property
+    def alias_index(self) -> AliasIndex:
+        """The aliases in the form that quotes are matched against."""
+        return AliasIndex(self.aliases)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -87,17 +91,17 @@ class Desk:
     def matched(self, biases: Sequence[str] | None = None) -> DataFrame:
         """The usable quotes, or only those of the given kinds, with the securities that they name."""
         quotes = self.eligible if biases is None else self.eligible.where(F.col("bias").isin(*biases))
-        return match_quotes(quotes, self.aliases)
+        return self.alias_index.match(quotes)
 
     def picks(self, *carry: str) -> DataFrame:
         """The chosen quote of each security and day, with its ``carry`` columns."""
-        return daily_picks(self.matched(), self.settings.color, carry)
+        return daily_picks(self.eligible, self.alias_index, self.settings.color, carry)
 
-    def accepted(self, eligible: DataFrame | None = None) -> DataFrame:
-        """The color records that all usable quotes give, or that ``eligible`` alone gives."""
+    def accepted(self, eligible: DataFrame) -> DataFrame:
+        """The color records that some usable quotes give when no others are seen."""
         rules = self.settings.color
-        matched = match_quotes(self.eligible if eligible is None else eligible, self.aliases)
-        return color.accepted_color(daily_picks(matched, rules, color.RECORD_INPUTS), self.traits, rules)
+        picks = daily_picks(eligible, self.alias_index, rules, color.RECORD_INPUTS)
+        return color.accepted_color(picks, self.traits, rules)
 
     def market_color(self, until: datetime | None = None) -> DataFrame:
         """Each security's best color of the run's lookback, as far as it was quoted by ``until``."""

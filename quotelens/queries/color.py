@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.operators import history
 from quotelens.operators.color import blotter, enrich
-from quotelens.operators.joins import distinct_days
-from quotelens.operators.matching import IDENTIFIERS, match_quotes
+from quotelens.operators.matching import IDENTIFIERS
 from quotelens.operators.picking import SECURITY_DAY
-from quotelens.operators.quotes import rejected_quotes
 from quotelens.plans.color_job import rebuild_history, run_color, run_intraday, trim_history
 from quotelens.plans.desk import Desk
 from quotelens.plans.loading import land_quotes
@@ -35,14 +33,14 @@ def color_job(spark: SparkSession, data_dir: str, settings: Settings = STANDARD)
 def color_intraday_reruns(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Run the Color job at 10:00, at 14:00 and at the close, each time on the history that the last run left."""
     desk = Desk.open(spark, data_dir, settings)
-    return run_intraday(desk, [datetime.combine(desk.settings.as_of, cutoff) for cutoff in INTRADAY_CUTOFFS])
+    return run_intraday(desk, [datetime.combine(settings.as_of, cutoff) for cutoff in INTRADAY_CUTOFFS])
 
 
 def color_history_rebuild(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Rebuild a lost history by replaying the business days from 15 days before the run day to the day after it."""
     desk = Desk.open(spark, data_dir, settings)
     before, after = (timedelta(days=days) for days in REBUILD_DAYS)
-    return rebuild_history(desk, desk.settings.as_of - before, desk.settings.as_of + after)
+    return rebuild_history(desk, settings.as_of - before, settings.as_of + after)
 
 
 def history_trim(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -54,7 +52,7 @@ def history_trim(spark: SparkSession, data_dir: str, settings: Settings = STANDA
 def eligible_quotes(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Store the usable quotes by day with their defaults filled, and set the others aside."""
     desk = Desk.open(spark, data_dir, settings)
-    return land_quotes(desk.tables["dealer_quotes"], desk.settings.color, desk.store)
+    return land_quotes(desk.tables["dealer_quotes"], settings.color, desk.store)
 
 
 def matched_quotes(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -86,7 +84,7 @@ def enriched_color(spark: SparkSession, data_dir: str, settings: Settings = STAN
 def accepted_color(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The daily picks as ranked color records, without other currencies and wholly implausible securities."""
     desk = Desk.open(spark, data_dir, settings)
-    return desk.accepted()
+    return desk.accepted(desk.eligible)
 
 
 def market_color(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -98,56 +96,53 @@ def market_color(spark: SparkSession, data_dir: str, settings: Settings = STANDA
 def color_band_outliers(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The daily picks outside the plausible price band, and which of them get through nonetheless."""
     desk = Desk.open(spark, data_dir, settings)
-    return color.band_outliers(desk.picks("contributor"), desk.traits, desk.settings.color)
+    return color.band_outliers(desk.picks("contributor"), desk.traits, settings.color)
 
 
 def quote_outcomes(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """For every quote, why it did or did not become its security's color of the day."""
     desk = Desk.open(spark, data_dir, settings)
-    rules = desk.settings.color
-    rejected = rejected_quotes(desk.tables["dealer_quotes"], rules)
-    return color.quote_outcomes(rejected, match_quotes(desk.eligible, desk.aliases, "left"), rules)
+    return color.quote_outcomes(desk.tables["dealer_quotes"], desk.alias_index, settings.color)
 
 
 def colorless_days(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The security-days that had quotes but gave no color, and the rule that emptied them."""
     desk = Desk.open(spark, data_dir, settings)
-    return color.colorless_days(desk.matched(), desk.settings.color)
+    return color.colorless_days(desk.eligible, desk.alias_index, settings.color)
 
 
 def confidence_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """How the daily picks would change under each confidence threshold from 6 to 10."""
     desk = Desk.open(spark, data_dir, settings)
-    return color.threshold_sweep(desk.matched(), desk.settings.color, SWEPT_THRESHOLDS)
+    return color.threshold_sweep(desk.eligible, desk.alias_index, settings.color, SWEPT_THRESHOLDS)
 
 
 def contributor_scorecard(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """How often each dealer's quotes match, get picked and agree with others; the basis for distrusting one."""
     desk = Desk.open(spark, data_dir, settings)
-    return color.contributor_scorecard(match_quotes(desk.eligible, desk.aliases, "left"), desk.settings.color)
+    return color.contributor_scorecard(desk.eligible, desk.alias_index, settings.color)
 
 
 def color_coverage(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Per sector and day, the share of the universe that ended up with usable color."""
     desk = Desk.open(spark, data_dir, settings)
-    days = distinct_days(desk.eligible, "quote_date")
-    return color.color_coverage(desk.universe, days, desk.matched(), desk.traits, desk.settings.color)
+    return color.color_coverage(desk.eligible, desk.alias_index, desk.universe, desk.traits, settings.color)
 
 
 def history_update_audit(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """What the Color job would do to each stored row: keep it, drop it as stale or push it out."""
     desk = Desk.open(spark, data_dir, settings)
-    settings = desk.settings
+    settings = settings
     return history.merge_audit(desk.tables["color_history"], desk.market_color(), settings.keep, settings.lag_days)
 
 
 def current_and_last_color(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each security's stored color for the pricing date, beside its last color of any other run."""
     desk = Desk.open(spark, data_dir, settings)
-    return history.current_and_last(desk.tables["color_history"], desk.settings.as_of)
+    return history.current_and_last(desk.tables["color_history"], settings.as_of)
 
 
 def color_age(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """How much stored color each universe security has, and how old its newest quote is."""
     desk = Desk.open(spark, data_dir, settings)
-    return color.color_age(desk.universe, desk.tables["color_history"], desk.settings.as_of)
+    return color.color_age(desk.universe, desk.tables["color_history"], settings.as_of)

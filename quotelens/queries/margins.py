@@ -30,7 +30,7 @@ def _training(desk: Desk, rows: DataFrame) -> DataFrame:
 def margin_suggestion_job(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Fit four models on the recently quoted rows and store each one's suggested margin for every row."""
     desk = Desk.open(spark, data_dir, settings)
-    return run_suggest(desk.tables["analyst_sheet"], desk.settings, desk.store).select(*_ROW, LABEL, *FEATURES, *PREDICTIONS)
+    return run_suggest(desk.tables["analyst_sheet"], settings, desk.store).select(*_ROW, LABEL, *FEATURES, *PREDICTIONS)
 
 
 def feature_medians(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -68,14 +68,14 @@ def margin_tree(spark: SparkSession, data_dir: str, settings: Settings = STANDAR
     """A margin for every sheet row from one unpruned regression tree."""
     desk = Desk.open(spark, data_dir, settings)
     rows = _features(desk)
-    predictions = tree_predictions(_training(desk, rows), rows, desk.settings.models.seed)
+    predictions = tree_predictions(_training(desk, rows), rows, settings.models.seed)
     return rows.join(predictions, "sheet_row").selectExpr(*_ROW, "prediction AS dm_tree")
 
 
 def margin_forest(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """A margin for every sheet row from a random forest."""
     desk = Desk.open(spark, data_dir, settings)
-    rows, rules = _features(desk), desk.settings.models
+    rows, rules = _features(desk), settings.models
     predictions = forest_predictions(_training(desk, rows), rows, rules.forest_trees, rules.seed)
     return rows.join(predictions, "sheet_row").selectExpr(*_ROW, "prediction AS dm_forest")
 
@@ -83,7 +83,7 @@ def margin_forest(spark: SparkSession, data_dir: str, settings: Settings = STAND
 def margin_adaboost(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """A margin for every sheet row from adaptively boosted shallow trees, and how many trees were kept."""
     desk = Desk.open(spark, data_dir, settings)
-    rows, rules = _features(desk), desk.settings.models
+    rows, rules = _features(desk), settings.models
     model = AdaBoostRegressor(rules.boosted_trees, seed=rules.seed).fit(_training(desk, rows))
     scored = model.transform(rows).selectExpr(*_ROW, "prediction AS dm_adaboost")
     return scored.withColumn("tree_count", F.lit(len(model.trees)))
@@ -93,20 +93,20 @@ def margin_linear_by_sector(spark: SparkSession, data_dir: str, settings: Settin
     """A margin for every row from a linear model of its own sector, with that sector's own medians."""
     desk = Desk.open(spark, data_dir, settings)
     sheet = desk.tables["analyst_sheet"].dropna(subset="sector")
-    rows = features.group_features(sheet, "sector", desk.settings.as_of.year)
+    rows = features.group_features(sheet, "sector", settings.as_of.year)
     return suggest_by_sector(_training(desk, rows), rows).select("sheet_row", "sector", "training_rows", "dm_linear")
 
 
 def margin_holdout_comparison(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The four models' errors on securities that they were not fitted on."""
     desk = Desk.open(spark, data_dir, settings)
-    return evaluation.holdout_comparison(_training(desk, _features(desk)), desk.settings.models)
+    return evaluation.holdout_comparison(_training(desk, _features(desk)), settings.models)
 
 
 def margin_walk_forward(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The linear model's error on each day's labels when it is fitted on the week before."""
     desk = Desk.open(spark, data_dir, settings)
-    rules = desk.settings.models
+    rules = settings.models
     labelled = features.labelled_rows(_features(desk), rules)
     return evaluation.walk_forward(desk.tables["analyst_sheet"], labelled, rules.train_days)
 

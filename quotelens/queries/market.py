@@ -14,7 +14,7 @@ from quotelens.settings import Settings
 
 
 def _plausible_color(desk: Desk) -> DataFrame:
-    return desk.accepted().where("NOT outlier")
+    return desk.accepted(desk.eligible).where("NOT outlier")
 
 
 def mark_moves(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -70,7 +70,7 @@ def spread_curve(spark: SparkSession, data_dir: str, settings: Settings = STANDA
     """Weekly spread quartiles by original rating and average life, for pricing tranches that nobody quoted."""
     desk = Desk.open(spark, data_dir, settings)
     picks = with_rating_and_currency(desk.picks("spread_bid", "wal"), desk.described)
-    return market.spread_curve(picks, desk.settings.color.currency)
+    return market.spread_curve(picks, settings.color.currency)
 
 
 def auction_results(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -88,7 +88,7 @@ def rolling_liquidity(spark: SparkSession, data_dir: str, settings: Settings = S
 def approx_price_quantiles(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Estimated tails and middle of the quoted prices per sector and day, to check the price band against."""
     desk = Desk.open(spark, data_dir, settings)
-    return estimates.price_quantiles(desk.matched(), desk.universe, desk.settings.color.band)
+    return estimates.price_quantiles(desk.matched(), desk.universe, settings.color.band)
 
 
 def approx_dealer_breadth(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:

@@ -61,7 +61,7 @@ def price_snapshot(spark: SparkSession, data_dir: str, settings: Settings = STAN
 def price_challenges(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Per sector, the 25 securities whose desk price lies furthest from the day's color."""
     desk = Desk.open(spark, data_dir, settings)
-    of_run = (F.col("market_date") == desk.settings.as_of) & (F.col("batch") == desk.settings.batch)
+    of_run = (F.col("market_date") == settings.as_of) & (F.col("batch") == settings.batch)
     return marks.price_challenges(sheet_archive(desk.priced.where(of_run), desk.tables["color_history"]))
 
 

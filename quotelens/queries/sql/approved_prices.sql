@@ -1,8 +1,6 @@
 -- The price rows of approved securities.
 SELECT
     sec_id, sec_id_type, sector, market_date, nullif(batch, '') AS batch,
-    if(isnan(price_bid), NULL, price_bid) AS price_bid,
-    if(isnan(price_ask), NULL, price_ask) AS price_ask,
-    if(isnan(wal), NULL, wal) AS wal
+    try_cast(replace(COLUMNS('^(price_bid|price_ask|wal)$')::VARCHAR, 'nan', '') AS DOUBLE)
 FROM prices
 JOIN approved_securities USING (sec_id, sec_id_type)

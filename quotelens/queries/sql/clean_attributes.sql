@@ -1,3 +1,6 @@
 -- The attribute store with empty text and NaN as null.
-SELECT * REPLACE (nullif(string_value, '') AS string_value, if(isnan(float_value), NULL, float_value) AS float_value)
+SELECT * REPLACE (
+    nullif(string_value, '') AS string_value,
+    try_cast(replace(float_value::VARCHAR, 'nan', '') AS DOUBLE) AS float_value
+)
 FROM security_attributes

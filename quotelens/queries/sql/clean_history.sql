@@ -2,7 +2,5 @@
 SELECT
     row_no, quote_date, run_date, bias_rank,
     nullif(COLUMNS('^(sec_id|message_id|comment_text|ticker|bias|source_name)$'), ''),
-    if(isnan(bid), NULL, bid) AS bid,
-    if(isnan(ask), NULL, ask) AS ask,
-    if(isnan(px), NULL, px) AS px
+    try_cast(replace(COLUMNS('^(bid|ask|px)$')::VARCHAR, 'nan', '') AS DOUBLE)
 FROM color_history

@@ -2,9 +2,6 @@
 SELECT
     sheet_row, market_date, quote_date, reinv_end_year,
     nullif(COLUMNS('^(sec_id|sector|bias)$'), ''),
-    if(isnan(new_dm), NULL, new_dm) AS new_dm,
-    if(isnan(wal), NULL, wal) AS wal,
-    if(isnan(floater_margin), NULL, floater_margin) AS floater_margin,
-    if(isnan(market_value_oc), NULL, market_value_oc) AS market_value_oc,
+    try_cast(replace(COLUMNS('^(new_dm|wal|floater_margin|market_value_oc)$')::VARCHAR, 'nan', '') AS DOUBLE),
     nullif(regexp_extract(manager_tier, '[0-9]\z'), '')::DOUBLE AS tier
 FROM analyst_sheet

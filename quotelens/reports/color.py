@@ -6,22 +6,25 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import first_label
 from quotelens.operators import picking
 from quotelens.operators.color import flag_outliers
-from quotelens.operators.joins import each_day, salted_join
+from quotelens.operators.joins import distinct_days, each_day, salted_join
+from quotelens.operators.matching import AliasIndex
 from quotelens.operators.ordering import exact_quantiles
 from quotelens.operators.picking import SECURITY_DAY, STANDING
+from quotelens.operators.quotes import eligible_quotes, unused_quotes
 from quotelens.operators.universe import by_sector
 from quotelens.session import materialize
 from quotelens.settings import ColorRules
 
 
-def _judged_levels(matched: DataFrame, rules: ColorRules) -> DataFrame:
-    return picking.judge_levels(picking.price_levels(picking.with_standing(matched, rules)))
+def _picked_price() -> Column:
+    """Of a day's judged levels, the price that is left, if any."""
+    return F.max(F.when(F.col("dropped_by").isNull(), F.col("price"))).alias("price")
 
 
 def band_outliers(picks: DataFrame, traits: DataFrame, rules: ColorRules) -> DataFrame:
@@ -41,34 +44,29 @@ def band_outliers(picks: DataFrame, traits: DataFrame, rules: ColorRules) -> Dat
     )
 
 
-def quote_outcomes(rejected: DataFrame, tried: DataFrame, rules: ColorRules) -> DataFrame:
-    """The ``outcome`` of every quote for each security it names: the test or step that removed it, or PICKED.
-
-    ``tried`` holds all eligible quotes after matching, the unmatched ones with a null sec_id.
-    """
+def quote_outcomes(quotes: DataFrame, index: AliasIndex, rules: ColorRules) -> DataFrame:
+    """The ``outcome`` of every raw quote for each security it names: the test or step that removed it, or PICKED."""
     level_key = [*SECURITY_DAY, *STANDING, "price"]
-    tried = materialize(picking.with_standing(tried, rules).select(*level_key, "quote_id", "quote_time", "copies"))
-    matched = tried.where(F.col("sec_id").isNotNull())
-    levels = picking.judge_levels(picking.price_levels(matched))
+    graded = index.match(picking.with_standing(eligible_quotes(quotes, rules), rules))
+    matched = materialize(graded.select(*level_key, "quote_id", "quote_time", "copies"))
+    levels = picking.judge_levels(picking.price_levels(matched), matched)
     verdicts = levels.select(*level_key, "dropped_by", F.col("first.quote_id").alias("first_id"))
     outcome = F.coalesce("dropped_by", first_label({"PICKED": F.col("quote_id") == F.col("first_id")}, "LATER"))
-    return (
-        salted_join(matched, verdicts, level_key, "inner", spread_by="quote_id")
-        .select("quote_id", "sec_id", outcome.alias("outcome"))
-        .union(tried.where(F.col("sec_id").isNull()).selectExpr("quote_id", "sec_id", "'UNMATCHED'"))
-        .union(rejected.selectExpr("quote_id", "NULL", "reason"))
-    )
+    judged = salted_join(matched, verdicts, level_key, "inner", spread_by="quote_id")
+    others = unused_quotes(quotes, matched, rules).selectExpr("quote_id", "reason AS outcome")
+    return judged.select("quote_id", "sec_id", outcome.alias("outcome")).unionByName(others, allowMissingColumns=True)
 
 
-def colorless_days(matched: DataFrame, rules: ColorRules) -> DataFrame:
+def colorless_days(eligible: DataFrame, index: AliasIndex, rules: ColorRules) -> DataFrame:
     """The security-days with quotes but no pick: TAINTED_LEADER, or SPLIT_MEDIAN with the two middle prices."""
+    levels = picking.price_levels(index.match(picking.with_standing(eligible, rules)), quotes=F.count("*"))
     middle_price = F.when(F.col("middle"), F.col("price"))
+    reasons = {"TAINTED_LEADER": F.count(middle_price) == 0, "SPLIT_MEDIAN": F.count(middle_price) == 2}
     return (
-        _judged_levels(matched, rules)
+        picking.judge_levels(levels, eligible)
         .groupBy(*SECURITY_DAY)
         .agg(
-            first_label({"TAINTED_LEADER": F.count(middle_price) == 0, "SPLIT_MEDIAN": F.count(middle_price) == 2})
-            .alias("reason"),
+            first_label(reasons).alias("reason"),
             F.sum("quotes").alias("quote_count"),
             F.min(middle_price).alias("lower_price"),
             F.max(middle_price).alias("upper_price"),
@@ -77,30 +75,23 @@ def colorless_days(matched: DataFrame, rules: ColorRules) -> DataFrame:
     )
 
 
-def threshold_sweep(matched: DataFrame, rules: ColorRules, thresholds: Sequence[int]) -> DataFrame:
+def threshold_sweep(eligible: DataFrame, index: AliasIndex, rules: ColorRules, thresholds: Sequence[int]) -> DataFrame:
     """For each confidence threshold, how many daily picks it gives, gains, loses and reprices against the usual one.
 
-    All thresholds are tried in one pass, on quotes that are first merged by their own confidence and price.
+    All thresholds are tried in one pass over the quotes.
     """
     keys = [*SECURITY_DAY, "min_confidence"]
-    alike = matched.groupBy(*SECURITY_DAY, "confidence", "tainted", "bias", "price").agg(
-        F.sum("copies").alias("copies")
-    )
-    trials = alike.withColumn("min_confidence", F.explode(F.lit(sorted({*thresholds, rules.min_confidence}))))
-    levels = (
-        picking.with_standing(trials, rules, F.col("min_confidence"))
-        .groupBy(*keys, *STANDING, "price")
-        .agg(F.sum("copies").alias("copies"))
-    )
+    tried = F.explode(F.lit(sorted({*thresholds, rules.min_confidence})))
+    trials = picking.with_standing(index.hits(eligible).withColumn("min_confidence", tried), rules, "min_confidence")
     price, usual = F.col("price"), F.col("usual")
     usual_price = F.max(F.when(F.col("min_confidence") == rules.min_confidence, price))
     days = (
-        picking.judge_levels(levels, keys)
+        picking.judge_levels(picking.price_levels(trials, keys=keys), eligible, keys)
         .groupBy(*keys)
-        .agg(F.max(F.when(F.col("dropped_by").isNull(), price)).alias("price"))
+        .agg(_picked_price())
         .withColumn("usual", usual_price.over(Window.partitionBy(*SECURITY_DAY)))
     )
-    every_threshold = matched.sparkSession.range(1).select(F.explode(F.lit(list(thresholds))).alias("min_confidence"))
+    every_threshold = eligible.sparkSession.range(1).select(F.explode(F.lit(list(thresholds))).alias("min_confidence"))
     return (
         days.where(F.col("min_confidence").isin(*thresholds))
         .unionByName(every_threshold, allowMissingColumns=True)
@@ -114,44 +105,33 @@ def threshold_sweep(matched: DataFrame, rules: ColorRules, thresholds: Sequence[
     )
 
 
-def contributor_scorecard(tried: DataFrame, rules: ColorRules) -> DataFrame:
-    """Per dealer: quotes sent, matched and picked, and the median gap to the picks that came from other dealers.
-
-    ``tried`` holds all eligible quotes after matching, the unmatched ones with a null sec_id.
-    """
-    columns = ["quote_id", "quote_time", "contributor", "copies", "tainted", "confidence", "bias", "price"]
-    tried = materialize(tried.select(*SECURITY_DAY, *columns))
-    matched = tried.where(F.col("sec_id").isNotNull())
-    picks = picking.daily_picks(matched, rules, ["contributor"])
+def contributor_scorecard(eligible: DataFrame, index: AliasIndex, rules: ColorRules) -> DataFrame:
+    """Per dealer: quotes sent, matched and picked, and the median gap to the picks that came from other dealers."""
+    columns = [*SECURITY_DAY, *STANDING, "price", "quote_id", "quote_time", "contributor", "copies"]
+    matched = materialize(index.match(picking.with_standing(eligible, rules)).select(columns))
+    picks = picking.first_quote(picking.judge_levels(picking.price_levels(matched, ["contributor"]), matched))
     picks = materialize(picks.selectExpr(*SECURITY_DAY, "contributor AS picked_from", "price AS picked_price"))
     gaps = (
         salted_join(matched, picks, SECURITY_DAY, "inner", spread_by="quote_id")
         .where("contributor <> picked_from")
         .selectExpr("contributor", "abs(price - picked_price) AS gap")
     )
-    sent = (
-        tried.groupBy("contributor", "quote_id")
-        .agg(F.count("sec_id").alias("securities"))
-        .groupBy("contributor")
-        .agg(F.count("*").alias("quote_count"), F.count_if(F.col("securities") > 0).alias("matched_count"))
-    )
     scores = [
+        eligible.groupBy("contributor").agg(F.count("*").alias("quote_count")),
+        matched.groupBy("contributor").agg(F.count_distinct("quote_id").alias("matched_count")),
         picks.groupBy(F.col("picked_from").alias("contributor")).agg(F.count("*").alias("picked_count")),
         exact_quantiles(gaps, ["contributor"], "gap", {"median_gap": 0.5}, count="compared_count"),
     ]
-    joined = reduce(lambda left, right: left.join(right, "contributor", "left"), scores, sent)
-    return joined.fillna(0, ["picked_count", "compared_count"])
+    joined = reduce(lambda left, right: left.join(right, "contributor", "left"), scores)
+    return joined.fillna(0, ["matched_count", "picked_count", "compared_count"])
 
 
 def color_coverage(
-    universe: DataFrame, days: Sequence[date], matched: DataFrame, traits: DataFrame, rules: ColorRules
+    eligible: DataFrame, index: AliasIndex, universe: DataFrame, traits: DataFrame, rules: ColorRules
 ) -> DataFrame:
-    """Per sector and day, how many of its securities were quoted, got a pick and had it accepted."""
-    quoted = (
-        _judged_levels(matched, rules)
-        .groupBy(*SECURITY_DAY)
-        .agg(F.max(F.when(F.col("dropped_by").isNull(), F.col("price"))).alias("price"))
-    )
+    """Per sector and day with any quote, how many of its securities were quoted, got a pick and had it accepted."""
+    levels = picking.price_levels(picking.with_standing(index.hits(eligible), rules))
+    quoted = picking.judge_levels(levels, eligible).groupBy(*SECURITY_DAY).agg(_picked_price())
     accepted = F.col("price").isNotNull() & F.col("in_currency") & (F.col("passing_days") > 0)
     counts = {"quoted_count": F.count("*"), "picked_count": F.count("price"), "accepted_count": F.count_if(accepted)}
     seen = (
@@ -162,7 +142,7 @@ def color_coverage(
     return (
         universe.groupBy("sector")
         .agg(F.count_distinct("sec_id").alias("universe_count"))
-        .withColumn("quote_date", each_day(days))
+        .withColumn("quote_date", each_day(distinct_days(eligible, "quote_date")))
         .join(seen, ["sector", "quote_date"], "left")
         .fillna(0, list(counts))
         .withColumn("coverage", F.col("accepted_count") / F.col("universe_count"))

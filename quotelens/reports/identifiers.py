@@ -9,7 +9,7 @@ from quotelens.functions.text import first_label, fold_identifier, is_ticker, jo
 from quotelens.operators import graph
 from quotelens.operators.aliases import mapping_edges, validated_sides
 from quotelens.operators.joins import salted_join
-from quotelens.operators.matching import IDENTIFIERS, resolve_spellings, spelling
+from quotelens.operators.matching import IDENTIFIERS, AliasIndex
 from quotelens.session import materialize
 
 
@@ -104,18 +104,25 @@ def identifier_families(securities: DataFrame, mappings: DataFrame, bond_info: D
 
 
 def unmatched_identifiers(eligible: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The spellings that match no security. ``near_match`` marks those that only case or padding keeps apart."""
-    quoted = eligible.groupBy(*IDENTIFIERS).agg(
-        F.count("*").alias("quote_count"),
-        F.count_distinct("contributor").alias("contributor_count"),
-        F.max("quote_time").alias("last_quote_time"),
+    """The identifiers of quotes that match no security. ``near_match`` marks those only case or padding keeps apart.
+
+    Quotes with the same identifiers match alike, so only the first of them is looked up.
+    """
+    quoted = materialize(
+        eligible.groupBy(*IDENTIFIERS).agg(
+            F.min("quote_id").alias("quote_id"),
+            F.count("*").alias("quote_count"),
+            F.count_distinct("contributor").alias("contributor_count"),
+            F.max("quote_time").alias("last_quote_time"),
+        )
     )
-    quoted = materialize(quoted).withColumn("spelling", spelling())
-    unmatched = quoted.join(resolve_spellings(quoted, aliases), "spelling", "left_anti")
+    aliases = materialize(aliases)
     folded = {name: fold_identifier(F.col(name)) for name in IDENTIFIERS}
-    near = resolve_spellings(unmatched.withColumns(folded), aliases.withColumns(folded))
+    exact = AliasIndex(aliases).hits(quoted).select("quote_id")
+    near = AliasIndex(aliases.withColumns(folded)).hits(quoted.withColumns(folded))
     return (
-        unmatched.join(near.selectExpr("spelling", "true AS near_match").distinct(), "spelling", "left")
+        quoted.join(exact, "quote_id", "left_anti")
+        .join(near.selectExpr("quote_id", "true AS near_match").distinct(), "quote_id", "left")
         .fillna({"near_match": False})
-        .drop("spelling")
+        .drop("quote_id")
     )

@@ -16,6 +16,8 @@ from quotelens.sources.folder import Folder
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SCRATCH_NAME = "spark.quotelens.scratchName"
+ROWS_PER_TASK = "spark.quotelens.rowsPerTask"
+BROADCAST_BYTES = "spark.quotelens.broadcastBytes"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -24,6 +26,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The iterative jobs run more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -34,6 +38,21 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key a task may get before the key is split; the session's ``ROWS_PER_TASK`` setting."""
+    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which the alias index is broadcast; the session's ``BROADCAST_BYTES`` setting."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()

@@ -12,6 +12,11 @@ from quotelens.functions.dates import lookback_bounds
 from quotelens.sources.catalog import conform
 from quotelens.sources.schemas import SCHEMAS
 
+_TIME_AS_TEXT = "CAST({0} AS VARCHAR(32))"
+
+# Derby's cast moves a time that summer time skips in its JVM's zone, so the hour is read on its own.
+_DERBY_TIME_AS_TEXT = "SUBSTR(VARCHAR({0}), 1, 11) || TRIM(CHAR(HOUR({0}))) || SUBSTR(VARCHAR({0}), 14)"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -20,14 +25,18 @@ class Database:
     Attributes:
         options: Further JDBC options of Spark's, such as ``user`` and ``password``.
         connections: How many connections one read may open at once.
-        time_as_text: The database's SQL for a timestamp as ISO text. JDBC would otherwise pass zoneless times
-            through the time zone of each executor.
+        time_as_text: The database's SQL for the timestamp ``{0}`` as ISO text, where a plain cast does not give that.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    time_as_text: str = "CAST({} AS VARCHAR(32))"
+    time_as_text: str | None = None
+
+    def select_time(self, column: str) -> str:
+        """SQL that fetches a zoneless timestamp as text. JDBC would pass it through each executor's time zone."""
+        usual = _DERBY_TIME_AS_TEXT if self.url.startswith("jdbc:derby:") else _TIME_AS_TEXT
+        return f"{(self.time_as_text or usual).format(column)} AS {column}"
 
     def read(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
         """The result of a query, fetched in parallel by ranges of the integer column ``split_by`` if one is named.
@@ -52,8 +61,8 @@ def fetch_quotes(
     spark: SparkSession, database: Database, run_day: date, lag_days: int, table: str = "dealer_quotes"
 ) -> DataFrame:
     """The quotes of one run's lookback. The database applies the filter, so no other row leaves it."""
-    time_text = f"{database.time_as_text.format('quote_time')} AS quote_time"
-    columns = ", ".join(time_text if name == "quote_time" else name for name in SCHEMAS["dealer_quotes"].names)
+    names = SCHEMAS["dealer_quotes"].names
+    columns = ", ".join(database.select_time(name) if name == "quote_time" else name for name in names)
     first, last = (f"{{ts '{bound}'}}" for bound in lookback_bounds(run_day, lag_days))
     query = f"SELECT {columns} FROM {table} WHERE quote_time BETWEEN {first} AND {last}"
     return conform(database.read(spark, query, split_by="quote_id"), "dealer_quotes")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.operators import events
-from quotelens.operators.matching import match_quotes
 from quotelens.operators.pricing import with_previous_mark
 from quotelens.plans.desk import Desk
 from quotelens.session import cached, materialize
@@ -31,7 +30,7 @@ class DealerBook(MatchingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         latest = F.struct("quote_time", "quote_id", "bias", "price_bid", "price_ask")
-        quotes = match_quotes(batch, self.aliases).withColumns({"latest": latest, "quote_count": F.lit(1)})
+        quotes = self.alias_index.match(batch).withColumns({"latest": latest, "quote_count": F.lit(1)})
         with cached(self._combine(quotes)) as entries:
             if self._book.table.exists():
                 entries = self._combine(entries.unionByName(self._book.read(entries.select(self._book.keys))))
@@ -57,7 +56,7 @@ class PriceAlerts(MatchingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         quote = ["quote_id", "sec_id", "contributor", "bias", "price"]
-        with cached(match_quotes(batch, self.aliases).select(*quote, "quote_date")) as matched:
+        with cached(self.alias_index.match(batch).select(*quote, "quote_date")) as matched:
             marks = self._marks.join(matched.select("sec_id").distinct(), "sec_id", "left_semi")
             gaps = with_previous_mark(matched, marks).selectExpr(*quote, "mark_date", "mark", "price - mark AS gap")
             append_once(self._alerts, gaps.where(F.abs("gap") > self.max_gap), batch_id)
@@ -81,7 +80,7 @@ class AuctionSessions(MatchingJob):
         self._sessions = KeyedTable(desk.store.table(self.name), ["sec_id", "first_time"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(events.session_pieces(match_quotes(batch, self.aliases), self.gap)) as arrived:
+        with cached(events.session_pieces(self.alias_index.match(batch), self.gap)) as arrived:
             pieces = arrived.withColumn("stored", F.lit(False))
             if self._sessions.table.exists():
                 stored = self._sessions.read(arrived.select("sec_id").distinct())
@@ -111,7 +110,7 @@ class TradeConfirmations(MatchingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         columns = ["quote_id", *events.DEAL, "bias", "quote_time", "quote_date"]
-        append_once(self._reports, match_quotes(batch, self.aliases).select(columns), batch_id)
+        append_once(self._reports, self.alias_index.match(batch).select(columns), batch_id)
         added, days = self._reports.last_write()
         reach = [timedelta(days=offset) for offset in range(self.within.days + 2)]
         trade_days = {day - offset for day in days for offset in reach}

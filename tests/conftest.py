@@ -1,13 +1,15 @@
 """Fixtures: one local Spark session, the shared input tables, and a store per test."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from quotelens import Store, build_session
-
-pytest.register_assert_rewrite("tests.support")
+from quotelens import Desk, Store, build_session
+from quotelens.queries import STANDARD
+from tests.support import AS_IF_LARGE, spark_settings
+from tests.tables import attribute, odd_tables, security, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,26 @@ def data_root():
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with spark_settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, data_root):
+    return write_tables(tmp_path_factory.mktemp("odd"), data_root, **odd_tables(seed=1))
+
+
+@pytest.fixture
+def make_desk(spark, tmp_path, data_root):
+    """Builds a desk from a few rows. Unless told otherwise it knows one dollar security, "A"."""
+
+    def make(**tables):
+        tables = {"securities": [security()], "security_attributes": [attribute("Currency", "USD")], **tables}
+        data_dir = write_tables(tmp_path / "data", data_root, **tables)
+        return Desk.open(spark, data_dir, replace(STANDARD, store_dir=str(tmp_path / "store")))
+
+    return make

@@ -1,32 +1,63 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results, reading plans and interrupting jobs."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pytest
 
 from quotelens.queries.equivalents import equivalent_sql
+from quotelens.session import BROADCAST_BYTES, ROWS_PER_TASK
+from quotelens.sources.folder import Folder
 
-# Settings under which even tiny tables are shuffled into many partitions, as large ones would be.
+# Settings under which even tiny tables are shuffled, salted and sliced, as large ones would be.
 AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    BROADCAST_BYTES: "0",
+    ROWS_PER_TASK: "4",
 }
 
 
 @contextmanager
 def spark_settings(spark, settings):
     """Apply session settings inside the block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_before_publishing(table, version):
+    """Expect the block to be cut off when the data of a table's given version is written but not yet published."""
+    create_text = Folder.create_text
+
+    def create_or_stop(folder, name, text):
+        if folder.path.endswith(f"/{table}/versions") and int(name.removesuffix(".json")) == version:
+            raise OSError("stopped by the test")
+        create_text(folder, name, text)
+
+    with mock.patch.object(Folder, "create_text", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def plan_of(frame):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
 
 
 def run_sql(data_dir, sql):
