@@ -13,6 +13,9 @@ from quotelens.sources.catalog import configuration_rows
 # The column of the attribute store that holds each type of value.
 VALUE_COLUMNS = {"Float": "float_value", "Integer": "integer_value", "String": "string_value"}
 
+# Up to this many fields, testing every row against each of them is cheaper than a second shuffle.
+_NARROW_FIELDS = 24
+
 
 @dataclass(frozen=True)
 class AttributeField:
@@ -42,6 +45,23 @@ def rows_of(attributes: DataFrame, fields: Sequence[AttributeField]) -> DataFram
     return attributes.where(F.col("field_name").isin([field.field_name for field in fields]))
 
 
+def _pivot_through_map(attributes: DataFrame, fields: Sequence[AttributeField]) -> DataFrame:
+    """Gather each security's greatest values in a map, which has at most one entry per listed field."""
+    name = F.col("field_name")
+    listed = F.when(name.isin([field.field_name for field in fields]), name).alias("field_name")
+    greatest = F.struct(*(F.max(column).alias(column) for column in VALUE_COLUMNS.values()))
+    by_field = F.map_from_entries(F.collect_list(F.when(name.isNotNull(), F.struct(name, "greatest"))))
+    cells = F.col("cells")
+    columns = (cells[field.field_name][VALUE_COLUMNS[field.value_type]].alias(field.output_name) for field in fields)
+    return (
+        attributes.groupBy("sec_id", listed)
+        .agg(greatest.alias("greatest"))
+        .groupBy("sec_id")
+        .agg(by_field.alias("cells"))
+        .select("sec_id", *columns)
+    )
+
+
 def pivot_attributes(attributes: DataFrame, fields: Sequence[AttributeField]) -> DataFrame:
     """One row per sec_id, of any id type, with a typed column per field. Works on a table or a stream.
 
@@ -49,6 +69,8 @@ def pivot_attributes(attributes: DataFrame, fields: Sequence[AttributeField]) ->
     """
     if not fields:
         return attributes.select("sec_id").distinct()
+    if len(fields) > _NARROW_FIELDS and not attributes.isStreaming:
+        return _pivot_through_map(attributes, fields)
     return attributes.groupBy("sec_id").agg(*(F.max(field.value()).alias(field.output_name) for field in fields))
 
 

@@ -14,6 +14,7 @@ from quotelens.models.trees import forest_predictions, tree_predictions
 from quotelens.plans.desk import Desk
 from quotelens.plans.suggest_job import run_suggest
 from quotelens.queries.standard import STANDARD
+from quotelens.session import spread
 from quotelens.settings import Settings
 
 _ROW = ("sheet_row", "sec_id")
@@ -85,7 +86,7 @@ def margin_adaboost(spark: SparkSession, data_dir: str, settings: Settings = STA
     desk = Desk.open(spark, data_dir, settings)
     rows, rules = _features(desk), settings.models
     model = AdaBoostRegressor(rules.boosted_trees, seed=rules.seed).fit(_training(desk, rows))
-    scored = model.transform(rows).selectExpr(*_ROW, "prediction AS dm_adaboost")
+    scored = model.transform(spread(rows, "sheet_row")).selectExpr(*_ROW, "prediction AS dm_adaboost")
     return scored.withColumn("tree_count", F.lit(len(model.trees)))
 
 

@@ -97,6 +97,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions, ahead of a step whose work Spark would underrate from their bytes."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor storage inside the block. Lost partitions are recomputed from lineage."""
