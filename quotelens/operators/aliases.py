@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.text import split_ticker
 from quotelens.operators.graph import reachable
+from quotelens.operators.joins import salted_join
 
 
 def mapping_edges(mappings: DataFrame) -> DataFrame:
@@ -69,4 +70,4 @@ def validated_sides(instrument_ids: DataFrame, ticker_type: str = "TICKER") -> t
 def validated_tickers(instrument_ids: DataFrame, ticker_type: str = "TICKER") -> DataFrame:
     """Each validated CUSIP or ISIN with each validated ticker of its set. Repeated rows multiply."""
     ids, tickers = validated_sides(instrument_ids, ticker_type)
-    return ids.join(tickers, "id_set")
+    return salted_join(ids, tickers, ["id_set"], "inner", spread_by="sec_id")

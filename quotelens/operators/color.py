@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import TICKER_PARTS, join_ticker, map_values
-from quotelens.operators import universe
 from quotelens.operators.history import RECORD_COLUMNS
 from quotelens.operators.ordering import first_rows, number_rows
 from quotelens.settings import ColorRules
@@ -30,23 +29,23 @@ def two_sided_bias() -> Column:
     return F.when((plain_bias() == "BID") & (F.col("price_ask") != 0), "MARKET").otherwise(plain_bias())
 
 
-def with_rating_and_currency(picks: DataFrame, described: DataFrame) -> DataFrame:
-    """One row per pick and distinct pair of original rating and currency that its security has."""
-    rating = {"orig_best_rating": UNRATED}
-    ratings = universe.attribute_values(described, universe.RATING, "orig_best_rating").fillna(rating).distinct()
-    currencies = universe.attribute_values(described, universe.CURRENCY, "currency")
-    return picks.join(ratings, "sec_id", "left").join(currencies, "sec_id", "left").fillna(rating)
+def with_rating_and_currency(picks: DataFrame, ratings: DataFrame, currencies: DataFrame) -> DataFrame:
+    """One row per pick and distinct pair of ``orig_best_rating`` and ``currency`` that its security has."""
+    unrated = {"orig_best_rating": UNRATED}
+    rated = picks.join(ratings.fillna(unrated).distinct(), "sec_id", "left").fillna(unrated)
+    return rated.join(currencies, "sec_id", "left")
 
 
-def enrich(picks: DataFrame, described: DataFrame) -> DataFrame:
+def enrich(picks: DataFrame, ratings: DataFrame, currencies: DataFrame) -> DataFrame:
     """``with_rating_and_currency``, plus the ticker as it was quoted and the plain bias."""
-    return with_rating_and_currency(picks, described).withColumns({"ticker": join_ticker(), "bias": plain_bias()})
+    described = with_rating_and_currency(picks, ratings, currencies)
+    return described.withColumns({"ticker": join_ticker(), "bias": plain_bias()})
 
 
-def security_traits(approved: DataFrame, described: DataFrame, rules: ColorRules) -> DataFrame:
+def security_traits(approved: DataFrame, currencies: DataFrame, rules: ColorRules) -> DataFrame:
     """One row per approved sec_id: ``banded`` if all its sectors have a price band, and ``in_currency``."""
     banded = F.coalesce(F.col("sector").isin(*rules.banded_sectors), F.lit(False))
-    in_currency = described.where((F.col("field_name") == universe.CURRENCY) & (F.col("field_value") == rules.currency))
+    in_currency = currencies.where(F.col("currency") == rules.currency)
     return (
         approved.select("sec_id", banded.alias("banded"), F.lit(False).alias("in_currency"))
         .unionByName(in_currency.selectExpr("sec_id", "true AS banded", "true AS in_currency"))

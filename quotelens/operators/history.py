@@ -148,22 +148,25 @@ def current_and_last(history: DataFrame, pricing_date: date) -> DataFrame:
     )
 
 
-def with_color_of_day(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Give each row the columns of ``current_and_last``, taking its own market_date as the pricing date.
+def with_run_heads(securities: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each security the array ``runs``: the first history row of each of its run days, in stored order.
 
-    Whatever the date, the last color is the head of one of the security's first two runs in stored order.
+    The calendar bounds the array. It holds all that ``current_and_last`` needs for any pricing date.
     """
+    head = F.struct("row_no", _current_color().alias("current"), _last_color().alias("last"))
     heads = first_rows(_identified(history), ["sec_id", "run_date"], ["row_no"])
-    current = heads.select("sec_id", F.col("run_date").alias("market_date"), _current_color().alias("_current"))
-    leaders = (
-        first_rows(heads, ["sec_id"], ["row_no"], 2, "place")
-        .groupBy("sec_id")
-        .agg(*(F.max(F.when(F.col("place") == place, _last_color())).alias(f"_run{place}") for place in (1, 2)))
-    )
-    last = F.when(F.col("_run1.last_date") == F.col("market_date"), F.col("_run2")).otherwise(F.col("_run1"))
+    runs = heads.groupBy("sec_id").agg(F.sort_array(F.collect_list(head)).alias("runs"))
+    return securities.join(runs, "sec_id", "left")
+
+
+def color_on_market_date(rows: DataFrame) -> DataFrame:
+    """Turn each row's ``runs`` into the columns of ``current_and_last``, with its market_date as the pricing date."""
     return (
-        rows.join(leaders, "sec_id", "left")
-        .join(current, ["sec_id", "market_date"], "left")
-        .withColumn("_last", last)
+        rows.selectExpr(
+            "*",
+            "get(filter(runs.current, color -> color.quote_date = market_date), 0) AS _current",
+            "get(runs, if(runs[0].last.last_date = market_date, 1, 0)).last AS _last",
+        )
         .select(*rows.columns, "_current.*", "_last.*")
+        .drop("runs")
     )

@@ -16,11 +16,17 @@ _BUCKETS_PER_PARTITION = 4
 _BUCKET_RANGE = (256, 65_536)
 
 
+def broadcast_if_small(stored: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a narrow table of ``rows`` counted rows if one task could hold them; else leave it to be shuffled."""
+    return F.broadcast(stored) if rows <= rows_per_task(stored.sparkSession) else stored
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
     """An inner or left equi-join that cuts the hot keys of ``rows`` into slices for different tasks.
 
-    One pass over the keys counts them in a fixed number of buckets. The rows of an overfull bucket are then spread by
-    the hash of ``spread_by``, which a retried task reproduces, and only that bucket's ``lookup`` rows are repeated.
+    Spark's own skew join goes by compressed bytes, and so misses a hot key whose rows are much alike. Here one pass
+    counts the keys in a fixed number of buckets. The rows of an overfull bucket are spread by ``spread_by`` and by the
+    partition they come from, which a retried task reproduces, and only that bucket's ``lookup`` rows are repeated.
     """
     spark, keys = rows.sparkSession, list(keys)
     fewest, most = _BUCKET_RANGE
@@ -33,7 +39,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(lookup, keys, how)
 
     slices = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
-    left = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
+    left = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), slices))
     right = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return left.join(right, [*keys, "_slice"], how).drop("_slice")
 

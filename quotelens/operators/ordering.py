@@ -34,7 +34,8 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, as the bigint column ``name``."""
-    sliced = _sliced(rows, order)
+    # The origin lets a slice end among rows that are equal in the whole order.
+    sliced = _sliced(rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]).drop("_origin")
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.expr(f"array({', '.join(f'{count}L' for count in starts)})[_slice]")

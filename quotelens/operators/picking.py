@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import map_values
+from quotelens.operators.joins import broadcast_if_small
 from quotelens.operators.matching import AliasIndex
 from quotelens.operators.ordering import running_totals
 from quotelens.session import materialize, rows_per_task
@@ -108,8 +109,9 @@ def _judge_in_slices(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same steps for crowded days: the first two on one level per standing, the median over slices of prices."""
     standings = levels.groupBy(*keys, *STANDING).agg(F.min("price").alias("price"))
     verdicts = materialize(bias_filter(confidence_filter(standings, keys), keys).drop("price"))
-    weighed = levels.join(verdicts, [*keys, *STANDING]).withColumn("_weight", _surviving("copies"))
-    return _keep_median(running_totals(weighed.fillna({"_weight": 0}), keys, "price", "_weight")).drop("_weight")
+    judged = levels.join(broadcast_if_small(verdicts, verdicts.count()), [*keys, *STANDING])
+    weighed = judged.withColumn("_weight", F.coalesce(_surviving("copies"), F.lit(0)))
+    return _keep_median(running_totals(weighed, keys, "price", "_weight")).drop("_weight")
 
 
 def judge_levels(levels: DataFrame, source: DataFrame, keys: Sequence[str] = SECURITY_DAY) -> DataFrame:
@@ -123,6 +125,7 @@ def judge_levels(levels: DataFrame, source: DataFrame, keys: Sequence[str] = SEC
         return _judge_in_windows(levels, keys)
     levels = materialize(levels)
     crowded = materialize(levels.groupBy(*keys).count().where(F.col("count") > limit))
+    crowded = broadcast_if_small(crowded, crowded.count())
     ordinary = _judge_in_windows(levels.join(crowded, list(keys), "left_anti"), keys)
     return ordinary.unionByName(_judge_in_slices(levels.join(crowded, list(keys), "left_semi"), keys))
 

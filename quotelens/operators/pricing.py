@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.operators.aliases import validated_sides
-from quotelens.operators.history import with_color_of_day
+from quotelens.operators.aliases import validated_tickers
+from quotelens.operators.history import color_on_market_date
 from quotelens.operators.joins import as_of_join, salted_join
 from quotelens.operators.layout import SheetField, sheet_columns
 from quotelens.operators.picking import SECURITY_DAY
@@ -28,23 +28,30 @@ _COLOR_FIELDS = (
 )
 
 
-def priced_securities(prices: DataFrame, approved: DataFrame) -> DataFrame:
-    """The price rows of approved securities, repeats included, each with its security's sector."""
-    return approved.join(prices, SECURITY_KEY)
+def priced_securities(prices: DataFrame, securities: DataFrame) -> DataFrame:
+    """Each row of ``securities`` with each of its price rows, repeats included.
 
+    Callers attach whatever they need per security first, so that the prices go through this one join only.
+    """
+    joined = salted_join(prices, securities, SECURITY_KEY, "inner", spread_by="price_bid")
+    return joined.select(*dict.fromkeys(securities.columns + prices.columns))
+
+
+def price_snapshot(prices: DataFrame, securities: DataFrame, pricing_date: date, batch: str) -> DataFrame:
+    """``priced_securities`` for one date and batch."""
+    of_run = (F.col("market_date") == pricing_date) & (F.col("batch") == batch)
+    return priced_securities(prices.where(of_run), securities)
 
-def price_snapshot(priced: DataFrame, pricing_date: date, batch: str, sectors: Sequence[str]) -> DataFrame:
-    """The rows of ``priced_securities`` for one date, one batch and a list of sectors."""
-    return priced.where(
-        (F.col("market_date") == pricing_date) & (F.col("batch") == batch) & F.col("sector").isin(*sectors)
-    )
 
+def with_ticker(securities: DataFrame, instrument_ids: DataFrame, ticker_type: str = "TICKER") -> DataFrame:
+    """One row per security and validated ticker of its sec_id; a security without any stays, with a null ticker."""
+    tickers = validated_tickers(instrument_ids, ticker_type)
+    return securities.join(tickers.select("sec_id", "ticker"), "sec_id", "left")
 
-def with_ticker(rows: DataFrame, instrument_ids: DataFrame, ticker_type: str = "TICKER") -> DataFrame:
-    """One row per row and validated ticker of its sec_id; a row without any stays, with a null ticker."""
-    ids, tickers = validated_sides(instrument_ids, ticker_type)
-    wanted = ids.join(rows.select("sec_id"), "sec_id", "left_semi")
-    return rows.join(wanted.join(tickers, "id_set").select("sec_id", "ticker"), "sec_id", "left")
+
+def overlay_color(securities: DataFrame, color: DataFrame) -> DataFrame:
+    """Add each security's row of ``current_and_last``, if it has one, as the struct ``color``."""
+    return securities.join(color.select("sec_id", F.struct("px", *_COLOR_FIELDS).alias("color")), "sec_id", "left")
 
 
 def implied_bid(px: Column, bias: Column) -> Column:
@@ -52,27 +59,25 @@ def implied_bid(px: Column, bias: Column) -> Column:
     return F.when(bias == "OFFER", (px - F.col("price_ask")) + F.col("price_bid")).otherwise(px)
 
 
-def pricing_sheet(inputs: DataFrame, color: DataFrame, layout: Sequence[SheetField]) -> DataFrame:
-    """Lay the color of ``current_and_last`` over price rows and select the fields of ``layout``.
+def pricing_sheet(snapshot: DataFrame, layout: Sequence[SheetField]) -> DataFrame:
+    """Select the fields of ``layout`` from price rows that carry ``overlay_color`` and all that the formulas use.
 
-    ``inputs`` holds every column that the formulas use. new_dm is left empty for the analysts.
+    new_dm is left empty for the analysts.
     """
-    new_bid = implied_bid(F.col("_color.px"), F.col("_color.bias"))
+    new_bid = implied_bid(F.col("color.px"), F.col("color.bias"))
     computed = {
-        **{name: F.col(f"_color.{name}") for name in _COLOR_FIELDS},
+        **{name: F.col(f"color.{name}") for name in _COLOR_FIELDS},
         "new_bid_price": new_bid,
         "diff": F.col("price_bid") - new_bid,
         "new_dm": F.lit(None).cast("double"),
     }
-    columns = sheet_columns(layout, inputs, computed)
-    overlay = color.select("sec_id", F.struct("px", *_COLOR_FIELDS).alias("_color"))
-    return inputs.join(overlay, "sec_id", "left").select(*columns)
+    return snapshot.select(*sheet_columns(layout, snapshot.drop("color"), computed))
 
 
-def sheet_archive(priced: DataFrame, history: DataFrame) -> DataFrame:
-    """The sheet's price and color columns for price rows of any date, each as of its own market_date."""
+def sheet_archive(priced: DataFrame) -> DataFrame:
+    """The sheet's price and color columns for price rows that carry ``with_run_heads``, each as of its own date."""
     new_bid = implied_bid(F.col("px"), F.col("bias"))
-    return with_color_of_day(priced, history).select(
+    return color_on_market_date(priced).select(
         *SECURITY_KEY,
         "market_date",
         "batch",
@@ -89,15 +94,18 @@ def sheet_archive(priced: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def closing_marks(priced: DataFrame, close: str = "EOD", midday: str = "MID") -> DataFrame:
-    """One ``mark`` per sec_id and day, the highest closing bid, with its moves since the last close and midday."""
+def closing_marks(prices: DataFrame, approved: DataFrame, close: str = "EOD", midday: str = "MID") -> DataFrame:
+    """One ``mark`` per approved sec_id and day, the highest closing bid, with its moves since last close and midday."""
     batch, bid = F.col("batch"), F.col("price_bid")
     by_day = Window.partitionBy("sec_id").orderBy("market_date")
     previous_mark = F.lag("mark").over(by_day)
     return (
-        priced.where(batch.isin(close, midday) & bid.isNotNull())
-        .groupBy("sec_id", "market_date")
+        prices.groupBy(*SECURITY_KEY, "market_date")
         .agg(F.max(F.when(batch == close, bid)).alias("mark"), F.max(F.when(batch == midday, bid)).alias("midday"))
+        .join(approved, SECURITY_KEY, "left_semi")
+        .repartition("sec_id")
+        .groupBy("sec_id", "market_date")
+        .agg(F.max("mark").alias("mark"), F.max("midday").alias("midday"))
         .where(F.col("mark").isNotNull())
         .select(
             "sec_id",

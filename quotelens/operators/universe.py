@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelens.operators.joins import salted_join
 from quotelens.settings import UniverseRules
 
 # The stored names of the attributes that the Color job needs.
@@ -35,16 +36,22 @@ def attribute_text() -> Column:
     return F.when(kind == "String", F.col("string_value")).when(kind == "Integer", as_integer)
 
 
+def _text_rows(attributes: DataFrame, *field_names: str) -> DataFrame:
+    rows = attributes.where(F.col("field_name").isin(*field_names))
+    return rows.select(*SECURITY_KEY, "field_name", attribute_text().alias("field_value"))
+
+
 def with_attributes(universe: DataFrame, attributes: DataFrame) -> DataFrame:
     """One row per security and descriptive attribute row; a security without any appears once, with nulls."""
-    described = attributes.where(F.col("field_name").isin(DEAL_TYPE, CURRENCY, RATING, TICKER))
-    values = described.select(*SECURITY_KEY, "field_name", attribute_text().alias("field_value"))
-    return universe.join(values, SECURITY_KEY, "left")
+    rows = _text_rows(attributes, DEAL_TYPE, CURRENCY, RATING, TICKER)
+    bare = universe.join(rows.select(SECURITY_KEY).distinct(), SECURITY_KEY, "left_anti")
+    described = salted_join(rows, universe, SECURITY_KEY, "inner", spread_by="field_value")
+    return bare.unionByName(described, allowMissingColumns=True)
 
 
-def attribute_values(described: DataFrame, field_name: str, column: str) -> DataFrame:
-    """The distinct values, null included, that each sec_id has for one field of ``with_attributes``."""
-    rows = described.where(F.col("field_name") == field_name)
+def lookup_attribute(universe: DataFrame, attributes: DataFrame, field_name: str, column: str) -> DataFrame:
+    """The distinct text values, null included, that each sec_id of the universe has for one field, as ``column``."""
+    rows = _text_rows(attributes, field_name).distinct().join(universe, SECURITY_KEY, "left_semi")
     return rows.select("sec_id", F.col("field_value").alias(column)).distinct()
 
 

@@ -53,20 +53,28 @@ class Desk:
         """The securities that may receive color."""
         return universe.color_universe(self.tables["securities"], self.settings.universe)
 
-    @cached_property
-    def described(self) -> DataFrame:
-        """The universe with its descriptive attributes as text."""
-        return universe.with_attributes(self.universe, self.tables["security_attributes"])
+    def _attribute(self, field_name: str, column: str) -> DataFrame:
+        return universe.lookup_attribute(self.universe, self.tables["security_attributes"], field_name, column)
 
     @cached_property
     def master_tickers(self) -> DataFrame:
-        """The distinct (sec_id, ticker) that the attribute store holds for the universe."""
-        return universe.attribute_values(self.described, universe.TICKER, "ticker")
+        """The universe's distinct (sec_id, ticker)."""
+        return self._attribute(universe.TICKER, "ticker")
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        """The universe's distinct (sec_id, orig_best_rating)."""
+        return self._attribute(universe.RATING, "orig_best_rating")
+
+    @cached_property
+    def currencies(self) -> DataFrame:
+        """The universe's distinct (sec_id, currency)."""
+        return self._attribute(universe.CURRENCY, "currency")
 
     @cached_property
     def traits(self) -> DataFrame:
         """Whether each security has a price band and is in the desk's currency."""
-        return color.security_traits(self.approved, self.described, self.settings.color)
+        return color.security_traits(self.approved, self.currencies, self.settings.color)
 
     @cached_property
     def closure(self) -> DataFrame:
@@ -112,19 +120,18 @@ class Desk:
         return color.best_color(records.withColumn("run_date", F.lit(self.settings.as_of)))
 
     @cached_property
-    def priced(self) -> DataFrame:
-        """The desk's prices of approved securities."""
-        return pricing.priced_securities(self.tables["prices"], self.approved)
+    def sheet_securities(self) -> DataFrame:
+        """The approved securities of the run's sectors."""
+        return self.approved.where(F.col("sector").isin(*self.settings.sectors))
 
-    @cached_property
-    def snapshot(self) -> DataFrame:
-        """The prices of the run's date, batch and sectors."""
-        return pricing.price_snapshot(self.priced, self.settings.as_of, self.settings.batch, self.settings.sectors)
+    def snapshot(self, securities: DataFrame) -> DataFrame:
+        """The given securities, with all their columns, joined to their prices of the run's date and batch."""
+        return pricing.price_snapshot(self.tables["prices"], securities, self.settings.as_of, self.settings.batch)
 
     @cached_property
     def marks(self) -> DataFrame:
         """One closing price per security and day."""
-        return pricing.closing_marks(self.priced)
+        return pricing.closing_marks(self.tables["prices"], self.approved)
 
     @cached_property
     def fields(self) -> list[AttributeField]:

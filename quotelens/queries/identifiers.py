@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.operators import aliases
-from quotelens.operators.universe import SECURITY_KEY
+from quotelens.operators.universe import with_attributes
 from quotelens.plans.desk import Desk
 from quotelens.plans.loading import store_aliases
 from quotelens.queries.standard import STANDARD
@@ -16,7 +16,7 @@ from quotelens.settings import Settings
 def security_universe(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The securities that may receive color, with their deal type, currency, rating and ticker as text rows."""
     desk = Desk.open(spark, data_dir, settings)
-    return desk.described.select(*SECURITY_KEY, "sector", "field_name", "field_value")
+    return with_attributes(desk.universe, desk.tables["security_attributes"])
 
 
 def identifier_closure(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:

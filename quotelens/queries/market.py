@@ -57,7 +57,8 @@ def manager_rating_summary(spark: SparkSession, data_dir: str, settings: Setting
     """The priced book by collateral manager and rating, with subtotals and balance-weighted bids."""
     desk = Desk.open(spark, data_dir, settings)
     fields = desk.fields_named(market.BOOK_ATTRIBUTES)
-    return market.manager_rating_summary(with_pivot(desk.snapshot, desk.tables["security_attributes"], fields))
+    securities = with_pivot(desk.sheet_securities, desk.tables["security_attributes"], fields)
+    return market.manager_rating_summary(desk.snapshot(securities))
 
 
 def best_bid_offer(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -69,7 +70,7 @@ def best_bid_offer(spark: SparkSession, data_dir: str, settings: Settings = STAN
 def spread_curve(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Weekly spread quartiles by original rating and average life, for pricing tranches that nobody quoted."""
     desk = Desk.open(spark, data_dir, settings)
-    picks = with_rating_and_currency(desk.picks("spread_bid", "wal"), desk.described)
+    picks = with_rating_and_currency(desk.picks("spread_bid", "wal"), desk.ratings, desk.currencies)
     return market.spread_curve(picks, settings.color.currency)
 
 

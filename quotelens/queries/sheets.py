@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelens.models.suggestions import PREDICTIONS
 from quotelens.operators.attributes import pivot_attributes
+from quotelens.operators.history import with_run_heads
 from quotelens.operators.pricing import sheet_archive
 from quotelens.plans.daily_run import run_actions
 from quotelens.plans.desk import Desk
@@ -55,14 +55,14 @@ def discount_margin_solve(spark: SparkSession, data_dir: str, settings: Settings
 def price_snapshot(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The desk's prices of approved securities for the run's date, batch and sectors."""
     desk = Desk.open(spark, data_dir, settings)
-    return desk.snapshot
+    return desk.snapshot(desk.sheet_securities)
 
 
 def price_challenges(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Per sector, the 25 securities whose desk price lies furthest from the day's color."""
     desk = Desk.open(spark, data_dir, settings)
-    of_run = (F.col("market_date") == settings.as_of) & (F.col("batch") == settings.batch)
-    return marks.price_challenges(sheet_archive(desk.priced.where(of_run), desk.tables["color_history"]))
+    securities = with_run_heads(desk.approved, desk.tables["color_history"])
+    return marks.price_challenges(sheet_archive(desk.snapshot(securities)))
 
 
 def attribute_pivot(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:

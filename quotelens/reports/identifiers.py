@@ -23,11 +23,10 @@ def ticker_audit(universe: DataFrame, tickers: DataFrame, instrument_ids: DataFr
     )
     ids, validated = validated_sides(instrument_ids)
     validated = validated.dropna().selectExpr("id_set", "ticker AS master_ticker", "true AS agrees").distinct()
+    members, sets_with_ticker = ids.select("id_set", "sec_id").distinct(), validated.select("id_set").distinct()
     confirmations = (
-        ids.select("id_set", "sec_id")
-        .distinct()
+        salted_join(members, sets_with_ticker, ["id_set"], "inner", spread_by="sec_id")
         .join(master, "sec_id")
-        .join(validated.select("id_set").distinct(), "id_set")
         .join(validated, ["id_set", "master_ticker"], "left")
         .groupBy("sec_id")
         .agg((F.count("agrees") > 0).alias("agrees"))

@@ -15,10 +15,14 @@ from quotelens.models.kernels import grow_and_predict
 from quotelens.models.suggestions import PREDICTIONS
 from quotelens.models.trees import forest_predictions, tree_predictions
 from quotelens.queries import STANDARD, margins
-from quotelens.session import materialize
-from tests.support import values
+from quotelens.session import ROWS_PER_TASK, materialize
+from tests.support import spark_settings, values
 
-SMALL_TASKS = {"branch_points": 60, "rows_per_shard": 50}
+
+@pytest.fixture(params=["10000", "60"], ids=["one branch", "trunk and shards"])
+def task_size(spark, request):
+    with spark_settings(spark, {ROWS_PER_TASK: request.param}):
+        yield
 
 
 def brute_force_tree(points, labels, weights, depth=math.inf):
@@ -89,23 +93,21 @@ def test_a_branch_splits_on_the_feature_that_matters():
     assert list(grow_and_predict(points, 7 * points[2], np.ones(200), rows, rng)) == list(7 * rows[2])
 
 
-@pytest.mark.parametrize("limits", [{}, SMALL_TASKS], ids=["one branch", "trunk and shards"])
-def test_a_tree_predicts_the_weighted_mean_label_of_each_training_point(noisy, limits):
-    scored = noisy.join(tree_predictions(noisy, noisy, **limits), "sheet_row").toPandas()
+def test_a_tree_predicts_the_weighted_mean_label_of_each_training_point(noisy, task_size):
+    scored = noisy.join(tree_predictions(noisy, noisy), "sheet_row").toPandas()
     assert len(scored) == 600
     for _, point in scored.groupby(["wal", "floater_margin"]):
         assert point.prediction.nunique() == 1
         assert point.prediction.iloc[0] == pytest.approx(np.average(point.new_dm, weights=point.row_weight))
 
 
-@pytest.mark.parametrize("limits", [{}, SMALL_TASKS], ids=["one branch", "trunk and shards"])
-def test_a_forest_beats_one_tree_on_held_out_rows(noisy, limits):
+def test_a_forest_beats_one_tree_on_held_out_rows(noisy, task_size):
     fit, test = noisy.where("sheet_row < 400"), noisy.where("sheet_row >= 400")
 
     def rmse(predictions):
         return test.join(predictions, "sheet_row").selectExpr("sqrt(avg(pow(prediction - new_dm, 2)))").first()[0]
 
-    tree, forest = rmse(tree_predictions(fit, test, **limits)), rmse(forest_predictions(fit, test, 20, **limits))
+    tree, forest = rmse(tree_predictions(fit, test)), rmse(forest_predictions(fit, test, 20))
     assert forest < tree < test.agg(F.stddev("new_dm")).first()[0] / 4
 
 
