@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TICKER_PARTS = ("shelf", "series", "tranche_class")
 
@@ -54,3 +55,14 @@ def map_values(value: Column, mapping: Mapping[str, int], default: int | None =
 def first_label(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The first label whose condition is true."""
     return F.coalesce(*(F.when(condition, label) for label, condition in cases.items()), F.lit(otherwise))
+
+
+def fingerprint(schema: T.StructType) -> Column:
+    """A SHA-256 digest that two rows share only if they agree in every column, nulls counting as equal."""
+    # Adding zero turns -0.0, which is written differently, into the 0.0 that it equals.
+    values = (
+        (F.col(column.name) + 0.0).alias(column.name) if column.dataType == T.DoubleType() else column.name
+        for column in schema
+    )
+    text = F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(text, 256))

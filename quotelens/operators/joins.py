@@ -29,6 +29,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     partition they come from, which a retried task reproduces, and only that bucket's ``lookup`` rows are repeated.
     """
     spark, keys = rows.sparkSession, list(keys)
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise TypeError("the keys must have the same types on both sides, or they would hash to different buckets")
     fewest, most = _BUCKET_RANGE
     buckets = min(max(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), fewest), most)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))

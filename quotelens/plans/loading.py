@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date, timedelta
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,14 +39,13 @@ def store_aliases(desk: Desk) -> DataFrame:
     return table.read()
 
 
-def import_history(lines_by_style: Mapping[str, DataFrame], store: Store) -> DataFrame:
-    """Load the lines of history files, given per date style, and return what became of each.
+def import_history(lines: DataFrame, store: Store) -> DataFrame:
+    """Load history files, as ``read_lines`` gives them, and return what became of each line.
 
     Good rows go to the typed table ``imported_history`` and bad lines, with their text, to ``rejected_lines``.
     """
     good, bad = store.table("imported_history"), store.table("rejected_lines")
-    parsed = (parse_history(lines, style) for style, lines in lines_by_style.items())
-    with cached(reduce(DataFrame.unionByName, parsed)) as rows:
-        bad.replace(rows.where("problem IS NOT NULL").select("file_name", "line_text", "problem"))
-        good.replace(rows.where("problem IS NULL").drop("line_text", "problem"))
+    with cached(parse_history(lines.select("file_name", "date_style", "line_text"))) as parsed:
+        bad.replace(parsed.where("problem IS NOT NULL").select("file_name", "line_text", "problem"))
+        good.replace(parsed.where("problem IS NULL").drop("date_style", "line_text", "problem"))
     return bad.read().drop("line_text").unionByName(good.read(), allowMissingColumns=True)

@@ -10,10 +10,11 @@ from quotelens.operators.history import with_run_heads
 from quotelens.operators.pricing import sheet_archive
 from quotelens.plans.daily_run import run_actions
 from quotelens.plans.desk import Desk
-from quotelens.plans.sheet_job import backfill_archive, export_sheet, run_sheet
+from quotelens.plans.sheet_job import backfill_archive, build_sheet, export_sheet, run_sheet
 from quotelens.queries.standard import STANDARD
 from quotelens.reports import attributes, marks
 from quotelens.settings import Settings
+from quotelens.sources.csv_files import as_history, parse_history
 
 
 def desk_daily_run(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -29,6 +30,13 @@ def pricing_sheet_job(spark: SparkSession, data_dir: str, settings: Settings = S
     return run_sheet(desk)
 
 
+def pricing_sheet_from_csv(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """The pricing sheet with its color taken from the histories that are kept as CSV, in file and line order."""
+    desk = Desk.open(spark, data_dir, settings)
+    history = as_history(parse_history(desk.tables["history_lines"]), ["file_name", "line_no", "line_id"])
+    return build_sheet(desk, history)
+
+
 def pricing_sheet_csv_export(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Deliver the pricing sheet as CSV, and show the dates, ids, comments and prices as the files hold them."""
     desk = Desk.open(spark, data_dir, settings)

@@ -7,7 +7,8 @@ WITH RECURSIVE paths (sec_id, visited) AS (
     JOIN id_mappings ON orig_id = visited[-1]
     WHERE alias_id <> '' AND NOT list_contains(visited, alias_id)
 )
-SELECT sec_id, nullif(alias_id, '') AS alias_id, nullif(alias_type, '') AS alias_type, min(len(visited))::INTEGER AS hops
+SELECT
+    sec_id, nullif(alias_id, '') AS alias_id, nullif(alias_type, '') AS alias_type, min(len(visited))::INTEGER AS hops
 FROM paths
 JOIN id_mappings ON orig_id = visited[-1]
 GROUP BY ALL

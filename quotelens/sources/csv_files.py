@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from quotelens.functions.dates import check_date_style, format_date, parse_date
 from quotelens.functions.text import blank_to_null, first_label
+from quotelens.operators.ordering import number_rows
 from quotelens.sources.folder import Folder
 
 # The header of a history file. DATE is the quote's day and Date2 the run's.
@@ -31,15 +32,26 @@ _EXPORT_OPTIONS = {**_DIALECT, "header": "true", "encoding": "UTF-8", "lineSep":
 _EXPORT_MARKER = "_QUOTELENS_EXPORT"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The (file_name, line_text) of every line under ``path``. A folder named ``*.csv`` counts as one file in parts."""
+def read_lines(spark: SparkSession, path: str, date_style: str) -> DataFrame:
+    """The (file_name, date_style, line_text) of every line under ``path``, and a ``position`` in file order.
+
+    A folder named ``*.csv`` counts as one file in parts.
+    """
     lines = spark.read.schema("line_text string").option("recursiveFileLookup", "true").text(path)
     named = F.regexp_substr(F.col("_metadata.file_path"), F.lit(r"(?i)[^/]+\.csv(?=/part-[^/]*\z)|[^/]+\z"))
-    return lines.select(F.url_decode(F.replace(named, F.lit("+"), F.lit("%2B"))).alias("file_name"), "line_text")
+    in_block = F.monotonically_increasing_id().alias("line")
+    return lines.select(
+        F.url_decode(F.replace(named, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.lit(check_date_style(date_style)).alias("date_style"),
+        "line_text",
+        F.struct("_metadata.file_path", "_metadata.file_block_start", in_block).alias("position"),
+    )
 
 
-def parse_history(lines: DataFrame, date_style: str) -> DataFrame:
-    """Type the lines of history files, skipping headers and empty lines.
+def parse_history(lines: DataFrame) -> DataFrame:
+    """Add the seven typed values that the pricing sheet uses to each line, skipping headers and empty lines.
+
+    Dates are read day first where ``date_style`` is EU, and otherwise month first.
 
     A bad line gets a ``problem`` (FIELDS, DATE or PRICE) and no values. Lines are checked before they are parsed
     because Spark's CSV reader pads short records and accepts stray quotes. Message ids stay text.
@@ -49,11 +61,12 @@ def parse_history(lines: DataFrame, date_style: str) -> DataFrame:
         "fields", F.when(line.rlike(_WELL_FORMED), F.from_csv(line, _HISTORY_SCHEMA, _DIALECT))
     )
     text = {name: blank_to_null(F.col("fields")[name]) for name in HISTORY_HEADER}
+    day_first, month_first = (parse_date(text["Date2"], style) for style in ("EU", "US"))
     values = {
         "message_id": text["MESSAGE_ID"],
         "comment_text": text["Comments"],
         "sec_id": text["Cusip"],
-        "run_date": parse_date(text["Date2"], date_style),
+        "run_date": F.when(F.col("date_style") == "EU", day_first).otherwise(month_first),
         "px": text["Px"].try_cast("double"),
         "bias": text["BIAS"],
         "source_name": text["SOURCE"],
@@ -65,10 +78,15 @@ def parse_history(lines: DataFrame, date_style: str) -> DataFrame:
     }
     sound = F.col("problem").isNull()
     return fields.withColumn("problem", first_label(problems)).select(
-        "file_name", "line_text", "problem", *(F.when(sound, value).alias(name) for name, value in values.items())
+        *lines.columns, "problem", *(F.when(sound, value).alias(name) for name, value in values.items())
     )
 
 
+def as_history(parsed: DataFrame, order: Sequence[str] = ("position",)) -> DataFrame:
+    """The good lines as a history for the pricing sheet, whose ``row_no`` follows the ``order`` columns."""
+    return number_rows(parsed.where(F.col("problem").isNull()).drop("line_text", "problem"), order, "row_no")
+
+
 def export_csv(rows: DataFrame, path: str, headings: Sequence[str], date_style: str) -> DataFrame:
     """Make ``rows`` the content of the folder ``path``, as headed CSV files, and return what the files hold.
 

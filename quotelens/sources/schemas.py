@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables. Columns marked ``required`` are never null or empty."""
+"""The declared schemas of the input tables. Columns marked ``required`` are never null and are read as they are."""
 
 from __future__ import annotations
 
@@ -84,6 +84,14 @@ SCHEMAS = {
         bias_rank=_INT,
         required={"row_no"},
     ),
+    "history_lines": _schema(
+        line_id=_LONG,
+        file_name=_TEXT,
+        line_no=_INT,
+        date_style=_TEXT,
+        line_text=_TEXT,
+        required={"line_id", "file_name", "line_no", "date_style", "line_text"},
+    ),
     "analyst_sheet": _schema(
         sheet_row=_LONG,
         sec_id=_TEXT,

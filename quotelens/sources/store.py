@@ -31,6 +31,10 @@ Day = date | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def day_of(part: str) -> Day:
     """The day that a data folder holds; None for rows without a day and in tables not stored by day."""
     value = part.partition("/")[2].partition("=")[2]
@@ -62,10 +66,15 @@ class Table:
         self.day_column = day_column
 
     def version(self) -> Version:
-        """The latest published version."""
+        """The latest published version. Numbers have no gaps, so a few probes find it among any number of them."""
         versions = self.folder / "versions"
-        names = versions.names()
-        return Version(**json.loads(versions.read_text(names[-1]))) if names else Version()
+        number, stride = 0, 1
+        while stride:
+            if (versions / _version_file(number + stride)).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return Version(**json.loads(versions.read_text(_version_file(number)))) if number else Version()
 
     def exists(self) -> bool:
         """Whether any version was published."""
@@ -125,7 +134,7 @@ class Table:
         version = Version(
             base.number + 1, schema.toNullable().jsonValue(), kept + added, added, {**base.progress, **progress}
         )
-        (self.folder / "versions").create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        (self.folder / "versions").create_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
 class Store:

@@ -7,7 +7,7 @@ so it recognises the repeat, even when the stop came between the writes to two t
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +24,30 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return table.version().progress.get("batch_id", SEED_BATCH - 1) >= batch_id
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows, unless an earlier attempt did."""
-    if not has_batch(table, batch_id):
-        table.append(rows, batch_id=batch_id)
+def append_once(
+    table: Table,
+    rows: DataFrame,
+    batch_id: int,
+    max_parts: int = 256,
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append a batch's rows, unless an earlier attempt did.
+
+    A day that has collected ``max_parts`` appends is first rewritten, through ``fold``, as one.
+    """
+    if has_batch(table, batch_id):
+        return
+    full = {day for day, parts in Counter(map(day_of, table.version().parts)).items() if parts >= max_parts}
+    if full:
+        table.replace_days(fold(table.read(full)), full)
+    table.append(rows, batch_id=batch_id)
 
 
 class KeyedTable:
     """A table with one row per key that takes upserts and deletes.
 
-    A batch writes only the rows it changes, and readers take the newest row of each key. Once a day has collected
-    more than ``max_parts`` such writes they are folded into one, which bounds what a reader has to merge.
+    A batch writes only the rows it changes, and readers take the newest row of each key. Superseded rows are dropped
+    whenever a day has collected ``max_parts`` such writes, which bounds what a reader has to merge.
     """
 
     def __init__(self, table: Table, keys: Sequence[str], max_parts: int = 16) -> None:
@@ -55,14 +68,8 @@ class KeyedTable:
         if deleting is not None:
             gone = deleting.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        append_once(self.table, changes.withColumn("_batch_id", F.lit(batch_id).cast("long")), batch_id)
-        self._compact()
+        stamped = changes.withColumn("_batch_id", F.lit(batch_id).cast("long"))
+        append_once(self.table, stamped, batch_id, self._max_parts, fold=self._newest)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return first_rows(changes, self.keys, [F.desc("_batch_id"), "_deleted"]).where("NOT _deleted")
-
-    def _compact(self) -> None:
-        parts = Counter(map(day_of, self.table.version().parts))
-        crowded = {day for day, count in parts.items() if count > self._max_parts}
-        if crowded:
-            self.table.replace_days(self._newest(self.table.read(crowded)), crowded)

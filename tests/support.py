@@ -49,7 +49,7 @@ def stopped_before_publishing(table, version):
             raise OSError("stopped by the test")
         create_text(folder, name, text)
 
-    with mock.patch.object(Folder, "create_text", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(Folder, "create_text", create_or_stop), pytest.raises(Exception, match="by the test"):
         yield
 
 
@@ -78,9 +78,8 @@ def _sorted_rows(table):
 
 def _types(table):
     """Column types by name. The engines name and constrain list elements differently, so only their type counts."""
-    return {
-        column.name: [column.type.value_type] if pa.types.is_list(column.type) else column.type for column in table.schema
-    }
+    kinds = zip(table.column_names, table.schema.types)
+    return {name: [kind.value_type] if pa.types.is_list(kind) else kind for name, kind in kinds}
 
 
 def _up_to_rounding(row):

@@ -131,7 +131,7 @@ def odd_tables(seed):
         ),
         "bond_info": draw(20, cusip=ids, isin=[*ids, "", None]),
         "instrument_ids": [
-            *draw(40, id_set=range(15), id_type=["CUSIP", "ISIN", "INTERNAL"], id_value=[*names, ""], validated="YYYNy"),
+            *draw(40, id_set=range(15), id_type=["CUSIP", "ISIN", "CINS"], id_value=[*names, ""], validated="YYYNy"),
             *draw(25, id_set=range(15), id_type=["TICKER"], id_value=tickers, validated="YYYYN"),
         ],
         "dealer_quotes": draw(

@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 
 from quotelens.plans.loading import import_history
-from quotelens.sources.csv_files import HISTORY_HEADER, export_csv, parse_history, read_lines
-from tests.support import values
-from tests.tables import day
+from quotelens.queries import sheets
+from quotelens.sources.csv_files import HISTORY_HEADER, as_history, export_csv, parse_history, read_lines
+from tests.support import spark_settings, values
+from tests.tables import day, desk_price
 
 HEADER = ",".join(HISTORY_HEADER)
 
@@ -33,8 +34,8 @@ def test_each_line_gets_its_first_problem(spark):
         line(px="99."): "PRICE",
     }
     skipped = ["", HEADER, '"MESSAGE_ID",short', "MESSAGE_ID"]
-    lines = spark.createDataFrame([("old.csv", text) for text in [*problems, *skipped]], ["file_name", "line_text"])
-    parsed = parse_history(lines, "US")
+    lines = spark.createDataFrame([("US", text) for text in [*problems, *skipped]], ["date_style", "line_text"])
+    parsed = parse_history(lines)
     assert dict(values(parsed, "line_text", "problem")) == problems
     assert parsed.where("problem IS NOT NULL AND coalesce(message_id, sec_id, bias) IS NOT NULL").isEmpty()
 
@@ -43,8 +44,28 @@ def test_comments_keep_every_character(spark):
     long = 'word "quoted", ' * 20_000
     comments = {'"a, ""b"""': 'a, "b"', " padded ": " padded ", '"C:\\"': "C:\\", '""""': '"', '""': None, "#é": "#é"}
     comments['"' + long.replace('"', '""') + '"'] = long
-    lines = spark.createDataFrame([(raw, line(comment=raw)) for raw in comments], ["file_name", "line_text"])
-    assert dict(values(parse_history(lines, "US"), "file_name", "comment_text")) == comments
+    rows = [(raw, "US", line(comment=raw)) for raw in comments]
+    parsed = parse_history(spark.createDataFrame(rows, ["raw", "date_style", "line_text"]))
+    assert dict(values(parsed, "raw", "comment_text")) == comments
+
+
+def test_a_history_file_keeps_its_order_when_it_is_read_in_many_splits(spark, tmp_path):
+    (tmp_path / "old.csv").write_text("\n".join([HEADER, "short", *(line(px=str(px)) for px in range(1, 201))]))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        history = as_history(parse_history(read_lines(spark, str(tmp_path), "US")))
+    assert values(history, "row_no", "px") == [(number, number) for number in range(1, 201)]
+
+
+def test_the_pricing_sheet_can_take_its_color_from_csv(spark, make_desk, tmp_path):
+    texts = [("30/1/2024", "#N/A"), ("30/1/2024", "97"), ("30/1/2024", "96"), ("2/1/2024", "95"), ("29/1/2024", "94")]
+    file = {"file_name": "old.csv", "date_style": "EU"}
+    lines = [
+        {**file, "line_id": -number, "line_no": number, "line_text": line(run_day=run_day, px=px)}
+        for number, (run_day, px) in enumerate(texts, start=1)
+    ]
+    make_desk(prices=[desk_price()], history_lines=reversed(lines))
+    sheet = sheets.pricing_sheet_from_csv(spark, str(tmp_path / "data"))
+    assert values(sheet, "new_bid_price", "last_color", "last_date") == [(97, 95, day(2))]
 
 
 def test_files_of_both_styles_load_into_one_table_with_a_quarantine(spark, store, tmp_path):
@@ -52,7 +73,7 @@ def test_files_of_both_styles_load_into_one_table_with_a_quarantine(spark, store
     (tmp_path / "us" / "desk a+b.csv").write_text("\r\n".join([HEADER, line("2.20000E+19"), "short", HEADER]))
     (tmp_path / "eu" / "london.csv").mkdir(parents=True)
     (tmp_path / "eu" / "london.csv" / "part-00000.csv").write_text("\n".join([HEADER, line(), line(), ""]))
-    lines = {style: read_lines(spark, str(tmp_path / style.lower())) for style in ("US", "EU")}
+    lines = read_lines(spark, str(tmp_path / "us"), "US").union(read_lines(spark, str(tmp_path / "eu"), "EU"))
     import_history(lines, store)
     assert import_history(lines, store).count() == 4
     assert values(store.table("imported_history").read(), "file_name", "message_id", "run_date") == [
@@ -63,7 +84,7 @@ def test_files_of_both_styles_load_into_one_table_with_a_quarantine(spark, store
 
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
-    texts = ['a, "b"', '"', " padded ", "one\ntwo\r\nthree\r", "\r", "C:\\", '\\"', "#first", "€\U0001d412", "null", None]
+    texts = ['a, "b"', '"', " padded ", "one\ntwo\r\nthree\r", "\r", "C:\\", '\\"', "#1", "€\U0001d412", "null", None]
     rows = spark.createDataFrame([(text, 0.1 + 0.2, day(5)) for text in texts], "text string, px double, day date")
     delivered = export_csv(rows, str(tmp_path / "out"), ["Text, any", "Px.", "Day"], "EU")
     assert values(delivered, "text", "px") == values(rows, "text", "px")

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quotelens.models.features import estimated_medians
 from quotelens.queries import margins, market
@@ -15,13 +14,13 @@ from tests.tables import frame
 @pytest.fixture(scope="module")
 def quotes(spark):
     """Far more distinct CUSIPs and prices than any sketch holds, beside a few CUSIPs of known shares."""
-    share = "id DIV 2 % 1000"
+    frequent = {"a third": 333, "just enough": 338, "too few": 341}
+    cases = " ".join(f"WHEN id DIV 2 % 1000 < {bound} THEN '{name}'" for name, bound in frequent.items())
     return spark.range(0, 400_000, numPartitions=8).selectExpr(
         "'A' AS sec_id",
         "'DLR5' AS contributor",
         "date_add(DATE '2024-01-29', int(id % 2)) AS quote_date",
-        f"CASE WHEN {share} < 333 THEN 'a third' WHEN {share} < 338 THEN 'just enough' WHEN {share} < 341 THEN 'too few'"
-        " ELSE string(id DIV 3) END AS cusip",
+        f"CASE {cases} ELSE string(id DIV 3) END AS cusip",
         "pmod(xxhash64(id), 1200000) / 10000D AS price",
     )
 
@@ -39,7 +38,7 @@ def test_price_quantiles_are_off_by_under_two_rows_in_a_thousand(spark, quotes):
 def test_dealer_breadth_is_within_five_percent(quotes):
     for row in estimates.dealer_breadth(quotes).collect():
         for estimate, comparison in ((row.day_cusips, "="), (row.cusips_to_date, "<=")):
-            exact = quotes.where(f"quote_date {comparison} '{row.quote_date}'").agg(F.count_distinct("cusip")).first()[0]
+            exact = quotes.where(f"quote_date {comparison} '{row.quote_date}'").select("cusip").distinct().count()
             assert estimate == pytest.approx(exact, rel=0.05)
 
 

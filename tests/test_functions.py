@@ -26,7 +26,8 @@ def test_missing_ticker_tokens_join_as_empty(spark):
 
 
 def test_folding_touches_only_spaces_and_ascii_letters(spark):
-    assert_maps(spark, text.fold_identifier(F.col("value")), {" ab1 ": "AB1", "ßé": "ßé", "\ta": "\tA", "  ": None, None: None})
+    cases = {" ab1 ": "AB1", "ßé": "ßé", "\ta": "\tA", "  ": None, None: None}
+    assert_maps(spark, text.fold_identifier(F.col("value")), cases)
 
 
 def test_the_tier_is_the_last_character_if_it_is_an_ascii_digit(spark):
@@ -40,8 +41,10 @@ def test_unlisted_values_map_to_the_default(spark):
 
 def test_dates_parse_in_either_style_with_or_without_padding(spark):
     unreal = dict.fromkeys(["2/30/2024", "1/2/24", "1/2/2024 ", "001/2/2024", "1/1/0000", "2024-01-02", None])
-    assert_maps(spark, dates.parse_date(F.col("value"), "US"), {"1/2/2024": day(2), "13/01/2024": None} | unreal)
-    assert_maps(spark, dates.parse_date(F.col("value"), "EU"), {"1/2/2024": date(2024, 2, 1), "13/01/2024": day(13)} | unreal)
+    month_first = {"1/2/2024": day(2), "13/01/2024": None}
+    day_first = {"1/2/2024": date(2024, 2, 1), "13/01/2024": day(13)}
+    assert_maps(spark, dates.parse_date(F.col("value"), "US"), month_first | unreal)
+    assert_maps(spark, dates.parse_date(F.col("value"), "EU"), day_first | unreal)
 
 
 def test_dates_are_written_padded(spark):

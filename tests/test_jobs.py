@@ -105,8 +105,8 @@ def test_solved_margins_train_the_models_where_analysts_typed_none(small_desk):
 
 def test_an_unknown_action_is_rejected_before_any_write(make_desk):
     desk = make_desk(dealer_quotes=[quote()])
-    with pytest.raises(ValueError, match="Script"):
-        run_actions(desk, ["Color", "Script"])
+    with pytest.raises(ValueError, match="Other"):
+        run_actions(desk, ["Color", "Other"])
     assert not desk.store.folder.exists()
 
 

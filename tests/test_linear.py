@@ -97,7 +97,9 @@ def test_labels_beyond_three_training_errors_are_flagged(spark, data_dir):
 
 def test_too_few_or_alike_rows_are_still_fitted_and_none_is_an_error(spark):
     columns = [f"{0.1 * index}D AS {name}" for index, name in enumerate(FEATURES) if name != "wal"]
-    rows = spark.range(3).selectExpr(*columns, "double(id > 0) AS wal", "100D * id AS new_dm", "int(id + 1) AS row_weight")
-    assert [row[0] for row in rows.select(linear_prediction(fit_linear(rows))).collect()] == pytest.approx([0, 160, 160])
+    varying = ["double(id > 0) AS wal", "100D * id AS new_dm", "int(id + 1) AS row_weight"]
+    rows = spark.range(3).selectExpr(*columns, *varying)
+    predictions = rows.select(linear_prediction(fit_linear(rows)))
+    assert [row[0] for row in predictions.collect()] == pytest.approx([0, 160, 160])
     with pytest.raises(NoTrainingRowsError):
         fit_linear(rows.limit(0))

@@ -63,9 +63,8 @@ def test_matching_equals_comparing_every_quote_with_every_alias(spark, settings)
     spellings = list(itertools.product(ids, ids, tokens, tokens, tokens))
     rng = random.Random(5)
     aliases = {(f"S{rng.randrange(5)}", *names) for names in rng.sample(spellings, 60)}
-    quotes = spark.createDataFrame(
-        [(index, *names) for index, names in enumerate(spellings)], ALIAS_SCHEMA.replace("sec_id string", "quote_id long")
-    )
+    quote_schema = ALIAS_SCHEMA.replace("sec_id string", "quote_id long")
+    quotes = spark.createDataFrame([(index, *names) for index, names in enumerate(spellings)], quote_schema)
 
     expected = []
     for (index, names), sec_id in itertools.product(enumerate(spellings), sorted({alias[0] for alias in aliases})):

@@ -76,7 +76,7 @@ def test_the_command_line_lists_and_previews_queries(arguments, capsys):
     assert "2.0_Mezz" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", [["run"], ["run", "--store", "unused", "--actions", "Script"], ["query", "nothing"]])
+@pytest.mark.parametrize("command", [["run"], ["run", "--store", "unused", "--actions", "Other"], ["query", "other"]])
 def test_a_bad_command_ends_with_a_usage_error(arguments, command):
     with pytest.raises(SystemExit, match="2"):
         main([*command, *arguments])

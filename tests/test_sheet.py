@@ -39,7 +39,8 @@ def test_the_full_pivot_equals_one_aggregate_per_listed_field(spark, data_root,
 
 def test_an_offer_is_moved_to_the_bid_side(make_desk):
     desk = make_desk(prices=[desk_price(98.0)], color_history=[stored_color(30, 100.0, bias="OFFER")])
-    assert values(run_sheet(desk), "new_bid_price", "diff", "new_dm", "ticker", "rating") == [(99, -1, None, None, "NR")]
+    sheet = run_sheet(desk)
+    assert values(sheet, "new_bid_price", "diff", "new_dm", "ticker", "rating") == [(99, -1, None, None, "NR")]
 
 
 def test_a_changed_dictionary_changes_the_sheet_and_what_is_read(make_desk):
@@ -63,7 +64,7 @@ def test_a_sheet_needs_no_attribute(make_desk):
 
 @pytest.mark.parametrize(
     "formula",
-    [None, "no_such_column", "price_bid +", "sum(price_bid)", "explode(array(1, 2))", "rank() OVER (ORDER BY wal)", "*"],
+    [None, "no_column", "price_bid +", "sum(price_bid)", "explode(array(1, 2))", "rank() OVER (ORDER BY wal)", "*"],
 )
 def test_a_field_without_a_valid_source_stops_the_job_before_it_writes(make_desk, formula):
     desk = make_desk(prices=[desk_price()], field_dictionary=dictionary(broken=formula))

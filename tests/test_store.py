@@ -50,11 +50,13 @@ def test_replacing_days_empties_them_and_leaves_the_others(spark, store):
         table.append(rows(spark, (1, "x")).withColumnRenamed("text", "other"))
 
 
-def test_a_repeated_batch_is_appended_once(spark, store):
-    table = store.table("notes")
-    for batch_id in (0, 1, 1):
-        append_once(table, rows(spark, (1, str(batch_id))), batch_id)
-    assert values(table.read(), "text") == [("0",), ("1",)]
+def test_a_repeated_batch_is_appended_once_and_old_appends_are_merged(spark, store):
+    table = store.table("notes", "day")
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        append_once(table, rows(spark, (1, str(batch_id))), batch_id, max_parts=2)
+        assert values(table.last_write()[0], "text") == [(str(batch_id),)]
+    assert values(table.read(), "text") == [(text,) for text in "01234"]
+    assert (table.version().number, len(table.version().parts)) == (8, 2)
 
 
 @pytest.mark.parametrize("day_column", [None, "day"])
@@ -66,7 +68,7 @@ def test_upserts_and_deletes_survive_compaction(spark, store, day_column):
     keyed.upsert(rows(spark, (1, "AA"), (2, "back")), 2, deleting=rows(spark, (3, None)))
     keyed.upsert(rows(spark, (1, "repeated batch")), 2)
     assert values(keyed.read(), "text") == [("AA",), ("back",)]
-    assert keyed.table.read().where("day = '2024-01-01'").count() == 1
+    assert values(keyed.table.read().where("day = '2024-01-01'"), "text") == [("A",), ("AA",)]
 
 
 def test_a_missing_input_column_is_an_error(spark, tmp_path):

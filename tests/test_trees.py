@@ -19,7 +19,7 @@ from quotelens.session import ROWS_PER_TASK, materialize
 from tests.support import spark_settings, values
 
 
-@pytest.fixture(params=["10000", "60"], ids=["one branch", "trunk and shards"])
+@pytest.fixture(params=["10000", "40"], ids=["one branch", "trunk and shards"])
 def task_size(spark, request):
     with spark_settings(spark, {ROWS_PER_TASK: request.param}):
         yield
