@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelens.functions.text import blank_to_null
 from quotelens.operators.aliases import validated_tickers
 from quotelens.operators.history import color_on_market_date
 from quotelens.operators.joins import as_of_join, salted_join
@@ -80,7 +81,7 @@ def sheet_archive(priced: DataFrame) -> DataFrame:
     return color_on_market_date(priced).select(
         *SECURITY_KEY,
         "market_date",
-        "batch",
+        blank_to_null(F.col("batch")).alias("batch"),
         "sector",
         "price_bid",
         "price_ask",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelens.functions.text import blank_to_null
 from quotelens.operators.joins import salted_join
 from quotelens.settings import UniverseRules
 
@@ -20,13 +21,12 @@ SECURITY_KEY = ["sec_id", "sec_id_type"]
 def approved(securities: DataFrame, rules: UniverseRules) -> DataFrame:
     """The securities that the desk prices, as (sec_id, sec_id_type, sector)."""
     wanted = (F.col("sec_type") == rules.sec_type) & (F.col("status") == rules.status)
-    return securities.where(wanted).select(*SECURITY_KEY, "sector")
+    return securities.where(wanted).select(*SECURITY_KEY, blank_to_null(F.col("sector")).alias("sector"))
 
 
 def color_universe(securities: DataFrame, rules: UniverseRules) -> DataFrame:
     """The approved securities that may receive color: those with a sector that is not excluded."""
-    sector = F.col("sector")
-    return approved(securities, rules).where(sector.isNotNull() & ~sector.isin(*rules.excluded_sectors))
+    return approved(securities.where(~F.col("sector").isin("", *rules.excluded_sectors)), rules)
 
 
 def attribute_text() -> Column:

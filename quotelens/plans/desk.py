@@ -122,7 +122,8 @@ class Desk:
     @cached_property
     def sheet_securities(self) -> DataFrame:
         """The approved securities of the run's sectors."""
-        return self.approved.where(F.col("sector").isin(*self.settings.sectors))
+        in_sectors = self.tables["securities"].where(F.col("sector").isin(*self.settings.sectors))
+        return universe.approved(in_sectors, self.settings.universe)
 
     def snapshot(self, securities: DataFrame) -> DataFrame:
         """The given securities, with all their columns, joined to their prices of the run's date and batch."""

@@ -1,4 +1,4 @@
-"""The input tables, read with declared schemas and with null as the only missing value."""
+"""The input tables, read with declared schemas and with missing values as null."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from quotelens.sources.schemas import SCHEMAS
 # Partition columns that are kept where a source has them, so that filters can skip whole folders.
 _DAY_COLUMNS = {"dealer_quotes": "quote_date"}
 
+# Codes that jobs select rows by. They are left as stored, because a filter on a cleaned value cannot reach the scan.
+_CODE_COLUMNS = {"securities": ("sec_type", "status", "sector"), "prices": ("batch",), "instrument_ids": ("validated",)}
+
 _MAX_CONFIGURATION_ROWS = 10_000
 
 
@@ -26,9 +29,9 @@ def _check_columns(table: str, found: Sequence[str]) -> None:
         raise MissingColumnError(f"{table} lacks the columns {', '.join(missing)}")
 
 
-def _cleaned(column: T.StructField) -> str:
+def _cleaned(table: str, column: T.StructField) -> str:
     value = f"CAST({column.name} AS {column.dataType.simpleString()})"
-    if column.nullable and column.dataType == T.StringType():
+    if column.dataType == T.StringType() and column.nullable and column.name not in _CODE_COLUMNS.get(table, ()):
         value = f"CASE WHEN {value} <> '' THEN {value} END"
     elif column.dataType == T.DoubleType():
         value = f"nanvl({value}, NULL)"
@@ -40,7 +43,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     found = rows.columns
     _check_columns(table, found)
     day = [name for name in found if name == _DAY_COLUMNS.get(table)]
-    return rows.selectExpr(*map(_cleaned, SCHEMAS[table]), *day)
+    return rows.selectExpr(*(_cleaned(table, column) for column in SCHEMAS[table]), *day)
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -31,6 +31,11 @@ Day = date | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame. The limit lets the optimizer see that it is empty, so reading it starts no task."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
@@ -91,7 +96,7 @@ class Table:
         return self._scan(version, version.added), {day_of(part) for part in version.added}
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. The progress noted for the old rows goes with them."""
         self._publish(self.version(), [], self._write(rows), rows.schema, progress)
 
     def replace_days(self, rows: DataFrame, days: Collection[Day], **progress: Any) -> None:
@@ -101,19 +106,20 @@ class Table:
         strays = [part for part in added if day_of(part) not in days]
         if strays:
             raise ValueError(f"rows of {day_of(strays[0])} lie outside the days being replaced")
-        self._publish(base, [part for part in base.parts if day_of(part) not in days], added, rows.schema, progress)
+        kept = [part for part in base.parts if day_of(part) not in days]
+        self._publish(base, kept, added, rows.schema, base.progress | progress)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add ``rows`` to the table."""
         base = self.version()
-        self._publish(base, base.parts, self._write(rows), rows.schema, progress)
+        self._publish(base, base.parts, self._write(rows), rows.schema, base.progress | progress)
 
     def _scan(self, version: Version, parts: list[str]) -> DataFrame:
         if not version.number:
             raise FileNotFoundError(f"no table is stored at {self.folder.path}")
         spark, schema, data = self.folder.spark, T.StructType.fromJson(version.schema), f"{self.folder.path}/data"
         if not parts:
-            return spark.createDataFrame([], schema).limit(0)
+            return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{part}" for part in parts)).to(schema)
 
@@ -127,13 +133,11 @@ class Table:
         return [f"{name}/{day}" for day in target.names()]
 
     def _publish(
-        self, base: Version, kept: list[str], added: list[str], schema: T.StructType, progress: Mapping[str, Any]
+        self, base: Version, kept: list[str], added: list[str], schema: T.StructType, progress: dict[str, Any]
     ) -> None:
         if kept and schema.simpleString() != T.StructType.fromJson(base.schema).simpleString():
             raise ValueError(f"the new rows do not have the columns of {self.folder.path}")
-        version = Version(
-            base.number + 1, schema.toNullable().jsonValue(), kept + added, added, {**base.progress, **progress}
-        )
+        version = Version(base.number + 1, schema.toNullable().jsonValue(), kept + added, added, progress)
         (self.folder / "versions").create_text(_version_file(version.number), json.dumps(asdict(version)))
 
 

@@ -159,7 +159,7 @@ def odd_tables(seed):
             sec_id=names,
             sec_id_type=["CUSIP"] * 8 + ["ISIN"],
             market_date=[day(number) for number in (15, 16, 17, 22, 25, 26, 29, 30, 30, 31)],
-            batch=["EOD"] * 5 + ["MID", "MID", "eod"],
+            batch=["EOD"] * 5 + ["MID", "MID", "eod", ""],
             price_bid=[99.0] * 12 + [96.5, 101.0, NAN, None],
             price_ask=[100.0] * 12 + [98.0, None],
             wal=[2.5, NAN],

@@ -9,7 +9,7 @@ from quotelens.models.features import NoTrainingRowsError
 from quotelens.models.suggestions import PREDICTIONS
 from quotelens.plans.color_job import HISTORY, rebuild_history, run_color, run_intraday, trim_history
 from quotelens.plans.loading import land_quotes
-from quotelens.plans.sheet_job import SHEET, backfill_archive
+from quotelens.plans.sheet_job import SHEET, backfill_archive, run_sheet
 from quotelens.plans.suggest_job import SUGGESTIONS, run_suggest
 from tests.support import stopped_before_publishing, values
 from tests.tables import NAN, at, attribute, day, desk_price, quote, stored_color
@@ -98,6 +98,15 @@ def test_the_daily_run_resumes_at_the_first_unfinished_action(small_desk):
     assert versions(desk) == [1, 2, 1]
 
 
+def test_a_sheet_that_was_replaced_outside_the_daily_run_is_built_again(small_desk):
+    desk = small_desk([])
+    run_actions(desk, ["Data", "DM"])
+    run_actions(desk, ["Data", "DM"])
+    assert versions(desk) == [0, 2, 0]
+    assert run_sheet(Desk(desk.tables, replace(desk.settings, batch="MID"))).isEmpty()
+    assert run_actions(desk, ["Data"]).count() == 2
+
+
 def test_solved_margins_train_the_models_where_analysts_typed_none(small_desk):
     suggestions = run_actions(small_desk([]), ["Color", "Data", "DM", "Suggest"])
     assert values(suggestions, "new_dm", "dm_tree")[0] == pytest.approx((250, 250))

@@ -54,7 +54,8 @@ def test_a_changed_dictionary_changes_the_sheet_and_what_is_read(make_desk):
     )
     assert [row.asDict() for row in run_sheet(desk).collect()] == [{"mid": 98.5, "last_color": 97, "age": 5}]
     plan = plan_of(build_sheet(desk, desk.tables["color_history"]))
-    assert "EqualTo(field_name,Vintage)" in plan and "EqualTo(market_date,2024-01-30)" in plan
+    for pushed in ("field_name,Vintage", "market_date,2024-01-30", "batch,EOD", "status,Approved", "validated,Y"):
+        assert f"EqualTo({pushed})" in plan
 
 
 def test_a_sheet_needs_no_attribute(make_desk):

@@ -9,7 +9,7 @@ from quotelens.operators.quotes import lookback
 from quotelens.sources.catalog import MissingColumnError
 from quotelens.streaming.sinks import KeyedTable, append_once
 from tests.support import plan_of, stopped_before_publishing, values
-from tests.tables import NAN, arrow_table, at, day, desk_price, frame, quote, security
+from tests.tables import NAN, arrow_table, at, day, frame, quote, security
 
 
 def rows(spark, *pairs):
@@ -20,11 +20,13 @@ def test_a_table_can_be_replaced_by_rows_made_from_itself(spark, store):
     table = store.table("notes")
     with pytest.raises(FileNotFoundError):
         table.read()
-    table.replace(rows(spark, (1, "a")), author="first", kept="yes")
+    table.replace(rows(spark, (1, "a")), author="first", checked=True)
     before = table.read()
     table.replace(before.selectExpr("day", "upper(text) AS text"), author="second")
     assert (values(before, "text"), values(table.read(), "text")) == ([("a",)], [("A",)])
-    assert table.version().progress == {"author": "second", "kept": "yes"}
+    assert table.version().progress == {"author": "second"}
+    table.append(before, batch_id=0)
+    assert table.version().progress == {"author": "second", "batch_id": 0}
 
 
 def test_a_write_that_fails_or_is_stopped_leaves_the_table_as_it_was(spark, store):
@@ -78,8 +80,9 @@ def test_a_missing_input_column_is_an_error(spark, tmp_path):
 
 
 def test_a_frame_from_elsewhere_is_cleaned_like_a_file(spark, tmp_path):
-    given = spark.createDataFrame(arrow_table("prices", [desk_price(NAN, batch="")]))
-    assert values(Catalog(spark, str(tmp_path), {"prices": given})["prices"], "price_bid", "batch") == [(None, None)]
+    given = spark.createDataFrame(arrow_table("dealer_quotes", [quote(NAN, bias="")]))
+    tables = Catalog(spark, str(tmp_path), {"dealer_quotes": given})
+    assert values(tables["dealer_quotes"], "price_bid", "bias") == [(None, None)]
 
 
 def test_a_lookback_skips_the_other_days_of_a_feed_stored_by_day(spark, tmp_path):
