@@ -24,7 +24,7 @@ def identifier_closure(universe: DataFrame, mappings: DataFrame, max_hops: int |
     reached = reachable(universe.selectExpr("sec_id AS root"), mapping_edges(mappings), max_hops)
     return (
         reached.selectExpr("root AS sec_id", "node AS orig_id", "hops")
-        .join(mappings, "orig_id")
+        .join(mappings.distinct(), "orig_id")
         .groupBy("sec_id", "alias_id", "alias_type")
         .agg((F.min("hops") + 1).alias("hops"))
     )

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelens.operators.joins import Salting
 from quotelens.session import materialize, rows_per_task
 
 # The first hops find most nodes and the later ones few, so later passes afford more hops before they are stored.
@@ -28,11 +29,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _hop(found: DataFrame, edges: DataFrame) -> DataFrame:
+def _hop(found: DataFrame, edges: Salting) -> DataFrame:
     """Follow one edge from every open row. Only nodes that were not in ``found`` come out open."""
     stay_or_step = "inline(array(struct(node, hops, false AS open), struct(dst AS node, hops + 1 AS hops, open)))"
     return (
-        found.join(edges, F.expr("open AND node = src"), "left")
+        edges.repeat(found)
+        .join(edges.rows, [*edges.keys, "open"], "left")
         .selectExpr("root", stay_or_step)
         .where("node IS NOT NULL")
         .groupBy("root", "node")
@@ -46,12 +48,14 @@ def reachable(roots: DataFrame, edges: DataFrame, max_hops: int | None = None) -
     A node is expanded once per root, so cycles end the search and diamonds do not multiply it. The search runs to any
     depth; with ``max_hops`` it raises ``DepthLimitError`` beyond that depth rather than return a partial answer.
     """
+    distinct_edges = materialize(edges.selectExpr("src AS node", "dst", "true AS open").distinct())
+    leaving = Salting(distinct_edges, ["node"], spread_by="dst")
     frontier = roots.select("root").distinct().selectExpr("root", "root AS node", "0 AS hops", "true AS open")
     passes: list[DataFrame] = []
     while True:
         found = frontier
         for _ in range(_LATER_PASS_HOPS if passes else _FIRST_PASS_HOPS):
-            found = _hop(found, edges)
+            found = _hop(found, leaving)
         if passes:
             found = found.join(_union(passes), ["root", "node"], "left_anti")
         found = materialize(found)

@@ -21,29 +21,50 @@ def broadcast_if_small(stored: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(stored) if rows <= rows_per_task(stored.sparkSession) else stored
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
-    """An inner or left equi-join that cuts the hot keys of ``rows`` into slices for different tasks.
+class Salting:
+    """Cuts the hot keys of a table into slices, so that different tasks join them.
 
     Spark's own skew join goes by compressed bytes, and so misses a hot key whose rows are much alike. Here one pass
     counts the keys in a fixed number of buckets. The rows of an overfull bucket are spread by ``spread_by`` and by the
-    partition they come from, which a retried task reproduces, and only that bucket's ``lookup`` rows are repeated.
+    partition they come from, which a retried task reproduces. Without a hot key both sides stay as they are.
+
+    Attributes:
+        rows: The table, with its slices.
+        keys: The columns to join on.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
-        raise TypeError("the keys must have the same types on both sides, or they would hash to different buckets")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str) -> None:
+        self.rows, self.keys = rows, list(keys)
+        self._types = {key: rows.schema[key].dataType for key in keys}
+        self._slices = _slices_per_key(rows, keys)
+        if self._slices is not None:
+            self.rows = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), self._slices))
+            self.keys.append("_slice")
+
+    def repeat(self, other: DataFrame) -> DataFrame:
+        """The other side of the join, with the rows of a hot key once per slice."""
+        if any(other.schema[key].dataType != kind for key, kind in self._types.items()):
+            raise TypeError("the keys must have the same types on both sides, or they would hash to different buckets")
+        if self._slices is None:
+            return other
+        return other.withColumn("_slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
+
+
+def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    spark = rows.sparkSession
     fewest, most = _BUCKET_RANGE
     buckets = min(max(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), fewest), most)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     sizes = dict(rows.groupBy(bucket).count().collect())
     slice_rows = max(rows_per_task(spark), 2 * sum(sizes.values()) / buckets)
     hot = [f"{index}L, {math.ceil(size / slice_rows)}L" for index, size in sizes.items() if size > slice_rows]
-    if not hot:
-        return rows.join(lookup, keys, how)
+    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1)) if hot else None
 
-    slices = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
-    left = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), slices))
-    right = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return left.join(right, [*keys, "_slice"], how).drop("_slice")
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
+    """An inner or left equi-join with ``Salting`` applied to the hot keys of ``rows``."""
+    salting = Salting(rows, keys, spread_by)
+    return salting.rows.join(salting.repeat(lookup), salting.keys, how).drop("_slice")
 
 
 def as_of_join(days: DataFrame, series: DataFrame, day: str, series_day: str, *, same_day: bool) -> DataFrame:

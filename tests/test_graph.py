@@ -58,6 +58,12 @@ def test_reachable_finds_every_node_by_its_shortest_path(spark, name):
     assert values(graph.reachable(root_frame(spark, *roots), edge_frame(spark, edges))) == expected
 
 
+def test_reachable_is_the_same_when_a_node_with_many_edges_is_split(spark, as_if_large):
+    edges = [*chain(6), *(("n2", f"leaf{index}") for index in range(100)), ("leaf7", "n0"), ("leaf9", "end")] * 2
+    expected = sorted((root, node, hops) for root in ("n0", "n4") for node, hops in distances(edges, root).items())
+    assert values(graph.reachable(root_frame(spark, "n0", "n4"), edge_frame(spark, edges))) == expected
+
+
 def test_reachable_runs_to_any_depth_without_counting_the_paths_of_diamonds(spark):
     ladder = [(f"{a}{step}", f"{b}{step + 1}") for step in range(140) for a in "nm" for b in "nm"]
     reached = graph.reachable(root_frame(spark, "n0"), edge_frame(spark, ladder))
