@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from quotelens.functions.dates import check_date_style, format_date, parse_date
 from quotelens.functions.text import blank_to_null, first_label
 from quotelens.operators.ordering import number_rows
+from quotelens.session import materialize
 from quotelens.sources.folder import Folder
 
 # The header of a history file. DATE is the quote's day and Date2 the run's.
@@ -84,7 +85,9 @@ def parse_history(lines: DataFrame) -> DataFrame:
 
 def as_history(parsed: DataFrame, order: Sequence[str] = ("position",)) -> DataFrame:
     """The good lines as a history for the pricing sheet, whose ``row_no`` follows the ``order`` columns."""
-    return number_rows(parsed.where(F.col("problem").isNull()).drop("line_text", "problem"), order, "row_no")
+    # Without the stored copy, the filter and the sort's sampling would each parse the lines again.
+    good = materialize(parsed.drop("line_text")).where(F.col("problem").isNull())
+    return number_rows(good.drop("problem"), order, "row_no")
 
 
 def export_csv(rows: DataFrame, path: str, headings: Sequence[str], date_style: str) -> DataFrame:
