@@ -1,5 +1,8 @@
 """Loading histories from CSV, and delivering sheets as CSV. The damaged lines are made up for the tests."""
 
+import csv
+import io
+import math
 from datetime import date
 
 import pytest
@@ -7,8 +10,8 @@ import pytest
 from quotelens.plans.loading import import_history
 from quotelens.queries import sheets
 from quotelens.sources.csv_files import HISTORY_HEADER, as_history, export_csv, parse_history, read_lines
-from tests.support import spark_settings, values
-from tests.tables import day, desk_price
+from tests.support import assert_matches_sql, spark_settings, values
+from tests.tables import day, desk_price, odd_tables, write_tables
 
 HEADER = ",".join(HISTORY_HEADER)
 
@@ -68,6 +71,27 @@ def test_the_pricing_sheet_can_take_its_color_from_csv(spark, make_desk, tmp_pat
     assert values(sheet, "new_bid_price", "last_color", "last_date") == [(97, 95, day(2))]
 
 
+def test_a_history_gives_the_same_sheet_after_a_trip_through_csv(spark, data_root, tmp_path):
+    tables, lines = odd_tables(seed=1), []
+    for row in tables["color_history"]:
+        style, pattern = ("EU", "%d/%m/%Y") if row["row_no"] < 100 else ("US", "%m/%d/%Y")
+        fields = {
+            "MESSAGE_ID": row["message_id"],
+            "Comments": row["comment_text"],
+            "Cusip": row["sec_id"],
+            "Date2": row["run_date"] and row["run_date"].strftime(pattern),
+            "Px": None if math.isnan(row["px"]) else row["px"],
+            "BIAS": row["bias"],
+            "SOURCE": row["source_name"],
+        }
+        text = io.StringIO()
+        csv.DictWriter(text, HISTORY_HEADER, lineterminator="").writerow(fields)
+        place = {"line_id": row["row_no"], "line_no": row["row_no"], "file_name": f"{style}.csv"}
+        lines.append({**place, "date_style": style, "line_text": text.getvalue()})
+    data_dir = write_tables(tmp_path, data_root, **tables, history_lines=lines)
+    assert_matches_sql(sheets.pricing_sheet_from_csv(spark, data_dir), data_dir, "pricing_sheet_job")
+
+
 def test_files_of_both_styles_load_into_one_table_with_a_quarantine(spark, store, tmp_path):
     (tmp_path / "us").mkdir()
     (tmp_path / "us" / "desk a+b.csv").write_text("\r\n".join([HEADER, line("2.20000E+19"), "short", HEADER]))

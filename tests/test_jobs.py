@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotelens import Desk, ModelRules, run_actions
@@ -11,7 +12,10 @@ from quotelens.plans.color_job import HISTORY, rebuild_history, run_color, run_i
 from quotelens.plans.loading import land_quotes
 from quotelens.plans.sheet_job import SHEET, backfill_archive, run_sheet
 from quotelens.plans.suggest_job import SUGGESTIONS, run_suggest
-from tests.support import stopped_before_publishing, values
+from quotelens.queries import sheets
+from quotelens.queries.equivalents import equivalent_sql
+from quotelens.sources.schemas import SCHEMAS
+from tests.support import assert_same_rows, run_sql, stopped_before_publishing, values
 from tests.tables import NAN, at, attribute, day, desk_price, quote, stored_color
 
 
@@ -98,6 +102,23 @@ def test_the_daily_run_resumes_at_the_first_unfinished_action(small_desk):
     assert versions(desk) == [1, 2, 1]
 
 
+def test_the_daily_runs_sheet_is_built_on_the_history_that_it_stored(spark, data_root, tmp_path):
+    data_dir = data_root / "sf0.001"
+    merged = run_sql(data_dir, f"SELECT seq::BIGINT AS row_no, * FROM ({equivalent_sql('color_job')})")
+    inputs = {name: pq.read_table(data_dir / f"{name}.parquet").to_pylist() for name in SCHEMAS}
+    after_color = write_tables(tmp_path, data_root, **{**inputs, "color_history": merged.to_pylist()})
+    labelled_sheet = f"""
+        SELECT
+            sec_id, ticker, price_bid, bias, message_id, new_bid_price, diff, last_color, last_date,
+            (
+                SELECT max(new_dm) FROM analyst_sheet
+                WHERE sec_id = s.sec_id AND market_date = s.market_date AND new_dm::VARCHAR <> 'nan'
+            ) AS new_dm
+        FROM ({equivalent_sql("pricing_sheet_job")}) s"""
+    result = sheets.desk_daily_run(spark, str(data_dir))
+    assert_same_rows(result.dropna(subset=list(PREDICTIONS)).drop(*PREDICTIONS), run_sql(after_color, labelled_sheet))
+
+
 def test_a_sheet_that_was_replaced_outside_the_daily_run_is_built_again(small_desk):
     desk = small_desk([])
     run_actions(desk, ["Data", "DM"])
