@@ -16,7 +16,7 @@ from quotelens.queries import sheets
 from quotelens.queries.equivalents import equivalent_sql
 from quotelens.sources.schemas import SCHEMAS
 from tests.support import assert_same_rows, run_sql, stopped_before_publishing, values
-from tests.tables import NAN, at, attribute, day, desk_price, quote, stored_color
+from tests.tables import NAN, at, attribute, day, desk_price, quote, stored_color, write_tables
 
 
 def versions(desk):
