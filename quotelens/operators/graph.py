@@ -45,7 +45,7 @@ def _hop(found: DataFrame, edges: Salting) -> DataFrame:
 def reachable(roots: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Breadth-first search from every ``root``: one row (root, node, hops) per node reached, itself at 0 hops.
 
-    A node is expanded once per root, so cycles end the search and diamonds do not multiply it. The search runs to any
+    Nodes are tracked rather than paths, so cycles end the search and diamonds do not multiply it. It runs to any
     depth; with ``max_hops`` it raises ``DepthLimitError`` beyond that depth rather than return a partial answer.
     """
     distinct_edges = materialize(edges.selectExpr("src AS node", "dst", "true AS open").distinct())

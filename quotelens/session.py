@@ -24,6 +24,7 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.streaming.stateStore.providerClass": (

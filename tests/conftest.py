@@ -1,4 +1,4 @@
-"""Fixtures: one local Spark session, the shared input tables, and a store per test."""
+"""Fixtures: one local Spark session that retries a failed task once, the shared input tables, and a store per test."""
 
 import os
 from dataclasses import replace
@@ -16,7 +16,7 @@ from tests.tables import attribute, odd_tables, security, write_tables
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -4,18 +4,19 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
-from quotelens import Desk, ModelRules, run_actions
+from quotelens import Catalog, Desk, ModelRules, run_actions
 from quotelens.models.features import NoTrainingRowsError
 from quotelens.models.suggestions import PREDICTIONS
 from quotelens.plans.color_job import HISTORY, rebuild_history, run_color, run_intraday, trim_history
 from quotelens.plans.loading import land_quotes
 from quotelens.plans.sheet_job import SHEET, backfill_archive, run_sheet
 from quotelens.plans.suggest_job import SUGGESTIONS, run_suggest
-from quotelens.queries import sheets
+from quotelens.queries import STANDARD, sheets
 from quotelens.queries.equivalents import equivalent_sql
 from quotelens.sources.schemas import SCHEMAS
-from tests.support import assert_same_rows, run_sql, stopped_before_publishing, values
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, stopped_before_publishing, values
 from tests.tables import NAN, at, attribute, day, desk_price, quote, stored_color, write_tables
 
 
@@ -34,6 +35,19 @@ def test_a_stopped_color_run_is_retried_from_the_previous_history_and_merged_onc
     assert values(run_color(desk, run_id="on purpose"), "seq", "px") == [(1, 101), (2, 101), (3, 100)]
 
 
+def test_the_history_is_the_same_when_every_task_that_reads_quotes_dies_once(spark, odd_dir, as_if_large):
+    def die_halfway(batches):
+        for batch in batches:
+            yield batch.slice(0, len(batch) // 2)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("killed by the test")
+            yield batch.slice(len(batch) // 2)
+
+    quotes = Catalog(spark, odd_dir)["dealer_quotes"]
+    flaky = Catalog(spark, odd_dir, {"dealer_quotes": quotes.mapInArrow(die_halfway, quotes.schema)})
+    assert_matches_sql(run_color(Desk(flaky, STANDARD)), odd_dir, "color_job")
+
+
 def test_retrying_an_intraday_run_does_not_count_as_another(make_desk):
     desk = make_desk(dealer_quotes=[quote(99.0, quote_time=at(30, 10)), quote(98.0, bias="BWIC COVER")])
     with stopped_before_publishing(HISTORY, version=2):
