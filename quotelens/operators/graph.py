@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.operators.joins import Salting
+from quotelens.operators.joins import Salting, salted_join
+from quotelens.operators.union_find import label_components
 from quotelens.session import materialize, rows_per_task
 
 # The first hops find most nodes and the later ones few, so later passes afford more hops before they are stored.
@@ -80,37 +81,44 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from a (node, label) table, dropping edges with an unlabelled end."""
-    for end in ("src", "dst"):
-        edges = edges.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
-    return edges
+    """Add ``src_label`` and ``dst_label`` from a (node, label) table, dropping stored edges with an unlabelled end."""
+    labelled = edges
+    for end, other_end in (("src", "dst"), ("dst", "src")):
+        lookup = labels.selectExpr(f"node AS {end}", f"label AS {end}_label")
+        labelled = salted_join(labelled, lookup, [end], "inner", spread_by=other_end, counted_on=edges)
+    return labelled
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row (node, component) per node linked to another, ignoring direction. A member names each component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour with the lowest
-    hash, which shrinks the graph by a constant factor per pass however long its chains are.
+    hash, which shrinks the graph by a constant factor per pass however long its chains are. Once the edges left
+    between merged nodes are counted to fit a task, that task merges them.
     """
-    edges = edges.select("src", "dst").where("src <> dst")
+    edges = materialize(edges.select("src", "dst").where("src <> dst").distinct())
     merges = []
     for step in itertools.count():
-        lowest = f"min(least(struct(xxhash64({step}, src), src AS id), struct(xxhash64({step}, dst), dst AS id))).id"
-        merged = materialize(_both_ways(edges).groupBy(F.col("src").alias("node")).agg(F.expr(f"{lowest} AS label")))
-        merges.append(merged)
-        contracted = _label_ends(edges, merged).where("src_label <> dst_label")
+        own, other = f"xxhash64({step}, src)", f"xxhash64({step}, dst)"
+        lowest = F.expr(f"min_by(if({own} < {other}, src, dst), least({own}, {other})) AS label")
+        merges.append(materialize(_both_ways(edges).groupBy(F.col("src").alias("node")).agg(lowest)))
+        contracted = _label_ends(edges, merges[-1]).where("src_label <> dst_label")
         edges = materialize(
             contracted.selectExpr(
                 "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
             ).distinct()
         )
-        if edges.isEmpty():
+        remaining = edges.count()
+        if remaining <= rows_per_task(edges.sparkSession):
             break
+    if remaining:
+        merges.append(materialize(edges.coalesce(1).mapInArrow(label_components, merges[-1].schema)))
 
     labels = merges.pop()
     for merged in reversed(merges):
         onward = labels.selectExpr("node AS label", "label AS final")
-        labels = merged.join(onward, "label", "left").selectExpr("node", "coalesce(final, label) AS label")
+        labels = salted_join(merged, onward, ["label"], "left", spread_by="node")
+        labels = labels.selectExpr("node", "coalesce(final, label) AS label")
     return labels.withColumnRenamed("label", "component")
 
 

@@ -26,24 +26,27 @@ class Salting:
 
     Spark's own skew join goes by compressed bytes, and so misses a hot key whose rows are much alike. Here one pass
     counts the keys in a fixed number of buckets. The rows of an overfull bucket are spread by ``spread_by`` and by the
-    partition they come from, which a retried task reproduces. Without a hot key both sides stay as they are.
+    partition they come from, which a retried task reproduces. Without a hot key both sides stay as they are. Where
+    the rows are costly to compute, ``counted_on`` gives a stored table with the same keys to count instead.
 
     Attributes:
         rows: The table, with its slices.
         keys: The columns to join on.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: str, counted_on: DataFrame | None = None
+    ) -> None:
         self.rows, self.keys = rows, list(keys)
-        self._types = {key: rows.schema[key].dataType for key in keys}
-        self._slices = _slices_per_key(rows, keys)
+        self._types = {key: rows.schema[key].dataType.simpleString() for key in keys}
+        self._slices = _slices_per_key(rows if counted_on is None else counted_on, keys)
         if self._slices is not None:
             self.rows = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), self._slices))
             self.keys.append("_slice")
 
     def repeat(self, other: DataFrame) -> DataFrame:
         """The other side of the join, with the rows of a hot key once per slice."""
-        if any(other.schema[key].dataType != kind for key, kind in self._types.items()):
+        if any(other.schema[key].dataType.simpleString() != kind for key, kind in self._types.items()):
             raise TypeError("the keys must have the same types on both sides, or they would hash to different buckets")
         if self._slices is None:
             return other
@@ -61,9 +64,17 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1)) if hot else None
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
-    """An inner or left equi-join with ``Salting`` applied to the hot keys of ``rows``."""
-    salting = Salting(rows, keys, spread_by)
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: str,
+    counted_on: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join with ``Salting`` applied to the hot keys of ``rows``."""
+    salting = Salting(rows, keys, spread_by, counted_on)
     return salting.rows.join(salting.repeat(lookup), salting.keys, how).drop("_slice")
 
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from quotelens.session import materialize
 
+# Spark's increasing ids hold the partition above this many bits, and the row within it below.
+_ROW_BITS = 33
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1, position: str | None = None
@@ -28,24 +31,22 @@ def first_rows(
     return numbered.where(F.col(number) <= count).drop("_position")
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, as the bigint column ``name``."""
+    """Number all rows from 1 in the given order, as the bigint column ``name``. The rows are shuffled once."""
     # The origin lets a slice end among rows that are equal in the whole order.
-    sliced = _sliced(rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]).drop("_origin")
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{count}L' for count in starts)})[_slice]")
-    position = start + F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.withColumn(name, position).drop("_slice")
+    sliced = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    placed = materialize(sliced.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()))
+    slice_index, within = F.shiftright("_place", _ROW_BITS).cast("int"), F.col("_place") % (1 << _ROW_BITS)
+    sizes = dict(placed.groupBy(slice_index).count().collect())
+    starts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    start = F.expr(f"array({', '.join(f'{count}L' for count in starts)})")[slice_index]
+    return placed.withColumn(name, start + within).drop("_place")
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
     """Add ``weight_before``, the weight of the group's earlier rows, and ``weight_total``, that of all its rows."""
-    sliced = _sliced(rows, [*keys, order])
+    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*keys, order, "_slice")
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     group = Window.partitionBy(*keys)
     subtotals = (
         sliced.groupBy(*keys, "_slice")

@@ -16,6 +16,7 @@ from quotelens.sources.folder import Folder
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SCRATCH_NAME = "spark.quotelens.scratchName"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROWS_PER_TASK = "spark.quotelens.rowsPerTask"
 BROADCAST_BYTES = "spark.quotelens.broadcastBytes"
 
@@ -89,15 +90,29 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block when it ends, not at some garbage collection."""
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, "false")
+
+
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, with the given Parquet options, and read them back.
 
     The copy outlives any executor. Unlike a checkpoint it also tells Spark its true size and can be read by
     column, so a later join broadcasts it only if it really is small.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    with freeing_shuffles(spark):
+        rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
