@@ -58,7 +58,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shared_folder(spark: SparkSession) -> Folder:
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that the cluster names in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     shared = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not shared:
@@ -71,7 +72,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).path}/{spark.conf.get(_SCRATCH_NAME, 'quotelens')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).path}/{spark.conf.get(_SCRATCH_NAME, 'quotelens')}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -81,7 +82,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     Frames made inside the block may read from the folder, so write or fetch results before leaving.
     """
     outer, name = spark.conf.get(_SCRATCH_NAME, "quotelens"), f"quotelens-{uuid.uuid4().hex}"
-    folder = _shared_folder(spark) / name
+    folder = shared_folder(spark) / name
     spark.conf.set(_SCRATCH_NAME, name)
     try:
         yield

@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def url(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._files.exists(self._location)
