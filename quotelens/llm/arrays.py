@@ -6,7 +6,7 @@ Ragged data is a flat array with ``offsets``: item i lies from ``offsets[i]`` up
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +14,33 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 
-# The odd multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# 2 ** 64 over the golden ratio, the usual multiplier for mixing bits.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of 64-bit values in which every bit depends on all others."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
+    """A one-to-one mix of unsigned 64-bit values."""
+    mixed = values * _GOLDEN
+    mixed ^= mixed >> 32
+    mixed *= _GOLDEN
+    return mixed
+
+
+def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The hashes of ordered pairs."""
+    chained = scramble(first)
+    chained += second
+    return chained
+
+
+def rolling(
+    values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray], covered: int = 1
+) -> np.ndarray:
+    """Combine every ``width`` consecutive places by doubling, where each value already stands for ``covered``."""
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -75,8 +92,8 @@ def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The Arrow form of ragged bytes."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    """The Arrow form of ragged data, each item as its bytes."""
+    buffers = [None, pa.array(offsets * data.itemsize, pa.int32()).buffers()[1], pa.py_buffer(data.ravel())]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

@@ -9,18 +9,34 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quotelens.llm.arrays import text_cuts
 
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 
+# Parquet options for long binary values, which would otherwise pile up in huge pages and batches.
+LONG_VALUES = {
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def load_tokenizer(model: str) -> Tokenizer:
+    """The tokenizer that a ``tokenizers`` JSON text describes, set to encode whole texts."""
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def valid_text(name: str = "text") -> Column:
     """A string column with null as empty, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
@@ -71,3 +87,27 @@ def unpacked(rows: DataFrame, *results: Column | str) -> DataFrame:
 def distinct_rows(documents: DataFrame) -> DataFrame:
     """(row, key) with exact repeats merged, which each task does before the shuffle."""
     return packed(documents, row_key(documents)).dropDuplicates(["key"])
+
+
+class RangeSlices:
+    """About equal slices of rows in the order of ``key``, a struct of bigints that are not null.
+
+    Spark's own range partitioning computes all columns twice, once for its sample. This reads only the key.
+
+    Attributes:
+        count: The number of slices, at least 1 and at most as many as were asked for.
+        index: A row's slice, found by binary search.
+        tops: The array of each slice's greatest key.
+    """
+
+    def __init__(self, rows: DataFrame, key: Column, count: int) -> None:
+        keys = rows.select(key.alias("key"))
+        greatest = keys.repartitionByRange(max(count, 1), "key").groupBy(F.spark_partition_id()).agg(F.max("key"))
+        tops = sorted(top for _, top in greatest.collect())
+        literals = ", ".join(f"struct({', '.join(f'{value}L' for value in top)})" for top in tops)
+        self.tops = F.expr(f"array({literals})").cast(f"array<{keys.schema['key'].dataType.simpleString()}>")
+        self.count = max(len(tops), 1)
+        steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
+        self.index = F.aggregate(
+            steps, F.lit(0), lambda at, step: F.when(F.get(self.tops, at + step - 1) < key, at + step).otherwise(at)
+        )

@@ -55,8 +55,8 @@ def _in_repeated_windows(words: Words, text_of: np.ndarray) -> np.ndarray:
     """Which words lie in a window that their text holds more than once."""
     firsts = np.flatnonzero(np.arange(len(text_of)) + _REPEAT_WINDOW <= words.offsets[text_of + 1])
     parts = [text_of[firsts], *(words.ids[firsts + step] for step in range(_REPEAT_WINDOW))]
-    windows = np.stack(parts, axis=1, dtype=np.int32).ravel().view(np.uint8)
-    kinds = binary_array(windows, np.arange(len(firsts) + 1) * 4 * len(parts)).dictionary_encode().indices.to_numpy()
+    windows = np.stack(parts, axis=1, dtype=np.int32)
+    kinds = binary_array(windows, np.arange(len(firsts) + 1) * len(parts)).dictionary_encode().indices.to_numpy()
     repeated = firsts[np.bincount(kinds)[kinds] > 1]
     covered = np.zeros(len(text_of), dtype=bool)
     covered[repeated[:, None] + np.arange(_REPEAT_WINDOW)] = True
