@@ -55,14 +55,15 @@ class Transducer:
     """
 
     def __init__(
-        self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]], max_states: int = 100_000
+        self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]], max_states: int = 160_000
     ) -> None:
         self._merges = merges
         self._ranks = {token: rank for token, rank in ranks.items() if len(token) == 1 or rank in merges}
         self._tokens = {rank: token for token, rank in self._ranks.items()}
         self._trie = {token[:size] for token in self._ranks for size in range(1, len(token) + 1)}
         self._max_states = max_states
-        self._guesses: list[Guesses] = []
+        # Per state its guesses, and the pending tokens if one ends there.
+        self._guesses: list[tuple[Guesses, tuple[int, ...]]] = []
         self._states: dict[Guesses, int] = {}
         # States are multiples of the number of symbols, so that state + symbol names an arc.
         self._arcs: dict[int, tuple[int, bytes]] = {}
@@ -77,7 +78,7 @@ class Transducer:
         state = self._states.get(guesses)
         if state is None:
             state = self._states[guesses] = _SYMBOLS * len(self._guesses)
-            self._guesses.append(guesses)
+            self._guesses.append((guesses, self._closed(guesses)))
         return state
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -102,16 +103,15 @@ class Transducer:
         return ()
 
     def _determinise(self, state: int, symbol: int) -> tuple[int, bytes]:
-        guesses = self._guesses[state // _SYMBOLS]
-        if len(self._guesses) >= self._max_states or len(self._arcs) >= 4 * self._max_states:
+        guesses, closed = self._guesses[state // _SYMBOLS]
+        if len(self._guesses) >= self._max_states or len(self._arcs) >= 3 * self._max_states:
             self._forget()
             state = self._state(guesses)
-        closed = self._closed(guesses)
         if symbol == _END:
             arc = (START, id_bytes(*closed))
         else:
             byte = bytes([symbol])
-            alive = [(pending, reading + byte) for pending, reading in guesses if reading and reading + byte in self._trie]
+            alive = [(pending, longer) for pending, read in guesses if read and (longer := read + byte) in self._trie]
             agreed = len(closed)
             for pending, _ in alive:
                 while pending[:agreed] != closed[:agreed]:
