@@ -8,14 +8,14 @@ from __future__ import annotations
 import hashlib
 import itertools
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.llm import bpe, mixing, quality, sharding, simhash, token_files
-from quotelens.llm.arrays import flat_values
+from quotelens.llm import bpe, mixing, paragraph_dedup, quality, sharding, simhash, suffix_dedup, token_files
+from quotelens.llm.arrays import flat_values, struct_array
 from quotelens.llm.columns import tokenizer_file
 from quotelens.session import scratch_path
 
@@ -23,6 +23,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = mixing.cycled_weights(5, 2, 1)
 
+_REMOVED_BYTES = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
@@ -77,12 +79,38 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of byte-level BPE tokens, with digests of its ids and of the text decoded from them."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file(RANKS_FILE, tokenizer_dir))
-    documents = read_table(spark, data_dir, "documents")
-    return documents.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("token_ids")).select(
+    decoder = bpe.Decoder(vocabulary)
+
+    def describe(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block in blocks:
+            sequences = [ids.values.to_numpy().astype("<u4") for ids in block]
+            yield struct_array(
+                n_tokens=pa.array(map(len, sequences)),
+                ids_sha256=pa.array(hashlib.sha256(ids).hexdigest() for ids in sequences),
+                decoded_sha256=pa.array(hashlib.sha256(decoder.text(ids).encode()).hexdigest() for ids in sequences),
+            )
+
+    # Spark runs nested Arrow functions in one worker, so the ids never leave Python.
+    described = F.arrow_udf(describe, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    digests = described(bpe.encode(F.col("text"), vocabulary)).alias("digests")
+    return read_table(spark, data_dir, "documents").select("doc_id", digests).select("doc_id", "digests.*")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that a document with a smaller id has too."""
+    return suffix_dedup.remove_repeated_substrings(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(lambda data: hashlib.sha256(data).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        f"length(kept_bytes) + {_REMOVED_BYTES} AS n_bytes",
+        f"{_REMOVED_BYTES} AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without its repeats of earlier paragraphs, and the bytes and spans that this removed."""
+    return paragraph_dedup.remove_repeated_paragraphs(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "text", f"{_REMOVED_BYTES} AS n_removed", "bigint(size(removed)) AS n_spans"
     )
 
 
