@@ -8,12 +8,13 @@ used, because range boundaries come from a sample and would differ if they were
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.session import materialize
+from quotelens.session import materialize, rows_per_task, spread
 
 # Spark's increasing ids hold the partition above this many bits, and the row within it below.
 _ROW_BITS = 33
@@ -43,29 +44,54 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.withColumn(name, start + within).drop("_place")
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
-    """Add ``weight_before``, the weight of the group's earlier rows, and ``weight_total``, that of all its rows."""
+def _sums_in_windows(rows: DataFrame, keys: Sequence[str], order: str, terms: Sequence[str], lagged: str) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "previous": F.lag(lagged).over(in_order),
+            **{f"{term}_before": F.coalesce(F.sum(term).over(earlier), F.lit(0)) for term in terms},
+            **{f"{term}_total": F.sum(term).over(whole) for term in terms},
+        }
+    )
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: str, terms: Sequence[str], largest_group: float = math.inf
+) -> DataFrame:
+    """Add per term ``<term>_before``, its sum over the group's earlier rows, and ``<term>_total``, that over all.
+
+    ``previous`` is the ``order`` value of the row before. If the caller has counted that even the ``largest_group``
+    fits a task, groups are not sliced.
+    """
+    if largest_group <= rows_per_task(rows.sparkSession):
+        return _sums_in_windows(spread(rows, *keys), keys, order, terms, order)
     ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*keys, order, "_slice")
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    group = Window.partitionBy(*keys)
-    subtotals = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            F.struct(*keys, "_slice").alias("_part"),
-            (F.sum("_weight").over(group.orderBy("_slice")) - F.col("_weight")).alias("_carried"),
-            F.sum("_weight").over(group).alias("weight_total"),
-        )
-    )
-    earlier = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = sliced.groupBy(*keys, "_slice").agg(F.max(order).alias(order), *(F.sum(t).alias(t) for t in terms))
+    sums = ["previous", *(f"{term}_{kind}" for term in terms for kind in ("before", "total"))]
+    part = F.struct(*keys, "_slice").alias("_part")
+    carried = _sums_in_windows(subtotals, keys, "_slice", terms, order).select(part, F.struct(*sums).alias("_carried"))
     return (
-        sliced.withColumn("_part", F.struct(*keys, "_slice"))
-        .join(subtotals, "_part")
-        .withColumn("weight_before", F.col("_carried") + F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
+        _sums_in_windows(sliced.select("*", part).join(carried, "_part"), ["_part"], order, terms, order)
+        .withColumns(
+            {
+                "previous": F.coalesce("previous", "_carried.previous"),
+                **{f"{term}_before": F.col(f"{term}_before") + F.col(f"_carried.{term}_before") for term in terms},
+                **{f"{term}_total": F.col(f"_carried.{term}_total") for term in terms},
+            }
+        )
         .drop("_part", "_slice", "_carried")
     )
 
 
+def running_totals(rows: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
+    """Add ``weight_before``, the weight of the group's earlier rows, and ``weight_total``, that of all its rows."""
+    names = {f"{weight}_{kind}": f"weight_{kind}" for kind in ("before", "total")}
+    return running_sums(rows, keys, order, [weight]).withColumnsRenamed(names).drop("previous")
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],

@@ -12,6 +12,7 @@ from quotelens.models.boosting import AdaBoostRegressor
 from quotelens.models.evaluation import holdout_comparison
 from quotelens.models.features import FEATURES, NoTrainingRowsError
 from quotelens.models.kernels import grow_and_predict
+from quotelens.models.splits import unit_scale
 from quotelens.models.suggestions import PREDICTIONS
 from quotelens.models.trees import forest_predictions, tree_predictions
 from quotelens.queries import STANDARD, margins
@@ -19,12 +20,6 @@ from quotelens.session import ROWS_PER_TASK, materialize
 from tests.support import spark_settings, values
 
 
-@pytest.fixture(params=["10000", "40"], ids=["one branch", "trunk and shards"])
-def task_size(spark, request):
-    with spark_settings(spark, {ROWS_PER_TASK: request.param}):
-        yield
-
-
 def brute_force_tree(points, labels, weights, depth=math.inf):
     """A prediction function, from trying every split at every node."""
 
@@ -59,6 +54,11 @@ def brute_force_boosting(points, labels, weights, max_trees):
     return len(votes), np.quantile(votes, 0.5, axis=0, weights=says, method="inverted_cdf")
 
 
+def grow_branch(points, labels, weights, rows):
+    totals = weights * np.rint(labels * unit_scale(weights.sum() * abs(labels).max())).astype(int)
+    return grow_and_predict(points, labels, weights, totals, rows, draw=1)
+
+
 def table(spark, labels, weights=1, **features):
     columns = {name: features.get(name, 1.0) for name in FEATURES}
     rows = pd.DataFrame({"sheet_row": range(len(labels)), "new_dm": labels, "row_weight": weights, **columns})
@@ -79,21 +79,37 @@ def noisy(spark):
 def test_a_branch_equals_the_brute_force_tree(seed):
     rng = np.random.default_rng(seed)
     points = np.indices((5, 4, 3), dtype=float).reshape(3, -1)
-    labels, weights, rows = rng.normal(size=60), rng.uniform(1, 3, 60), rng.uniform(-1, 5, (3, 300))
+    labels, weights, rows = rng.normal(size=60), rng.integers(1, 9, 60), rng.uniform(-1, 5, (3, 300))
     points[0] = points[0] ** 1.1
     labels[points[0] == 0] = 1.0
     expected = list(map(brute_force_tree(points.T, labels, weights), rows.T))
-    assert grow_and_predict(points, labels, weights, rows, rng) == pytest.approx(expected)
+    assert grow_branch(points, labels, weights, rows) == pytest.approx(expected)
 
 
 def test_a_branch_splits_on_the_feature_that_matters():
     rng = np.random.default_rng(0)
     points, rows = rng.random((4, 200)), rng.random((4, 200))
     points[2], rows[2] = points[2].round(), rows[2].round()
-    assert list(grow_and_predict(points, 7 * points[2], np.ones(200), rows, rng)) == list(7 * rows[2])
+    assert list(grow_branch(points, 7 * points[2], np.ones(200, int), rows)) == list(7 * rows[2])
+
+
+def test_a_branch_grows_to_any_depth():
+    points, labels = np.arange(600.0)[None], np.arange(600) % 2.0
+    assert list(grow_branch(points, labels, np.ones(600, int), points)) == list(labels)
 
 
-def test_a_tree_predicts_the_weighted_mean_label_of_each_training_point(noisy, task_size):
+def test_trees_and_forests_are_the_same_wherever_their_trunks_end(spark, noisy):
+    # The mirrored feature makes every split on it tie, and the rounded labels make more ties.
+    rows = noisy.withColumns({"mvocm": -F.col("wal"), "new_dm": F.round("new_dm", -1) + 0.1})
+    found = []
+    for task_rows in ("40", "400", "250000"):
+        with spark_settings(spark, {ROWS_PER_TASK: task_rows}):
+            fit = rows.where("sheet_row < 90")
+            found.append((values(tree_predictions(fit, rows)), values(forest_predictions(fit, rows, 3))))
+    assert found[0] == found[1] == found[2]
+
+
+def test_a_tree_predicts_the_weighted_mean_label_of_each_training_point(noisy):
     scored = noisy.join(tree_predictions(noisy, noisy), "sheet_row").toPandas()
     assert len(scored) == 600
     for _, point in scored.groupby(["wal", "floater_margin"]):
@@ -101,7 +117,7 @@ def test_a_tree_predicts_the_weighted_mean_label_of_each_training_point(noisy, t
         assert point.prediction.iloc[0] == pytest.approx(np.average(point.new_dm, weights=point.row_weight))
 
 
-def test_a_forest_beats_one_tree_on_held_out_rows(noisy, task_size):
+def test_a_forest_beats_one_tree_on_held_out_rows(noisy):
     fit, test = noisy.where("sheet_row < 400"), noisy.where("sheet_row >= 400")
 
     def rmse(predictions):
@@ -112,10 +128,9 @@ def test_a_forest_beats_one_tree_on_held_out_rows(noisy, task_size):
 
 
 def test_a_forest_depends_on_its_seed_but_not_on_the_layout_of_its_input(noisy):
-    rows = noisy.withColumn("new_dm", F.round("new_dm"))
-    first = values(forest_predictions(rows, rows, 5, seed=1))
-    assert values(forest_predictions(rows.repartition(5), rows.repartition(3), 5, seed=1)) == first
-    assert values(forest_predictions(rows, rows, 5, seed=2)) != first
+    first = values(forest_predictions(noisy, noisy, 5, seed=1))
+    assert values(forest_predictions(noisy.repartition(5), noisy.repartition(3), 5, seed=1)) == first
+    assert values(forest_predictions(noisy, noisy, 5, seed=2)) != first
 
 
 def test_boosting_equals_the_brute_force_version(spark):
@@ -123,12 +138,23 @@ def test_boosting_equals_the_brute_force_version(spark):
     points, weights = rng.integers(0, 12, (150, 2)).astype(float), rng.integers(1, 3, 150)
     labels = points[:, 0] ** 2 + 9 * points[:, 1] + rng.normal(0, 5, 150)
     rows = table(spark, labels, weights, wal=points[:, 0], floater_margin=points[:, 1])
-    model = AdaBoostRegressor(max_trees=8).fit(rows)
-    count, expected = brute_force_boosting(points, labels, weights, 8)
-    assert len(model.trees) == count == 8
+    model = AdaBoostRegressor(max_trees=12).fit(rows)
+    count, expected = brute_force_boosting(points, labels, weights, 12)
+    assert len(model.trees) == count == 12
     assert [value for _, value in values(model.transform(rows), "sheet_row", "prediction")] == pytest.approx(expected)
 
 
+def test_boosting_on_many_rows_does_not_depend_on_their_partitions(spark):
+    rng = np.random.default_rng(3)
+    wal, margin = rng.uniform(0, 10, (2, 45_000))
+    rows, found = table(spark, wal**2 + 9 * margin + rng.normal(0, 5, 45_000), wal=wal, floater_margin=margin), []
+    for partitions, task_rows in ((2, "250000"), (5, "40000")):
+        with spark_settings(spark, {"spark.sql.shuffle.partitions": str(partitions), ROWS_PER_TASK: task_rows}):
+            model = AdaBoostRegressor(max_trees=3).fit(rows.repartition(partitions))
+            found.append((model, values(model.transform(rows.where("sheet_row < 2000")), "sheet_row", "prediction")))
+    assert found[0] == found[1] and len(model.trees) == 3
+
+
 @pytest.mark.parametrize(
     ("wal", "expected"), [([1.0, 2.0], [10, 30]), ([1.0, 1.0], [20, 20])], ids=["perfect fit", "hopeless first tree"]
 )
@@ -162,6 +188,11 @@ def test_the_suggestions_keep_the_models_laws(spark, data_root):
     assert error["dm_tree"] <= error["dm_linear"] < variance / 4
     assert error["dm_forest"] < variance / 4 and error["dm_adaboost"] < variance / 2
 
+    for query in (margins.margin_tree, margins.margin_forest, margins.margin_adaboost):
+        alone, name = query(spark, data_dir).toPandas().set_index("sheet_row"), query.__name__.replace("margin", "dm")
+        assert alone[name].sort_index().equals(rows[name].sort_index())
+    assert alone.tree_count.nunique() == 1 and 1 < alone.tree_count.iloc[0] <= 50
+
 
 def test_every_model_beats_the_mean_on_held_out_securities(spark, data_root):
     data_dir = str(data_root / "sf0.01")
