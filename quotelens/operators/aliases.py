@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.text import split_ticker
 from quotelens.operators.graph import reachable
-from quotelens.operators.joins import salted_join
+from quotelens.operators.joins import balanced_join
 
 
 def mapping_edges(mappings: DataFrame) -> DataFrame:
@@ -21,13 +21,10 @@ def identifier_closure(universe: DataFrame, mappings: DataFrame, max_hops: int |
     Mappings are directed, so an identifier may belong to several securities, and a security is its own alias only
     through a cycle. A mapping without an alias_id gives a row but leads no further.
     """
-    reached = reachable(universe.selectExpr("sec_id AS root"), mapping_edges(mappings), max_hops)
-    return (
-        reached.selectExpr("root AS sec_id", "node AS orig_id", "hops")
-        .join(mappings.distinct(), "orig_id")
-        .groupBy("sec_id", "alias_id", "alias_type")
-        .agg((F.min("hops") + 1).alias("hops"))
-    )
+    # The struct tells a mapping without a type from the search's own start, which has no mapping.
+    edges = mappings.selectExpr("orig_id AS src", "alias_id AS dst", "struct(alias_type) AS via").dropna(subset="src")
+    reached = reachable(universe.selectExpr("sec_id AS root"), edges, max_hops).where("via IS NOT NULL")
+    return reached.selectExpr("root AS sec_id", "node AS alias_id", "via.alias_type", "hops")
 
 
 def route_identifier(identifier: str, kind: str) -> list[Column]:
@@ -42,12 +39,10 @@ def with_self_aliases(closure: DataFrame, universe: DataFrame) -> DataFrame:
     return mapped.unionByName(own).distinct()
 
 
-def backfill_ids(aliases: DataFrame, bond_info: DataFrame) -> DataFrame:
-    """Fill a missing cusip or isin from each vendor row for the security's own identifier."""
-    vendor = bond_info.selectExpr("cusip AS sec_id", "cusip AS vendor_cusip", "isin AS vendor_isin").distinct()
-    return aliases.join(vendor, "sec_id", "left").selectExpr(
-        "sec_id", "coalesce(cusip, vendor_cusip) AS cusip", "coalesce(isin, vendor_isin) AS isin"
-    )
+def backfill_ids(with_vendor: DataFrame) -> DataFrame:
+    """Fill a missing cusip or isin from the vendor's row for the security's own identifier."""
+    filled = {name: F.coalesce(name, f"vendor_{name}") for name in ("cusip", "isin")}
+    return with_vendor.withColumns(filled).drop("vendor_cusip", "vendor_isin")
 
 
 def security_aliases(universe: DataFrame, closure: DataFrame, bond_info: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -56,7 +51,9 @@ def security_aliases(universe: DataFrame, closure: DataFrame, bond_info: DataFra
     ``tickers`` holds (sec_id, ticker). Every alias of a security carries each of its tickers.
     """
     tokens = tickers.select("sec_id", *split_ticker(F.col("ticker"))).distinct()
-    return backfill_ids(with_self_aliases(closure, universe), bond_info).join(tokens, "sec_id", "left").distinct()
+    vendor = bond_info.selectExpr("cusip AS sec_id", "cusip AS vendor_cusip", "isin AS vendor_isin").distinct()
+    joined = balanced_join(with_self_aliases(closure, universe), [vendor, tokens], "sec_id", "left")
+    return backfill_ids(joined).distinct()
 
 
 def validated_sides(instrument_ids: DataFrame, ticker_type: str = "TICKER") -> tuple[DataFrame, DataFrame]:
@@ -70,4 +67,4 @@ def validated_sides(instrument_ids: DataFrame, ticker_type: str = "TICKER") -> t
 def validated_tickers(instrument_ids: DataFrame, ticker_type: str = "TICKER") -> DataFrame:
     """Each validated CUSIP or ISIN with each validated ticker of its set. Repeated rows multiply."""
     ids, tickers = validated_sides(instrument_ids, ticker_type)
-    return salted_join(ids, tickers, ["id_set"], "inner", spread_by="sec_id")
+    return balanced_join(ids, [tickers], "id_set", "inner")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.text import TICKER_PARTS, join_ticker, map_values
 from quotelens.operators.history import RECORD_COLUMNS
+from quotelens.operators.joins import balanced_join
 from quotelens.operators.ordering import first_rows, number_rows
+from quotelens.session import materialize
 from quotelens.settings import ColorRules
 
 # The columns of a picked quote that a color record is made from.
@@ -32,8 +34,8 @@ def two_sided_bias() -> Column:
 def with_rating_and_currency(picks: DataFrame, ratings: DataFrame, currencies: DataFrame) -> DataFrame:
     """One row per pick and distinct pair of ``orig_best_rating`` and ``currency`` that its security has."""
     unrated = {"orig_best_rating": UNRATED}
-    rated = picks.join(ratings.fillna(unrated).distinct(), "sec_id", "left").fillna(unrated)
-    return rated.join(currencies, "sec_id", "left")
+    lookups = [ratings.fillna(unrated).distinct(), currencies]
+    return balanced_join(materialize(picks), lookups, "sec_id", "left").fillna(unrated)
 
 
 def enrich(picks: DataFrame, ratings: DataFrame, currencies: DataFrame) -> DataFrame:

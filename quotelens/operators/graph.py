@@ -1,7 +1,8 @@
 """Graph algorithms over an edge table with the non-null columns ``src`` and ``dst``.
 
 Each is a loop of joins and aggregations whose state is written to the shared folder after every pass, so a lost
-executor costs at most one pass. A node's neighbours are never gathered into a list, so hubs are safe.
+executor costs at most one pass. A node's neighbours are never gathered into a list, and the joins count their keys
+first, so that a node with very many edges, or one that very many roots reach, is split among tasks.
 """
 
 from __future__ import annotations
@@ -12,13 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.operators.joins import Salting, salted_join
+from quotelens.operators.joins import balanced_join, salted_join
 from quotelens.operators.union_find import label_components
-from quotelens.session import materialize, rows_per_task
+from quotelens.session import in_parallel, materialize, rows_per_task
 
-# The first hops find most nodes and the later ones few, so later passes afford more hops before they are stored.
-_FIRST_PASS_HOPS = 4
-_LATER_PASS_HOPS = 8
+_HOPS_PER_PASS = 6
 _MAX_UNION_WIDTH = 16
 
 
@@ -30,48 +29,52 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _hop(found: DataFrame, edges: Salting) -> DataFrame:
-    """Follow one edge from every open row. Only nodes that were not in ``found`` come out open."""
-    stay_or_step = "inline(array(struct(node, hops, false AS open), struct(dst AS node, hops + 1 AS hops, open)))"
-    return (
-        edges.repeat(found)
-        .join(edges.rows, [*edges.keys, "open"], "left")
-        .selectExpr("root", stay_or_step)
-        .where("node IS NOT NULL")
-        .groupBy("root", "node")
-        .agg(F.expr("min(hops) AS hops"), F.expr("bool_and(open) AS open"))
-    )
-
-
 def reachable(roots: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Breadth-first search from every ``root``: one row (root, node, hops) per node reached, itself at 0 hops.
 
+    Further columns of the edges come along, and a node then gets a row for each of their values that it is reached by.
+    An edge with a null ``dst`` gives a row but leads no further.
+
     Nodes are tracked rather than paths, so cycles end the search and diamonds do not multiply it. It runs to any
     depth; with ``max_hops`` it raises ``DepthLimitError`` beyond that depth rather than return a partial answer.
     """
-    distinct_edges = materialize(edges.selectExpr("src AS node", "dst", "true AS open").distinct())
-    leaving = Salting(distinct_edges, ["node"], spread_by="dst")
-    frontier = roots.select("root").distinct().selectExpr("root", "root AS node", "0 AS hops", "true AS open")
-    passes: list[DataFrame] = []
-    while True:
-        found = frontier
-        for _ in range(_LATER_PASS_HOPS if passes else _FIRST_PASS_HOPS):
-            found = _hop(found, leaving)
-        if passes:
-            found = found.join(_union(passes), ["root", "node"], "left_anti")
-        found = materialize(found)
-        if max_hops is not None and not found.where(F.col("hops") > max_hops).isEmpty():
+    spark, carried = roots.sparkSession, [name for name in edges.columns if name not in ("src", "dst")]
+    edges = edges.withColumnRenamed("src", "node").distinct()
+    frontier = roots.select("root").repartition("root").distinct().selectExpr("root", "root AS node")
+    start = frontier.withColumn("hops", F.lit(0))
+    edges, widest, open_rows = in_parallel(
+        spark,
+        lambda: materialize(edges),
+        lambda: edges.groupBy("node").count().agg(F.max("count")).first()[0] or 0,
+        frontier.count,
+    )
+
+    def nearest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("root", "node", *carried).agg(F.min("hops").alias("hops"))
+
+    passes, depth = [], 0
+    while open_rows or not passes:
+        # If all open roots could meet at the widest node and still fit a task, several hops need no counting.
+        harmless, steps = open_rows * widest <= rows_per_task(spark), []
+        while len(steps) < (_HOPS_PER_PASS if harmless else 1) and (max_hops is None or depth <= max_hops):
+            depth += 1
+            joined = frontier.join(edges, "node") if harmless else balanced_join(frontier, [edges], "node", "inner")
+            steps.append(joined.selectExpr("root", "dst AS node", *carried, f"{depth} AS hops"))
+            frontier = steps[-1].where("node <> root").select("root", "node").distinct()
+        passes.append(materialize(nearest(_union(steps))))
+
+        seen = _union(passes).where(F.col("hops") < depth)
+        newest = passes[-1].where(f"hops = {depth} AND node <> root").select("root", "node")
+        frontier = materialize(newest.join(seen, ["root", "node"], "left_anti").distinct())
+        open_rows = frontier.count()
+        if open_rows and max_hops is not None and depth > max_hops:
             raise DepthLimitError(f"some nodes lie more than {max_hops} hops from their root")
-        passes.append(found)
-        frontier = found.where("open")
-        frontier_size = frontier.count()
-        if not frontier_size:
-            return _union(passes).drop("open")
-        if frontier_size <= rows_per_task(roots.sparkSession):
+        if open_rows <= rows_per_task(spark):
             # While the edges are small enough to broadcast, rows that lie by root need no shuffle between hops.
             frontier = frontier.repartition("root")
         if len(passes) == _MAX_UNION_WIDTH:
-            passes = [materialize(_union(passes))]
+            passes = [materialize(nearest(_union(passes)))]
+    return nearest(_union(passes).unionByName(start, allowMissingColumns=True))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -145,7 +148,7 @@ def _lowest_relatives(edges: DataFrame, salt: int) -> DataFrame:
     labels = materialize(labels)
     while True:
         shortcuts = labels.selectExpr("lowest.id AS src", "src AS dst", "forward")
-        offers = links.unionByName(shortcuts).join(labels, ["forward", "src"])
+        offers = salted_join(links.unionByName(shortcuts), labels, ["forward", "src"], "inner", spread_by="dst")
         labels = materialize(
             offers.selectExpr("forward", "dst AS src", "lowest")
             .unionByName(labels.selectExpr("forward", "src", "lowest", "lowest AS before"), allowMissingColumns=True)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.session import rows_per_task, shuffle_partitions
+from quotelens.session import materialize, rows_per_task, shuffle_partitions, spread
 
 # Keys are counted in hash buckets, enough of them to tell a hot key from its neighbours.
 _BUCKETS_PER_PARTITION = 4
@@ -27,7 +28,8 @@ class Salting:
     Spark's own skew join goes by compressed bytes, and so misses a hot key whose rows are much alike. Here one pass
     counts the keys in a fixed number of buckets. The rows of an overfull bucket are spread by ``spread_by`` and by the
     partition they come from, which a retried task reproduces. Without a hot key both sides stay as they are. Where
-    the rows are costly to compute, ``counted_on`` gives a stored table with the same keys to count instead.
+    the rows are costly to compute, ``counted_on`` gives a stored table with the same keys to count instead; its rows
+    may stand for several each, in a column ``key_rows``.
 
     Attributes:
         rows: The table, with its slices.
@@ -58,7 +60,7 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fewest, most = _BUCKET_RANGE
     buckets = min(max(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), fewest), most)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    sizes = dict(rows.groupBy(bucket).agg(F.sum("key_rows") if "key_rows" in rows.columns else F.count("*")).collect())
     slice_rows = max(rows_per_task(spark), 2 * sum(sizes.values()) / buckets)
     hot = [f"{index}L, {math.ceil(size / slice_rows)}L" for index, size in sizes.items() if size > slice_rows]
     return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1)) if hot else None
@@ -78,17 +80,63 @@ def salted_join(
     return salting.rows.join(salting.repeat(lookup), salting.keys, how).drop("_slice")
 
 
-def as_of_join(days: DataFrame, series: DataFrame, day: str, series_day: str, *, same_day: bool) -> DataFrame:
-    """Give each row of ``days`` the columns of its security's latest earlier row of ``series``, or nulls.
+def _overfull_keys(sides: Sequence[DataFrame], key: str) -> DataFrame:
+    """The keys whose join is too much for one task, with their ``rows`` per side and the ``tasks`` needed."""
+    tagged = (rows.select(key, F.lit(side).alias("side")) for side, rows in enumerate(sides))
+    counts = F.array(*(F.count_if(F.col("side") == side) for side in range(len(sides)))).cast("array<double>")
+    product = " * ".join(["rows[0]", *(f"greatest(rows[{side}], 1)" for side in range(1, len(sides)))])
+    tasks = F.expr(f"ceil({product} / {rows_per_task(sides[0].sparkSession)})")
+    counted = reduce(DataFrame.union, tagged).groupBy(key).agg(counts.alias("rows"))
+    return counted.withColumn("tasks", tasks).where("tasks > 1")
 
-    Both sides hold at most one row per sec_id and day, so a security's window is bounded by the calendar. With
+
+def _grid_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """Cut both sides of each overfull key into slices, and join every pair of slices as a cell of its own."""
+    across = "bigint(least(rows[0], tasks, ceil(sqrt(tasks * rows[0] / greatest(rows[1], 1)))))"
+    grids = _overfull_keys([left, right], key).selectExpr(key, f"array({across}, ceil(tasks / {across})) AS _grid")
+    grids = materialize(grids)
+    grids = broadcast_if_small(grids, grids.count())
+
+    def in_cells(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("_grid")[index], F.lit(1)) for index in (side, 1 - side))
+        return rows.join(grids, key, "left").select(
+            "*",
+            F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), own).alias(f"_slice{side}"),
+            F.explode(F.sequence(F.lit(0), other - 1)).alias(f"_slice{1 - side}"),
+        )
+
+    cell = [key, "_slice0", "_slice1"]
+    joined = spread(in_cells(left, 0), *cell).join(in_cells(right, 1).withColumnRenamed("_grid", "_met"), cell, how)
+    # A right side is sliced only if it has rows, so meeting an empty slice of it does not make a left row unmatched.
+    return joined.where("_met IS NOT NULL OR coalesce(_grid[1], 1) = 1").drop("_grid", "_met", "_slice0", "_slice1")
+
+
+def balanced_join(
+    rows: DataFrame, lookups: Sequence[DataFrame], key: str, how: str, counted_on: DataFrame | None = None
+) -> DataFrame:
+    """Inner or left joins in which a key may have many rows on any side, split by the size of that key's output.
+
+    One pass counts all sides. Where ``rows`` are costly, ``counted_on`` gives a table with at least as many per key.
+    """
+    plain = _overfull_keys([rows if counted_on is None else counted_on, *lookups], key).isEmpty()
+    for lookup in lookups:
+        rows = rows.join(lookup, key, how) if plain else _grid_join(materialize(rows), materialize(lookup), key, how)
+    return rows
+
+
+def as_of_join(
+    days: DataFrame, series: DataFrame, day: str, series_day: str, *, same_day: bool, key: str = "sec_id"
+) -> DataFrame:
+    """Give each row of ``days`` the columns of its key's latest earlier row of ``series``, or nulls.
+
+    Both sides hold at most one row per key and day, so a key's window is bounded by the calendar. With
     ``same_day`` a series row of the very day counts too.
     """
-    values = [name for name in series.columns if name != "sec_id"]
-    events = series.select("sec_id", F.col(series_day).alias(day), F.struct(*values).alias("_event"))
+    values = [name for name in series.columns if name != key]
+    events = series.select(key, F.col(series_day).alias(day), F.struct(*values).alias("_event"))
     is_event = F.col("_event").isNotNull()
     so_far = (
-        Window.partitionBy("sec_id")
+        Window.partitionBy(key)
         .orderBy(day, is_event.desc() if same_day else is_event.asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

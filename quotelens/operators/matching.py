@@ -4,6 +4,9 @@ Spark can run a join on "this or that" only by comparing all pairs. Here it is o
 every set of ways in which it could match, and a security's matching alias rows are counted by inclusion and exclusion
 (those that match in one way, less those in two, plus those in all three). A quote therefore meets a security at most
 seven times, however many aliases that security has.
+
+An index that is too large to broadcast is not joined to the quotes but to their distinct *spellings*, the combinations
+of identifiers that they use. Each quote is then shuffled once, to meet what its spelling resolves to.
 """
 
 from __future__ import annotations
@@ -61,16 +64,31 @@ class AliasIndex:
         row_bytes = 2 * F.octet_length("match_key") + F.octet_length("sec_id") + _ROW_OVERHEAD_BYTES
         self._bytes = self._counts.agg(F.sum(row_bytes)).first()[0] or 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the measured index is small enough to be sent to the quotes, which then need no shuffle."""
+        return self._bytes <= broadcast_bytes(self._counts.sparkSession)
+
+    def _by_spelling(self, quotes: DataFrame) -> DataFrame:
+        spelled = quotes.withColumn("spelling", F.struct(*IDENTIFIERS))
+        spellings = materialize(spelled.groupBy("spelling").agg(F.count("*").alias("key_rows")))
+        keyed = _with_match_keys(spellings.select("spelling", "spelling.*")).drop(*IDENTIFIERS)
+        resolved = (
+            salted_join(keyed, self._counts, ["match_key"], "inner", spread_by="spelling")
+            .groupBy("spelling", "sec_id")
+            .agg(F.min("way").alias("way"), F.expr("sum(sign * alias_rows) AS copies"))
+        )
+        joined = salted_join(spelled, resolved, ["spelling"], "inner", spread_by="quote_id", counted_on=spellings)
+        return joined.drop("spelling")
+
     def hits(self, quotes: DataFrame) -> DataFrame:
         """One or more rows per quote and security that it names, whose signed ``copies`` add up to those of ``match``.
 
         A step that only sums copies, and takes least or greatest values, saves a shuffle by starting from these.
         """
-        keyed = _with_match_keys(quotes)
-        if self._bytes <= broadcast_bytes(quotes.sparkSession):
-            joined = keyed.join(F.broadcast(self._counts), "match_key")
-        else:
-            joined = salted_join(keyed, self._counts, ["match_key"], "inner", spread_by="quote_id")
+        if not self.is_broadcast:
+            return self._by_spelling(quotes)
+        joined = _with_match_keys(quotes).join(F.broadcast(self._counts), "match_key")
         return joined.withColumn("copies", F.expr("sign * alias_rows")).drop("match_key", "sign", "alias_rows")
 
     def match(self, quotes: DataFrame) -> DataFrame:
@@ -79,7 +97,10 @@ class AliasIndex:
         Adds ``sec_id``, ``copies`` (how many of its alias rows match in any way) and ``matched_by`` (the first way in
         which one does).
         """
-        carried = (F.first(name).alias(name) for name in quotes.columns if name != "quote_id")
-        matched_by = F.get(F.lit(list(_WAYS)), F.min("way"))
-        by_match = self.hits(quotes).groupBy("quote_id", "sec_id")
-        return by_match.agg(F.sum("copies").alias("copies"), matched_by.alias("matched_by"), *carried)
+        hits, carried = self.hits(quotes), [name for name in quotes.columns if name != "quote_id"]
+        if self.is_broadcast:
+            # Grouping by the quote's columns, rather than picking them, lets Spark hash instead of sort.
+            totals = [F.sum("copies").alias("copies"), F.min("way").alias("way")]
+            hits = hits.groupBy("quote_id", "sec_id", *carried).agg(*totals)
+        matched_by = F.get(F.lit(list(_WAYS)), F.col("way")).alias("matched_by")
+        return hits.select("quote_id", "sec_id", "copies", matched_by, *carried)

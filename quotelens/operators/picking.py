@@ -139,4 +139,8 @@ def daily_picks(
 ) -> DataFrame:
     """At most one row per security and day: the chosen quote's price, quote_time, quote_id and ``carry`` columns."""
     levels = price_levels(with_standing(index.hits(eligible), rules), carry, keys)
-    return first_quote(judge_levels(levels, eligible, keys), keys)
+    if index.is_broadcast:
+        return first_quote(judge_levels(levels, eligible, keys), keys)
+    # The quotes have been read once for their spellings already, so the prices are counted on the far fewer levels.
+    levels = materialize(levels)
+    return first_quote(judge_levels(levels, levels, keys), keys)

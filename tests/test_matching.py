@@ -7,6 +7,7 @@ import pytest
 
 from quotelens import ColorRules
 from quotelens.operators.matching import IDENTIFIERS, AliasIndex
+from quotelens.operators.picking import daily_picks
 from quotelens.operators.quotes import eligible_quotes, lookback, rejected_quotes
 from tests.support import AS_IF_LARGE, plan_of, spark_settings, values
 from tests.tables import NAN, at, attribute, day, frame, quote
@@ -78,3 +79,19 @@ def test_matching_equals_comparing_every_quote_with_every_alias(spark, settings)
         assert values(matched, "quote_id", "sec_id", "copies", "matched_by") == expected
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert ("BroadcastHashJoin" in plan) == (not settings)
+
+
+def test_without_a_broadcast_the_quotes_are_read_twice_and_never_multiplied(spark, make_desk, as_if_large):
+    desk = make_desk(dealer_quotes=[quote(isin="I", shelf="S", series="1", tranche_class="A") for _ in range(9)])
+    quotes, rows_read = desk.tables["dealer_quotes"], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    eligible = eligible_quotes(quotes.mapInArrow(counting, quotes.schema), desk.settings.color)
+    assert values(daily_picks(eligible, desk.alias_index, desk.settings.color), "price") == [(100,)]
+    assert rows_read.value == 2 * 9
+    generators = [step for step in plan_of(desk.alias_index.hits(desk.eligible)).split("\n\n") if "inline(" in step]
+    assert generators and not any("price" in step or "quote_id" in step for step in generators)
