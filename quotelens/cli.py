@@ -22,13 +22,13 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--data", required=True, help="folder of the input tables")
     shared.add_argument("--settings", required=True, type=Path, help="JSON file with the run's settings")
     shared.add_argument("--store", help="folder of the output tables, in place of the settings' store_dir")
+    shared.add_argument("--run-id", help="a new id reruns a day on purpose; the default is the run day")
     shared.add_argument("--output", help="new folder that receives the result as Parquet, in place of a preview")
 
     parser = argparse.ArgumentParser(prog="quotelens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     run = commands.add_parser("run", parents=[shared], help="run the daily actions, resuming after finished ones")
     run.add_argument("--actions", nargs="+", choices=ACTIONS, default=DAILY_ACTIONS)
-    run.add_argument("--run-id", help="a new id reruns a day on purpose; the default is the run day")
     query = commands.add_parser("query", parents=[shared], help="run one job or report")
     query.add_argument("name", choices=QUERIES, metavar="name")
     commands.add_parser("list", help="list the jobs and reports")
@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _result(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> DataFrame:
     if arguments.command == "run":
-        return run_actions(Desk.open(spark, arguments.data, settings), arguments.actions, arguments.run_id)
+        return run_actions(Desk.open(spark, arguments.data, settings), arguments.actions)
     return QUERIES[arguments.name](spark, arguments.data, settings)
 
 
@@ -54,7 +54,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = Settings.from_dict(json.loads(arguments.settings.read_text(encoding="utf-8")))
     except (OSError, ValueError) as error:
         parser.error(f"{arguments.settings}: {error}")
-    settings = replace(settings, store_dir=arguments.store or settings.store_dir)
+    settings = replace(
+        settings, store_dir=arguments.store or settings.store_dir, run_id=arguments.run_id or settings.run_id
+    )
     if arguments.command == "run" and not settings.store_dir:
         parser.error("a run needs --store, or a store_dir in its settings")
 

@@ -47,6 +47,18 @@ def tier_number(text: Column) -> Column:
     return F.when(last.between("0", "9"), last.try_cast("double"))
 
 
+def plain_number(number: Column) -> Column:
+    """A double as text with all its digits and without an exponent."""
+    text = number.cast("string")
+    scientific = r"^(-?)(\d)\.(\d*?)0?E(-?\d+)$"
+    sign, first, rest, exponent = (F.regexp_extract(text, scientific, group) for group in range(1, 5))
+    power = exponent.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest)
+    padded = F.rpad(rest, F.greatest(F.length(rest), power + 1), "0")
+    large = F.concat(sign, first, F.left(padded, power), F.lit("."), F.substr(padded, power + 1))
+    return F.when(power < 0, small).when(power >= 0, large).otherwise(text)
+
+
 def map_values(value: Column, mapping: Mapping[str, int], default: int | None = None) -> Column:
     """Look ``value`` up in a small mapping, giving ``default`` for null and unlisted values."""
     return F.coalesce(*(F.when(value == key, result) for key, result in mapping.items()), F.lit(default).cast("int"))

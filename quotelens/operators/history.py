@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.text import first_label
 from quotelens.operators.joins import salted_join
-from quotelens.operators.ordering import first_rows
+from quotelens.operators.ordering import first_rows, running_totals
 
 RECORD_COLUMNS = (
     "message_id",
@@ -35,18 +35,24 @@ def as_input(stored: DataFrame) -> DataFrame:
     return stored.select("sec_id", F.col("seq").cast("long").alias("row_no"), *RECORD_COLUMNS)
 
 
+def as_stored(history: DataFrame) -> DataFrame:
+    """The inverse of ``as_input``: every row, numbered within its security in the order of ``row_no``."""
+    counted = running_totals(history.withColumn("_one", F.lit(1)), ["sec_id"], "row_no", "_one")
+    return counted.selectExpr("sec_id", "int(weight_before + 1) AS seq", *RECORD_COLUMNS)
+
+
 def _identified(history: DataFrame) -> DataFrame:
     return history.where(F.col("sec_id").isNotNull())
 
 
-def _retention_order() -> list[Column]:
-    """Newest run first. New color has no row_no yet, so it wins ties against stored rows."""
-    return [
-        F.desc_nulls_last("run_date"),
-        F.asc_nulls_last("bias_rank"),
-        F.desc_nulls_last("quote_date"),
-        F.asc_nulls_first("row_no"),
-    ]
+def recency_order() -> list[Column]:
+    """Newest run first, then the best rank, then the newest quote."""
+    return [F.desc_nulls_last("run_date"), F.asc_nulls_last("bias_rank"), F.desc_nulls_last("quote_date")]
+
+
+def retention_order() -> list[Column]:
+    """``recency_order``, then the stored order. New color has no row_no yet, so it wins ties against stored rows."""
+    return [*recency_order(), F.asc_nulls_first("row_no")]
 
 
 def history_counts(history: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def history_counts(history: DataFrame) -> DataFrame:
 
 def retain(history: DataFrame, keep: int) -> DataFrame:
     """Each security's first ``keep`` rows by run day, rank and quote day, numbered by ``seq``."""
-    kept = first_rows(_identified(history), ["sec_id"], _retention_order(), keep, "seq")
+    kept = first_rows(_identified(history), ["sec_id"], retention_order(), keep, "seq")
     return kept.select("sec_id", "seq", *RECORD_COLUMNS)
 
 
@@ -67,7 +73,7 @@ def shortlist(history: DataFrame, keep: int) -> DataFrame:
     same result on them as on the whole history.
     """
     rows = _identified(history)
-    best = first_rows(rows, ["sec_id"], _retention_order(), keep + 1)
+    best = first_rows(rows, ["sec_id"], retention_order(), keep + 1)
     return best.unionByName(first_rows(rows, ["sec_id"], ["row_no"])).distinct()
 
 
@@ -101,7 +107,7 @@ def merge_color(history: DataFrame, new: DataFrame, keep: int, lag_days: int) ->
 def merge_audit(history: DataFrame, new: DataFrame, keep: int, lag_days: int) -> DataFrame:
     """The ``fate`` of every stored row in a run: NO_ID, STALE, TRIMMED, or KEPT as number ``new_seq``."""
     flagged = flag_stale(append_color(shortlist(history, keep), new), keep, lag_days)
-    seq = F.row_number().over(Window.partitionBy("sec_id").orderBy("stale", *_retention_order()))
+    seq = F.row_number().over(Window.partitionBy("sec_id").orderBy("stale", *retention_order()))
     kept = ~F.col("stale") & (F.col("seq") <= keep) & F.col("row_no").isNotNull()
     outcomes = (
         flagged.withColumn("seq", seq)

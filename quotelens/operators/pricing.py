@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotelens.functions.text import blank_to_null
 from quotelens.operators.aliases import validated_tickers
 from quotelens.operators.history import color_on_market_date
-from quotelens.operators.joins import as_of_join, salted_join
+from quotelens.operators.joins import as_of_join, balanced_join, salted_join
 from quotelens.operators.layout import SheetField, sheet_columns
 from quotelens.operators.picking import SECURITY_DAY
 from quotelens.operators.universe import SECURITY_KEY
@@ -38,16 +38,15 @@ def priced_securities(prices: DataFrame, securities: DataFrame) -> DataFrame:
     return joined.select(*dict.fromkeys(securities.columns + prices.columns))
 
 
-def price_snapshot(prices: DataFrame, securities: DataFrame, pricing_date: date, batch: str) -> DataFrame:
-    """``priced_securities`` for one date and batch."""
-    of_run = (F.col("market_date") == pricing_date) & (F.col("batch") == batch)
-    return priced_securities(prices.where(of_run), securities)
+def price_snapshot(prices: DataFrame, pricing_date: date, batch: str) -> DataFrame:
+    """The prices of one date and batch."""
+    return prices.where((F.col("market_date") == pricing_date) & (F.col("batch") == batch))
 
 
-def with_ticker(securities: DataFrame, instrument_ids: DataFrame, ticker_type: str = "TICKER") -> DataFrame:
-    """One row per security and validated ticker of its sec_id; a security without any stays, with a null ticker."""
-    tickers = validated_tickers(instrument_ids, ticker_type)
-    return securities.join(tickers.select("sec_id", "ticker"), "sec_id", "left")
+def with_ticker(rows: DataFrame, instrument_ids: DataFrame, counted_on: DataFrame | None = None) -> DataFrame:
+    """Each row once per validated ticker of its sec_id; a row without any stays, with a null ticker."""
+    tickers = validated_tickers(instrument_ids).select("sec_id", "ticker")
+    return balanced_join(rows, [tickers], "sec_id", "left", counted_on)
 
 
 def overlay_color(securities: DataFrame, color: DataFrame) -> DataFrame:

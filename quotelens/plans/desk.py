@@ -16,9 +16,11 @@ from quotelens.operators.layout import SheetField, read_layout
 from quotelens.operators.matching import AliasIndex
 from quotelens.operators.picking import daily_picks
 from quotelens.operators.quotes import eligible_quotes, lookback
+from quotelens.operators.rates import with_index_rate
 from quotelens.session import scratch_path
 from quotelens.settings import Settings
 from quotelens.sources.catalog import Catalog
+from quotelens.sources.database import DatabaseCatalog
 from quotelens.sources.store import Store
 
 
@@ -35,7 +37,9 @@ class Desk:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings) -> Desk:
-        """The desk whose input tables are the Parquet files in ``data_dir``."""
+        """The desk whose input tables are in the settings' database or else are the Parquet files in ``data_dir``."""
+        if settings.database:
+            return cls(DatabaseCatalog(spark, data_dir, settings.database), settings)
         return cls(Catalog(spark, data_dir), settings)
 
     @cached_property
@@ -113,7 +117,8 @@ class Desk:
 
     def market_color(self, until: datetime | None = None) -> DataFrame:
         """Each security's best color of the run's lookback, as far as it was quoted by ``until``."""
-        quotes = lookback(self.tables["dealer_quotes"], self.settings.as_of, self.settings.lag_days)
+        period = (self.settings.as_of, self.settings.lag_days)
+        quotes = lookback(self.tables.quotes_for(*period), *period)
         if until:
             quotes = quotes.where(F.col("quote_time") <= instant(until))
         records = self.accepted(eligible_quotes(quotes, self.settings.color))
@@ -125,9 +130,20 @@ class Desk:
         in_sectors = self.tables["securities"].where(F.col("sector").isin(*self.settings.sectors))
         return universe.approved(in_sectors, self.settings.universe)
 
+    @cached_property
+    def run_prices(self) -> DataFrame:
+        """The prices of the run's date and batch."""
+        run = (self.settings.as_of, self.settings.batch)
+        return pricing.price_snapshot(self.tables.prices_for(*run), *run)
+
     def snapshot(self, securities: DataFrame) -> DataFrame:
         """The given securities, with all their columns, joined to their prices of the run's date and batch."""
-        return pricing.price_snapshot(self.tables["prices"], securities, self.settings.as_of, self.settings.batch)
+        return pricing.priced_securities(self.run_prices, securities)
+
+    def with_index_rate(self, rows: DataFrame) -> DataFrame:
+        """Add the ``index_rate`` of each stored row's security on its market_date."""
+        attributes, rates = self.tables["security_attributes"], self.tables["index_rates"]
+        return with_index_rate(rows, attributes, rates, self.settings.models.default_index)
 
     @cached_property
     def marks(self) -> DataFrame:

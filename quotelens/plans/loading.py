@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.operators.quotes import eligible_quotes, rejected_quotes
 from quotelens.plans.desk import Desk
-from quotelens.session import cached
+from quotelens.session import materialize
 from quotelens.settings import ColorRules
-from quotelens.sources.csv_files import parse_history
+from quotelens.sources.csv_files import as_history, parse_history
 from quotelens.sources.database import Database, fetch_quotes
 from quotelens.sources.store import Store
 
@@ -39,13 +40,20 @@ def store_aliases(desk: Desk) -> DataFrame:
     return table.read()
 
 
+def load_history(lines: DataFrame, store: Store, order: Sequence[Column | str] = ("position",)) -> DataFrame:
+    """The good lines as a history in the given order. The bad ones replace the table ``rejected_lines``."""
+    parsed = materialize(parse_history(lines))
+    bad = parsed.where("problem IS NOT NULL")
+    store.table("rejected_lines").replace(bad.select("file_name", "line_text", "problem"))
+    return as_history(parsed, order)
+
+
 def import_history(lines: DataFrame, store: Store) -> DataFrame:
     """Load history files, as ``read_lines`` gives them, and return what became of each line.
 
-    Good rows go to the typed table ``imported_history`` and bad lines, with their text, to ``rejected_lines``.
+    Good rows go to the typed table ``imported_history``, numbered by ``row_no`` in file order, and bad lines, with
+    their text, to ``rejected_lines``.
     """
-    good, bad = store.table("imported_history"), store.table("rejected_lines")
-    with cached(parse_history(lines.select("file_name", "date_style", "line_text"))) as parsed:
-        bad.replace(parsed.where("problem IS NOT NULL").select("file_name", "line_text", "problem"))
-        good.replace(parsed.where("problem IS NULL").drop("date_style", "line_text", "problem"))
-    return bad.read().drop("line_text").unionByName(good.read(), allowMissingColumns=True)
+    good = store.table("imported_history")
+    good.replace(load_history(lines, store).drop("date_style", "position"))
+    return store.table("rejected_lines").read().drop("line_text").unionByName(good.read(), allowMissingColumns=True)

@@ -12,7 +12,7 @@ from quotelens.models.linear import fit_linear, linear_prediction
 from quotelens.models.suggestions import PREDICTIONS, suggest_by_sector
 from quotelens.models.trees import forest_predictions, tree_predictions
 from quotelens.plans.desk import Desk
-from quotelens.plans.suggest_job import run_suggest
+from quotelens.plans.suggest_job import export_suggestions, price_suggestions, run_suggest
 from quotelens.queries.standard import STANDARD
 from quotelens.session import spread
 from quotelens.settings import Settings
@@ -34,6 +34,22 @@ def margin_suggestion_job(spark: SparkSession, data_dir: str, settings: Settings
     return run_suggest(desk.tables["analyst_sheet"], settings, desk.store).select(*_ROW, LABEL, *FEATURES, *PREDICTIONS)
 
 
+def margin_suggestions_csv_export(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, path: str | None = None
+) -> DataFrame:
+    """Run the Suggest job and deliver its margins as CSV in the sheet's order, by default into the store's folder."""
+    desk = Desk.open(spark, data_dir, settings)
+    run_suggest(desk.tables["analyst_sheet"], settings, desk.store)
+    return export_suggestions(desk.store, path or f"{desk.store.folder.path}/margin_suggestions_csv")
+
+
+def suggested_prices(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Run the Suggest job and turn each model's margin into a bid price, at the index level of the row's day."""
+    desk = Desk.open(spark, data_dir, settings)
+    run_suggest(desk.tables["analyst_sheet"], settings, desk.store)
+    return price_suggestions(desk, desk.tables["analyst_sheet"])
+
+
 def feature_medians(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """How many values each model input lacks, and the exact median that fills them."""
     desk = Desk.open(spark, data_dir, settings)
@@ -85,7 +101,7 @@ def margin_adaboost(spark: SparkSession, data_dir: str, settings: Settings = STA
     """A margin for every sheet row from adaptively boosted shallow trees, and how many trees were kept."""
     desk = Desk.open(spark, data_dir, settings)
     rows, rules = _features(desk), settings.models
-    model = AdaBoostRegressor(rules.boosted_trees, seed=rules.seed).fit(_training(desk, rows))
+    model = AdaBoostRegressor(rules.boosted_trees).fit(_training(desk, rows))
     scored = model.transform(spread(rows, "sheet_row")).selectExpr(*_ROW, "prediction AS dm_adaboost")
     return scored.withColumn("tree_count", F.lit(len(model.trees)))
 

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.models.suggestions import PREDICTIONS
 from quotelens.operators.attributes import pivot_attributes
-from quotelens.operators.history import with_run_heads
+from quotelens.operators.history import recency_order, with_run_heads
 from quotelens.operators.pricing import sheet_archive
+from quotelens.plans.color_job import current_history
 from quotelens.plans.daily_run import run_actions
 from quotelens.plans.desk import Desk
+from quotelens.plans.loading import load_history
 from quotelens.plans.sheet_job import backfill_archive, build_sheet, export_sheet, run_sheet
 from quotelens.queries.standard import STANDARD
 from quotelens.reports import attributes, marks
 from quotelens.settings import Settings
-from quotelens.sources.csv_files import as_history, parse_history
 
 
 def desk_daily_run(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -31,10 +32,11 @@ def pricing_sheet_job(spark: SparkSession, data_dir: str, settings: Settings = S
 
 
 def pricing_sheet_from_csv(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
-    """The pricing sheet with its color taken from the histories that are kept as CSV, in file and line order."""
+    """The pricing sheet with its color from the histories kept as CSV, newest run first; bad lines are set aside."""
     desk = Desk.open(spark, data_dir, settings)
-    history = as_history(parse_history(desk.tables["history_lines"]), ["file_name", "line_no", "line_id"])
-    return build_sheet(desk, history)
+    # The files cover overlapping periods, so their own order only breaks ties.
+    order = [*recency_order(), "file_name", "line_no", "line_id"]
+    return build_sheet(desk, load_history(desk.tables["history_lines"], desk.store, order))
 
 
 def pricing_sheet_csv_export(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -55,7 +57,7 @@ def pricing_sheet_backfill(spark: SparkSession, data_dir: str, settings: Setting
 def discount_margin_solve(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Build the pricing sheet and turn each row's new bid price into a discount margin in basis points."""
     desk = Desk.open(spark, data_dir, settings)
-    inputs = ["new_bid_price", "floater_margin", "wal"]
+    inputs = ["new_bid_price", "floater_margin", "wal", "index_rate"]
     sheet = run_actions(desk, ["Data", "DM"])
     return sheet.select("sec_id", "market_date", "ticker", "sector", "bias", *inputs, "new_dm", "dm_status")
 
@@ -69,7 +71,7 @@ def price_snapshot(spark: SparkSession, data_dir: str, settings: Settings = STAN
 def price_challenges(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Per sector, the 25 securities whose desk price lies furthest from the day's color."""
     desk = Desk.open(spark, data_dir, settings)
-    securities = with_run_heads(desk.approved, desk.tables["color_history"])
+    securities = with_run_heads(desk.approved, current_history(desk))
     return marks.price_challenges(sheet_archive(desk.snapshot(securities)))
 
 

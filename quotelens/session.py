@@ -19,6 +19,7 @@ _SCRATCH_NAME = "spark.quotelens.scratchName"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROWS_PER_TASK = "spark.quotelens.rowsPerTask"
 BROADCAST_BYTES = "spark.quotelens.broadcastBytes"
+KEY_BUCKETS = "spark.quotelens.keyBuckets"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -53,6 +54,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
+def key_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new table that is stored by key is divided; the session's ``KEY_BUCKETS`` setting."""
+    return int(spark.conf.get(KEY_BUCKETS, "16"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

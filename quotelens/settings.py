@@ -8,6 +8,7 @@ from datetime import date
 from typing import Any
 
 from quotelens.functions.dates import check_date_style
+from quotelens.sources.database import Database
 
 # Which kind of quote wins among one day's quotes; lower wins.
 BIAS_PRIORITY = {
@@ -102,7 +103,7 @@ class ModelRules:
         train_days: A row trains only if it was quoted fewer than this many days before the pricing date.
         training_biases: The kinds of color whose margins are worth learning.
         reliable_biases: The kinds among them that count twice.
-        index_rate: The floating index in percent, held flat when a price is turned into a margin.
+        default_index: The floating index of a security that names none.
     """
 
     train_days: int = 7
@@ -111,7 +112,7 @@ class ModelRules:
     forest_trees: int = 50
     boosted_trees: int = 50
     seed: int = 0
-    index_rate: float = 5.3
+    default_index: str = "TERM3M"
 
     def __post_init__(self) -> None:
         _check_text_lists(self, "training_biases", "reliable_biases")
@@ -130,7 +131,11 @@ class Settings:
         keep: How many history rows a security retains.
         batch: The batch of desk prices that the pricing sheet shows.
         sectors: The sectors that the pricing sheet shows.
-        date_style: ``US`` (month first) or ``EU`` (day first), for dates in CSV files.
+        date_style: ``US`` (month first) or ``EU`` (day first), for dates in a delivered pricing sheet.
+        run_id: Names a deliberate rerun of a day. A run with a known name is a retry.
+        history_csv: CSV files in which analysts edit the history. Color and Data take them in whenever they change.
+        history_date_style: The date style of those files, and of an exported history.
+        database: A database that holds some of the input tables.
         store_dir: The folder of the output tables. Without one, every run stores them in a new scratch folder.
     """
 
@@ -140,6 +145,10 @@ class Settings:
     batch: str
     sectors: Sequence[str]
     date_style: str = "US"
+    run_id: str | None = None
+    history_csv: str | None = field(default=None, repr=False)
+    history_date_style: str = "US"
+    database: Database | None = None
     store_dir: str | None = field(default=None, repr=False)
     universe: UniverseRules = field(default_factory=UniverseRules)
     color: ColorRules = field(default_factory=ColorRules)
@@ -154,6 +163,12 @@ class Settings:
         if not self.batch or not self.sectors:
             raise ValueError("a batch and at least one sector are required")
         check_date_style(self.date_style)
+        check_date_style(self.history_date_style)
+
+    @property
+    def run_name(self) -> str:
+        """The ``run_id``, or else the run day."""
+        return self.run_id or str(self.as_of)
 
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> Settings:
@@ -164,6 +179,7 @@ class Settings:
                 "universe": UniverseRules(**values.get("universe", {})),
                 "color": ColorRules(**values.get("color", {})),
                 "models": ModelRules(**values.get("models", {})),
+                "database": Database(**values["database"]) if values.get("database") else None,
             }
             return cls(**{**values, **parsed})
         except (KeyError, TypeError) as error:

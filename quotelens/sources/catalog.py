@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
@@ -76,3 +77,11 @@ class Catalog:
         if table not in self._tables:
             self._tables[table] = read_table(self.spark, self.path(table), table)
         return self._tables[table]
+
+    def quotes_for(self, run_day: date, lag_days: int) -> DataFrame:
+        """At least the quotes of one lookback. Files need no narrowing here, as Spark pushes filters into them."""
+        return self["dealer_quotes"]
+
+    def prices_for(self, pricing_date: date, batch: str) -> DataFrame:
+        """At least the prices of one date and batch."""
+        return self["prices"]

@@ -5,14 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelens.functions.dates import check_date_style, format_date, parse_date
-from quotelens.functions.text import blank_to_null, first_label
+from quotelens.functions.text import blank_to_null, first_label, plain_number
 from quotelens.operators.ordering import number_rows
-from quotelens.session import materialize
 from quotelens.sources.folder import Folder
 
 # The header of a history file. DATE is the quote's day and Date2 the run's.
@@ -23,7 +22,13 @@ _HISTORY_SCHEMA = ", ".join(f"`{name}` string" for name in HISTORY_HEADER)
 
 # The quantifiers are possessive so that a field of any length is matched without backtracking.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(HISTORY_HEADER) - 1}}}\z"
+_FIELDS = rf"{_FIELD}(?:,{_FIELD}){{{len(HISTORY_HEADER) - 1}}}"
+_WELL_FORMED = rf"\A{_FIELDS}\z"
+
+# In a file only quoted fields can span lines. Where no sound record starts, one line is taken, so that a stray quote
+# spoils no more than its own line.
+_RECORD = "\ufeff?(" + _FIELDS.replace('[^",]', r'[^",\r\n]') + r"|[^\r\n]*+)(?:\r\n?|\n|\z)"
+
 _HEADER_LINE = rf'\A("?){HISTORY_HEADER[0]}\1(?:,|\z)'
 _PRICE = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
@@ -36,9 +41,19 @@ _EXPORT_MARKER = "_QUOTELENS_EXPORT"
 def read_lines(spark: SparkSession, path: str, date_style: str) -> DataFrame:
     """The (file_name, date_style, line_text) of every line under ``path``, and a ``position`` in file order.
 
-    A folder named ``*.csv`` counts as one file in parts.
+    A folder named ``*.csv`` counts as one file in parts. Files are split among tasks, so they may be of any size.
     """
-    lines = spark.read.schema("line_text string").option("recursiveFileLookup", "true").text(path)
+    return _located(spark.read.text(path, recursiveFileLookup=True), F.col("value"), date_style)
+
+
+def read_records(spark: SparkSession, path: str, date_style: str) -> DataFrame:
+    """Like ``read_lines``, but a line break inside quotes does not end a record. Each file goes whole to one task."""
+    records = F.explode(F.regexp_extract_all("value", F.lit(_RECORD)))
+    return _located(spark.read.text(path, wholetext=True, recursiveFileLookup=True), records, date_style)
+
+
+def _located(files: DataFrame, text: Column, date_style: str) -> DataFrame:
+    lines = files.select("_metadata", text.alias("line_text"))
     named = F.regexp_substr(F.col("_metadata.file_path"), F.lit(r"(?i)[^/]+\.csv(?=/part-[^/]*\z)|[^/]+\z"))
     in_block = F.monotonically_increasing_id().alias("line")
     return lines.select(
@@ -50,9 +65,10 @@ def read_lines(spark: SparkSession, path: str, date_style: str) -> DataFrame:
 
 
 def parse_history(lines: DataFrame) -> DataFrame:
-    """Add the seven typed values that the pricing sheet uses to each line, skipping headers and empty lines.
+    """Add the typed values of a history row to each line, skipping headers and empty lines.
 
-    Dates are read day first where ``date_style`` is EU, and otherwise month first.
+    Dates are read day first where ``date_style`` is EU, and otherwise month first. A quote date, bid, ask or rank that
+    cannot be read is null, as the pricing sheet does without them.
 
     A bad line gets a ``problem`` (FIELDS, DATE or PRICE) and no values. Lines are checked before they are parsed
     because Spark's CSV reader pads short records and accepts stray quotes. Message ids stay text.
@@ -62,15 +78,23 @@ def parse_history(lines: DataFrame) -> DataFrame:
         "fields", F.when(line.rlike(_WELL_FORMED), F.from_csv(line, _HISTORY_SCHEMA, _DIALECT))
     )
     text = {name: blank_to_null(F.col("fields")[name]) for name in HISTORY_HEADER}
-    day_first, month_first = (parse_date(text["Date2"], style) for style in ("EU", "US"))
+
+    def day(name: str) -> Column:
+        return F.when(F.col("date_style") == "EU", parse_date(text[name], "EU")).otherwise(parse_date(text[name], "US"))
+
     values = {
         "message_id": text["MESSAGE_ID"],
         "comment_text": text["Comments"],
         "sec_id": text["Cusip"],
-        "run_date": F.when(F.col("date_style") == "EU", day_first).otherwise(month_first),
+        "run_date": day("Date2"),
         "px": text["Px"].try_cast("double"),
         "bias": text["BIAS"],
         "source_name": text["SOURCE"],
+        "quote_date": day("DATE"),
+        "ticker": text["Ticker"],
+        "bid": text["Bid"].try_cast("double"),
+        "ask": text["Ask"].try_cast("double"),
+        "bias_rank": text["Rank"].try_cast("int"),
     }
     problems = {
         "FIELDS": F.col("fields").isNull(),
@@ -83,11 +107,9 @@ def parse_history(lines: DataFrame) -> DataFrame:
     )
 
 
-def as_history(parsed: DataFrame, order: Sequence[str] = ("position",)) -> DataFrame:
-    """The good lines as a history for the pricing sheet, whose ``row_no`` follows the ``order`` columns."""
-    # Without the stored copy, the filter and the sort's sampling would each parse the lines again.
-    good = materialize(parsed.drop("line_text")).where(F.col("problem").isNull())
-    return number_rows(good.drop("problem"), order, "row_no")
+def as_history(parsed: DataFrame, order: Sequence[Column | str] = ("position",)) -> DataFrame:
+    """The good lines as a history, whose ``row_no`` follows the given order."""
+    return number_rows(parsed.where(F.col("problem").isNull()).drop("problem", "line_text"), order, "row_no")
 
 
 def export_csv(rows: DataFrame, path: str, headings: Sequence[str], date_style: str) -> DataFrame:
@@ -112,3 +134,21 @@ def export_csv(rows: DataFrame, path: str, headings: Sequence[str], date_style:
         target.move_to(archive / f"{len(archive.names()) + 1:06d}-{uuid.uuid4().hex[:8]}")
     draft.move_to(target)
     return spark.read.schema(as_text.schema).options(**_EXPORT_OPTIONS, multiLine=True).csv(target.path)
+
+
+def export_in_order(rows: DataFrame, path: str, headings: Sequence[str], date_style: str = "US") -> DataFrame:
+    """``export_csv`` for sorted rows. What it returns starts with ``record_no``, counted through the files by name."""
+    records = export_csv(rows, path, headings, date_style)
+    located = records.select("*", F.struct("_metadata.file_name", F.monotonically_increasing_id()).alias("position"))
+    return number_rows(located, ["position"], "record_no").select("record_no", *records.columns)
+
+
+def export_history_csv(history: DataFrame, path: str, date_style: str, order: Sequence[Column | str]) -> DataFrame:
+    """``export_in_order`` in the layout that analysts edit and ``parse_history`` reads. Prices come back as written."""
+    blank, px = F.lit(None).cast("string"), plain_number(F.col("px"))
+    bid, ask = (plain_number(F.col(name)).alias(name) for name in ("bid", "ask"))
+    notes = [blank.alias("note1"), blank.alias("note2"), "comment_text"]
+    prices = [px.alias("level1"), bid, ask, px.alias("level2"), px.alias("px")]
+    origin = ["bias", "source_name", "bias_rank"]
+    fields = ["message_id", "quote_date", *notes, "ticker", "sec_id", "run_date", *prices, *origin]
+    return export_in_order(history.orderBy(*order).select(fields), path, HISTORY_HEADER, date_style)

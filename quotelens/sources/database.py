@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelens.functions.dates import lookback_bounds
-from quotelens.sources.catalog import conform
+from quotelens.session import materialize
+from quotelens.sources.catalog import Catalog, conform
 from quotelens.sources.schemas import SCHEMAS
 
 _TIME_AS_TEXT = "CAST({0} AS VARCHAR(32))"
@@ -26,12 +30,18 @@ class Database:
         options: Further JDBC options of Spark's, such as ``user`` and ``password``.
         connections: How many connections one read may open at once.
         time_as_text: The database's SQL for the timestamp ``{0}`` as ISO text, where a plain cast does not give that.
+        tables: The input tables that the jobs read from here, each with its name in the database.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     time_as_text: str | None = None
+    tables: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.tables) - set(SCHEMAS)):
+            raise ValueError(f"these are not input tables: {', '.join(unknown)}")
 
     def select_time(self, column: str) -> str:
         """SQL that fetches a zoneless timestamp as text. JDBC would pass it through each executor's time zone."""
@@ -57,12 +67,60 @@ class Database:
         return reader.option("dbtable", f"({query}) fetched").load()
 
 
-def fetch_quotes(
-    spark: SparkSession, database: Database, run_day: date, lag_days: int, table: str = "dealer_quotes"
-) -> DataFrame:
-    """The quotes of one run's lookback. The database applies the filter, so no other row leaves it."""
-    names = SCHEMAS["dealer_quotes"].names
-    columns = ", ".join(database.select_time(name) if name == "quote_time" else name for name in names)
+def _fetch_part(key: T.StructField) -> str:
+    """SQL for a number that divides a table's rows: its key, or the check digit that ends most identifiers."""
+    if isinstance(key.dataType, T.IntegralType):
+        return key.name
+    digits = " ".join(f"WHEN {key.name} LIKE '%{digit}' THEN {digit}" for digit in range(1, 10))
+    return f"CASE {digits} ELSE 0 END"
+
+
+def fetch_table(spark: SparkSession, database: Database, table: str, condition: str = "1 = 1") -> DataFrame:
+    """The rows of an input table that meet a condition. The database applies it, so no other row leaves."""
+    schema = SCHEMAS[table]
+    columns = (database.select_time(own.name) if own.dataType == T.TimestampNTZType() else own.name for own in schema)
+    selected = f"{', '.join(columns)}, {_fetch_part(schema[0])} AS fetch_part"
+    query = f"SELECT {selected} FROM {database.tables.get(table, table)} WHERE {condition}"
+    return conform(database.read(spark, query, split_by="fetch_part"), table)
+
+
+def fetch_quotes(spark: SparkSession, database: Database, run_day: date, lag_days: int) -> DataFrame:
+    """The quotes of one run's lookback."""
     first, last = (f"{{ts '{bound}'}}" for bound in lookback_bounds(run_day, lag_days))
-    query = f"SELECT {columns} FROM {table} WHERE quote_time BETWEEN {first} AND {last}"
-    return conform(database.read(spark, query, split_by="quote_id"), "dealer_quotes")
+    return fetch_table(spark, database, "dealer_quotes", f"quote_time BETWEEN {first} AND {last}")
+
+
+def fetch_prices(spark: SparkSession, database: Database, pricing_date: date, batch: str) -> DataFrame:
+    """The prices of one date and batch."""
+    # LIKE does not pad with spaces, as equality does in many databases. Any character that a dialect might take for
+    # syntax is left to a wildcard, and Spark then compares exactly.
+    pattern = re.sub(r"[^A-Za-z0-9 ]+", "%", batch)
+    prices = fetch_table(spark, database, "prices", f"market_date = {{d '{pricing_date}'}} AND batch LIKE '{pattern}'")
+    return materialize(prices).where(F.col("batch") == batch)
+
+
+class DatabaseCatalog(Catalog):
+    """The input tables, with those that the database lists taken from there.
+
+    A fetch is stored before it is used. The database is then asked once, however often a job reads the rows or loses an
+    executor, and its rules for comparing text play no part in any result.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, database: Database) -> None:
+        super().__init__(spark, folder)
+        self._database = database
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table in self._database.tables and table not in self._tables:
+            self._tables[table] = materialize(fetch_table(self.spark, self._database, table))
+        return super().__getitem__(table)
+
+    def quotes_for(self, run_day: date, lag_days: int) -> DataFrame:
+        if "dealer_quotes" not in self._database.tables:
+            return super().quotes_for(run_day, lag_days)
+        return materialize(fetch_quotes(self.spark, self._database, run_day, lag_days))
+
+    def prices_for(self, pricing_date: date, batch: str) -> DataFrame:
+        if "prices" not in self._database.tables:
+            return super().prices_for(pricing_date, batch)
+        return fetch_prices(self.spark, self._database, pricing_date, batch)

@@ -107,6 +107,7 @@ SCHEMAS = {
         reinv_end_year=_LONG,
         required={"sheet_row"},
     ),
+    "index_rates": _schema(index_name=_TEXT, rate_date=_DATE, index_rate=_DOUBLE, required={"index_name", "rate_date"}),
     "attribute_fields": _schema(
         field_name=_TEXT, value_type=_TEXT, output_name=_TEXT, required={"field_name", "value_type", "output_name"}
     ),

@@ -4,7 +4,7 @@ Overwriting a Parquet folder destroys it before the new rows exist, which a job
 cannot afford. Here every write goes to a new folder, and only then is a small version file published that lists the
 folders making up the table::
 
-    <table>/data/write_id=<id>/[<day column>=<day>/]part-*.parquet
+    <table>/data/write_id=<id>/[<day column>=<day>/ or key_bucket=<number>/]part-*.parquet
     <table>/versions/<number>.json
 
 A job that stops before publishing leaves the table as it was. Nothing is ever deleted. One writer per table is
@@ -20,12 +20,17 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelens.session import key_buckets
 from quotelens.sources.folder import Folder
 
-Day = date | None
+# A day, or the number of a key bucket.
+Partition = date | int | None
+
+_BUCKET = "key_bucket"
 
 # The name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -40,10 +45,12 @@ def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def day_of(part: str) -> Day:
-    """The day that a data folder holds; None for rows without a day and in tables not stored by day."""
+def partition_of(part: str) -> Partition:
+    """The day or bucket that a data folder holds; None for rows without a day and in tables stored in one piece."""
     value = part.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
+    if value in ("", _NULL_PARTITION):
+        return None
+    return int(value) if value.isdigit() else date.fromisoformat(value)
 
 
 @dataclass(frozen=True)
@@ -54,6 +61,7 @@ class Version:
         parts: The data folders that make up the table.
         added: Those among them that this version wrote.
         progress: What writers noted about their work, published together with the rows it describes.
+        buckets: The number of key buckets, fixed by the first write that uses them.
     """
 
     number: int = 0
@@ -61,14 +69,16 @@ class Version:
     parts: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
+    buckets: int = 0
 
 
 class Table:
-    """A versioned Parquet table, stored by ``day_column`` if one is given."""
+    """A versioned Parquet table, in partitions by ``day_column`` or by a hash of ``bucket_key`` if either is given."""
 
-    def __init__(self, folder: Folder, day_column: str | None = None) -> None:
+    def __init__(self, folder: Folder, day_column: str | None = None, bucket_key: str | None = None) -> None:
         self.folder = folder
         self.day_column = day_column
+        self.bucket_key = bucket_key
 
     def version(self) -> Version:
         """The latest published version. Numbers have no gaps, so a few probes find it among any number of them."""
@@ -79,40 +89,61 @@ class Table:
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        return Version(**json.loads(versions.read_text(_version_file(number)))) if number else Version()
+        return self._load(number)
 
     def exists(self) -> bool:
         """Whether any version was published."""
         return self.version().number > 0
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The current rows, of all days or only of ``days``. Later writes do not change the returned frame."""
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows, or only those of some partitions. Later writes do not change the returned frame."""
         version = self.version()
-        return self._scan(version, [part for part in version.parts if days is None or day_of(part) in days])
+        wanted = [part for part in version.parts if partitions is None or partition_of(part) in partitions]
+        return self._scan(version, wanted)
+
+    def read_version(self, number: int) -> DataFrame:
+        """The rows as they were in an earlier version."""
+        version = self._load(number)
+        return self._scan(version, version.parts)
 
-    def last_write(self) -> tuple[DataFrame, set[Day]]:
-        """The rows that the latest version added, and their days."""
+    def buckets_of(self, rows: DataFrame) -> set[Partition]:
+        """The buckets in which the keys of ``rows`` lie."""
+        return {bucket for (bucket,) in rows.select(self._bucket(self.version())).distinct().collect()}
+
+    def last_write(self) -> tuple[DataFrame, set[Partition]]:
+        """The rows that the latest version added, and their partitions."""
         version = self.version()
-        return self._scan(version, version.added), {day_of(part) for part in version.added}
+        return self._scan(version, version.added), set(map(partition_of, version.added))
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows`` the whole table. The progress noted for the old rows goes with them."""
-        self._publish(self.version(), [], self._write(rows), rows.schema, progress)
+        base = self.version()
+        self._publish(base, [], self._write(base, rows), rows.schema, progress)
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day], **progress: Any) -> None:
-        """Make ``rows`` the content of ``days``, emptying those without rows and leaving other days untouched."""
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], **progress: Any) -> None:
+        """Make ``rows`` the content of some partitions, emptying those without rows and leaving all others alone."""
         base = self.version()
-        added = self._write(rows)
-        strays = [part for part in added if day_of(part) not in days]
+        added = self._write(base, rows)
+        strays = [part for part in added if partition_of(part) not in partitions]
         if strays:
-            raise ValueError(f"rows of {day_of(strays[0])} lie outside the days being replaced")
-        kept = [part for part in base.parts if day_of(part) not in days]
+            raise ValueError(f"rows of {partition_of(strays[0])} lie outside the days or buckets being replaced")
+        kept = [part for part in base.parts if partition_of(part) not in partitions]
         self._publish(base, kept, added, rows.schema, base.progress | progress)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add ``rows`` to the table."""
         base = self.version()
-        self._publish(base, base.parts, self._write(rows), rows.schema, base.progress | progress)
+        self._publish(base, base.parts, self._write(base, rows), rows.schema, base.progress | progress)
+
+    def _load(self, number: int) -> Version:
+        versions = self.folder / "versions"
+        return Version(**json.loads(versions.read_text(_version_file(number)))) if number else Version()
+
+    def _bucket_count(self, base: Version) -> int:
+        return base.buckets or (key_buckets(self.folder.spark) if self.bucket_key else 0)
+
+    def _bucket(self, base: Version) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_key), F.lit(self._bucket_count(base)))
 
     def _scan(self, version: Version, parts: list[str]) -> DataFrame:
         if not version.number:
@@ -123,21 +154,26 @@ class Table:
         reader = spark.read.schema(schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{part}" for part in parts)).to(schema)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, base: Version, rows: DataFrame) -> list[str]:
         name = f"write_id=w{uuid.uuid4().hex}"
         target = self.folder / f"data/{name}"
-        if self.day_column is None:
+        if self.bucket_key:
+            by_bucket = rows.withColumn(_BUCKET, self._bucket(base)).hint("rebalance", _BUCKET)
+            by_bucket.write.parquet(target.path, partitionBy=_BUCKET)
+        elif self.day_column:
+            rows.write.parquet(target.path, partitionBy=self.day_column)
+        else:
             rows.write.parquet(target.path)
             return [name]
-        rows.write.partitionBy(self.day_column).parquet(target.path)
-        return [f"{name}/{day}" for day in target.names()]
+        return [f"{name}/{partition}" for partition in target.names()]
 
     def _publish(
         self, base: Version, kept: list[str], added: list[str], schema: T.StructType, progress: dict[str, Any]
     ) -> None:
         if kept and schema.simpleString() != T.StructType.fromJson(base.schema).simpleString():
             raise ValueError(f"the new rows do not have the columns of {self.folder.path}")
-        version = Version(base.number + 1, schema.toNullable().jsonValue(), kept + added, added, progress)
+        columns = schema.toNullable().jsonValue()
+        version = Version(base.number + 1, columns, kept + added, added, progress, self._bucket_count(base))
         (self.folder / "versions").create_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
@@ -148,6 +184,6 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def table(self, name: str, day_column: str | None = None) -> Table:
-        """The table of that name, which need not exist yet. Only writers need to name the day column."""
-        return Table(self.folder / name, day_column)
+    def table(self, name: str, day_column: str | None = None, *, bucket_key: str | None = None) -> Table:
+        """The table of that name, which need not exist yet. Reading all of it takes no day column or bucket key."""
+        return Table(self.folder / name, day_column, bucket_key)

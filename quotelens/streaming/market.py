@@ -22,7 +22,7 @@ class DealerBook(MatchingJob):
 
     def __init__(self, desk: Desk) -> None:
         super().__init__(desk)
-        self._book = KeyedTable(desk.store.table(self.name), ["sec_id", "contributor"])
+        self._book = KeyedTable(desk.store.table(self.name, bucket_key="sec_id"), ["sec_id", "contributor"])
 
     def _combine(self, entries: DataFrame) -> DataFrame:
         totals = [F.max("latest").alias("latest"), F.sum("quote_count").alias("quote_count")]
@@ -77,7 +77,7 @@ class AuctionSessions(MatchingJob):
     def __init__(self, desk: Desk, gap: timedelta = timedelta(hours=2)) -> None:
         super().__init__(desk)
         self.gap = gap
-        self._sessions = KeyedTable(desk.store.table(self.name), ["sec_id", "first_time"])
+        self._sessions = KeyedTable(desk.store.table(self.name, bucket_key="sec_id"), ["sec_id", "first_time"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(events.session_pieces(self.alias_index.match(batch), self.gap)) as arrived:

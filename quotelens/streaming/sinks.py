@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.operators.ordering import first_rows
-from quotelens.sources.store import Table, day_of
+from quotelens.sources.store import Table, partition_of
 
 # The id under which a table is filled before its stream starts. Spark numbers batches from 0.
 SEED_BATCH = -1
@@ -33,13 +33,14 @@ def append_once(
 ) -> None:
     """Append a batch's rows, unless an earlier attempt did.
 
-    A day that has collected ``max_parts`` appends is first rewritten, through ``fold``, as one.
+    A day or bucket that has collected ``max_parts`` appends is first rewritten, through ``fold``, as one.
     """
     if has_batch(table, batch_id):
         return
-    full = {day for day, parts in Counter(map(day_of, table.version().parts)).items() if parts >= max_parts}
+    appends = Counter(map(partition_of, table.version().parts))
+    full = {partition for partition, count in appends.items() if count >= max_parts}
     if full:
-        table.replace_days(fold(table.read(full)), full)
+        table.replace_partitions(fold(table.read(full)), full)
     table.append(rows, batch_id=batch_id)
 
 
@@ -47,7 +48,7 @@ class KeyedTable:
     """A table with one row per key that takes upserts and deletes.
 
     A batch writes only the rows it changes, and readers take the newest row of each key. Superseded rows are dropped
-    whenever a day has collected ``max_parts`` such writes, which bounds what a reader has to merge.
+    whenever a day or bucket has collected ``max_parts`` such writes, which bounds what a reader has to merge.
     """
 
     def __init__(self, table: Table, keys: Sequence[str], max_parts: int = 16) -> None:
@@ -56,10 +57,14 @@ class KeyedTable:
         self._max_parts = max_parts
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, whose columns are among the keys."""
-        changes = self.table.read()
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
+        """The current rows, or only those that agree with a row of ``matching``, whose columns are among the keys.
+
+        ``matching`` is for a table that is stored by one of those columns, of which only their buckets are read.
+        """
+        if matching is None:
+            changes = self.table.read()
+        else:
+            changes = self.table.read(self.table.buckets_of(matching)).join(matching, matching.columns, "left_semi")
         return self._newest(changes).drop("_batch_id", "_deleted")
 
     def upsert(self, rows: DataFrame, batch_id: int, deleting: DataFrame | None = None) -> None:

@@ -3,15 +3,19 @@
 import csv
 import io
 import math
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from quotelens import Desk, run_actions
+from quotelens.plans.color_job import current_history
 from quotelens.plans.loading import import_history
-from quotelens.queries import sheets
-from quotelens.sources.csv_files import HISTORY_HEADER, as_history, export_csv, parse_history, read_lines
+from quotelens.plans.sheet_job import run_sheet
+from quotelens.queries import color, sheets
+from quotelens.sources.csv_files import HISTORY_HEADER, as_history, export_csv, parse_history, read_lines, read_records
 from tests.support import assert_matches_sql, spark_settings, values
-from tests.tables import day, desk_price, odd_tables, write_tables
+from tests.tables import day, desk_price, odd_tables, quote, stored_color, write_tables
 
 HEADER = ",".join(HISTORY_HEADER)
 
@@ -59,20 +63,63 @@ def test_a_history_file_keeps_its_order_when_it_is_read_in_many_splits(spark, tm
     assert values(history, "row_no", "px") == [(number, number) for number in range(1, 201)]
 
 
-def test_the_pricing_sheet_can_take_its_color_from_csv(spark, make_desk, tmp_path):
-    texts = [("30/1/2024", "#N/A"), ("30/1/2024", "97"), ("30/1/2024", "96"), ("2/1/2024", "95"), ("29/1/2024", "94")]
-    file = {"file_name": "old.csv", "date_style": "EU"}
+def test_the_pricing_sheet_takes_the_newest_color_across_overlapping_files(spark, make_desk, tmp_path):
+    texts = {
+        ("a.csv", "EU"): [("30/1/2024", "#N/A"), ("30/1/2024", "97"), ("30/1/2024", "96"), ("2/1/2024", "95")],
+        ("b.csv", "US"): [("1/3/2024", "93"), ("1/29/2024", "94"), ("1/30/2024", "92")],
+    }
     lines = [
-        {**file, "line_id": -number, "line_no": number, "line_text": line(run_day=run_day, px=px)}
-        for number, (run_day, px) in enumerate(texts, start=1)
+        {"file_name": name, "date_style": style, "line_no": number, "line_text": line(run_day=run_day, px=px)}
+        for (name, style), own in texts.items()
+        for number, (run_day, px) in enumerate(own, start=1)
+    ]
+    desk = make_desk(prices=[desk_price()], history_lines=[{**row, "line_id": n} for n, row in enumerate(lines[::-1])])
+    sheet = sheets.pricing_sheet_from_csv(spark, str(tmp_path / "data"), desk.settings)
+    assert values(sheet, "new_bid_price", "last_color", "last_date") == [(97, 94, day(29))]
+    assert values(desk.store.table("rejected_lines").read(), "file_name", "problem") == [("a.csv", "PRICE")]
+
+
+def test_a_quoted_line_break_stays_in_its_record_and_a_stray_quote_spoils_one_line(spark, tmp_path):
+    records = [line(comment='"two\r\nlines\n"'), line(comment='"unclosed'), line(), line(comment='"a, b"'), "", "short"]
+    (tmp_path / "edited.csv").write_bytes("\r\n".join([HEADER, *records]).encode("utf-8-sig"))
+    parsed = parse_history(read_records(spark, str(tmp_path), "US")).orderBy("position")
+    assert [(row.comment_text, row.problem) for row in parsed.collect()] == [
+        ("two\r\nlines\n", None),
+        (None, "FIELDS"),
+        (None, None),
+        ("a, b", None),
+        (None, "FIELDS"),
+    ]
+
+
+def test_a_history_survives_export_an_edit_and_import(spark, make_desk, tmp_path):
+    texts = {"comment_text": ' said "low",\r\nC:\\ € ', "ticker": "  ", "message_id": "24000000000000000001"}
+    old = [stored_color(20, 1.25e-7, bid=-1e21, ask=12345678.9, **texts), stored_color(25, sec_id="B", bias_rank=None)]
+    desk = make_desk(dealer_quotes=[quote(99.0)], prices=[desk_price()], color_history=old)
+    folder = tmp_path / "edited"
+    exported = color.history_csv_export(spark, str(tmp_path / "data"), desk.settings, str(folder))
+    assert values(exported, "record_no", "sec_id", "run_date_text", "level1", "note1") == [
+        (1, "A", "01/30/2024", 99, None),
+        (2, "B", "01/25/2024", 100, None),
+        (3, "A", "01/20/2024", 1.25e-7, None),
     ]
-    make_desk(prices=[desk_price()], history_lines=reversed(lines))
-    sheet = sheets.pricing_sheet_from_csv(spark, str(tmp_path / "data"))
-    assert values(sheet, "new_bid_price", "last_color", "last_date") == [(97, 95, day(2))]
+    stored = values(current_history(desk))
+    content = b"".join(file.read_bytes() for file in sorted(folder.glob("*.csv")))
+    assert b",0.000000125,-1000000000000000000000.0,12345678.9," in content
+
+    (tmp_path / "edited.csv").write_bytes(content.replace(b",01/30/2024,,,,", b',01/30/2024,,,"firm\nbid",') + b"junk")
+    editing = Desk(desk.tables, replace(desk.settings, history_csv=str(tmp_path / "edited.csv")))
+    assert values(run_sheet(editing), "comment_text", "new_bid_price") == [("firm\nbid", 99)]
+    assert values(current_history(desk))[1:] == stored[1:]
+    assert values(desk.store.table("rejected_lines").read()) == [("edited.csv", "junk", "FIELDS")]
+    run_actions(editing, ["Color", "Data"], run_id="later")
+    assert values(current_history(desk).where("px = 99"), "comment_text") == [("firm\nbid",), (None,)]
 
 
 def test_a_history_gives_the_same_sheet_after_a_trip_through_csv(spark, data_root, tmp_path):
     tables, lines = odd_tables(seed=1), []
+    newest_first = sorted(tables["color_history"], key=lambda row: row["run_date"] or date.min, reverse=True)
+    tables["color_history"] = [{**row, "row_no": number} for number, row in enumerate(newest_first)]
     for row in tables["color_history"]:
         style, pattern = ("EU", "%d/%m/%Y") if row["row_no"] < 100 else ("US", "%m/%d/%Y")
         fields = {

@@ -1,6 +1,7 @@
 """Features, training rows and the margin solver, on cases worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelens import ModelRules
 from quotelens.models import features
@@ -36,7 +37,7 @@ def test_only_recent_labelled_bids_and_trades_train_and_reliable_ones_count_twic
 
 def solved(spark, rows, index_rate=5.0):
     table = spark.createDataFrame(rows, "new_bid_price double, floater_margin double, wal double")
-    return solve_discount_margins(table, index_rate).collect()
+    return solve_discount_margins(table.withColumn("index_rate", F.lit(index_rate))).collect()
 
 
 @pytest.mark.parametrize("index_rate", [5.0, 0.0])

@@ -6,14 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from quotelens import Catalog, Desk, ModelRules, run_actions
+from quotelens import Catalog, ColorRules, Desk, ModelRules, run_actions
 from quotelens.models.features import NoTrainingRowsError
 from quotelens.models.suggestions import PREDICTIONS
 from quotelens.plans.color_job import HISTORY, rebuild_history, run_color, run_intraday, trim_history
 from quotelens.plans.loading import land_quotes
 from quotelens.plans.sheet_job import SHEET, backfill_archive, run_sheet
 from quotelens.plans.suggest_job import SUGGESTIONS, run_suggest
-from quotelens.queries import STANDARD, sheets
+from quotelens.queries import STANDARD, color, margins, sheets
 from quotelens.queries.equivalents import equivalent_sql
 from quotelens.sources.schemas import SCHEMAS
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, stopped_before_publishing, values
@@ -35,6 +35,29 @@ def test_a_stopped_color_run_is_retried_from_the_previous_history_and_merged_onc
     assert values(run_color(desk, run_id="on purpose"), "seq", "px") == [(1, 101), (2, 101), (3, 100)]
 
 
+def test_a_retry_with_other_color_settings_is_refused_but_a_new_run_takes_them(spark, make_desk, tmp_path):
+    desk = make_desk(dealer_quotes=[quote(101.0)], color_history=[stored_color(20), stored_color(19)])
+    assert run_color(desk).count() == 3
+    for change in ({"keep": 1}, {"lag_days": 2}, {"color": ColorRules(blocked=["DLR5"])}):
+        with pytest.raises(ValueError, match="other Color settings"):
+            run_color(Desk(desk.tables, replace(desk.settings, **change)))
+    rerun = color.color_job(spark, str(tmp_path / "data"), replace(desk.settings, keep=1), run_id="shorter")
+    assert values(rerun, "px") == [(101,)]
+
+
+def test_the_reports_describe_the_stored_history(spark, make_desk, tmp_path):
+    old = [stored_color(number) for number in range(1, 6)]
+    desk = make_desk(dealer_quotes=[quote(101.0)], prices=[desk_price()], color_history=old)
+    trim_history(desk)
+    run_color(desk)
+    arguments = (spark, str(tmp_path / "data"), desk.settings)
+    assert values(color.current_and_last_color(*arguments), "px", "last_date") == [(101, day(5))]
+    assert values(sheets.price_challenges(*arguments), "diff") == [(-3,)]
+    assert values(color.color_age(*arguments), "age_days") == [(0,)]
+    audit = color.history_update_audit(*arguments)
+    assert values(audit, "row_no", "fate") == [(1, "KEPT"), (2, "KEPT"), (3, "TRIMMED")]
+
+
 def test_the_history_is_the_same_when_every_task_that_reads_quotes_dies_once(spark, odd_dir, as_if_large):
     def die_halfway(batches):
         for batch in batches:
@@ -91,6 +114,7 @@ def small_desk(make_desk):
         desk = make_desk(
             dealer_quotes=[quote(100.0)],
             prices=[desk_price(98.0)] * 2,
+            index_rates=[{"index_name": "TERM3M", "rate_date": day(29), "index_rate": 5.3}],
             security_attributes=[attribute(name, value) for name, value in described.items()],
             analyst_sheet=[
                 {"sheet_row": row, "sec_id": "A", "market_date": day(number), "new_dm": margin}
@@ -147,6 +171,36 @@ def test_solved_margins_train_the_models_where_analysts_typed_none(small_desk):
     assert values(suggestions, "new_dm", "dm_tree")[0] == pytest.approx((250, 250))
 
 
+def test_suggestions_become_prices_at_the_day_s_index_level_and_are_delivered_in_order(spark, make_desk, tmp_path):
+    usual = {"sec_id": "A", "market_date": day(30), "wal": 0.5, "floater_margin": 2.0}
+    trains = {"quote_date": day(30), "bias": "BID", "new_dm": 300.0, "market_value_oc": 110.0, "manager_tier": "Tier 1"}
+    changes = [
+        trains,
+        {"sec_id": None, "floater_margin": 3.0},
+        {"sec_id": ' "B",\n', "market_date": day(28)},
+        *({"market_date": when} for when in (day(2), None)),
+        *({"wal": life} for life in (0.0, NAN, float("inf"))),
+    ]
+    levels = [("TERM1M", 30, 4.0), ("TERM1M", 30, 5.0), ("TERM1M", 31, 9.0), ("TERM3M", 26, -3.0), ("TERM3M", 30, NAN)]
+    desk = make_desk(
+        analyst_sheet=[{"sheet_row": 10 * row, **usual, **change} for row, change in enumerate(changes)][::-1],
+        security_attributes=[attribute("FloaterIndex", "TERM1M")],
+        index_rates=[{"index_name": name, "rate_date": day(n), "index_rate": rate} for name, n, rate in levels],
+    )
+    arguments = (spark, str(tmp_path / "data"), replace(desk.settings, models=ModelRules(forest_trees=10)))
+    assert values(margins.suggested_prices(*arguments), "sheet_row", "index_rate", "price_forest") == [
+        (0, 5, pytest.approx(1.75 / 1.02 + 101.75 / 1.02**2)),
+        (10, -3, 100),
+        (20, -3, 99.5),
+        *((row, None, None) for row in (30, 40)),
+        *((row, 5, None) for row in (50, 60, 70)),
+    ]
+    delivered = margins.margin_suggestions_csv_export(*arguments, path=str(tmp_path / "out"))
+    assert values(delivered, "record_no", "sheet_row", "sec_id", "new_dm", "dm_tree") == [
+        (row + 1, 10 * row, change.get("sec_id", "A"), change.get("new_dm"), 300) for row, change in enumerate(changes)
+    ]
+
+
 def test_an_unknown_action_is_rejected_before_any_write(make_desk):
     desk = make_desk(dealer_quotes=[quote()])
     with pytest.raises(ValueError, match="Other"):

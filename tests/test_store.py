@@ -42,12 +42,12 @@ def test_a_write_that_fails_or_is_stopped_leaves_the_table_as_it_was(spark, stor
 def test_replacing_days_empties_them_and_leaves_the_others(spark, store):
     table = store.table("notes", "day")
     table.replace(rows(spark, (1, "a"), (2, "b"), (3, "c"), (None, "d")))
-    table.replace_days(rows(spark, (2, "B")), [day(2), day(3)])
+    table.replace_partitions(rows(spark, (2, "B")), [day(2), day(3)])
     assert values(table.read()) == [(day(1), "a"), (day(2), "B"), (None, "d")]
     assert values(table.read([None, day(9)])) == [(None, "d")]
     assert table.read([]).dtypes == table.read().dtypes
     with pytest.raises(ValueError, match="outside the days"):
-        table.replace_days(rows(spark, (1, "x")), [day(2)])
+        table.replace_partitions(rows(spark, (1, "x")), [day(2)])
     with pytest.raises(ValueError, match="do not have the columns"):
         table.append(rows(spark, (1, "x")).withColumnRenamed("text", "other"))
 
