@@ -63,3 +63,19 @@ def make_desk(spark, tmp_path, data_root):
         return Desk.open(spark, data_dir, replace(STANDARD, store_dir=str(tmp_path / "store")))
 
     return make
+
+
+@pytest.fixture(scope="module")
+def one_alias_index_per_folder():
+    """Most queries begin with the same alias search, so a module runs it once per set of tables."""
+    build, indexes = Desk.alias_index.func, {}
+
+    def shared(desk):
+        path = desk.tables.path("securities")
+        if path not in indexes:
+            indexes[path] = build(desk)
+        return indexes[path]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Desk, "alias_index", property(shared))
+        yield
