@@ -61,8 +61,9 @@ class ChatFormat:
         markers = (template.begin, template.separator, template.end)
         self.tokenizer.add_special_tokens([AddedToken(marker, normalized=False, special=True) for marker in markers])
         controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
-        if len(set(markers)) < len(markers) or any(len(own) < 2 or "\\" in own or own[0] in own[1:] for own in controls):
-            raise ValueError("markers must differ, be longer than a character, lack backslashes and not repeat their first")
+        unescapable = any(len(own) < 2 or "\\" in own or own[0] in own[1:] for own in controls)
+        if unescapable or len(set(markers)) < len(markers):
+            raise ValueError("markers must differ, have several characters but no backslash, and use their first once")
         inside_control = "|".join(f"(?<={re.escape(own[0])})(?={re.escape(own[1:])})" for own in controls)
         self._needs_backslash = re.compile(rf"(?=\\)|{inside_control}")
         self._turn = re.compile("(.*?)".join(map(re.escape, markers)), re.DOTALL)

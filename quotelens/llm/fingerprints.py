@@ -65,7 +65,7 @@ class BottomK:
         return F.slice(F.sort_array(F.array_union(one, other)), 1, self.k)
 
     def merge_by(self, parts: DataFrame, keys: Sequence[str], sketch: str = "sketch") -> DataFrame:
-        """One merged sketch per group, such as a source or the pages of a book. Null keys group; null sketches are empty.
+        """One merged sketch per group, such as a source or a book's pages. Null keys group; null sketches are empty.
 
         Each task passes on at most k hashes of a group, so a group may be of any size.
         """

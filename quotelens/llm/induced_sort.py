@@ -47,7 +47,7 @@ class _LcpInducer:
         self._ranks, self._minima = np.zeros(1, np.int64), np.zeros(1, np.min_scalar_type(cap + 1))
 
     def induce(self, popped: slice, lcps: np.ndarray, sources: np.ndarray, buckets: np.ndarray, runs: np.ndarray):
-        """The LCPs of the tuples that ``sources``, indexes among the popped tuples, put into ``buckets`` by ``runs``."""
+        """The LCPs of the tuples that ``sources``, indexes among the popped ones, put into ``buckets`` by ``runs``."""
         ranks = np.concatenate([self._ranks, np.arange(popped.start, popped.stop)])
         values = np.concatenate([self._minima, lcps, np.array([self._cap + 1], lcps.dtype)])
         resumed = self._after_last_source[buckets]

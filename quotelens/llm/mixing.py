@@ -106,10 +106,11 @@ class Mix:
     placements: DataFrame
     shards: int
 
-    def rows(self) -> DataFrame:
+    def rows(self, *, with_shard: bool = True) -> DataFrame:
         """The mixed documents, once per copy, with their ``shard``. Each shard is one partition, in random order."""
         copies = salted_join(self.placements, distinct_rows(self.documents), ["key"], "inner", spread_by="draw")
-        return unpacked(copies.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "draw"), "shard")
+        shuffled = copies.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "draw")
+        return unpacked(shuffled, "shard") if with_shard else unpacked(shuffled)
 
     def usage(self) -> DataFrame:
         """(doc_id, size, source_size, target, taken, source) for every input row, all in words."""

@@ -48,7 +48,8 @@ class Spool:
 
     def __init__(self, spill: Spill, dtype: DTypeLike) -> None:
         self._spill, self._dtype = spill, dtype
-        self._file = tempfile.SpooledTemporaryFile(spill.array_bytes, dir=spill.folder) if spill.folder else io.BytesIO()
+        folder = spill.folder
+        self._file = tempfile.SpooledTemporaryFile(spill.array_bytes, dir=folder) if folder else io.BytesIO()
 
     def append(self, values: np.ndarray) -> None:
         """Add values at the end."""
@@ -70,7 +71,7 @@ def index_type(size: int) -> type:
 
 
 class SuffixQueue:
-    """A disk-backed, monotone priority queue of (position, lcp) tuples. Equal priorities leave in their order of arrival.
+    """A disk-backed, monotone priority queue of (position, lcp) tuples. Equal priorities leave as they arrived.
 
     It is a bucket queue: the number of tuples that each priority will get is known, so each has its own stretch of the
     file. A push appends to those stretches, and pops read the file from front to back.

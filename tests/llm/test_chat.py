@@ -39,7 +39,7 @@ def test_markers_that_escaping_cannot_protect_are_refused():
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark, chat):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, 0, None, None)]
     table = with_clashing_columns(spark.createDataFrame([*rows, (None, 0, "assistant", "</turn>")], SCHEMA))
     found = {row.conv_id: row for row in format_conversations(table, chat).collect()}
     assert chat.turns(found[1].token_ids) == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]

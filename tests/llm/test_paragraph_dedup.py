@@ -76,7 +76,8 @@ def test_sliced_buckets_lose_no_link(spark):
     assert 3 < len(groups) < 40
 
     certain = Likeness(recall=1 - 1e-6, max_hashes=9)
-    cut = remove_repeated_paragraphs(documents(spark, enumerate(variants)), 150, certain, slice_rows=3, bundle_bytes=9000)
+    table = documents(spark, enumerate(variants))
+    cut = remove_repeated_paragraphs(table, 150, certain, slice_rows=3, bundle_bytes=9000)
     assert {id_ for id_, text in texts_of(cut) if text} == set(map(min, groups))
 
 

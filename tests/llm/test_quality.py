@@ -58,7 +58,8 @@ def test_a_conjunction_and_a_single_threshold_are_recovered_from_noisy_labels():
 
 
 def test_the_first_matching_rule_decides(spark):
-    rules = DecisionList((Rule((Condition("id", True, 2.5),), True, 1, 0), Rule((Condition("id", True, 0.0),), False, 1, 0)))
+    keep, reject = Rule((Condition("id", True, 2.5),), True, 1, 0), Rule((Condition("id", True, 0.0),), False, 1, 0)
+    rules = DecisionList((keep, reject))
     decided = spark.range(4).select("id", rules.verdict().alias("verdict"), rules.deciding_rule().alias("rule"))
     assert values(decided) == [(0, True, None), (1, False, 2), (2, False, 2), (3, True, 1)]
 
@@ -82,6 +83,7 @@ def test_odd_labels_and_odd_rows_have_defined_results(spark):
     labels = spark.createDataFrame(marks, "doc_id bigint, quality int")
     kept = drop_low_quality(table, learn_quality_rules(table, labels))
     assert kept.dtypes == table.dtypes
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([7, 7, 7, None, None, 2**63 - 2, 8, *range(200, 230)])
+    expected = [7, 7, 7, None, None, 2**63 - 2, 8, *range(200, 230)]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
     assert learn_quality_rules(table, labels, max_training_rows=1).rules == ()
     assert drop_low_quality(table.limit(0), learn_quality_rules(table.limit(0), labels.limit(0))).count() == 0

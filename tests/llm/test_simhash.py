@@ -40,7 +40,8 @@ def plain_groups(fingerprints, radius=3):
 def cloud(seed, count, centres=4, flippable=range(64)):
     rng = random.Random(seed)
     middles = [rng.getrandbits(64) for _ in range(centres)]
-    return [rng.choice(middles) ^ sum(1 << bit for bit in rng.sample(flippable, rng.randrange(7))) for _ in range(count)]
+    flips = (sum(1 << bit for bit in rng.sample(flippable, rng.randrange(7))) for _ in range(count))
+    return [rng.choice(middles) ^ flipped for flipped in flips]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7, 8, 31])

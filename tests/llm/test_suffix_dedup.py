@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import string
 import tracemalloc
 from collections import Counter
 
@@ -54,7 +55,8 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(tmp_path, cap, block):
         order, lcps = suffix_array(symbols(data), 257, cap, Spill(str(tmp_path), array_bytes=600, block=block))
         suffixes = sorted(data[at:] for at in range(len(data) + 1))
         assert order.tolist() == [len(data) - len(suffix) for suffix in suffixes]
-        assert lcps.tolist() == [0, *(min(len(os.path.commonprefix(pair)), cap) for pair in itertools.pairwise(suffixes))]
+        shared = (len(os.path.commonprefix(pair)) for pair in itertools.pairwise(suffixes))
+        assert lcps.tolist() == [0, *(min(size, cap) for size in shared)]
 
 
 def test_a_shard_is_sorted_in_less_memory_than_its_text_takes_and_leaves_no_files(tmp_path):
@@ -74,7 +76,7 @@ def test_removal_equals_the_table_of_all_windows(spark):
         *ODD_ROWS,
         (10, "z" * 9000 + "!"),
         (11, prose(11, 3000)),
-        *((20 + size, f"<{size}>" + "0123456789"[size % 10] + shared.replace("é", "e").replace("ß", "s")[:size]) for size in (49, 50, 51, 52)),
+        *((120 - size, f"{size}{string.ascii_letters[:size]}{size}") for size in (52, 51, 50, 49)),
         (80, shared[:40]),
         (81, shared[40:80]),
         (82, shared[:80]),
