@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.llm.bpe import Vocabulary, encode
-from quotelens.llm.columns import WORD, tokenizer_file
+from quotelens.llm.columns import WORD, packed, tokenizer_file, unpacked
 from quotelens.llm.mixing import mix_sources
 from quotelens.llm.paragraph_dedup import remove_repeated_paragraphs
 from quotelens.llm.quality import drop_low_quality, learn_quality_rules
@@ -31,18 +31,15 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the repeats of earlier paragraphs out of the texts, and drop a document if that leaves it no word."""
-    was_cut = F.size("removed") > 0
-    return (
-        remove_repeated_paragraphs(docs)
-        .where(~was_cut | F.col("text").rlike(WORD))
-        .withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
-        .drop("removed", "kept_bytes")
-    )
+    was_cut, text = F.size("removed") > 0, F.col("text")
+    left = remove_repeated_paragraphs(packed(docs, F.col("doc_id"), text)).where(~was_cut | text.rlike(WORD))
+    n_chars = F.when(was_cut, F.length(text)).otherwise(F.col("row.n_chars"))
+    return unpacked(left.withColumn("row", F.col("row").withField("text", text).withField("n_chars", n_chars)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the sources the weights 5, 2, 1 in turn. A document comes out once for each time that it is taken."""
-    return mix_sources(docs, SOURCE_WEIGHTS).rows().drop("shard")
+    return mix_sources(docs, SOURCE_WEIGHTS).rows(with_shard=False)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
