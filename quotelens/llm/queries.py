@@ -6,21 +6,21 @@ The results describe every document by counts and digests, so that two runs can
 from __future__ import annotations
 
 import hashlib
-import itertools
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.llm import bpe, mixing, paragraph_dedup, quality, sharding, simhash, suffix_dedup, token_files
-from quotelens.llm.arrays import flat_values, struct_array
+from quotelens.llm.arrays import struct_array
 from quotelens.llm.columns import tokenizer_file
+from quotelens.llm.word_cache import WordRules
 from quotelens.session import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+WORD_TOKENIZER_RULES = WordRules(lower_case=True, closing=".,;:!?")
 SOURCE_WEIGHTS = mixing.cycled_weights(5, 2, 1)
 
 _REMOVED_BYTES = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
@@ -31,16 +31,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _digest_of_ids(digest: Callable[[memoryview], object], result_type: str) -> Column:
-    """A digest of the column ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def digests(arrays: pa.Array) -> pa.Array:
-        ids, offsets = flat_values(arrays)
-        return pa.array([digest(ids[start:end].astype("<u4").data) for start, end in itertools.pairwise(offsets)])
-
-    return F.arrow_udf(digests, result_type)("token_ids")
-
-
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether the fixed checks and the rules learned from ``labels`` keep it."""
     documents = read_table(spark, data_dir, "documents")
@@ -121,11 +111,8 @@ def packed_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         scratch_path(spark, "tokens"),
         tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir),
         end_id=1,
-        by_word=True,
+        by_word=WORD_TOKENIZER_RULES,
     )
-    return files.documents().select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "bigint").alias("ids_crc32"),
+    return files.documents(as_bytes=True).selectExpr(
+        "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )

@@ -22,60 +22,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quotelens.llm.arrays import Words, cuts, flat_values, list_array, offsets_of, text_cuts
+from quotelens.llm.arrays import binary_array, cuts, list_array, offsets_of, text_cuts
 from quotelens.llm.bit_packing import bits_for, pack, unpack
-from quotelens.llm.columns import id_order, valid_text
+from quotelens.llm.columns import LONG_VALUES, RangeSlices, id_order, load_tokenizer, valid_text
+from quotelens.llm.word_cache import WordCache, WordRules
 from quotelens.session import freeing_shuffles
 from quotelens.sources.folder import Folder
 
 _MANIFEST = "_manifest.json"
 _BLOCK_SCHEMA = "offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, packed binary"
 
-# Small row groups and pages keep a lookup, and a reader's memory, small.
-_FILE_OPTIONS = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-}
-
-_ENCODED_BYTES_AT_ONCE = 4 << 20
-_REMEMBERED_WORD_BYTES = 64 << 20
-_WORDS_PER_CALL = 256
-
-
-class _WordEncoder:
-    """Encodes texts word by word, asking the tokenizer only about words that the task has not met lately."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-
-    def _encode_each(self, words: pa.Array) -> Iterator[pa.Array]:
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            some = words[at : at + _WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(np.array(encoding.word_ids, dtype=np.int32), np.arange(len(some) + 1))
-            yield list_array(np.array(encoding.ids, dtype=np.int32), offsets)
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_WORD_BYTES:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        words = Words(texts)
-        places = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
-        new = places < 0
-        places[new] = len(self._words) + np.arange(new.sum())
-        unseen = words.vocabulary.filter(new)
-        self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, *self._encode_each(unseen)])
-        ids, offsets = flat_values(self._ids.take(places[words.ids]))
-        return ids, offsets[words.offsets]
-
 
 def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32) for text in texts.to_pylist()]
@@ -83,12 +43,13 @@ def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np
 
 
 def _pack_blocks(
-    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, by_word: bool, end_id: int, bits: int, block_tokens: int
+    batches: Iterable[pa.RecordBatch], model: str, by_word: WordRules | None, end_id: int, bits: int, block_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encode = _WordEncoder(tokenizer) if by_word else partial(_encode_whole, tokenizer=tokenizer)
+    tokenizer = load_tokenizer(model)
+    encode = WordCache(tokenizer, by_word) if by_word else partial(_encode_whole, tokenizer=tokenizer)
     written = 0
     for batch in batches:
-        for some in text_cuts(batch["text"], _ENCODED_BYTES_AT_ONCE):
+        for some in text_cuts(batch["text"]):
             ids, offsets = encode(batch["text"][some])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             for block in cuts(offsets, block_tokens):
@@ -105,11 +66,12 @@ def _pack_blocks(
             written += len(ids)
 
 
-def _unpack_documents(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+def _unpack_documents(batches: Iterable[pa.RecordBatch], bits: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, doc_ids, lengths, packed in zip(*batch.columns):
             offsets = offsets_of(lengths.values.to_numpy())
-            ids = list_array(unpack(packed.as_buffer(), bits, 0, offsets[-1]), offsets)
+            ids = unpack(packed.as_buffer(), bits, 0, offsets[-1])
+            ids = binary_array(ids.astype("<u4"), offsets) if as_bytes else list_array(ids, offsets)
             yield pa.record_batch({"doc_id": doc_ids.values, "start": start.as_py() + offsets[:-1], "token_ids": ids})
 
 
@@ -136,14 +98,18 @@ class TokenFiles:
         start = F.expr(f"array({', '.join(f'{start}L' for start in self._starts)})[part] + offset")
         self._blocks = spark.read.parquet(path).withColumn("start", start)
 
-    def _documents(self, blocks: DataFrame) -> DataFrame:
+    def _documents(self, blocks: DataFrame, as_bytes: bool = False) -> DataFrame:
         return blocks.select("start", "doc_ids", "lengths", "packed").mapInArrow(
-            partial(_unpack_documents, bits=self.bits), "doc_id bigint, start bigint, token_ids array<int>"
+            partial(_unpack_documents, bits=self.bits, as_bytes=as_bytes),
+            f"doc_id bigint, start bigint, token_ids {'binary' if as_bytes else 'array<int>'}",
         )
 
-    def documents(self) -> DataFrame:
-        """(doc_id, start, token_ids) for every document, where ``start`` counts the ids of all earlier ones."""
-        return self._documents(self._blocks)
+    def documents(self, *, as_bytes: bool = False) -> DataFrame:
+        """(doc_id, start, token_ids) for every document, where ``start`` counts the ids of all earlier ones.
+
+        With ``as_bytes`` the ids are little-endian unsigned 32-bit integers, which Spark moves far faster than arrays.
+        """
+        return self._documents(self._blocks, as_bytes)
 
     def lookup(self, first_id: int, last_id: int) -> DataFrame:
         """The ``documents`` with ids in an inclusive range, from only the blocks that hold them."""
@@ -165,38 +131,31 @@ def write_token_files(
     tokenizer_path: str | Path,
     end_id: int,
     *,
-    by_word: bool = False,
-    part_bytes: int = 128 << 20,
+    by_word: WordRules | None = None,
+    part_documents: int = 50_000,
     block_tokens: int = 1 << 16,
 ) -> TokenFiles:
     """Encode all texts with a ``tokenizers`` file, end each with ``end_id``, and write them to a new folder.
 
     Documents lie in ascending doc_id order: a null id last, and equal ids by a hash of their texts. A null or empty
     text is just the end id, every repeated row is written, and other columns are ignored. The texts are shuffled once,
-    and each part takes about ``part_bytes`` of them.
+    and each part takes about ``part_documents`` of them.
 
-    Set ``by_word`` for a tokenizer that splits at white space and drops it. The ids are then the same, and come
-    several times faster because a task encodes each distinct word once.
+    Give ``by_word`` for a tokenizer that works word by word. The ids are the same, and come several times faster.
     """
-    spark = documents.sparkSession
-    tokenizer = Tokenizer.from_file(str(tokenizer_path))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    bits = bits_for(max(*tokenizer.get_vocab().values(), end_id))
-    size = documents.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
-    order = [id_order(), F.xxhash64("text")]
-    settings = {"tokenizer": tokenizer, "by_word": by_word, "end_id": end_id, "bits": bits, "block_tokens": block_tokens}
+    spark, model = documents.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
+    bits = bits_for(max(*load_tokenizer(model).get_vocab().values(), end_id))
+    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    parts = RangeSlices(rows, F.struct(id_order()), math.ceil(rows.count() / part_documents))
     blocks = (
-        # The origin lets a part end among equal rows.
-        documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.spark_partition_id().alias("origin"))
-        .repartitionByRange(math.ceil(size / part_bytes), *order, "origin")
-        .sortWithinPartitions(*order)
+        rows.repartitionById(parts.count, parts.index)
+        .sortWithinPartitions(id_order(), F.xxhash64("text"))
         .select("doc_id", valid_text().alias("text"))
-        .mapInArrow(partial(_pack_blocks, **settings), _BLOCK_SCHEMA)
+        .mapInArrow(lambda batches: _pack_blocks(batches, model, by_word, end_id, bits, block_tokens), _BLOCK_SCHEMA)
         .selectExpr("spark_partition_id() AS part", "array_min(doc_ids) first_id", "array_max(doc_ids) last_id", "*")
     )
     with freeing_shuffles(spark):
-        blocks.write.options(**_FILE_OPTIONS).parquet(path)
+        blocks.write.options(**LONG_VALUES).parquet(path, compression="none")
 
     sizes = dict(spark.read.parquet(path).groupBy("part").agg(F.sum("n_tokens")).collect())
     starts = itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=-1) + 1)), initial=0)

@@ -5,12 +5,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from quotelens.llm.bit_packing import bits_for, pack, unpack
 from quotelens.llm.columns import tokenizer_file
+from quotelens.llm.queries import WORD_TOKENIZER_RULES
 from quotelens.llm.token_files import TokenFiles, write_token_files
+from quotelens.llm.word_cache import WordCache
 from tests.llm.corpora import ODD_ROWS, documents, id_order, prose, with_clashing_columns
 from tests.support import plan_of
 
@@ -31,15 +34,28 @@ def test_the_width_is_the_least_that_fits_and_a_wider_value_is_refused():
         pack(np.array([8]), 3)
 
 
+@pytest.mark.parametrize(("slot_bits", "max_ids"), [(16, 10**6), (3, 500)])
+def test_the_word_cache_gives_the_ids_of_whole_texts_however_small_it_is(slot_bits, max_ids):
+    plain, cached = (Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json"))) for _ in range(2))
+    cache, rng = WordCache(cached, WORD_TOKENIZER_RULES, slot_bits, max_ids), random.Random(2)
+    fragments = [*"   \n\x00.,;!'sSIJWa7Σ≠̇̊̌ ", "LL", "abcdefg", "z" * 14]
+    blocks = [["".join(rng.choices(fragments, k=rng.randrange(12))) for _ in range(2)] for _ in range(1500)]
+    for texts in [*blocks, ["<|ENDOFTEXT|> A."], ["a<|endoftext|>. A."], [""]]:
+        ids, offsets = cache(pa.array(texts))
+        found = [own.tolist() for own in np.split(ids, offsets[1:-1])]
+        assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @pytest.mark.parametrize(
-    ("name", "by_word", "end_id", "bits"), [("word_bpe_49k.json", True, 1, 16), ("byte_bpe_50k.json", False, 70_000, 17)]
+    ("name", "by_word", "end_id", "bits"),
+    [("word_bpe_49k.json", WORD_TOKENIZER_RULES, 1, 16), ("byte_bpe_50k.json", None, 70_000, 17)],
 )
 def test_files_hold_the_tokenizer_s_ids_in_order_and_allow_random_access(spark, tmp_path, name, by_word, end_id, bits):
     rng, path = random.Random(1), str(tmp_path / "tokens")
     fragments = [" ", "\n", "́", " ", "Σ", "İ", "'", "s", "ll", "7", ".", "e", "<|startoftext|>", "\x85", "ᄀ", "ᅡ"]
     rows = [*ODD_ROWS, *((100 + n, prose(n, 40) + "".join(rng.choices(fragments, k=40))) for n in range(200))]
     table = with_clashing_columns(documents(spark, rows[::-1]))
-    write_token_files(table, path, tokenizer_file(name), end_id, by_word=by_word, part_bytes=400_000, block_tokens=500)
+    write_token_files(table, path, tokenizer_file(name), end_id, by_word=by_word, part_documents=60, block_tokens=500)
 
     files, tokenizer = TokenFiles(spark, path), Tokenizer.from_file(str(tokenizer_file(name)))
     found = sorted(files.documents().collect(), key=lambda row: row.start)
@@ -48,6 +64,8 @@ def test_files_hold_the_tokenizer_s_ids_in_order_and_allow_random_access(spark,
     assert Counter((row.doc_id, *row.token_ids) for row in found) == Counter(expected)
     assert [row.doc_id for row in found] == sorted((id_ for id_, _ in rows), key=id_order)
     assert [row.start for row in found] == [0, *itertools.accumulate(len(row.token_ids) for row in found[:-1])]
+    as_bytes = sorted(files.documents(as_bytes=True).select("start", "token_ids").collect())
+    assert np.frombuffer(b"".join(ids for _, ids in as_bytes), "<u4").tolist() == stream
     assert (files.bits, files.n_tokens) == (bits, len(stream))
 
     assert sorted(files.lookup(150, 152).collect()) == [row for row in found if row.doc_id in (150, 151, 152)]
