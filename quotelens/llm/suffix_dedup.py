@@ -196,7 +196,7 @@ def remove_repeated_substrings(
     documents: DataFrame,
     length: int = 50,
     *,
-    shard_bytes: int = 8 << 20,
+    shard_bytes: int = 3 << 20,
     route_bytes: int = 32 << 20,
     bundle_bytes: int = arrays.BLOCK_BYTES,
     spill: Spill | None = None,
