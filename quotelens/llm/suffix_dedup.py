@@ -166,7 +166,7 @@ def _first_holders(copies: DataFrame, length: int, shard_bytes: int, route_bytes
     size, overfull_count = routes.agg(F.sum(F.when(~overfull, F.col("size"))), F.count_if(overfull)).first()
 
     def search(routed: DataFrame) -> DataFrame:
-        shards = routed.repartition(math.ceil((size or 1) / shard_bytes), "route")
+        shards = routed.repartition(math.ceil((size or 1) / shard_bytes), "route").sortWithinPartitions("digest")
         schema = "digest binary, low bigint, high bigint, holder bigint"
         return shards.mapInArrow(partial(_search_shard, length=length, spill=spill), schema)
 
