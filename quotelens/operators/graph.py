@@ -17,7 +17,7 @@ from quotelens.operators.joins import balanced_join, salted_join
 from quotelens.operators.union_find import label_components
 from quotelens.session import in_parallel, materialize, rows_per_task
 
-_HOPS_PER_PASS = 6
+_MAX_HOPS_PER_PASS = 6
 _MAX_UNION_WIDTH = 16
 
 
@@ -40,8 +40,7 @@ def reachable(roots: DataFrame, edges: DataFrame, max_hops: int | None = None) -
     """
     spark, carried = roots.sparkSession, [name for name in edges.columns if name not in ("src", "dst")]
     edges = edges.withColumnRenamed("src", "node").distinct()
-    frontier = roots.select("root").repartition("root").distinct().selectExpr("root", "root AS node")
-    start = frontier.withColumn("hops", F.lit(0))
+    start = frontier = roots.select("root").distinct().selectExpr("root", "root AS node", "0 AS hops")
     edges, widest, open_rows = in_parallel(
         spark,
         lambda: materialize(edges),
@@ -54,26 +53,26 @@ def reachable(roots: DataFrame, edges: DataFrame, max_hops: int | None = None) -
 
     passes, depth = [], 0
     while open_rows or not passes:
-        # If all open roots could meet at the widest node and still fit a task, several hops need no counting.
-        harmless, steps = open_rows * widest <= rows_per_task(spark), []
-        while len(steps) < (_HOPS_PER_PASS if harmless else 1) and (max_hops is None or depth <= max_hops):
-            depth += 1
+        # A pass takes as many hops as would fit a task if every node were the widest. Beyond that, keys are counted.
+        harmless = sum(open_rows * widest ** (hop + 1) <= rows_per_task(spark) for hop in range(_MAX_HOPS_PER_PASS))
+        steps = []
+        for _ in range(harmless or 1):
             joined = frontier.join(edges, "node") if harmless else balanced_join(frontier, [edges], "node", "inner")
-            steps.append(joined.selectExpr("root", "dst AS node", *carried, f"{depth} AS hops"))
-            frontier = steps[-1].where("node <> root").select("root", "node").distinct()
-        passes.append(materialize(nearest(_union(steps))))
-
-        seen = _union(passes).where(F.col("hops") < depth)
-        newest = passes[-1].where(f"hops = {depth} AND node <> root").select("root", "node")
-        frontier = materialize(newest.join(seen, ["root", "node"], "left_anti").distinct())
+            steps.append(joined.selectExpr("root", "dst AS node", *carried, "hops + 1 AS hops"))
+            frontier = steps[-1].drop(*carried)
+        found, depth = nearest(_union(steps)), depth + len(steps)
+        if passes:
+            arrival = F.struct("root", "node", *carried).alias("arrival")
+            found = found.select("*", arrival).join(_union(passes).select(arrival), "arrival", "left_anti")
+        passes.append(materialize(found.drop("arrival")))
+        frontier = passes[-1].where(f"hops = {depth} AND node <> root").drop(*carried)
         open_rows = frontier.count()
-        if open_rows and max_hops is not None and depth > max_hops:
-            raise DepthLimitError(f"some nodes lie more than {max_hops} hops from their root")
-        if open_rows <= rows_per_task(spark):
-            # While the edges are small enough to broadcast, rows that lie by root need no shuffle between hops.
-            frontier = frontier.repartition("root")
+        if max_hops is not None and depth > max_hops:
+            distances = _union(passes).where("node <> root").groupBy("root", "node").agg(F.min("hops").alias("hops"))
+            if not distances.where(F.col("hops") > max_hops).isEmpty():
+                raise DepthLimitError(f"some nodes lie more than {max_hops} hops from their root")
         if len(passes) == _MAX_UNION_WIDTH:
-            passes = [materialize(nearest(_union(passes)))]
+            passes = [materialize(_union(passes))]
     return nearest(_union(passes).unionByName(start, allowMissingColumns=True))
 
 
