@@ -6,6 +6,7 @@ The results describe every document by counts and digests, so that two runs can
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from quotelens.session import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
-WORD_TOKENIZER_RULES = WordRules(lower_case=True, closing=".,;:!?")
+WORD_TOKENIZER_RULES = WordRules(lower_case=True, closing=string.punctuation)
 SOURCE_WEIGHTS = mixing.cycled_weights(5, 2, 1)
 
 _REMOVED_BYTES = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"

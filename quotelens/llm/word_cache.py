@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,14 +38,14 @@ class WordRules:
 class WordCache:
     """Encodes blocks of texts through a direct-mapped cache of fixed size, with the ids that the tokenizer gives."""
 
-    def __init__(self, tokenizer: Tokenizer, rules: WordRules, slot_bits: int = 21, max_ids: int = 1 << 23) -> None:
+    def __init__(self, tokenizer: Tokenizer, rules: WordRules, slot_bits: int = 22, max_ids: int = 10**7) -> None:
         self._rules, self._slot_bits, self._max_ids = rules, slot_bits, max_ids
         self._special = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
         self._tokenizer = tokenizer
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         # Per slot: the two numbers of a word's key, and its ids' start in ``_ids`` and count, as halves of a third.
         self._slots = np.zeros((1 << slot_bits, 3), np.uint64)
-        self._ids = np.zeros(0, np.int32)
+        self._ids = array("i")
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The texts' padded bytes, the words' starts and sizes, and which words belong to which text."""
@@ -61,24 +62,22 @@ class WordCache:
         continues = np.zeros(len(data) + 1, dtype=bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[offsets] = False
-        for mark in rules.closing.encode():
-            marks = np.flatnonzero(data == mark)
-            continues[marks[data[marks - 1] - ord("a") < 26]] = False
+        if rules.closing:
+            after_letter = 1 + np.flatnonzero((data[:-1] - ord("a") < 26) & (data[1:] - ord("a") >= 26) & inside[1:])
+            continues[after_letter[np.isin(data[after_letter], list(rules.closing.encode()))]] = False
         starts = np.flatnonzero(inside & ~continues[:-1])
         return data, starts, np.flatnonzero(inside & ~continues[1:]) + 1 - starts, np.searchsorted(starts, offsets)
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode words, keep their ids, and return where those lie."""
         encoded = words.cast(pa.string()).dictionary_encode()
-        distinct, found = encoded.dictionary.to_numpy(zero_copy_only=False), []
+        distinct, first = encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), len(self._ids)
         for at in range(0, len(distinct), _WORDS_PER_CALL):
             joined = _SEPARATOR.join(distinct[at : at + _WORDS_PER_CALL]) + _SEPARATOR
-            found += self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
-        ids = np.array(found, np.int32)
-        ends = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        offsets = len(self._ids) + np.append(0, np.flatnonzero(ends) - np.arange(len(distinct)))
-        self._ids = np.concatenate([self._ids, ids[~ends]])
-        return (offsets[:-1] << 32 | np.diff(offsets))[encoded.indices.to_numpy()]
+            self._ids.fromlist(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
+        ends = first + np.flatnonzero(np.asarray(self._ids[first:]) == self._tokenizer.token_to_id(_SEPARATOR))
+        counts = np.diff(ends, prepend=first - 1) - 1
+        return (ends - counts << 32 | counts)[encoded.indices.to_numpy()]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
@@ -100,4 +99,4 @@ class WordCache:
         short = short[np.unique(slots[short], return_index=True)[1]]
         self._slots[slots[short]] = np.stack([low[short], high[short], places[short].view(np.uint64)], axis=1)
         counts = places & 0xFFFFFFFF
-        return self._ids[ranges(places >> 32, counts)], offsets_of(counts)[word_offsets]
+        return np.asarray(self._ids)[ranges(places >> 32, counts)], offsets_of(counts)[word_offsets]

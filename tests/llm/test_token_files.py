@@ -38,7 +38,7 @@ def test_the_width_is_the_least_that_fits_and_a_wider_value_is_refused():
 def test_the_word_cache_gives_the_ids_of_whole_texts_however_small_it_is(slot_bits, max_ids):
     plain, cached = (Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json"))) for _ in range(2))
     cache, rng = WordCache(cached, WORD_TOKENIZER_RULES, slot_bits, max_ids), random.Random(2)
-    fragments = [*"   \n\x00.,;!'sSIJWa7Σ≠̇̊̌ ", "LL", "abcdefg", "z" * 14]
+    fragments = [*"   \n\x00.,;!'_<=-sSIJWa7Σ≠̇̊̌ ", "LL", "abcdefg", "z" * 14]
     blocks = [["".join(rng.choices(fragments, k=rng.randrange(12))) for _ in range(2)] for _ in range(1500)]
     for texts in [*blocks, ["<|ENDOFTEXT|> A."], ["a<|endoftext|>. A."], [""]]:
         ids, offsets = cache(pa.array(texts))
