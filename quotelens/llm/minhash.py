@@ -55,7 +55,8 @@ class Likeness:
         seeds = scramble(np.arange(1, count * rows + 1, dtype=np.uint64)).view(np.uint32).reshape(count, rows, 2)
 
         def band(index: int) -> np.ndarray:
-            least = (np.minimum.reduceat((shingles ^ salt) * (factor | 1), bounds)[::2] for salt, factor in seeds[index])
+            permuted = ((shingles ^ salt) * (factor | 1) for salt, factor in seeds[index])
+            least = (np.minimum.reduceat(hashes, bounds)[::2] for hashes in permuted)
             return reduce(chain_hashes, least, np.full(len(firsts), index, np.uint64))
 
         return np.stack([band(index) for index in range(count)], axis=1).view(np.int64)
@@ -109,7 +110,8 @@ def _links(bundles: Bundles, members: DataFrame, tiles: Column, likeness: Likene
     texts = bundles.with_excerpts(members.select("node", "bundle", "start", "end", tiles.alias("tiles")))
     tiled = texts.select(F.explode("tiles").alias("tile"), "node", "excerpt").repartition("tile")
     verify = partial(_verify, likeness=likeness)
-    return tiled.sortWithinPartitions("tile", "node").mapInArrow(verify, "src bigint, dst bigint")
+    # The full order makes a retried task choose the same links.
+    return tiled.sortWithinPartitions("tile", "node", "excerpt").mapInArrow(verify, "src bigint, dst bigint")
 
 
 def _slices(slice_rows: int) -> Column:
@@ -154,5 +156,9 @@ def cluster(bundles: Bundles, pieces: DataFrame, likeness: Likeness, slice_rows:
     if sliced.isEmpty():
         return labels
     labels = materialize(labels)
-    more = _links(bundles, _strays_against_all(sliced, labels, slice_rows), F.col("tiles"), likeness)
-    return connected_components(more.union(labels))
+    again = _strays_against_all(sliced, labels, slice_rows).withColumn("node", F.col("component"))
+    merged = connected_components(_links(bundles, again, F.col("tiles"), likeness)).toDF("component", "merged")
+    relabelled = salted_join(labels, merged, ["component"], "left", spread_by="node")
+    # A cluster's name is one of its nodes, which the first part covers already.
+    newcomers = merged.selectExpr("component AS node", "merged").join(labels, "node", "left_anti")
+    return relabelled.selectExpr("node", "coalesce(merged, component) AS component").union(newcomers)
