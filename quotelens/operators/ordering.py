@@ -36,7 +36,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Number all rows from 1 in the given order, as the bigint column ``name``. The rows are shuffled once."""
     # The origin lets a slice end among rows that are equal in the whole order.
     sliced = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
-    placed = materialize(sliced.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = sliced.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(placed, in_order=True)
     slice_index, within = F.shiftright("_place", _ROW_BITS).cast("int"), F.col("_place") % (1 << _ROW_BITS)
     sizes = dict(placed.groupBy(slice_index).count().collect())
     starts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

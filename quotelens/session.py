@@ -21,6 +21,12 @@ ROWS_PER_TASK = "spark.quotelens.rowsPerTask"
 BROADCAST_BYTES = "spark.quotelens.broadcastBytes"
 KEY_BUCKETS = "spark.quotelens.keyBuckets"
 
+# On a mounted folder Hadoop gives every file a checksum file and starts a process to set the mode of each. Parquet has
+# checksums of its own, so scratch tables do without.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+_INPUT_BYTES_PER_FILE = 16 << 20
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -110,17 +116,29 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, "false")
 
 
-def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def _without_tiny_files(rows: DataFrame) -> DataFrame:
+    """Gather the result of a small input, if the session does not merge small shuffle partitions by itself."""
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        return rows
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    files = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_FILE)
+    return rows.repartition(files) if files < shuffle_partitions(spark) else rows
+
+
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None, *, in_order: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder, with the given Parquet options, and read them back.
 
     The copy outlives any executor. Unlike a checkpoint it also tells Spark its true size and can be read by
-    column, so a later join broadcasts it only if it really is small.
+    column, so a later join broadcasts it only if it really is small. ``in_order`` keeps each partition as it is.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     with freeing_shuffles(spark):
-        rows.write.options(**(options or {})).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        writer = (rows if in_order else _without_tiny_files(rows)).write
+        writer.options(**_NO_CHECKSUM_FILES, **(options or {})).parquet(path)
+    return spark.read.schema(rows.schema).option("parquet.page.verify-checksum.enabled", "true").parquet(path)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -3,12 +3,14 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quotelens import Catalog
 from quotelens.operators.quotes import lookback
+from quotelens.session import materialize
 from quotelens.sources.catalog import MissingColumnError
 from quotelens.streaming.sinks import KeyedTable, append_once
-from tests.support import plan_of, stopped_before_publishing, values
+from tests.support import plan_of, spark_settings, stopped_before_publishing, values
 from tests.tables import NAN, arrow_table, at, day, frame, quote, security
 
 
@@ -92,3 +94,11 @@ def test_a_lookback_skips_the_other_days_of_a_feed_stored_by_day(spark, tmp_path
     seen = lookback(Catalog(spark, str(tmp_path))["dealer_quotes"], day(30), 3)
     assert values(seen, "quote_time") == [(at(31, 0),)]
     assert "PartitionFilters: [isnotnull(quote_date" in plan_of(seen)
+
+
+def test_a_small_step_leaves_few_files_even_if_spark_does_not_merge_its_partitions(spark):
+    unmerged = {"spark.sql.shuffle.partitions": "150", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_settings(spark, unmerged):
+        stored = materialize(spark.range(2000).groupBy(F.expr("id % 1000 AS key")).count())
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert values(stored) == [(key, 2) for key in range(1000)]
