@@ -67,7 +67,7 @@ def test_sliced_buckets_lose_no_link(spark):
     rng, base = random.Random(3), [f"word{n}" for n in range(150)]
     variants = []
     for _ in range(70):
-        places = set(rng.sample(range(5, 145, 7), rng.randint(2, 4)))
+        places = set(rng.sample(range(5, 145, 7), rng.randint(3, 5)))
         variants.append(" ".join(f"other{at}" if at in places else word for at, word in enumerate(base)))
     groups = []
     for id_, text in enumerate(variants):
