@@ -69,7 +69,9 @@ def row_key(documents: DataFrame) -> Column:
     for name in documents.columns:
         value = F.col("`" + name.replace("`", "``") + "`")
         parts += [value.isNull(), value.cast("string")]
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(*parts).alias("digest")).alias("key")
+    # With the very type that a stored key has, a join on it can reuse an earlier shuffle.
+    stored_type = f"struct<doc_id: {documents.select('doc_id').dtypes[0][1]}, digest: bigint>"
+    return F.struct("doc_id", F.xxhash64(*parts)).cast(stored_type).alias("key")
 
 
 def packed(rows: DataFrame, *working: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelens.llm.mixing import capped_targets, cycled_weights, mix_sources, shard_share
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns, words_of
-from tests.support import spark_settings
+from tests.support import plan_of, spark_settings
 
 ROWS = [
     *((n, prose(n, 5 + n % 20), "hot") for n in range(400)),
@@ -72,6 +72,8 @@ def test_odd_rows_are_each_taken_in_their_own_right(spark, as_if_large):
     )
     mixed = mix.rows()
     assert mixed.drop("shard").dtypes == table.dtypes
+    # The plan's rows move once, and the documents twice: to meet the plan, and into their shards.
+    assert plan_of(mixed).count(") Exchange") == 3
     assert Counter(map(tuple, mixed.select("doc_id", "text").collect())) == Counter(
         [row for row in ODD_ROWS if words_of(row[1])] * 2
     )
