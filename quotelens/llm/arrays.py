@@ -61,11 +61,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def run_offsets(*keys: np.ndarray) -> np.ndarray:
     """The offsets of the runs in which all keys stay the same."""
-    changes = np.ones(len(keys[0]) + 1, dtype=bool)
+    changes = np.empty(len(keys[0]) + 1, dtype=bool)
+    changes[0] = changes[-1] = True
     changes[1:-1] = keys[0][1:] != keys[0][:-1]
     for key in keys[1:]:
         changes[1:-1] |= key[1:] != key[:-1]
-    return np.flatnonzero(changes)
+    return changes.nonzero()[0]
 
 
 def cuts(offsets: np.ndarray, size: int) -> Iterator[slice]:

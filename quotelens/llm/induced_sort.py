@@ -13,15 +13,15 @@ queues are read in sequence; the symbol before a suffix is looked up in the mapp
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 
 from quotelens.llm.arrays import run_offsets
 from quotelens.llm.spill import Spill, SuffixQueue, index_type
 
-# Positions sorted at least by their first symbol, and their LCPs unless these are not wanted.
-Tuples = Iterable[tuple[np.ndarray, np.ndarray | None]]
+# The keys of suffixes in sorted order, their positions, and their LCPs unless these are not wanted.
+Tuples = Iterable[tuple[np.ndarray, np.ndarray, np.ndarray | None]]
 
 
 def _common_prefix(text: np.ndarray, left: np.ndarray, right: np.ndarray, known: np.ndarray, limit: np.ndarray | int):
@@ -30,10 +30,11 @@ def _common_prefix(text: np.ndarray, left: np.ndarray, right: np.ndarray, known:
     limit = np.broadcast_to(limit, shared.shape)
     active = (shared < limit).nonzero()[0]
     while len(active):
-        ahead = shared[active]
-        active = active[text[left[active] + ahead] == text[right[active] + ahead]]
-        shared[active] += 1
-        active = active[shared[active] < limit[active]]
+        ahead = shared.take(active)
+        agree = text.take(left.take(active) + ahead) == text.take(right.take(active) + ahead)
+        ahead += agree
+        shared[active] = ahead
+        active = active.compress(agree & (ahead < limit[active]))
     return shared
 
 
@@ -45,23 +46,27 @@ class _LcpInducer:
         self._after_last_source = spill.zeros(priorities, np.int64)
         # The ranks and LCPs of the past tuples that are below all later ones: at most one per value up to the cap.
         self._ranks, self._minima = np.zeros(1, np.int64), np.zeros(1, np.min_scalar_type(cap + 1))
+        self._beyond_cap = self._minima + cap + 1
 
     def induce(self, popped: slice, lcps: np.ndarray, sources: np.ndarray, buckets: np.ndarray, runs: np.ndarray):
         """The LCPs of the tuples that ``sources``, indexes among the popped ones, put into ``buckets`` by ``runs``."""
-        ranks = np.concatenate([self._ranks, np.arange(popped.start, popped.stop)])
-        values = np.concatenate([self._minima, lcps, np.array([self._cap + 1], lcps.dtype)])
-        resumed = self._after_last_source[buckets]
-        self._after_last_source[buckets] = popped.start + sources[runs[1:] - 1] + 1
+        past, values = len(self._ranks), np.concatenate([self._minima, lcps, self._beyond_cap])
+        resumed = self._after_last_source.take(buckets)
+        self._after_last_source[buckets] = sources.take(runs[1:] - 1) + (popped.start + 1)
 
         bounds = np.empty(2 * len(sources), np.int64)
-        bounds[1::2] = sources + len(self._ranks) + 1
+        np.add(sources, past + 1, out=bounds[1::2])
         bounds[2::2] = bounds[1:-1:2]
-        bounds[2 * runs[:-1]] = ranks.searchsorted(resumed)
+        bounds[::2][runs[:-1]] = self._ranks.searchsorted(resumed)
         induced = np.minimum(np.minimum.reduceat(values, bounds)[::2] + 1, self._cap)
-        induced[runs[:-1][resumed == 0]] = 0
-
-        lasting = values[:-1] < np.minimum.accumulate(values[:0:-1])[::-1]
-        self._ranks, self._minima = ranks[lasting], values[:-1][lasting]
+        induced[runs[:-1].compress(resumed == 0)] = 0
+
+        # Nothing before the last of the least values can be below all later ones.
+        least = len(values) - 1 - int(values[::-1].argmin())
+        lasting = least + (values[least:-1] < np.minimum.accumulate(values[:least:-1])[::-1]).nonzero()[0]
+        older = lasting.searchsorted(past)
+        self._ranks = np.concatenate([self._ranks.take(lasting[:older]), lasting[older:] + (popped.start - past)])
+        self._minima = values.take(lasting)
         return induced
 
 
@@ -89,7 +94,7 @@ class _Level:
             following_key = keys[0]
 
     def _are_seeds(self, positions: np.ndarray) -> np.ndarray:
-        return (self.keys[positions] & ~self.keys[positions - 1] & 1).astype(bool)
+        return (self.keys.take(positions) & ~self.keys.take(positions - 1) & 1).astype(bool)
 
     def _find_seeds(self) -> np.ndarray:
         seeds, count = self.spill.zeros(len(self.text) // 2, self.index), 0
@@ -103,46 +108,63 @@ class _Level:
     def _sweep(self, start: Tuples, cap: int, *, descending: bool) -> SuffixQueue:
         """Drain a queue that begins with the given tuples, each suffix that leaves adding the one before it."""
 
-        def priority(keys: np.ndarray) -> np.ndarray:
-            return self.top_key - keys if descending else keys
+        def in_buckets(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            runs = run_offsets(keys)
+            distinct = keys.take(runs[:-1]).astype(np.int64)
+            return self.top_key - distinct if descending else distinct, runs
 
         counts = self.key_counts[::-1] if descending else self.ascent_counts
         queue = SuffixQueue(counts, self.index, np.min_scalar_type(cap + 1), self.spill)
-        for positions, lcps in start:
-            queue.push(priority(self.keys[positions]), positions, lcps)
-        inducer = _LcpInducer(len(counts), cap, self.spill) if cap else None
+        for keys, positions, lcps in start:
+            queue.push(*in_buckets(keys), positions, lcps)
+        if cap:
+            inducer, seams = _LcpInducer(len(counts), cap, self.spill), self._seams(counts, len(queue.positions))
         while popped := queue.pop():
             # Before position 0 comes -1, the closing symbol, which thus reaches its own bucket.
             before = queue.positions[popped] - np.int64(1)
-            keys = self.keys[before]
+            keys = self.keys.take(before)
             sources = (keys & 1 == descending).nonzero()[0]
-            sources = sources[keys[sources].argsort(kind="stable")]
-            priorities = priority(keys[sources])
-            runs, lcps = run_offsets(priorities), None
-            if inducer:
-                self._close_seams(queue, popped, cap)
-                lcps = inducer.induce(popped, queue.lcps[popped], sources, priorities[runs[:-1]], runs)
-            queue.push(priorities, before[sources], lcps, runs)
+            sources = sources.take(keys.take(sources).argsort(kind="stable"))
+            (buckets, runs), lcps = in_buckets(keys.take(sources)), None
+            if cap:
+                self._close_seams(queue, popped.start + seams[popped].nonzero()[0], cap)
+                lcps = inducer.induce(popped, queue.lcps[popped], sources, buckets, runs)
+            queue.push(buckets, runs, before.take(sources), lcps)
         return queue
 
-    def _close_seams(self, queue: SuffixQueue, popped: slice, cap: int) -> None:
-        """A bucket's first tuple carries 0, which is wrong where the large and small suffixes of a symbol meet."""
-        firsts = popped.start + (queue.lcps[popped] == 0).nonzero()[0][popped.start == 0 :]
-        left, right = queue.positions[firsts - 1], queue.positions[firsts]
-        seams = (self.text[left] == self.text[right]).nonzero()[0]
+    def _seams(self, counts: np.ndarray, size: int) -> np.ndarray:
+        """Marks the places of a queue at which the large and the small suffixes of one symbol meet."""
+        seams, by_symbol, passed = self.spill.zeros(size, bool), counts.reshape(-1, 2), 0
+        for block in self.spill.blocks(len(by_symbol)):
+            earlier, later = by_symbol[block].T
+            ends = passed + np.cumsum(earlier + later)
+            seams[(ends - later)[(earlier > 0) & (later > 0)]], passed = True, int(ends[-1])
+        return seams
+
+    def _close_seams(self, queue: SuffixQueue, seams: np.ndarray, cap: int) -> None:
+        """A bucket's first tuple may carry 0, which is wrong at a seam."""
         if len(seams):
-            queue.lcps[firsts[seams]] = _common_prefix(self.text, left[seams], right[seams], np.ones_like(seams), cap)
+            left, right = queue.positions.take(seams - 1), queue.positions.take(seams)
+            queue.lcps[seams] = _common_prefix(self.text, left, right, np.ones_like(seams), cap)
 
     def _large_suffixes(self, ascent: SuffixQueue, cap: int) -> Tuples:
         """What the ascending sweep has sorted, in descending order, each with its LCP to the next greater one."""
         previous_key = -1
         for block in self.spill.blocks(len(ascent.positions), backward=True):
             positions, lcps = ascent.positions[block][::-1], ascent.lcps[1:][block][::-1]
-            keys = self.keys[positions]
+            keys = self.keys.take(positions)
             large = (keys & 1 == 0).nonzero()[0]
-            yield positions[large], (lcps * (np.diff(keys, prepend=previous_key) == 0))[large] if cap else None
+            continues = np.append(int(keys[0]) == previous_key, keys[1:] == keys[:-1])
+            yield keys.take(large), positions.take(large), (lcps * continues).take(large) if cap else None
             previous_key = int(keys[-1])
 
+    def _seeds_by_key(self) -> Tuples:
+        """The seeds, each block of them sorted by its first symbols alone."""
+        for block in self.spill.blocks(len(self.seeds)):
+            keys = self.keys.take(self.seeds[block])
+            order = keys.argsort(kind="stable")
+            yield keys.take(order), self.seeds[block].take(order), None
+
     def induce(self, seeds: Tuples, cap: int) -> tuple[np.ndarray, np.ndarray]:
         """All suffixes in the order that follows from that of the seeds, and their LCPs up to ``cap``."""
         large = self._large_suffixes(self._sweep(seeds, cap, descending=False), cap)
@@ -156,16 +178,15 @@ class _Level:
         for block in self.spill.blocks(len(self.seeds)):
             number_at[self.seeds[block] >> 1] = np.arange(block.start, block.stop)
         # Inducing from seeds in any order sorts them by those stretches.
-        unsorted = (self.seeds[block] for block in self.spill.blocks(len(self.seeds)))
-        order, _ = self.induce(((own[self.keys[own].argsort(kind="stable")], None) for own in unsorted), 0)
+        order, _ = self.induce(self._seeds_by_key(), 0)
 
         names, count, previous, previous_size = self.spill.zeros(len(self.seeds), self.index), 0, 0, 0
         for block in self.spill.blocks(len(order)):
             positions = order[block].astype(np.int64)
-            positions = positions[self._are_seeds(positions)]
+            positions = positions.compress(self._are_seeds(positions))
             if not len(positions):
                 continue
-            numbers = number_at[positions >> 1]
+            numbers = number_at.take(positions >> 1).astype(np.int64)
             sizes = self.seeds.take(numbers + 1, mode="clip") - positions + 1
             comparable = sizes * (np.diff(sizes, prepend=previous_size) == 0)
             earlier = np.append(previous, positions[:-1])
@@ -175,13 +196,15 @@ class _Level:
             count, previous, previous_size = int(ranks[-1]), positions[-1], sizes[-1]
         return names, count
 
-    def expand(self, order: np.ndarray, shared_names: np.ndarray, cap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def expand(self, order: np.ndarray, shared_names: np.ndarray, cap: int) -> Tuples:
         """The seeds in the order of the reduced text's suffixes, with LCPs turned from names into symbols."""
-        yield self.seeds[-1:], None
+        yield self.keys[-1:], self.seeds[-1:], None
         for block in self.spill.blocks(len(order) - 1):
-            left, right = order[:-1][block], order[1:][block]
-            known = self.seeds[right + shared_names[1:][block]] - self.seeds[right]
-            yield self.seeds[right], _common_prefix(self.text, self.seeds[left], self.seeds[right], known, cap)
+            numbers = order[block.start : block.stop + 1]
+            positions = self.seeds.take(numbers).astype(np.int64)
+            left, right = positions[:-1], positions[1:]
+            known = self.seeds.take(numbers[1:] + shared_names[1:][block]) - right
+            yield self.keys.take(right), right, _common_prefix(self.text, left, right, known, cap)
 
 
 def suffix_array(text: np.ndarray, alphabet: int, cap: int, spill: Spill) -> tuple[np.ndarray, np.ndarray]:

@@ -13,8 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.typing import DTypeLike
 
-from quotelens.llm.arrays import run_offsets
-
 
 @dataclass(frozen=True)
 class Spill:
@@ -87,18 +85,15 @@ class SuffixQueue:
             self._tails[block], size = ends - capacities[block], int(ends[-1])
         self.positions, self.lcps = spill.zeros(size, position_type), spill.zeros(size + 1, lcp_type)
         self._arrived = spill.zeros(size + 1, bool)
-        self._head, self._block = 0, spill.block
-
-    def push(
-        self, priorities: np.ndarray, positions: np.ndarray, lcps: np.ndarray | None, runs: np.ndarray | None = None
-    ) -> None:
-        """Add tuples sorted by priority. ``runs`` are the offsets of equal priorities, if the caller has them."""
-        runs = run_offsets(priorities) if runs is None else runs
-        buckets, sizes = priorities[runs[:-1]], runs[1:] - runs[:-1]
-        tails = self._tails[buckets]
-        self._tails[buckets] = tails + sizes
-        slots = (tails - runs[:-1]).repeat(sizes) + np.arange(len(positions))
-        self.positions[slots], self._arrived[slots] = positions, True
+        self._head, self._block, self._steps = 0, spill.block, np.arange(min(spill.block, size))
+
+    def push(self, priorities: np.ndarray, runs: np.ndarray, positions: np.ndarray, lcps: np.ndarray | None) -> None:
+        """Add at most a block of tuples: for each of the distinct ``priorities``, those between two of the ``runs``."""
+        tails, sizes = self._tails.take(priorities), runs[1:] - runs[:-1]
+        self._tails[priorities] = tails + sizes
+        slots = (tails - runs[:-1]).repeat(sizes)
+        slots += self._steps[: len(slots)]
+        self.positions[slots], self._arrived[slots] = positions.astype(self.positions.dtype, copy=False), True
         if lcps is not None:
             self.lcps[slots] = lcps
 

@@ -115,10 +115,11 @@ class _Shard:
     def windows(self, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In blocks, the positions of the windows that lie inside one passage, and those passages."""
         for block in self._spill.blocks(len(self.text) - 1):
-            positions = np.arange(block.start, block.stop)
-            passages = np.searchsorted(self.offsets, positions, side="right") - 1
-            inside = positions + length <= self.offsets[passages + 1]
-            yield positions[inside], passages[inside]
+            first, last = np.searchsorted(self.offsets, [block.start, block.stop - 1], side="right") - 1
+            starts = np.maximum(self.offsets[first : last + 1], block.start)
+            stops = np.minimum(self.offsets[first + 1 : last + 2] - length + 1, block.stop)
+            sizes = np.maximum(stops - starts, 0)
+            yield arrays.ranges(starts, sizes), np.arange(first, last + 1).repeat(sizes)
 
 
 def _number_windows(text: np.ndarray, length: int, spill: Spill) -> tuple[np.ndarray, int]:
@@ -139,7 +140,7 @@ def _search_shard(batches: Iterable[pa.RecordBatch], length: int, spill: Spill)
     for positions, passages in shard.windows(length):
         np.minimum.at(first_holder, numbers[positions], shard.earliest[passages])
     for positions, passages in shard.windows(length):
-        holders = first_holder[numbers[positions]]
+        holders = first_holder.take(numbers.take(positions))
         runs = arrays.run_offsets(passages, holders)
         repeated = holders[runs[:-1]] < shard.latest[passages[runs[:-1]]]
         first, last = runs[:-1][repeated], runs[1:][repeated] - 1
