@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +52,11 @@ class Bundle:
         data = self.data.tobytes()
         return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
+    def text_hashes(self) -> np.ndarray:
+        """A hash of each row's text, which orders the rows that share an id."""
+        texts = self.excerpts(self.offsets[:-1], self.offsets[1:])
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64).view(np.int64)
+
 
 def _bundle_up(batches: Iterable[pa.RecordBatch], bundle_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -120,13 +126,17 @@ class Bundles:
         """Add to rows with an address the bytes that lie there, as ``excerpt``."""
         return self.meet(spans, _with_excerpts, T.StructType([*spans.schema, T.StructField("excerpt", T.BinaryType())]))
 
-    def without(self, spans: DataFrame) -> DataFrame:
+    def without(
+        self, spans: DataFrame, adjust: Callable[[Bundle, pa.Table], pa.Table] = lambda _, own: own
+    ) -> DataFrame:
         """All documents with the addressed spans, which may overlap, cut out of ``text``.
 
         ``removed`` lists the maximal runs of bytes that went, as (start, end) in the original text, and ``kept_bytes``
         is exactly what is left. In ``text``, the rest of a character that a cut divides is U+FFFD; null stays null.
+        ``adjust`` sees all spans of a bundle together, and returns the (start, end) to cut in their place.
         """
         schema = T.StructType([self._row_field, *T.StructType.fromDDL(_CUT_FIELDS)])
-        cut = self.meet(spans.select("bundle", "start", "end"), _cut_out, schema)
+        spans = spans.select("bundle", "start", "end")
+        cut = self.meet(spans, lambda bundle, own: _cut_out(bundle, adjust(bundle, own)), schema)
         text = F.when(F.col("has_text"), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
         return unpacked(cut.withColumn("row", F.col("row").withField("text", text)), "removed", "kept_bytes")

@@ -3,6 +3,9 @@
 A *paragraph* is a line. Since a passage that is pasted into the middle of a line resembles no line, a stretch of words
 that is also found in another document is a paragraph as well, wherever it starts and ends. Equal paragraphs are merged
 first. The others are joined on their MinHash bands, verified exactly and clustered, and each cluster keeps its first.
+
+Where excerpts nest or overlap, their stretches differ from copy to copy. So every shared run of the least length is also
+compared on its own, for equality, and stays only where it comes first.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from quotelens.llm import arrays
 from quotelens.llm.bundles import Bundle, Bundles
 from quotelens.llm.census import Marks, take_census
 from quotelens.llm.minhash import Likeness, cluster
+from quotelens.llm.repeats import Windows, later_copies
 from quotelens.operators.joins import salted_join
 from quotelens.session import materialize
 
@@ -41,50 +45,61 @@ class _Wording:
         self.marks = Marks(runs, self._rows[self._marked], np.zeros(len(runs), np.uint8))
 
     def _shared_stretches(self, answers: pa.Table) -> np.ndarray:
-        """Word ranges that other rows have too, and the parts of them that are copied more than what surrounds them."""
-        counts = np.zeros(len(self.hashes), np.int64)
-        counts[self._marked], _ = self.marks.read(answers)
-        stretches = []
-        for heights in (np.minimum(counts, 1), counts):
-            runs = arrays.run_offsets(heights)
-            rise = np.diff(heights[runs[:-1]], prepend=0, append=0)
-            peaks = (rise[:-1] > 0) & (rise[1:] < 0)
-            stretches.append(np.stack([runs[:-1][peaks], runs[1:][peaks] + self._min_words - 1], axis=1))
-        return np.concatenate(stretches)
+        """The longest word ranges in which every run of ``min_words`` is in another row too."""
+        shared = np.zeros(len(self.hashes), np.int8)
+        shared[self._marked] = self.marks.read(answers)[0] > 0
+        return np.flatnonzero(np.diff(shared, prepend=0, append=0)).reshape(-1, 2) + [0, self._min_words - 1]
 
     def paragraphs(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The word ranges of all paragraphs, and their byte ranges.
-
-        The bytes take in the white space after a paragraph that starts a line, and that before any other, so that
-        cutting them leaves the neighbouring lines and words apart.
-        """
+        """The word ranges of all paragraphs, and their byte ranges."""
         words, lines = self.words, self.words.line_offsets()
         long_lines = np.stack([lines[:-1], lines[1:]], axis=1)[np.diff(lines) >= self._min_words]
         firsts, beyonds = np.unique(np.concatenate([long_lines, self._shared_stretches(answers)]), axis=0).T
-        starts_line = np.isin(firsts, lines)
-        next_word = np.append(words.starts, len(words.data))[beyonds]
-        after_space = np.minimum(next_word, words.text_offsets[self._rows[firsts] + 1])
-        starts = np.where(starts_line, words.starts[firsts], words.ends[firsts - 1])
-        return firsts, beyonds, starts, np.where(starts_line, after_space, words.ends[beyonds - 1])
+        return firsts, beyonds, words.starts[firsts], words.ends[beyonds - 1]
+
+    def shared_windows(self, answers: pa.Table) -> Windows:
+        """The runs of ``min_words`` that other rows have too. A second hash tells apart those whose marks collide."""
+        shared = self.marks.read(answers)[0] > 0
+        firsts = self._marked[shared]
+        checks = arrays.rolling(arrays.scramble(~self.hashes), self._min_words, arrays.chain_hashes)[firsts]
+        starts, ends = self.words.starts[firsts], self.words.ends[firsts + self._min_words - 1]
+        return Windows(self.marks.hashes[shared], checks, starts, ends)
 
 
 def _describe_paragraphs(bundle: Bundle, answers: pa.Table, min_words: int, likeness: Likeness) -> pa.Table:
     wording = _Wording(bundle, min_words)
     firsts, beyonds, starts, ends = wording.paragraphs(answers)
-    digests = [xxhash.xxh3_128_digest(text.strip().lower()) for text in bundle.excerpts(starts, ends)]
-    texts = bundle.excerpts(bundle.offsets[:-1], bundle.offsets[1:])
-    text_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64).view(np.int64)
+    digests = [xxhash.xxh3_128_digest(text.lower()) for text in bundle.excerpts(starts, ends)]
     bands = likeness.bands(wording.hashes, firsts, beyonds)
     return pa.table(
         {
             **bundle.addresses(starts, ends),
-            "text_hash": text_hashes[bundle.rows_at(starts)],
+            "text_hash": bundle.text_hashes()[bundle.rows_at(starts)],
             "digest": pa.array(digests, pa.binary()),
             "bands": arrays.list_array(bands.ravel(), np.arange(len(bands) + 1) * bands.shape[1]),
         }
     )
 
 
+def _passages(bundle: Bundle, repeats: pa.Table) -> pa.Table:
+    """The byte ranges of the passages that overlapping and adjacent repeats make up.
+
+    They take in the white space after a passage that starts a line, and that before any other, so that cutting them
+    leaves the neighbouring lines and words apart.
+    """
+    words = arrays.Words(bundle.texts)
+    firsts, beyonds = (np.searchsorted(words.starts, np.sort(repeats[side].to_numpy())) for side in ("start", "end"))
+    opens = np.ones(len(firsts) + 1, dtype=bool)
+    opens[1:-1] = firsts[1:] + np.isin(firsts[1:], words.offsets) > beyonds[:-1]
+    firsts, beyonds = firsts[opens[:-1]], beyonds[opens[1:]]
+
+    starts_line = np.isin(firsts, words.line_offsets())
+    next_word = np.append(words.starts, len(words.data))[beyonds]
+    after_space = np.minimum(next_word, bundle.offsets[bundle.rows_at(words.starts[firsts]) + 1])
+    starts = np.where(starts_line, words.starts[firsts], words.ends[firsts - 1])
+    return pa.table({"start": starts, "end": np.where(starts_line, after_space, words.ends[beyonds - 1])})
+
+
 def remove_repeated_paragraphs(
     documents: DataFrame,
     min_words: int = 50,
@@ -99,11 +114,14 @@ def remove_repeated_paragraphs(
     paragraph with the smallest doc_id and position, and any that overlap it; a later repeat in the same document goes.
     A null id comes last. Rows that share an id follow each other by a hash of their texts, so of repeated rows exactly
     one keeps its paragraphs. Null, empty and short texts pass unchanged. The keyword parameters change no result.
+
+    Any ``min_words`` in a row that an earlier document has too are cut, whatever paragraphs they lie in.
     """
     if min_words < max(likeness.shingle_words, 2):
         raise ValueError("a paragraph needs at least two words, and enough for one shingle")
     bundles = Bundles(documents, bundle_bytes)
     answers = take_census(bundles, lambda bundle: _Wording(bundle, min_words).marks, _BYTES_PER_WORD)
+    copied = later_copies(bundles, answers, lambda bundle, own: _Wording(bundle, min_words).shared_windows(own))
     describe = partial(_describe_paragraphs, min_words=min_words, likeness=likeness)
     paragraphs = materialize(bundles.meet(answers, describe, _PARAGRAPH_SCHEMA))
 
@@ -120,4 +138,5 @@ def remove_repeated_paragraphs(
     keepers = repeated.groupBy("component").agg(F.min("first").alias("kept"))
     keepers = salted_join(repeated, keepers, ["component"], "inner", spread_by="digest").select("digest", "kept")
     judged = salted_join(paragraphs, keepers, ["digest"], "inner", spread_by="start")
-    return bundles.without(judged.where("NOT (bundle = kept.bundle AND start < kept.end AND kept.start < end)"))
+    alike = judged.where("NOT (bundle = kept.bundle AND start < kept.end AND kept.start < end)")
+    return bundles.without(alike.select(*copied.columns).union(copied), _passages)

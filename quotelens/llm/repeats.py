@@ -1,0 +1,114 @@
+"""Which copies of a shared window of words come after its earliest one.
+
+A window has the same boundaries in every copy, however the passages around it nest or overlap. As in the census, each
+bundle settles its own copies first, so the commonest window arrives once per bundle, and all travels as packed arrays.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotelens.llm.arrays import binary_array, flat_bytes, item_of, run_offsets, scramble
+from quotelens.llm.bundles import Bundle, Bundles
+from quotelens.session import materialize
+
+_WINDOWS_PER_RANGE = 1 << 18
+_PACKED = ("hashes", "checks", "places", "text_hashes", "starts", "ends")
+
+
+@dataclass(frozen=True)
+class Windows:
+    """The shared windows of one bundle in text order: a 128-bit key in two halves, and the bytes that each covers."""
+
+    hashes: np.ndarray
+    checks: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(column.combine_chunks())
+    return data.view(np.int64), offsets // 8
+
+
+def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts, ends = np.sort(starts), np.sort(ends)
+    opens = np.ones(len(starts) + 1, dtype=bool)
+    opens[1:-1] = starts[1:] >= ends[:-1]
+    return starts[opens[:-1]], ends[opens[1:]]
+
+
+def _earliest(hashes: np.ndarray, checks: np.ndarray, places: np.ndarray, text_hashes: np.ndarray) -> np.ndarray:
+    """Per window, the index of its earliest copy. Ties go by the given order."""
+    by_age = np.lexsort((text_hashes, places))
+    hashes, checks = hashes[by_age], checks[by_age]
+    order = np.argsort(hashes)
+    runs = run_offsets(hashes[order], checks[order])
+    if len(runs) > len(run_offsets(hashes[order])):
+        order = np.lexsort((checks, hashes))
+        runs = run_offsets(hashes[order], checks[order])
+    earliest = np.empty(len(order), np.int64)
+    earliest[by_age[order]] = np.repeat(by_age[np.minimum.reduceat(order, runs[:-1])], np.diff(runs))
+    return earliest
+
+
+def _report(
+    bundle: Bundle, answers: pa.Table, shared: Callable[[Bundle, pa.Table], Windows], hash_ranges: int
+) -> pa.Table:
+    """The bundle's earliest copies by range of hashes, and its later ones under a negative range of their own."""
+    windows = shared(bundle, answers)
+    rows = bundle.rows_at(windows.starts)
+    keys = (windows.hashes, windows.checks, bundle.places[rows], bundle.text_hashes()[rows])
+    earliest = _earliest(*keys)
+    later = (rows != rows[earliest]) | (windows.starts >= windows.ends[earliest])
+    settled = [b""] * len(keys) + [side.tobytes() for side in _united(windows.starts[later], windows.ends[later])]
+
+    sent = np.flatnonzero(earliest == np.arange(len(earliest)))
+    hash_range = (scramble(windows.hashes[sent]) % np.uint64(hash_ranges)).astype(np.int64)
+    order = np.argsort(hash_range, kind="stable")
+    sent, parts = sent[order], run_offsets(hash_range[order])
+    report = {
+        "range": np.append(hash_range[order[parts[:-1]]], -1 - bundle.number),
+        "bundle": np.full(len(parts), bundle.number),
+    }
+    for name, values, last in zip(_PACKED, (*keys, windows.starts, windows.ends), settled):
+        report[name] = pa.concat_arrays([binary_array(values[sent], parts), pa.array([last], pa.binary())])
+    return pa.table(report)
+
+
+def _answer(reports: pa.Table) -> pa.Table:
+    if reports["range"][0].as_py() < 0:
+        return reports.select(["bundle", "starts", "ends"])
+    reports = reports.sort_by("bundle")
+    *keys, starts, ends = (_unpacked(reports[name])[0] for name in _PACKED)
+    later = _earliest(*keys) != np.arange(len(starts))
+    bundles = reports["bundle"].to_numpy()[item_of(_unpacked(reports["starts"])[1])[later]]
+    parts = run_offsets(bundles)
+    spans = {"starts": binary_array(starts[later], parts), "ends": binary_array(ends[later], parts)}
+    return pa.table({"bundle": bundles[parts[:-1]], **spans})
+
+
+def _spans(answers: pa.Table) -> pa.Table:
+    starts, ends = _united(_unpacked(answers["starts"])[0], _unpacked(answers["ends"])[0])
+    return pa.table({"bundle": np.full(len(starts), answers["bundle"][0].as_py()), "start": starts, "end": ends})
+
+
+def later_copies(bundles: Bundles, census: DataFrame, shared: Callable[[Bundle, pa.Table], Windows]) -> DataFrame:
+    """The spans (bundle, start, end) of all shared windows but the earliest copy of each, and copies that overlap it.
+
+    ``shared`` picks a bundle's windows by its answers in the ``census``. Rows go by place, then by their text's hash.
+    """
+    windows = (census.agg(F.sum(F.octet_length("ranks"))).first()[0] or 0) // np.dtype(np.int32).itemsize
+    report = partial(_report, shared=shared, hash_ranges=math.ceil((windows + 1) / _WINDOWS_PER_RANGE))
+    schema = ", ".join(["range bigint", "bundle bigint", *(f"{name} binary" for name in _PACKED)])
+    reports = bundles.meet(census, report, schema)
+    answers = reports.groupBy("range").applyInArrow(_answer, "bundle bigint, starts binary, ends binary")
+    return materialize(answers.groupBy("bundle").applyInArrow(_spans, "bundle bigint, start bigint, end bigint"))

@@ -84,3 +84,36 @@ def test_sliced_buckets_lose_no_link(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_table_without_words_passes_unchanged(spark, rows):
     assert texts_of(remove_repeated_paragraphs(documents(spark, rows))) == Counter(rows)
+
+
+def excerpt(id_, seed, *ranges, line_words=1000):
+    """A row with some word ranges of the seed's passage, between words of its own."""
+    words = [("\n" if at % line_words == line_words - 1 else " ") + f"p{seed}w{at}" for at in range(400)]
+    held = "".join(word for first, beyond in ranges for word in words[first:beyond])
+    return id_, f"{prose(1000 + id_, 120)} open{id_}{held} end{id_}"
+
+
+@pytest.mark.parametrize("line_words, bundle_bytes", [(1000, 1 << 20), (13, 2000)])
+def test_nested_and_overlapping_excerpts_go_whole(spark, line_words, bundle_bytes):
+    # Per passage, what each document holds of it and what it must keep.
+    cases = [
+        [((0, 300), [(0, 300)]), ((0, 300), []), ((0, 200), []), ((0, 60), [])],
+        [((0, 350), [(0, 350)]), ((0, 200), []), ((150, 350), [])],
+        [((0, 350), [(0, 350)]), ((0, 200), []), ((151, 350), [])],
+        [((100, 160), [(100, 160)]), ((0, 200), [(0, 100), (160, 200)]), ((0, 300), [(200, 300)]), ((0, 300), [])],
+        [((0, 400), [(0, 400)]), *(((first, first + 60), []) for first in range(0, 150, 3))],
+    ]
+    before, after = [], []
+    for seed, case in enumerate(cases):
+        for id_, (held, kept) in enumerate(case, 100 * seed):
+            before.append(excerpt(id_, seed, held, line_words=line_words))
+            after.append(excerpt(id_, seed, *kept, line_words=line_words))
+    random.Random(1).shuffle(before)
+    left = texts_of(remove_repeated_paragraphs(documents(spark, before), bundle_bytes=bundle_bytes)).elements()
+    assert sorted((id_, text.split()) for id_, text in left) == [(id_, text.split()) for id_, text in after]
+
+
+def test_overlapping_cuts_leave_their_neighbours_apart(spark):
+    passage = f"{prose(50, 30)}\n{prose(51, 70)}"
+    rows = [(1, f"one {passage}\ntwo"), (2, f"three {passage}\nfour")]
+    assert texts_of(remove_repeated_paragraphs(documents(spark, rows))) == Counter([rows[0], (2, "three\nfour")])
