@@ -21,6 +21,8 @@ from quotelens.operators.joins import salted_join
 from quotelens.session import materialize
 
 _SLICE_BYTES = 2 << 20
+# Up to so many texts, intersecting their shingle sets costs less than building bit masks for them.
+_FEW_TEXTS = 12
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -47,6 +49,15 @@ class Likeness:
     recall: float = 0.995
     max_hashes: int = 70
 
+    @property
+    def intact_words(self) -> int:
+        """A length of verbatim run that alike texts still share when edits divide them, if no shingle repeats.
+
+        An edit costs each text ``shingle_words - 1`` shingles or more, which the runs beside it must make up for.
+        """
+        lost = self.shingle_words - 1
+        return lost + max(int(lost * self.threshold / (1 - self.threshold)), 1)
+
     def bands(self, words: np.ndarray, firsts: np.ndarray, beyonds: np.ndarray) -> np.ndarray:
         """A row of band hashes for each range of hashed words. The ranges may overlap."""
         count, rows = tune_bands(self.threshold, self.recall, self.max_hashes)
@@ -65,13 +76,13 @@ class Likeness:
         """Enough pairs of alike texts to connect all that are connected, by exact similarity."""
         split = (text.lower().split() for text in texts)
         shingles = [set(zip(*(words[step:] for step in range(self.shingle_words)))) for words in split]
-        masks = _shared_bits(shingles)
+        members, size = (shingles, len) if len(texts) <= _FEW_TEXTS else (_shared_bits(shingles), int.bit_count)
         clusters: list[list[int]] = []
         for new in range(len(texts)):
             joined, apart = [], []
             for cluster in clusters:
                 for old in cluster:
-                    shared = (masks[old] & masks[new]).bit_count()
+                    shared = size(members[old] & members[new])
                     if shared / (len(shingles[old]) + len(shingles[new]) - shared) >= self.threshold:
                         yield old, new
                         joined += cluster

@@ -20,7 +20,7 @@ from quotelens.llm.arrays import binary_array, flat_bytes, item_of, run_offsets,
 from quotelens.llm.bundles import Bundle, Bundles
 from quotelens.session import materialize
 
-_WINDOWS_PER_RANGE = 1 << 18
+_BYTES_PER_RANGE = 2 << 20
 _PACKED = ("hashes", "checks", "places", "text_hashes", "starts", "ends")
 
 
@@ -61,10 +61,10 @@ def _earliest(hashes: np.ndarray, checks: np.ndarray, places: np.ndarray, text_h
 
 
 def _report(
-    bundle: Bundle, answers: pa.Table, shared: Callable[[Bundle, pa.Table], Windows], hash_ranges: int
+    bundle: Bundle, stretches: pa.Table, shared: Callable[[Bundle, pa.Table], Windows], hash_ranges: int
 ) -> pa.Table:
     """The bundle's earliest copies by range of hashes, and its later ones under a negative range of their own."""
-    windows = shared(bundle, answers)
+    windows = shared(bundle, stretches)
     rows = bundle.rows_at(windows.starts)
     keys = (windows.hashes, windows.checks, bundle.places[rows], bundle.text_hashes()[rows])
     earliest = _earliest(*keys)
@@ -101,14 +101,14 @@ def _spans(answers: pa.Table) -> pa.Table:
     return pa.table({"bundle": np.full(len(starts), answers["bundle"][0].as_py()), "start": starts, "end": ends})
 
 
-def later_copies(bundles: Bundles, census: DataFrame, shared: Callable[[Bundle, pa.Table], Windows]) -> DataFrame:
+def later_copies(bundles: Bundles, stretches: DataFrame, shared: Callable[[Bundle, pa.Table], Windows]) -> DataFrame:
     """The spans (bundle, start, end) of all shared windows but the earliest copy of each, and copies that overlap it.
 
-    ``shared`` picks a bundle's windows by its answers in the ``census``. Rows go by place, then by their text's hash.
+    ``shared`` gives the windows in a bundle's stored ``stretches``. Rows go by place, then by their text's hash.
     """
-    windows = (census.agg(F.sum(F.octet_length("ranks"))).first()[0] or 0) // np.dtype(np.int32).itemsize
-    report = partial(_report, shared=shared, hash_ranges=math.ceil((windows + 1) / _WINDOWS_PER_RANGE))
+    size = stretches.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    report = partial(_report, shared=shared, hash_ranges=math.ceil((size + 1) / _BYTES_PER_RANGE))
     schema = ", ".join(["range bigint", "bundle bigint", *(f"{name} binary" for name in _PACKED)])
-    reports = bundles.meet(census, report, schema)
+    reports = bundles.meet(stretches, report, schema)
     answers = reports.groupBy("range").applyInArrow(_answer, "bundle bigint, starts binary, ends binary")
     return materialize(answers.groupBy("bundle").applyInArrow(_spans, "bundle bigint, start bigint, end bigint"))

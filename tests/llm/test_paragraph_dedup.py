@@ -117,3 +117,29 @@ def test_overlapping_cuts_leave_their_neighbours_apart(spark):
     passage = f"{prose(50, 30)}\n{prose(51, 70)}"
     rows = [(1, f"one {passage}\ntwo"), (2, f"three {passage}\nfour")]
     assert texts_of(remove_repeated_paragraphs(documents(spark, rows))) == Counter([rows[0], (2, "three\nfour")])
+
+
+def test_edited_passages_go_from_short_lines_and_from_inside_long_ones(spark):
+    def wrapped(text, width):
+        words = text.split()
+        return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+    # Per passage its length, the words in each of its lines, what parts it from its host, and the made-up edits.
+    cases = [(90, 45, "\n", [22]), (90, 45, "\n", [45]), (90, 90, " ", [45]), (50, 3, "\n", [25])]
+    cases += [(140, 10, " ", [46, 93]), (140, 140, " ", range(24, 33))]
+    before, after = [], []
+    for seed, (size, width, space, edits) in enumerate(cases, 60):
+        passage = prose(seed, size)
+        assert jaccard(passage, edited(passage, *edits)) >= 0.8
+        for id_, text in ((seed, passage), (seed + 100, edited(passage, *edits))):
+            head, tail = f"{prose(id_ + 200, 70)} open{id_}", f"end{id_} {prose(id_ + 400, 70)}"
+            before.append((id_, space.join([head, wrapped(text, width), tail])))
+            after.append(before[-1] if id_ == seed else (id_, head + space + tail))
+    assert texts_of(remove_repeated_paragraphs(documents(spark, before))) == Counter(after)
+
+
+def test_words_between_unrelated_copies_are_not_taken_for_an_edit(spark):
+    long, short = prose(70, 400), prose(71, 30)
+    stays = [(1, long), (2, short)]
+    cut = remove_repeated_paragraphs(documents(spark, [*stays, (3, f"{long}\nmy own words\n{short}")]))
+    assert texts_of(cut) == Counter([*stays, (3, f"my own words\n{short}")])
