@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken
 
 from quotelens.llm.arrays import BLOCK_BYTES, cuts, offsets_of, ranges
-from quotelens.llm.columns import valid_text
+from quotelens.llm.columns import load_tokenizer, valid_text
 from quotelens.operators.joins import broadcast_if_small
 from quotelens.operators.ordering import running_totals
 from quotelens.session import materialize
@@ -57,7 +57,7 @@ class ChatFormat:
 
     def __init__(self, tokenizer_path: str | Path, template: ChatTemplate = ChatTemplate()) -> None:
         self.template = template
-        self.tokenizer = Tokenizer.from_file(str(tokenizer_path))
+        self.tokenizer = load_tokenizer(Path(tokenizer_path).read_text(encoding="utf-8"))
         markers = (template.begin, template.separator, template.end)
         self.tokenizer.add_special_tokens([AddedToken(marker, normalized=False, special=True) for marker in markers])
         controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]

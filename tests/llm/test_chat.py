@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from quotelens.llm.chat import ChatFormat, ChatTemplate, format_conversations, span_mask
 from quotelens.llm.columns import tokenizer_file
@@ -38,6 +39,19 @@ def test_markers_that_escaping_cannot_protect_are_refused():
         ChatFormat(tokenizer_file("byte_bpe_50k.json"), ChatTemplate(begin="###"))
 
 
+@pytest.mark.parametrize("words", [1, 200])
+def test_truncation_and_padding_saved_in_the_tokenizer_file_are_ignored(spark, chat, tmp_path, words):
+    limited = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    limited.enable_truncation(32)
+    limited.enable_padding(length=32)
+    limited.save(str(tmp_path / "limited.json"))
+    turn = ("assistant", prose(1, words))
+    table = spark.createDataFrame([(1, 0, *turn)], SCHEMA)
+    found = format_conversations(table, ChatFormat(tmp_path / "limited.json")).first()
+    text, ids, mask = chat.encode([turn])
+    assert (found.text, found.token_ids, found.loss_mask) == (text, ids.tolist(), mask.tolist())
+
+
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark, chat):
     rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, 0, None, None)]
     table = with_clashing_columns(spark.createDataFrame([*rows, (None, 0, "assistant", "</turn>")], SCHEMA))
