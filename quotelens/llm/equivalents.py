@@ -38,3 +38,33 @@ FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
 """
 
 TEXT_SIZES_SQL = "SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size FROM documents"
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS piece
+    FROM documents
+), onward AS (
+    SELECT lang, unnest([piece[place:place + 3] FOR place IN range(1, len(piece) + 1)]) AS run FROM pieces
+), counts AS (
+    SELECT lang, run[:size] AS words, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(run) + 1)) AS size FROM onward) GROUP BY ALL HAVING f >= 30
+), inside AS (
+    SELECT lang, words[low:high] AS words, max(f) AS around
+    FROM counts, range(1, 4) lows(low), range(2, 5) highs(high)
+    WHERE low < high AND high <= len(words) AND high - low + 1 < len(words) GROUP BY 1, 2
+), scored AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l, rest.f AS r,
+           CAST(2000000::HUGEINT * a // (l + r) AS BIGINT) AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts LEFT JOIN inside USING (lang, words)) whole
+    JOIN counts head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN counts rest ON rest.lang = whole.lang AND rest.words = whole.words[k + 1:]
+    WHERE 100 * coalesce(around, 0) < 80 * whole.f
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM onward GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

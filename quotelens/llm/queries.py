@@ -7,14 +7,15 @@ from __future__ import annotations
 
 import hashlib
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.llm import bpe, mixing, paragraph_dedup, quality, sharding, simhash, suffix_dedup, token_files
+from quotelens.llm import bpe, mixing, paragraph_dedup, quality, sharding, simhash, suffix_dedup, token_files, word_bpe
 from quotelens.llm.arrays import struct_array
+from quotelens.llm.collocations import mine_collocations
 from quotelens.llm.columns import tokenizer_file
 from quotelens.llm.word_cache import WordRules
 from quotelens.session import scratch_path
@@ -67,24 +68,38 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's number of byte-level BPE tokens, with digests of its ids and of the text decoded from them."""
-    vocabulary = bpe.Vocabulary.load(tokenizer_file(RANKS_FILE, tokenizer_dir))
-    decoder = bpe.Decoder(vocabulary)
-
+def _round_trip(documents: DataFrame, ids: Column, decoded: Callable[[Sequence[int]], str]) -> DataFrame:
     def describe(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for block in blocks:
-            sequences = [ids.values.to_numpy().astype("<u4") for ids in block]
+            sequences = [own.values.to_numpy().astype("<u4") for own in block]
             yield struct_array(
                 n_tokens=pa.array(map(len, sequences)),
-                ids_sha256=pa.array(hashlib.sha256(ids).hexdigest() for ids in sequences),
-                decoded_sha256=pa.array(hashlib.sha256(decoder.text(ids).encode()).hexdigest() for ids in sequences),
+                ids_sha256=pa.array(hashlib.sha256(own).hexdigest() for own in sequences),
+                decoded_sha256=pa.array(hashlib.sha256(decoded(own).encode()).hexdigest() for own in sequences),
             )
 
     # Spark runs nested Arrow functions in one worker, so the ids never leave Python.
     described = F.arrow_udf(describe, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-    digests = described(bpe.encode(F.col("text"), vocabulary)).alias("digests")
-    return read_table(spark, data_dir, "documents").select("doc_id", digests).select("doc_id", "digests.*")
+    return documents.select("doc_id", described(ids).alias("digests")).select("doc_id", "digests.*")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, with digests of its ids and of the text decoded from them."""
+    vocabulary = bpe.Vocabulary.load(tokenizer_file(RANKS_FILE, tokenizer_dir))
+    ids = bpe.encode(F.col("text"), vocabulary)
+    return _round_trip(read_table(spark, data_dir, "documents"), ids, bpe.Decoder(vocabulary).text)
+
+
+def word_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of BPE tokens with word ends, with digests of its ids and of their decoded spelling."""
+    vocabulary = word_bpe.WordVocabulary.load(tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir))
+    ids = word_bpe.encode(F.col("text"), vocabulary)
+    return _round_trip(read_table(spark, data_dir, "documents"), ids, word_bpe.IdStream(vocabulary).text)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
