@@ -1,7 +1,7 @@
 """Byte-pair merges applied to a stream, holding back no more bytes than the merge list can make matter.
 
-Encode a text and some beginning of it side by side, merge by merge. The two agree up to a point, at first the end of the
-shorter one. A merge (u, v) can move that point back only by the token u just before it, and only if v begins with the
+Encode a text and some beginning of it side by side, merge by merge. The two agree up to a point, at first the end of
+the shorter. A merge (u, v) can move that point back only by the token u just before it, and only if v begins with the
 token that was given up last. So all that the unseen rest can change lies within the longest such chain of merges in
 rising rank, the *sufficient lookahead* (after Berglund and van der Merwe, 2023). A token that ends further back is
 stable, and since no merge crosses its end, encoding can start afresh there.

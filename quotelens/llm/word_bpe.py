@@ -194,7 +194,8 @@ class TextStream:
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        return b"".join(self.feed(text[at : at + _CHUNK], at + _CHUNK >= len(text)) for at in range(0, len(text), _CHUNK))
+        starts = range(0, len(text), _CHUNK)
+        return b"".join(self.feed(text[at : at + _CHUNK], last=at == starts[-1]) for at in starts)
 
 
 class IdStream:
