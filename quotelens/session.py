@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,11 +24,15 @@ BROADCAST_BYTES = "spark.quotelens.broadcastBytes"
 KEY_BUCKETS = "spark.quotelens.keyBuckets"
 
 # On a mounted folder Hadoop gives every file a checksum file and starts a process to set the mode of each. Parquet has
-# checksums of its own, so scratch tables do without.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# checksums of its own, and a CSV file that has one could not be read after an edit, so both do without.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 _INPUT_BYTES_PER_FILE = 16 << 20
 
+# Per session, the number of threads that are inside ``freeing_shuffles``.
+_freeing: Counter[SparkSession] = Counter()
+_freeing_lock = threading.Lock()
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -106,14 +112,18 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write in the block when it ends, not at some garbage collection."""
-    if spark.conf.get(_FREE_SHUFFLES) == "true":
-        yield
-        return
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with _freeing_lock:
+        borrowed = _freeing[spark] > 0 or spark.conf.get(_FREE_SHUFFLES) != "true"
+        _freeing[spark] += borrowed
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, "false")
+        with _freeing_lock:
+            _freeing[spark] -= borrowed
+            if not _freeing[spark]:
+                del _freeing[spark]
+                spark.conf.set(_FREE_SHUFFLES, not borrowed)
 
 
 def _without_tiny_files(rows: DataFrame) -> DataFrame:
@@ -137,10 +147,24 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None, *, in
     path = scratch_path(spark, "step")
     with freeing_shuffles(spark):
         writer = (rows if in_order else _without_tiny_files(rows)).write
-        writer.options(**_NO_CHECKSUM_FILES, **(options or {})).parquet(path)
+        writer.options(**NO_CHECKSUM_FILES, **(options or {})).parquet(path)
     return spark.read.schema(rows.schema).option("parquet.page.verify-checksum.enabled", "true").parquet(path)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """``materialize`` in one bucket per shuffle partition, so that joins on ``key`` shuffle only their other side.
+
+    Spark knows of buckets only through its catalog, where the table stays just long enough to be opened.
+    """
+    spark, name = rows.sparkSession, f"quotelens_{uuid.uuid4().hex}"
+    with freeing_shuffles(spark):
+        writer = spread(rows, key).write.options(**NO_CHECKSUM_FILES, **(options or {}))
+        writer.bucketBy(shuffle_partitions(spark), key).saveAsTable(name, "parquet", path=scratch_path(spark, "step"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all shuffle partitions, ahead of a step whose work Spark would underrate from their bytes."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
