@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.text import split_ticker
 from quotelens.operators.graph import reachable
-from quotelens.operators.joins import balanced_join
+from quotelens.operators.joins import balanced_join, salted_join
 
 
 def mapping_edges(mappings: DataFrame) -> DataFrame:
@@ -15,16 +15,44 @@ def mapping_edges(mappings: DataFrame) -> DataFrame:
     return mappings.selectExpr("orig_id AS src", "alias_id AS dst").where("src IS NOT NULL AND dst IS NOT NULL")
 
 
+def _search(roots: DataFrame, mappings: DataFrame, max_hops: int | None = None) -> DataFrame:
+    # The struct tells a mapping without a type from the search's own start, which has no mapping.
+    edges = mappings.selectExpr("orig_id AS src", "alias_id AS dst", "struct(alias_type) AS via").dropna(subset="src")
+    reached = reachable(roots, edges, max_hops).where("via IS NOT NULL")
+    return reached.selectExpr("root AS sec_id", "node AS alias_id", "via.alias_type", "hops")
+
+
 def identifier_closure(universe: DataFrame, mappings: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Every (alias_id, alias_type) that a chain of mappings leads to from each sec_id, with the fewest ``hops``.
 
     Mappings are directed, so an identifier may belong to several securities, and a security is its own alias only
     through a cycle. A mapping without an alias_id gives a row but leads no further.
     """
-    # The struct tells a mapping without a type from the search's own start, which has no mapping.
-    edges = mappings.selectExpr("orig_id AS src", "alias_id AS dst", "struct(alias_type) AS via").dropna(subset="src")
-    reached = reachable(universe.selectExpr("sec_id AS root"), edges, max_hops).where("via IS NOT NULL")
-    return reached.selectExpr("root AS sec_id", "node AS alias_id", "via.alias_type", "hops")
+    return _search(universe.selectExpr("sec_id AS root"), mappings, max_hops)
+
+
+def restart_depths(closure: DataFrame, changed_mappings: DataFrame, changed_roots: DataFrame) -> DataFrame:
+    """For each sec_id that a change affects, the ``depth`` up to which its closure is certain to stay as it is.
+
+    That is its distance from the nearest identifier that gained or lost a mapping, since no shorter path can use one.
+    ``closure`` is the one before the change, and also holds each sec_id as its own alias at 0 hops.
+    """
+    sources = changed_mappings.selectExpr("orig_id AS alias_id").distinct()
+    reaching = salted_join(closure, sources, ["alias_id"], "left_semi", spread_by="sec_id").select("sec_id", "hops")
+    return reaching.union(changed_roots.selectExpr("sec_id", "0")).groupBy("sec_id").agg(F.min("hops").alias("depth"))
+
+
+def resume_closure(closure: DataFrame, restarts: DataFrame, mappings: DataFrame) -> DataFrame:
+    """The closure after a change: the rows up to the ``restart_depths``, and all that the deepest of them lead to now.
+
+    Everything deeper is found anew, so an alias stays exactly if some path still reaches it, and a cycle cannot keep
+    itself alive. ``closure`` also holds the current roots at 0 hops.
+    """
+    marked = salted_join(closure, restarts, ["sec_id"], "left", spread_by="alias_id")
+    found = _search(marked.where("hops = depth").selectExpr("sec_id AS root", "alias_id AS node"), mappings)
+    found = salted_join(found, restarts, ["sec_id"], "inner", spread_by="alias_id")
+    rows = marked.where("depth IS NULL OR hops <= depth").unionByName(found.withColumn("hops", F.expr("depth + hops")))
+    return rows.where("hops > 0").groupBy("sec_id", "alias_id", "alias_type").agg(F.min("hops").alias("hops"))
 
 
 def route_identifier(identifier: str, kind: str) -> list[Column]:

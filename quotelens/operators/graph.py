@@ -33,14 +33,15 @@ def reachable(roots: DataFrame, edges: DataFrame, max_hops: int | None = None) -
     """Breadth-first search from every ``root``: one row (root, node, hops) per node reached, itself at 0 hops.
 
     Further columns of the edges come along, and a node then gets a row for each of their values that it is reached by.
-    An edge with a null ``dst`` gives a row but leads no further.
+    An edge with a null ``dst`` gives a row but leads no further. If the roots have a column ``node``, each starts from
+    its nodes rather than from itself.
 
     Nodes are tracked rather than paths, so cycles end the search and diamonds do not multiply it. It runs to any
     depth; with ``max_hops`` it raises ``DepthLimitError`` beyond that depth rather than return a partial answer.
     """
     spark, carried = roots.sparkSession, [name for name in edges.columns if name not in ("src", "dst")]
-    edges = edges.withColumnRenamed("src", "node").distinct()
-    start = frontier = roots.select("root").distinct().selectExpr("root", "root AS node", "0 AS hops")
+    edges, origin = edges.withColumnRenamed("src", "node").distinct(), "node" if "node" in roots.columns else "root"
+    start = frontier = roots.selectExpr("root", f"{origin} AS node", "0 AS hops").distinct()
     edges, widest, open_rows = in_parallel(
         spark,
         lambda: materialize(edges),

@@ -17,6 +17,7 @@ from quotelens.operators.matching import AliasIndex
 from quotelens.operators.picking import daily_picks
 from quotelens.operators.quotes import eligible_quotes, lookback
 from quotelens.operators.rates import with_index_rate
+from quotelens.plans.closure import StoredClosure
 from quotelens.session import scratch_path
 from quotelens.settings import Settings
 from quotelens.sources.catalog import Catalog
@@ -82,7 +83,9 @@ class Desk:
 
     @cached_property
     def closure(self) -> DataFrame:
-        """Every identifier that the mappings lead to from a universe security."""
+        """Every identifier that the mappings lead to from a universe security. A lasting store keeps it for reuse."""
+        if self.settings.store_dir:
+            return StoredClosure(self.store).refresh(self.universe, self.tables["id_mappings"])
         return aliases.identifier_closure(self.universe, self.tables["id_mappings"])
 
     @cached_property

@@ -125,3 +125,17 @@ def unmatched_identifiers(eligible: DataFrame, aliases: DataFrame) -> DataFrame:
         .fillna({"near_match": False})
         .drop("quote_id")
     )
+
+
+def closure_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every alias of two closures, with its hops in each and whether it was GAINED, LOST or REROUTED or is the SAME."""
+    sides = ("hops_before", "hops_after")
+    earlier, later = (closure.withColumnRenamed("hops", side) for closure, side in zip((before, after), sides))
+    old, new = map(F.col, sides)
+    kind = first_label({"GAINED": old.isNull(), "LOST": new.isNull(), "REROUTED": old != new}, "SAME")
+    return (
+        earlier.unionByName(later, allowMissingColumns=True)
+        .groupBy("sec_id", "alias_id", "alias_type")
+        .agg(*(F.max(side).alias(side) for side in sides))
+        .withColumn("change_kind", kind)
+    )
