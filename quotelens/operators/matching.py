@@ -56,13 +56,14 @@ def _with_match_keys(rows: DataFrame) -> DataFrame:
 
 
 class AliasIndex:
-    """An alias table, stored once in the form that quotes are looked up in."""
+    """An alias table, stored once in the form that quotes are looked up in. It names about ``securities``."""
 
     def __init__(self, aliases: DataFrame) -> None:
         counts = _with_match_keys(aliases).groupBy("match_key", "sec_id").agg(F.count("*").alias("alias_rows"))
         self._counts = materialize(counts)
         row_bytes = 2 * F.octet_length("match_key") + F.octet_length("sec_id") + _ROW_OVERHEAD_BYTES
-        self._bytes = self._counts.agg(F.sum(row_bytes)).first()[0] or 0
+        size, self.securities = self._counts.agg(F.sum(row_bytes), F.approx_count_distinct("sec_id", rsd=0.2)).first()
+        self._bytes = size or 0
 
     @property
     def is_broadcast(self) -> bool:
@@ -86,9 +87,10 @@ class AliasIndex:
 
         A step that only sums copies, and takes least or greatest values, saves a shuffle by starting from these.
         """
-        if not self.is_broadcast:
+        if not self.is_broadcast and not quotes.isStreaming:
             return self._by_spelling(quotes)
-        joined = _with_match_keys(quotes).join(F.broadcast(self._counts), "match_key")
+        counts = F.broadcast(self._counts) if self.is_broadcast else self._counts
+        joined = _with_match_keys(quotes).join(counts, "match_key")
         return joined.withColumn("copies", F.expr("sign * alias_rows")).drop("match_key", "sign", "alias_rows")
 
     def match(self, quotes: DataFrame) -> DataFrame:
