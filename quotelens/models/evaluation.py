@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelens.models.features import LABEL, WEIGHT
 from quotelens.models.linear import fit_linear, fit_linear_by, linear_prediction
-from quotelens.models.suggestions import MIN_FIT_ROWS, suggest_margins
+from quotelens.models.suggestions import MIN_FIT_ROWS, Regressors
 from quotelens.operators.joins import salted_join
 from quotelens.session import materialize
 from quotelens.settings import ModelRules
@@ -35,7 +35,7 @@ def holdout_comparison(training: DataFrame, rules: ModelRules, held_out_tenths:
     fit, test = training.where(~held_out), training.where(held_out)
     fit_rows, mean_label = fit.agg(F.count("*"), _weighted_mean(F.col(LABEL))).first()
     if fit_rows and not test.isEmpty():
-        scored = suggest_margins(fit, test, rules).withColumn("dm_baseline", F.lit(mean_label))
+        scored = Regressors.fit(fit, rules).transform(test).withColumn("dm_baseline", F.lit(mean_label))
     else:
         scored = test.withColumns({f"dm_{name}": F.lit(None).cast("double") for name in _CONTENDERS})
     return scored.agg(

@@ -13,17 +13,17 @@ _INDEX = [AttributeField("FloaterIndex", "String", "index_name")]
 
 
 def with_index_rate(rows: DataFrame, attributes: DataFrame, rates: DataFrame, default_index: str) -> DataFrame:
-    """Set ``index_rate`` to the latest level, by the row's market_date, of the index that its security names.
+    """Set ``index_name`` to the index that a row's security names, and ``index_rate`` to its level by market_date.
 
     Holidays and rows without a level fall back on the last known one, and of several levels for a day the greatest
     counts. A row without a market_date, or whose index has no level yet, gets null.
     """
     indexes = pivot_attributes(rows_of(attributes, _INDEX), _INDEX)
-    named = salted_join(rows.drop("index_rate"), indexes, ["sec_id"], "left", spread_by="wal")
+    named = salted_join(rows.drop("index_name", "index_rate"), indexes, ["sec_id"], "left", spread_by="wal")
     named = materialize(named.fillna({"index_name": default_index}))
     keys = ["index_name", "market_date"]
     daily = rates.dropna().groupBy("index_name", "rate_date").agg(F.max("index_rate").alias("index_rate"))
     days = named.select(keys).dropna().distinct()
     levels = as_of_join(days, daily, "market_date", "rate_date", same_day=True, key="index_name")
     rated = salted_join(named, levels, keys, "left", spread_by="sec_id")
-    return rated.select(*dict.fromkeys([*rows.columns, "index_rate"]))
+    return rated.select(*dict.fromkeys([*rows.columns, "index_name", "index_rate"]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from quotelens.models.boosting import AdaBoostRegressor
 from quotelens.models.features import FEATURES, LABEL, WEIGHT
 from quotelens.models.linear import fit_linear, linear_prediction
 from quotelens.models.suggestions import PREDICTIONS, suggest_by_sector
-from quotelens.models.trees import forest_predictions, tree_predictions
+from quotelens.models.trees import fit_forest, fit_tree
 from quotelens.plans.desk import Desk
-from quotelens.plans.suggest_job import export_suggestions, price_suggestions, run_suggest
+from quotelens.plans.suggest_job import export_suggestions, price_suggestions, run_fit, run_score, run_suggest
 from quotelens.queries.standard import STANDARD
 from quotelens.session import spread
 from quotelens.settings import Settings
@@ -34,6 +36,14 @@ def margin_suggestion_job(spark: SparkSession, data_dir: str, settings: Settings
     return run_suggest(desk.tables["analyst_sheet"], settings, desk.store).select(*_ROW, LABEL, *FEATURES, *PREDICTIONS)
 
 
+def margin_model_reuse(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Fit and save the four models as of the day before, then suggest margins for all rows from the saved copy."""
+    desk = Desk.open(spark, data_dir, settings)
+    sheet, seen = desk.tables["analyst_sheet"], F.coalesce(F.col("market_date") < settings.as_of, F.lit(False))
+    run_fit(sheet.where(seen), settings.as_of - timedelta(days=1), settings.models, desk.store)
+    return run_score(sheet, desk.store).select(*_ROW, seen.alias("seen"), *FEATURES, *PREDICTIONS)
+
+
 def margin_suggestions_csv_export(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, path: str | None = None
 ) -> DataFrame:
@@ -85,23 +95,23 @@ def margin_tree(spark: SparkSession, data_dir: str, settings: Settings = STANDAR
     """A margin for every sheet row from one unpruned regression tree."""
     desk = Desk.open(spark, data_dir, settings)
     rows = _features(desk)
-    predictions = tree_predictions(_training(desk, rows), rows, settings.models.seed)
-    return rows.join(predictions, "sheet_row").selectExpr(*_ROW, "prediction AS dm_tree")
+    model = fit_tree(_training(desk, rows), settings.models.seed)
+    return model.transform(spread(rows, "sheet_row"), "dm_tree").select(*_ROW, "dm_tree")
 
 
 def margin_forest(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """A margin for every sheet row from a random forest."""
     desk = Desk.open(spark, data_dir, settings)
     rows, rules = _features(desk), settings.models
-    predictions = forest_predictions(_training(desk, rows), rows, rules.forest_trees, rules.seed)
-    return rows.join(predictions, "sheet_row").selectExpr(*_ROW, "prediction AS dm_forest")
+    model = fit_forest(_training(desk, rows), rules.forest_trees, rules.seed)
+    return model.transform(spread(rows, "sheet_row"), "dm_forest").select(*_ROW, "dm_forest")
 
 
 def margin_adaboost(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """A margin for every sheet row from adaptively boosted shallow trees, and how many trees were kept."""
     desk = Desk.open(spark, data_dir, settings)
     rows, rules = _features(desk), settings.models
-    model = AdaBoostRegressor(rules.boosted_trees).fit(_training(desk, rows))
+    model = AdaBoostRegressor(rules.boosted_trees, bins=rules.boosting_bins).fit(_training(desk, rows))
     scored = model.transform(spread(rows, "sheet_row")).selectExpr(*_ROW, "prediction AS dm_adaboost")
     return scored.withColumn("tree_count", F.lit(len(model.trees)))
 

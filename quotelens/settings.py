@@ -38,6 +38,9 @@ BIAS_RANK = {
     "VALUATION": 6,
 }
 
+# A bin's number is stored in one byte.
+MAX_BOOSTING_BINS = 256
+
 
 def _check_whole_number(name: str, value: object, least: int) -> None:
     if type(value) is not int or value < least:
@@ -103,6 +106,7 @@ class ModelRules:
         train_days: A row trains only if it was quoted fewer than this many days before the pricing date.
         training_biases: The kinds of color whose margins are worth learning.
         reliable_biases: The kinds among them that count twice.
+        boosting_bins: Between how many bins per feature AdaBoost tries splits; None tries every one, and is slower.
         default_index: The floating index of a security that names none.
     """
 
@@ -111,6 +115,7 @@ class ModelRules:
     reliable_biases: Sequence[str] = ("TRADE CONFIRM", "BWIC COVER")
     forest_trees: int = 50
     boosted_trees: int = 50
+    boosting_bins: int | None = 64
     seed: int = 0
     default_index: str = "TERM3M"
 
@@ -119,6 +124,8 @@ class ModelRules:
         for name in ("train_days", "forest_trees", "boosted_trees"):
             _check_whole_number(name, getattr(self, name), 1)
         _check_whole_number("seed", self.seed, 0)
+        if self.boosting_bins not in (None, *range(2, MAX_BOOSTING_BINS + 1)):
+            raise ValueError(f"boosting_bins must be null or from 2 to {MAX_BOOSTING_BINS}, not {self.boosting_bins!r}")
 
 
 @dataclass(frozen=True)
@@ -133,7 +140,8 @@ class Settings:
         sectors: The sectors that the pricing sheet shows.
         date_style: ``US`` (month first) or ``EU`` (day first), for dates in a delivered pricing sheet.
         run_id: Names a deliberate rerun of a day. A run with a known name is a retry.
-        history_csv: CSV files in which analysts edit the history. Color and Data take them in whenever they change.
+        history_csv: CSV files in which analysts edit the history. Every job takes in what changed there, and Color
+            runs keep an export there up to date.
         history_date_style: The date style of those files, and of an exported history.
         database: A database that holds some of the input tables.
         store_dir: The folder of the output tables. Without one, every run stores them in a new scratch folder.

@@ -57,3 +57,14 @@ def test_an_unsolvable_row_says_why(spark):
     rows = [(None, 2.0, 4.0), (0.0, 2.0, 4.0), (99.0, None, 4.0), (99.0, 2.0, 0.0), (900.0, 2.0, 0.5), (0.01, 2.0, 4.0)]
     statuses = ["NO_PRICE", "NO_PRICE", "NO_MARGIN", "NO_WAL", "OUT_OF_RANGE", "OUT_OF_RANGE"]
     assert [(row.dm_status, row.new_dm) for row in solved(spark, rows)] == [(status, None) for status in statuses]
+
+
+@pytest.mark.parametrize("index_rate", [5.0, -350.0])
+def test_margins_are_found_up_to_the_ends_of_their_range_at_any_index_level(spark, index_rate):
+    def price(margin):
+        return (100 + (index_rate + 2.0) / 4) / (1 + (index_rate + margin / 100) / 400)
+
+    margins = [-4_000, 99_999, 100_001] + [-9_999, -10_001] * (index_rate > 0)
+    rows = [(price(margin), 2.0, 0.25) for margin in margins] + [(99.0, 2.0, float("inf")), (100.0, 1001.0, 1.0)]
+    expected = [pytest.approx(margin) if -10_000 <= margin <= 100_000 else None for margin in margins] + [None] * 2
+    assert [row.new_dm for row in solved(spark, rows, index_rate)] == expected

@@ -2,21 +2,27 @@
 
 import math
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quotelens.models import boosting, split_search
 from quotelens.models.boosting import AdaBoostRegressor
 from quotelens.models.evaluation import holdout_comparison
 from quotelens.models.features import FEATURES, NoTrainingRowsError
-from quotelens.models.kernels import grow_and_predict
+from quotelens.models.kernels import grow_branches
+from quotelens.models.points import bootstrap_points
 from quotelens.models.splits import unit_scale
-from quotelens.models.suggestions import PREDICTIONS
-from quotelens.models.trees import forest_predictions, tree_predictions
+from quotelens.models.suggestions import PREDICTIONS, SheetModels
+from quotelens.models.trees import fit_forest, fit_tree
+from quotelens.plans.suggest_job import SAVED_MODELS, run_fit, run_score
 from quotelens.queries import STANDARD, margins
-from quotelens.session import ROWS_PER_TASK, materialize
+from quotelens.session import BROADCAST_BYTES, ROWS_PER_TASK, materialize
+from quotelens.sources.catalog import Catalog
+from quotelens.sources.store import Store
 from tests.support import spark_settings, values
 
 
@@ -54,9 +60,24 @@ def brute_force_boosting(points, labels, weights, max_trees):
     return len(votes), np.quantile(votes, 0.5, axis=0, weights=says, method="inverted_cdf")
 
 
-def grow_branch(points, labels, weights, rows):
+def grow_branch(points, labels, weights, rows, draw=1):
     totals = weights * np.rint(labels * unit_scale(weights.sum() * abs(labels).max())).astype(int)
-    return grow_and_predict(points, labels, weights, totals, rows, draw=1)
+    features, cuts, lefts = grow_branches(points, np.zeros_like(totals), labels, weights, totals, np.array([draw]))
+
+    def predict(row, node=0):
+        while features[node] >= 0:
+            node = lefts[node] + (row[features[node]] > cuts[node])
+        return cuts[node]
+
+    return list(map(predict, rows.T))
+
+
+def tree_predictions(training, rows):
+    return fit_tree(training).transform(rows).select("sheet_row", "prediction")
+
+
+def forest_predictions(training, rows, trees=50, seed=0):
+    return fit_forest(training, trees, seed).transform(rows).select("sheet_row", "prediction")
 
 
 def table(spark, labels, weights=1, **features):
@@ -109,6 +130,47 @@ def test_trees_and_forests_are_the_same_wherever_their_trunks_end(spark, noisy):
     assert found[0] == found[1] == found[2]
 
 
+@pytest.mark.parametrize("signal", [0, 40], ids=["noise", "slope"])
+def test_the_trunk_s_splits_are_exact_though_few_bins_are_opened(spark, monkeypatch, signal):
+    rng, opened, best_inside = np.random.default_rng(4), [], split_search._best_inside
+    points = rng.normal(size=(len(FEATURES), 20_000))
+    labels, weights = signal * points[2] + rng.standard_t(3, 20_000), rng.integers(1, 3, 20_000)
+
+    def noting_share(points, read, grid, cells, largest):
+        opened.append(len(cells) / math.prod(grid.shape))
+        return best_inside(points, read, grid, cells, largest)
+
+    monkeypatch.setattr(split_search, "_best_inside", noting_share)
+    monkeypatch.setattr("quotelens.models.trees._BRANCH_SHARE", 0.3 if signal else 1)
+    model, rows = fit_tree(table(spark, labels, weights, **dict(zip(FEATURES, points)))), rng.normal(size=(8, 500))
+    found = values(model.transform(table(spark, np.zeros(500), **dict(zip(FEATURES, rows)))), "sheet_row", "prediction")
+    draw = spark.sql(f"SELECT pmod(xxhash64(0L, 0), {2**31 - 1})").first()[0]
+    assert [value for _, value in found] == pytest.approx(grow_branch(points, labels, weights, rows, draw))
+    assert max(opened) < (0.05 if signal else 0.3)
+
+
+def test_a_forest_stores_each_point_once(noisy):
+    points = bootstrap_points(noisy, trees=30, seed=0).toPandas()
+    assert len(points) == noisy.select(*FEATURES).distinct().count()
+    drawn, weight = np.stack(points.weights).sum(axis=0), noisy.agg(F.sum("row_weight")).first()[0]
+    assert len(drawn) == 30 and drawn.mean() == pytest.approx(weight, rel=0.03) and drawn.std() > 10
+
+
+def test_rows_that_travel_through_the_node_table_get_the_same_predictions(spark, noisy):
+    with spark_settings(spark, {ROWS_PER_TASK: "40"}):
+        forest = fit_forest(noisy.where("sheet_row < 50"), trees=6)
+    with spark_settings(spark, {ROWS_PER_TASK: "200", BROADCAST_BYTES: "0"}):
+        travelled = values(forest.transform(noisy))
+    assert travelled == values(forest.transform(noisy)) and len(travelled) == 600
+
+
+def test_trees_of_one_row_or_one_label_are_single_leaves(spark):
+    for rows in (table(spark, [7.0]), table(spark, [7.0] * 40, wal=np.arange(40.0))):
+        for model in (fit_tree(rows), fit_forest(rows, trees=5)):
+            assert model.nodes.count() == len(model.roots)
+            assert set(values(model.transform(rows), "prediction")) == {(7,)}
+
+
 def test_a_tree_predicts_the_weighted_mean_label_of_each_training_point(noisy):
     scored = noisy.join(tree_predictions(noisy, noisy), "sheet_row").toPandas()
     assert len(scored) == 600
@@ -138,12 +200,35 @@ def test_boosting_equals_the_brute_force_version(spark):
     points, weights = rng.integers(0, 12, (150, 2)).astype(float), rng.integers(1, 3, 150)
     labels = points[:, 0] ** 2 + 9 * points[:, 1] + rng.normal(0, 5, 150)
     rows = table(spark, labels, weights, wal=points[:, 0], floater_margin=points[:, 1])
-    model = AdaBoostRegressor(max_trees=12).fit(rows)
-    count, expected = brute_force_boosting(points, labels, weights, 12)
-    assert len(model.trees) == count == 12
+    model = AdaBoostRegressor(max_trees=20).fit(rows)
+    count, expected = brute_force_boosting(points, labels, weights, 20)
+    assert len(model.trees) == count == 20
     assert [value for _, value in values(model.transform(rows), "sheet_row", "prediction")] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("bins", [None, 256])
+def test_boosting_is_exact_on_many_distinct_values_without_bins_or_with_enough(spark, bins):
+    rng = np.random.default_rng(5)
+    points, weights = rng.uniform(0, 12, (200, 2)), rng.integers(1, 3, 200)
+    labels = points[:, 0] ** 2 + 9 * points[:, 1] + rng.normal(0, 5, 200)
+    rows = table(spark, labels, weights, wal=points[:, 0], floater_margin=points[:, 1])
+    found = values(AdaBoostRegressor(max_trees=3, bins=bins).fit(rows).transform(rows), "sheet_row", "prediction")
+    assert [value for _, value in found] == pytest.approx(brute_force_boosting(points, labels, weights, 3)[1])
+    with pytest.raises(ValueError, match="bins"):
+        AdaBoostRegressor(bins=257)
+
+
+def test_a_boosted_tree_takes_three_passes_however_their_results_are_added_up(spark, noisy, monkeypatch):
+    passes, tally = [], boosting._Rows.tally
+    monkeypatch.setattr(boosting._Rows, "tally", lambda *given: passes.append(given) or tally(*given))
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    model = AdaBoostRegressor(max_trees=3).fit(noisy)
+    assert len(passes) == 3 * len(model.trees) == 9
+    monkeypatch.setattr(boosting, "_FETCHED_BYTES", 1)
+    with spark_settings(spark, {ROWS_PER_TASK: "130"}):
+        assert AdaBoostRegressor(max_trees=3).fit(noisy) == model
+
+
 def test_boosting_on_many_rows_does_not_depend_on_their_partitions(spark):
     rng = np.random.default_rng(3)
     wal, margin = rng.uniform(0, 10, (2, 45_000))
@@ -194,6 +279,31 @@ def test_the_suggestions_keep_the_models_laws(spark, data_root):
     assert alone.tree_count.nunique() == 1 and 1 < alone.tree_count.iloc[0] <= 50
 
 
+def test_saved_models_score_unseen_rows_in_another_session_without_a_refit(spark, data_root, tmp_path):
+    data_dir, rules = str(data_root / "sf0.01"), replace(STANDARD.models, forest_trees=8, boosted_trees=5)
+    settings = replace(STANDARD, store_dir=str(tmp_path), models=rules)
+    scored = margins.margin_model_reuse(spark, data_dir, settings)
+    expected = values(scored, "sheet_row", *FEATURES, *PREDICTIONS)
+
+    sheet = Catalog(spark, data_dir)["analyst_sheet"]
+    day_before, earlier = STANDARD.as_of.replace(day=29), sheet.where(F.col("market_date") < STANDARD.as_of)
+    unsaved = SheetModels.fit(earlier, day_before, rules).score(sheet)
+    assert values(unsaved, "sheet_row", *FEATURES, *PREDICTIONS) == expected
+    assert values(scored.where("seen"), "sheet_row") == values(earlier, "sheet_row")
+
+    session = spark.newSession()
+    store, sheet = Store(session, str(tmp_path)), Catalog(session, data_dir)["analyst_sheet"]
+    with pytest.raises(NoTrainingRowsError):
+        run_fit(sheet, day_before.replace(year=2030), rules, store)
+    assert SheetModels.load(store.table(SAVED_MODELS)).pricing_date == day_before
+    alone = run_score(sheet.where("sheet_row % 7 = 0").withColumn("new_dm", F.lit(0.0)), store)
+    assert values(alone, "sheet_row", *FEATURES, *PREDICTIONS) == [row for row in expected if row[0] % 7 == 0]
+
+    labelled = margins.margin_training_set(spark, data_dir).select("sheet_row", "new_dm")
+    held_out = scored.where("NOT seen").join(labelled, "sheet_row").toPandas()
+    assert all(((held_out[name] - held_out.new_dm) ** 2).mean() < held_out.new_dm.var() for name in PREDICTIONS)
+
+
 def test_every_model_beats_the_mean_on_held_out_securities(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     ids = [row.sec_id for row in margins.margin_training_set(spark, data_dir).collect()]
