@@ -2,6 +2,7 @@
 
 from quotelens.plans.daily_run import run_actions
 from quotelens.plans.desk import Desk
+from quotelens.plans.history import History
 from quotelens.session import build_session
 from quotelens.settings import ColorRules, ModelRules, Settings, UniverseRules
 from quotelens.sources.catalog import Catalog
@@ -11,6 +12,7 @@ __all__ = [
     "Catalog",
     "ColorRules",
     "Desk",
+    "History",
     "ModelRules",
     "Settings",
     "Store",

@@ -1,7 +1,8 @@
 """The color history: a few rows per security, whose stored order matters.
 
 Operators take a history whose order is the column ``row_no``, and those that produce one number each security's rows
-by ``seq``. ``as_input`` turns the second form into the first.
+by ``seq``. ``as_input`` turns the second form into the first. A ``row_id``, which stays with a row from version to
+version, is carried along where rows have one.
 """
 
 from __future__ import annotations
@@ -29,16 +30,40 @@ RECORD_COLUMNS = (
     "bias_rank",
 )
 
+# The origin of the rows that no run or edit is known to have made.
+INPUT = "input"
+
+
+def row_id(origin: str, *parts: Column) -> Column:
+    """An id made of what brought a row into the history, and of what tells it from the other rows of that origin."""
+    key = F.concat_ws(" ", *(part.cast("string") for part in parts))
+    return F.struct(F.lit(origin).alias("origin"), key.alias("key"))
+
+
+def with_row_ids(history: DataFrame) -> DataFrame:
+    """Give ids to the rows of a history that has none."""
+    own_id = row_id(INPUT, F.col("row_no"), F.col("sec_id"))
+    return history if "row_id" in history.columns else history.withColumn("row_id", own_id)
+
+
+def with_run_ids(new: DataFrame, run_id: str) -> DataFrame:
+    """Give ids to a run's color. They follow the values, so that an edit of a live pick never reaches its successor."""
+    return new.withColumn("row_id", row_id(f"run {run_id}", F.xxhash64(*RECORD_COLUMNS), F.col("sec_id")))
+
+
+def _carried(rows: DataFrame) -> list[str]:
+    return [name for name in (*RECORD_COLUMNS, "row_id") if name in rows.columns]
+
 
 def as_input(stored: DataFrame) -> DataFrame:
     """A history that a job produced, in the form that the next job reads."""
-    return stored.select("sec_id", F.col("seq").cast("long").alias("row_no"), *RECORD_COLUMNS)
+    return stored.select("sec_id", F.col("seq").cast("long").alias("row_no"), *_carried(stored))
 
 
 def as_stored(history: DataFrame) -> DataFrame:
     """The inverse of ``as_input``: every row, numbered within its security in the order of ``row_no``."""
     counted = running_totals(history.withColumn("_one", F.lit(1)), ["sec_id"], "row_no", "_one")
-    return counted.selectExpr("sec_id", "int(weight_before + 1) AS seq", *RECORD_COLUMNS)
+    return counted.selectExpr("sec_id", "int(weight_before + 1) AS seq", *_carried(history))
 
 
 def _identified(history: DataFrame) -> DataFrame:
@@ -63,7 +88,7 @@ def history_counts(history: DataFrame) -> DataFrame:
 def retain(history: DataFrame, keep: int) -> DataFrame:
     """Each security's first ``keep`` rows by run day, rank and quote day, numbered by ``seq``."""
     kept = first_rows(_identified(history), ["sec_id"], retention_order(), keep, "seq")
-    return kept.select("sec_id", "seq", *RECORD_COLUMNS)
+    return kept.select("sec_id", "seq", *_carried(history))
 
 
 def shortlist(history: DataFrame, keep: int) -> DataFrame:

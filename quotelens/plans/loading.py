@@ -40,12 +40,17 @@ def store_aliases(desk: Desk) -> DataFrame:
     return table.read()
 
 
-def load_history(lines: DataFrame, store: Store, order: Sequence[Column | str] = ("position",)) -> DataFrame:
-    """The good lines as a history in the given order. The bad ones replace the table ``rejected_lines``."""
+def screen_lines(lines: DataFrame, store: Store) -> DataFrame:
+    """Parse the lines of history files, and make the bad ones the table ``rejected_lines``."""
     parsed = materialize(parse_history(lines))
     bad = parsed.where("problem IS NOT NULL")
     store.table("rejected_lines").replace(bad.select("file_name", "line_text", "problem"))
-    return as_history(parsed, order)
+    return parsed
+
+
+def load_history(lines: DataFrame, store: Store, order: Sequence[Column | str] = ("position",)) -> DataFrame:
+    """The lines that pass ``screen_lines``, as a history in the given order."""
+    return as_history(screen_lines(lines, store), order)
 
 
 def import_history(lines: DataFrame, store: Store) -> DataFrame:

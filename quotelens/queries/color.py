@@ -10,16 +10,9 @@ from quotelens.operators import history
 from quotelens.operators.color import blotter, enrich
 from quotelens.operators.matching import IDENTIFIERS
 from quotelens.operators.picking import SECURITY_DAY
-from quotelens.plans.color_job import (
-    current_history,
-    export_history,
-    history_before_run,
-    rebuild_history,
-    run_color,
-    run_intraday,
-    trim_history,
-)
+from quotelens.plans.color_job import rebuild_history, run_color, run_intraday, trim_history
 from quotelens.plans.desk import Desk
+from quotelens.plans.history import History
 from quotelens.plans.loading import land_quotes
 from quotelens.queries.standard import STANDARD
 from quotelens.reports import color
@@ -47,7 +40,7 @@ def history_csv_export(
     desk = Desk.open(spark, data_dir, settings)
     run_color(desk)
     path = path or settings.history_csv or f"{desk.store.folder.path}/color_history_csv"
-    records = export_history(desk, path, settings.history_date_style)
+    records = History(desk).export(path, settings.history_date_style)
     prices = {name: records[name].cast("double") for name in ("level1", "bid", "ask", "level2", "px")}
     return records.withColumns(prices).withColumnsRenamed({day: f"{day}_text" for day in ("quote_date", "run_date")})
 
@@ -154,16 +147,16 @@ def color_coverage(spark: SparkSession, data_dir: str, settings: Settings = STAN
 def history_update_audit(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """What the day's Color run did, or would do, to each stored row: keep it, drop it as stale or push it out."""
     desk = Desk.open(spark, data_dir, settings)
-    return history.merge_audit(history_before_run(desk), desk.market_color(), settings.keep, settings.lag_days)
+    return history.merge_audit(History(desk).before_run(), desk.market_color(), settings.keep, settings.lag_days)
 
 
 def current_and_last_color(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each security's stored color for the pricing date, beside its last color of any other run."""
     desk = Desk.open(spark, data_dir, settings)
-    return history.current_and_last(current_history(desk), settings.as_of)
+    return history.current_and_last(History(desk).read(), settings.as_of)
 
 
 def color_age(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """How much stored color each universe security has, and how old its newest quote is."""
     desk = Desk.open(spark, data_dir, settings)
-    return color.color_age(desk.universe, current_history(desk), settings.as_of)
+    return color.color_age(desk.universe, History(desk).read(), settings.as_of)

@@ -8,9 +8,9 @@ from quotelens.models.suggestions import PREDICTIONS
 from quotelens.operators.attributes import pivot_attributes
 from quotelens.operators.history import recency_order, with_run_heads
 from quotelens.operators.pricing import sheet_archive
-from quotelens.plans.color_job import current_history
 from quotelens.plans.daily_run import run_actions
 from quotelens.plans.desk import Desk
+from quotelens.plans.history import History
 from quotelens.plans.loading import load_history
 from quotelens.plans.sheet_job import backfill_archive, build_sheet, export_sheet, run_sheet
 from quotelens.queries.standard import STANDARD
@@ -57,9 +57,9 @@ def pricing_sheet_backfill(spark: SparkSession, data_dir: str, settings: Setting
 def discount_margin_solve(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Build the pricing sheet and turn each row's new bid price into a discount margin in basis points."""
     desk = Desk.open(spark, data_dir, settings)
-    inputs = ["new_bid_price", "floater_margin", "wal", "index_rate"]
+    inputs = ["new_bid_price", "wal", "floater_margin", "index_name", "index_rate"]
     sheet = run_actions(desk, ["Data", "DM"])
-    return sheet.select("sec_id", "market_date", "ticker", "sector", "bias", *inputs, "new_dm", "dm_status")
+    return sheet.select("sec_id", "market_date", "ticker", "bias", "quote_date", *inputs, "new_dm")
 
 
 def price_snapshot(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -71,7 +71,7 @@ def price_snapshot(spark: SparkSession, data_dir: str, settings: Settings = STAN
 def price_challenges(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Per sector, the 25 securities whose desk price lies furthest from the day's color."""
     desk = Desk.open(spark, data_dir, settings)
-    securities = with_run_heads(desk.approved, current_history(desk))
+    securities = with_run_heads(desk.approved, History(desk).read())
     return marks.price_challenges(sheet_archive(desk.snapshot(securities)))
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from quotelens.functions.dates import check_date_style, format_date, parse_date
 from quotelens.functions.text import blank_to_null, first_label, plain_number
 from quotelens.operators.ordering import number_rows
+from quotelens.session import NO_CHECKSUM_FILES
+from quotelens.sources.csv_records import FIELD, split_records
 from quotelens.sources.folder import Folder
 
 # The header of a history file. DATE is the quote's day and Date2 the run's.
@@ -20,15 +22,7 @@ HISTORY_HEADER = (
 )
 _HISTORY_SCHEMA = ", ".join(f"`{name}` string" for name in HISTORY_HEADER)
 
-# The quantifiers are possessive so that a field of any length is matched without backtracking.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_FIELDS = rf"{_FIELD}(?:,{_FIELD}){{{len(HISTORY_HEADER) - 1}}}"
-_WELL_FORMED = rf"\A{_FIELDS}\z"
-
-# In a file only quoted fields can span lines. Where no sound record starts, one line is taken, so that a stray quote
-# spoils no more than its own line.
-_RECORD = "\ufeff?(" + _FIELDS.replace('[^",]', r'[^",\r\n]') + r"|[^\r\n]*+)(?:\r\n?|\n|\z)"
-
+_WELL_FORMED = rf"\A{FIELD}(?:,{FIELD}){{{len(HISTORY_HEADER) - 1}}}\z"
 _HEADER_LINE = rf'\A("?){HISTORY_HEADER[0]}\1(?:,|\z)'
 _PRICE = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
@@ -43,24 +37,24 @@ def read_lines(spark: SparkSession, path: str, date_style: str) -> DataFrame:
 
     A folder named ``*.csv`` counts as one file in parts. Files are split among tasks, so they may be of any size.
     """
-    return _located(spark.read.text(path, recursiveFileLookup=True), F.col("value"), date_style)
+    in_block = F.monotonically_increasing_id().alias("line")
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", in_block).alias("position")
+    lines = spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line_text"), position)
+    return _named(lines, date_style)
 
 
 def read_records(spark: SparkSession, path: str, date_style: str) -> DataFrame:
-    """Like ``read_lines``, but a line break inside quotes does not end a record. Each file goes whole to one task."""
-    records = F.explode(F.regexp_extract_all("value", F.lit(_RECORD)))
-    return _located(spark.read.text(path, wholetext=True, recursiveFileLookup=True), records, date_style)
+    """Like ``read_lines``, and split among tasks too, but a line break inside quotes does not end a record."""
+    return _named(split_records(spark, path, len(HISTORY_HEADER)), date_style)
 
 
-def _located(files: DataFrame, text: Column, date_style: str) -> DataFrame:
-    lines = files.select("_metadata", text.alias("line_text"))
-    named = F.regexp_substr(F.col("_metadata.file_path"), F.lit(r"(?i)[^/]+\.csv(?=/part-[^/]*\z)|[^/]+\z"))
-    in_block = F.monotonically_increasing_id().alias("line")
+def _named(lines: DataFrame, date_style: str) -> DataFrame:
+    named = F.regexp_substr(F.col("position.file_path"), F.lit(r"(?i)[^/]+\.csv(?=/part-[^/]*\z)|[^/]+\z"))
     return lines.select(
         F.url_decode(F.replace(named, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.lit(check_date_style(date_style)).alias("date_style"),
         "line_text",
-        F.struct("_metadata.file_path", "_metadata.file_block_start", in_block).alias("position"),
+        "position",
     )
 
 
@@ -107,11 +101,22 @@ def parse_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def reparse(records: DataFrame, date_style: str) -> DataFrame:
+    """``parse_history`` for the records that ``export_history_csv`` returns, which keep their record_no and file."""
+    line = F.to_csv(F.struct(*records.drop("record_no", "file").columns), _DIALECT).alias("line_text")
+    return parse_history(records.select("record_no", "file", F.lit(date_style).alias("date_style"), line))
+
+
 def as_history(parsed: DataFrame, order: Sequence[Column | str] = ("position",)) -> DataFrame:
     """The good lines as a history, whose ``row_no`` follows the given order."""
     return number_rows(parsed.where(F.col("problem").isNull()).drop("problem", "line_text"), order, "row_no")
 
 
+def takes_export(target: Folder) -> bool:
+    """Whether a path holds nothing, or an earlier export."""
+    return not target.names() or (target / _EXPORT_MARKER).exists()
+
+
 def export_csv(rows: DataFrame, path: str, headings: Sequence[str], date_style: str) -> DataFrame:
     """Make ``rows`` the content of the folder ``path``, as headed CSV files, and return what the files hold.
 
@@ -121,13 +126,13 @@ def export_csv(rows: DataFrame, path: str, headings: Sequence[str], date_style:
     check_date_style(date_style)
     spark = rows.sparkSession
     target = Folder(spark, path)
-    if target.names() and not (target / _EXPORT_MARKER).exists():
+    if not takes_export(target):
         raise FileExistsError(f"{target.path} holds files that are not an earlier export")
 
     dates = [column.name for column in rows.schema if column.dataType == T.DateType()]
     as_text = rows.withColumns({name: format_date(F.col(name), date_style) for name in dates})
     draft = Folder(spark, f"{target.path}.draft-{uuid.uuid4().hex}")
-    as_text.toDF(*headings).write.options(**_EXPORT_OPTIONS).csv(draft.path)
+    as_text.toDF(*headings).write.options(**_EXPORT_OPTIONS, **NO_CHECKSUM_FILES).csv(draft.path)
     draft.create_text(_EXPORT_MARKER, date_style)
     if target.exists():
         archive = Folder(spark, f"{target.path}.earlier")
@@ -137,13 +142,13 @@ def export_csv(rows: DataFrame, path: str, headings: Sequence[str], date_style:
 
 
 def export_in_order(rows: DataFrame, path: str, headings: Sequence[str], date_style: str = "US") -> DataFrame:
-    """``export_csv`` for sorted rows. What it returns starts with ``record_no``, counted through the files by name."""
+    """``export_csv`` for sorted rows. It adds ``record_no``, counted through the files by name, and the ``file``."""
     records = export_csv(rows, path, headings, date_style)
-    located = records.select("*", F.struct("_metadata.file_name", F.monotonically_increasing_id()).alias("position"))
-    return number_rows(located, ["position"], "record_no").select("record_no", *records.columns)
+    located = records.selectExpr("*", "_metadata.file_name AS file", "monotonically_increasing_id() AS _line")
+    return number_rows(located, ["file", "_line"], "record_no").select("record_no", *records.columns, "file")
 
 
-def export_history_csv(history: DataFrame, path: str, date_style: str, order: Sequence[Column | str]) -> DataFrame:
+def export_history_csv(history: DataFrame, path: str, date_style: str) -> DataFrame:
     """``export_in_order`` in the layout that analysts edit and ``parse_history`` reads. Prices come back as written."""
     blank, px = F.lit(None).cast("string"), plain_number(F.col("px"))
     bid, ask = (plain_number(F.col(name)).alias(name) for name in ("bid", "ask"))
@@ -151,4 +156,4 @@ def export_history_csv(history: DataFrame, path: str, date_style: str, order: Se
     prices = [px.alias("level1"), bid, ask, px.alias("level2"), px.alias("px")]
     origin = ["bias", "source_name", "bias_rank"]
     fields = ["message_id", "quote_date", *notes, "ticker", "sec_id", "run_date", *prices, *origin]
-    return export_in_order(history.orderBy(*order).select(fields), path, HISTORY_HEADER, date_style)
+    return export_in_order(history.select(fields), path, HISTORY_HEADER, date_style)

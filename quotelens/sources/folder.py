@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,13 +34,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def state(self) -> str:
-        """A digest of the names, sizes and change times of all files at this path, which must exist."""
+    def listing(self) -> list[tuple[str, int, int]]:
+        """The sorted (path, size, change time) of all visible files at this path, which must exist."""
         files, described = self._files.listFiles(self._location, True), []
         while files.hasNext():
             status = files.next()
-            described.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-        return hashlib.sha256(repr(sorted(described)).encode()).hexdigest()
+            if not status.getPath().getName().startswith(("_", ".")):
+                described.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return sorted(described)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in this folder."""

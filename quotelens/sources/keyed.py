@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,11 @@ class KeyedTable:
             changes = self.table.read(self.table.buckets_of(matching)).join(matching, matching.columns, "left_semi")
         return self._newest(changes).drop("_batch_id", "_deleted")
 
+    def seed(self, rows: DataFrame, **progress: Any) -> None:
+        """Make ``rows`` the whole table, for a stream that is about to start."""
+        stamped = rows.withColumns({"_deleted": F.lit(False), "_batch_id": F.lit(SEED_BATCH).cast("long")})
+        self.table.replace(stamped, batch_id=SEED_BATCH, **progress)
+
     def upsert(self, rows: DataFrame, batch_id: int, deleting: DataFrame | None = None) -> None:
         """In one step, delete the keys in ``deleting`` and then insert or update ``rows``."""
         changes = rows.withColumn("_deleted", F.lit(False))

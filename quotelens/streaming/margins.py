@@ -12,7 +12,7 @@ from quotelens.models.linear import fit_linear, linear_prediction
 from quotelens.settings import Settings
 from quotelens.sources.store import Store
 from quotelens.streaming.job import LiveJob
-from quotelens.streaming.sinks import append_once
+from quotelens.sources.keyed import append_once
 
 _MODEL_FILE = "margin_model.json"
 

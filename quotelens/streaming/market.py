@@ -12,7 +12,7 @@ from quotelens.operators.pricing import with_previous_mark
 from quotelens.plans.desk import Desk
 from quotelens.session import cached, materialize
 from quotelens.streaming.intake import MatchingJob
-from quotelens.streaming.sinks import KeyedTable, append_once
+from quotelens.sources.keyed import KeyedTable, append_once
 
 
 class DealerBook(MatchingJob):

@@ -1,15 +1,18 @@
 """Fixtures: one local Spark session that retries a failed task once, the shared input tables, and a store per test."""
 
+import itertools
 import os
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotelens import Desk, Store, build_session
 from quotelens.queries import STANDARD
-from tests.support import AS_IF_LARGE, spark_settings
-from tests.tables import attribute, odd_tables, security, write_tables
+from quotelens.streaming.feed import read_feed
+from tests.support import AS_IF_LARGE, spark_settings, stopped_before_publishing
+from tests.tables import arrow_table, attribute, odd_tables, security, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +68,23 @@ def make_desk(spark, tmp_path, data_root):
     return make
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Lands rows as one more batch and lets a job catch up. With ``stop_at`` its first attempt is cut off there."""
+    inbox, numbers = tmp_path / "inbox", itertools.count()
+    inbox.mkdir()
+
+    def land(job, rows, stop_at=None):
+        pq.write_table(arrow_table(job.source, rows), inbox / f"{next(numbers)}.parquet")
+        stream = read_feed(spark, str(inbox), job.source, files_per_batch=1)
+        if stop_at:
+            with stopped_before_publishing(stop_at, job.store.table(stop_at).version().number + 1):
+                job.catch_up(stream)
+        return job.catch_up(stream)
+
+    return land
+
+
 @pytest.fixture(scope="module")
 def one_alias_index_per_folder():
     """Most queries begin with the same alias search, so a module runs it once per set of tables."""

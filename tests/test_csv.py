@@ -3,17 +3,19 @@
 import csv
 import io
 import math
+import random
+import re
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from quotelens import Desk, run_actions
-from quotelens.plans.color_job import current_history
+from quotelens import Desk, History, run_actions
 from quotelens.plans.loading import import_history
 from quotelens.plans.sheet_job import run_sheet
 from quotelens.queries import color, sheets
 from quotelens.sources.csv_files import HISTORY_HEADER, as_history, export_csv, parse_history, read_lines, read_records
+from quotelens.sources.csv_records import split_records
 from tests.support import assert_matches_sql, spark_settings, values
 from tests.tables import day, desk_price, odd_tables, quote, stored_color, write_tables
 
@@ -79,10 +81,12 @@ def test_the_pricing_sheet_takes_the_newest_color_across_overlapping_files(spark
     assert values(desk.store.table("rejected_lines").read(), "file_name", "problem") == [("a.csv", "PRICE")]
 
 
-def test_a_quoted_line_break_stays_in_its_record_and_a_stray_quote_spoils_one_line(spark, tmp_path):
+@pytest.mark.parametrize("split", ["7", "1m"])
+def test_a_quoted_line_break_stays_in_its_record_and_a_stray_quote_spoils_one_line(spark, tmp_path, split):
     records = [line(comment='"two\r\nlines\n"'), line(comment='"unclosed'), line(), line(comment='"a, b"'), "", "short"]
     (tmp_path / "edited.csv").write_bytes("\r\n".join([HEADER, *records]).encode("utf-8-sig"))
-    parsed = parse_history(read_records(spark, str(tmp_path), "US")).orderBy("position")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        parsed = parse_history(read_records(spark, str(tmp_path), "US")).orderBy("position")
     assert [(row.comment_text, row.problem) for row in parsed.collect()] == [
         ("two\r\nlines\n", None),
         (None, "FIELDS"),
@@ -92,6 +96,21 @@ def test_a_quoted_line_break_stays_in_its_record_and_a_stray_quote_spoils_one_li
     ]
 
 
+def test_random_files_in_many_splits_give_the_records_of_one_pass(spark, tmp_path):
+    field, rng, expected = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)', random.Random(4), []
+    pieces = ["a", ",", ",", '"', '""', "\n", "\n", "\r\n", "\r", ',"', '",', '\n",a,"\n']
+    pieces.append('\na,"' + "b,\n" * 30 + '",c\n')
+    for number in range(3):
+        text = "".join(rng.choices(pieces, [12] * (len(pieces) - 1) + [1], k=700))
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        expected += filter(None, re.findall(rf"({field},{field},{field}|[^\r\n]*)(?:\r\n?|\n|\Z)", text))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        records = split_records(spark, str(tmp_path), fields=3)
+    found = values(records.where("line_text <> ''"), "position", "line_text")
+    assert [text for _, text in found] == expected and sum("\n" in text for text in expected) > 30
+    assert len({position[:2] for position, _ in found}) > 60
+
+
 def test_a_history_survives_export_an_edit_and_import(spark, make_desk, tmp_path):
     texts = {"comment_text": ' said "low",\r\nC:\\ € ', "ticker": "  ", "message_id": "24000000000000000001"}
     old = [stored_color(20, 1.25e-7, bid=-1e21, ask=12345678.9, **texts), stored_color(25, sec_id="B", bias_rank=None)]
@@ -103,17 +122,17 @@ def test_a_history_survives_export_an_edit_and_import(spark, make_desk, tmp_path
         (2, "B", "01/25/2024", 100, None),
         (3, "A", "01/20/2024", 1.25e-7, None),
     ]
-    stored = values(current_history(desk))
+    stored = values(History(desk).result())
     content = b"".join(file.read_bytes() for file in sorted(folder.glob("*.csv")))
     assert b",0.000000125,-1000000000000000000000.0,12345678.9," in content
 
     (tmp_path / "edited.csv").write_bytes(content.replace(b",01/30/2024,,,,", b',01/30/2024,,,"firm\nbid",') + b"junk")
     editing = Desk(desk.tables, replace(desk.settings, history_csv=str(tmp_path / "edited.csv")))
     assert values(run_sheet(editing), "comment_text", "new_bid_price") == [("firm\nbid", 99)]
-    assert values(current_history(desk))[1:] == stored[1:]
+    assert values(History(desk).result())[1:] == stored[1:]
     assert values(desk.store.table("rejected_lines").read()) == [("edited.csv", "junk", "FIELDS")]
     run_actions(editing, ["Color", "Data"], run_id="later")
-    assert values(current_history(desk).where("px = 99"), "comment_text") == [("firm\nbid",), (None,)]
+    assert values(History(desk).result().where("px = 99"), "comment_text") == [("firm\nbid",), (None,)]
 
 
 def test_a_history_gives_the_same_sheet_after_a_trip_through_csv(spark, data_root, tmp_path):

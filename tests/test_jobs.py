@@ -9,7 +9,8 @@ from pyspark import TaskContext
 from quotelens import Catalog, ColorRules, Desk, ModelRules, run_actions
 from quotelens.models.features import NoTrainingRowsError
 from quotelens.models.suggestions import PREDICTIONS
-from quotelens.plans.color_job import HISTORY, rebuild_history, run_color, run_intraday, trim_history
+from quotelens.plans.color_job import rebuild_history, run_color, run_intraday, trim_history
+from quotelens.plans.history import HISTORY
 from quotelens.plans.loading import land_quotes
 from quotelens.plans.sheet_job import SHEET, backfill_archive, run_sheet
 from quotelens.plans.suggest_job import SUGGESTIONS, run_suggest
@@ -171,6 +172,11 @@ def test_solved_margins_train_the_models_where_analysts_typed_none(small_desk):
     assert values(suggestions, "new_dm", "dm_tree")[0] == pytest.approx((250, 250))
 
 
+def test_the_score_action_uses_what_the_fit_action_saved_earlier(small_desk):
+    run_actions(small_desk([(30, 300.0)]), ["Color", "Data", "Fit"])
+    assert values(run_actions(small_desk([(30, 400.0)]), ["Score"]), "new_dm", "dm_forest") == [(400, 300)] * 2
+
+
 def test_suggestions_become_prices_at_the_day_s_index_level_and_are_delivered_in_order(spark, make_desk, tmp_path):
     usual = {"sec_id": "A", "market_date": day(30), "wal": 0.5, "floater_margin": 2.0}
     trains = {"quote_date": day(30), "bias": "BID", "new_dm": 300.0, "market_value_oc": 110.0, "manager_tier": "Tier 1"}

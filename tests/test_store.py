@@ -9,7 +9,7 @@ from quotelens import Catalog
 from quotelens.operators.quotes import lookback
 from quotelens.session import materialize
 from quotelens.sources.catalog import MissingColumnError
-from quotelens.streaming.sinks import KeyedTable, append_once
+from quotelens.sources.keyed import KeyedTable, append_once
 from tests.support import plan_of, spark_settings, stopped_before_publishing, values
 from tests.tables import NAN, arrow_table, at, day, frame, quote, security
 
