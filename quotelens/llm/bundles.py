@@ -2,7 +2,8 @@
 
 Substring deduplication reads the texts several times, each time together with findings about them. With bundles, any
 piece of text has the short address (bundle, start, end) in its bundle's joined texts, whatever the ids are like. The
-findings about one bundle are bounded by its size, and texts cross the network already compressed.
+findings about one bundle are bounded by its size. Bundles are stored in buckets, so texts are shuffled once, already
+compressed, and from then on only the findings move.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from quotelens.llm import arrays
 from quotelens.llm.columns import LONG_VALUES, id_order, unpacked
-from quotelens.session import materialize
+from quotelens.session import materialize_in_buckets
 
 _CUT_FIELDS = "kept_bytes binary, removed array<struct<start: bigint, end: bigint>>, has_text boolean"
 
@@ -108,10 +109,20 @@ class Bundles:
         rows = documents.select(others, F.col("text").cast("binary").alias("text"), id_order().alias("place"))
         bundled = rows.mapInArrow(partial(_bundle_up, bundle_bytes=bundle_bytes), "text_bytes bigint, content binary")
         numbered = bundled.withColumn("bundle", F.monotonically_increasing_id())
-        self.table = materialize(numbered, {**LONG_VALUES, "compression": "none"})
+        self.table = materialize_in_buckets(numbered, "bundle", {**LONG_VALUES, "compression": "none"})
         self.text_bytes = self.table.agg(F.sum("text_bytes")).first()[0] or 0
         self._row_field = rows.schema["row"]
 
+    def each(self, step: Callable[[Bundle], pa.Table], schema: str) -> DataFrame:
+        """Run ``step`` on every bundle."""
+
+        def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for bundle in map(Bundle, batch["bundle"], batch["content"]):
+                    yield from step(bundle).to_batches()
+
+        return self.table.mapInArrow(opened, schema)
+
     def meet(
         self, findings: DataFrame, step: Callable[[Bundle, pa.Table], pa.Table], schema: T.StructType | str
     ) -> DataFrame:

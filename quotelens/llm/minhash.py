@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -49,14 +49,17 @@ class Likeness:
     recall: float = 0.995
     max_hashes: int = 70
 
-    @property
-    def intact_words(self) -> int:
-        """A length of verbatim run that alike texts still share when edits divide them, if no shingle repeats.
+    def shingles(self, words: Sequence[bytes]) -> Iterator[tuple[bytes, ...]]:
+        """Every run of ``shingle_words`` words, in order."""
+        return zip(*(words[step:] for step in range(self.shingle_words)))
 
-        An edit costs each text ``shingle_words - 1`` shingles or more, which the runs beside it must make up for.
-        """
-        lost = self.shingle_words - 1
-        return lost + max(int(lost * self.threshold / (1 - self.threshold)), 1)
+    def _reached(self, shared: int, one: int, other: int) -> bool:
+        return shared / (one + other - shared) >= self.threshold
+
+    def alike(self, one: Sequence[bytes], other: Sequence[bytes]) -> bool:
+        """Whether two sequences of lower-cased words are, by their exact similarity."""
+        ours, theirs = set(self.shingles(one)), set(self.shingles(other))
+        return self._reached(len(ours & theirs), len(ours), len(theirs))
 
     def bands(self, words: np.ndarray, firsts: np.ndarray, beyonds: np.ndarray) -> np.ndarray:
         """A row of band hashes for each range of hashed words. The ranges may overlap."""
@@ -74,34 +77,42 @@ class Likeness:
 
     def spanning_links(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
         """Enough pairs of alike texts to connect all that are connected, by exact similarity."""
-        split = (text.lower().split() for text in texts)
-        shingles = [set(zip(*(words[step:] for step in range(self.shingle_words)))) for words in split]
-        members, size = (shingles, len) if len(texts) <= _FEW_TEXTS else (_shared_bits(shingles), int.bit_count)
-        clusters: list[list[int]] = []
-        for new in range(len(texts)):
-            joined, apart = [], []
-            for cluster in clusters:
-                for old in cluster:
-                    shared = size(members[old] & members[new])
-                    if shared / (len(shingles[old]) + len(shingles[new]) - shared) >= self.threshold:
-                        yield old, new
-                        joined += cluster
-                        break
-                else:
-                    apart.append(cluster)
-            clusters = [[*joined, new], *apart]
-
-
-def _shared_bits(sets: Sequence[set]) -> list[int]:
-    """Each set as a bit mask over the members that more than one set has."""
+        shingles = [set(self.shingles(text.lower().split())) for text in texts]
+        if len(texts) <= _FEW_TEXTS:
+            members, size, rivals = shingles, len, [(1 << new) - 1 for new in range(len(texts))]
+        else:
+            (members, rivals), size = _indexed(shingles, self.threshold), int.bit_count
+        clusters, leaders = [1 << text for text in range(len(texts))], list(range(len(texts)))
+        for new, waiting in enumerate(rivals):
+            while waiting:
+                old = waiting.bit_length() - 1
+                waiting ^= 1 << old
+                if self._reached(size(members[old] & members[new]), len(shingles[old]), len(shingles[new])):
+                    yield old, new
+                    while leaders[old] != old:
+                        old = leaders[old]
+                    leaders[old], clusters[new] = new, clusters[new] | clusters[old]
+                    waiting &= ~clusters[old]
+
+
+def _indexed(sets: Sequence[set], threshold: float) -> tuple[list[int], list[int]]:
+    """Per set, a bit mask of its members that others have too, and one of the earlier sets that it might be like.
+
+    Alike sets must meet among the rarest few members of each (Chaudhuri, Ganti and Kaushik, 2006), so texts that have
+    only their boilerplate in common are never compared.
+    """
     counts = Counter(itertools.chain.from_iterable(sets))
-    bit_of = dict(zip((member for member, count in counts.items() if count > 1), itertools.count(1)))
-    masks = []
-    for members in sets:
-        bits = np.zeros(len(bit_of) + 1, dtype=bool)
-        bits[list(map(bit_of.get, members, itertools.repeat(0)))] = True
+    bit_of = dict(zip(sorted((member for member in counts if counts[member] > 1), key=counts.get), itertools.count(1)))
+    masks, rivals, holders = [], [], defaultdict(int)
+    for number, members in enumerate(sets):
+        places, bits = np.sort(list(map(bit_of.get, members, itertools.repeat(0)))), np.zeros(len(bit_of) + 1, bool)
+        bits[places] = True
         masks.append(int.from_bytes(np.packbits(bits[1:]).tobytes(), "little"))
-    return masks
+        rivals.append(0)
+        for rare in filter(None, places[: len(places) - math.floor(threshold * len(places)) + 1].tolist()):
+            rivals[-1] |= holders[rare]
+            holders[rare] |= 1 << number
+    return masks, rivals
 
 
 def _verify(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,8 @@
 """Removal of repeated and nearly repeated paragraphs by MinHash banding.
 
-A *paragraph* is a line. Since a passage that is pasted into the middle of a line, or spread over short ones, resembles
-no line, a stretch of words that is also found in another document is a paragraph as well, wherever it starts and ends.
-So are such stretches *bridged* over the edits between them. Equal paragraphs are merged first. The others are joined on
-their MinHash bands, verified exactly and clustered, and each cluster keeps its first.
-
-Where excerpts nest or overlap, their stretches differ from copy to copy. So every shared run of the least length is also
-compared on its own, for equality, and stays only where it comes first.
+A *paragraph* is a line. Equal ones are merged first. The others are joined on their MinHash bands, verified exactly and
+clustered, and each cluster keeps its first. A passage that is pasted into the middle of a line, or spread over short
+ones, resembles no line; ``passages`` finds those from the bands of sliding windows.
 """
 
 from __future__ import annotations
@@ -21,82 +17,21 @@ from pyspark.sql import functions as F
 
 from quotelens.llm import arrays
 from quotelens.llm.bundles import Bundle, Bundles
-from quotelens.llm.census import Marks, take_census
 from quotelens.llm.minhash import Likeness, cluster
-from quotelens.llm.repeats import Windows, later_copies
+from quotelens.llm.passages import PassageSearch, Wording
 from quotelens.operators.joins import salted_join
 from quotelens.session import materialize
 
-_BYTES_PER_WORD = 6
 _PARAGRAPH_SCHEMA = (
-    "bundle bigint, start bigint, end bigint, place bigint, text_hash bigint, digest binary, bands array<bigint>, "
-    "edges bigint, bridged boolean, shared boolean"
+    "bundle bigint, start bigint, end bigint, place bigint, text_hash bigint, digest binary, bands array<bigint>"
 )
 
 
-def _word_hashes(words: arrays.Words) -> np.ndarray:
-    lowered = map(bytes.lower, words.vocabulary.to_numpy(zero_copy_only=False))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64)[words.ids]
-
-
-class _Wording:
-    """A bundle's words with their hashes, and a mark for every *seed*: a run short enough to survive between edits."""
-
-    def __init__(self, bundle: Bundle, min_words: int, likeness: Likeness) -> None:
-        self.words, self._min_words, self._threshold = arrays.Words(bundle.texts), min_words, likeness.threshold
-        self._seed = min(min_words, max(likeness.intact_words, 2))
-        self.hashes = _word_hashes(self.words)
-        self._rows = arrays.item_of(self.words.offsets)
-        self._marked = np.flatnonzero(np.arange(len(self._rows)) + self._seed <= self.words.offsets[self._rows + 1])
-        self._seeds = arrays.rolling(self.hashes, self._seed, arrays.chain_hashes)
-        self.marks = Marks(self._seeds[self._marked], self._rows[self._marked], np.zeros(len(self._marked), np.uint8))
-
-    def _shared_stretches(self, answers: pa.Table) -> np.ndarray:
-        """The longest word ranges in which every seed is in another row too."""
-        shared = np.zeros(len(self.hashes), np.int8)
-        shared[self._marked] = self.marks.read(answers)[0] > 0
-        return np.flatnonzero(np.diff(shared, prepend=0, append=0)).reshape(-1, 2) + [0, self._seed - 1]
-
-    def _bridged(self, stretches: np.ndarray) -> np.ndarray:
-        """The stretches of each row, joined over the gaps that edits could leave in a text without making it unlike.
-
-        A gap is weighed against both its neighbours, and also against the shorter one alone, since the wider bridges
-        may take in an unrelated stretch.
-        """
-        firsts, beyonds = stretches.T
-        sizes, gaps, joined = beyonds - firsts, firsts[1:] - beyonds[:-1], []
-        for beside in (sizes[:-1] + sizes[1:], np.minimum(sizes[:-1], sizes[1:])):
-            opens = np.ones(len(firsts) + 1, dtype=bool)
-            opens[1:-1] = (beside < self._threshold * (beside + gaps)) | (np.diff(self._rows[firsts]) > 0)
-            joined.append(np.stack([firsts[opens[:-1]], beyonds[opens[1:]]], axis=1))
-        return np.concatenate(joined)
-
-    def paragraphs(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The word ranges of all paragraphs, which owe their boundaries to a bridge, and which are shared stretches."""
-        lines, stretches = self.words.line_offsets(), self._shared_stretches(answers)
-        plain = np.concatenate([stretches, np.stack([lines[:-1], lines[1:]], axis=1)])
-        found, origin = np.unique(np.concatenate([plain, self._bridged(stretches)]), axis=0, return_index=True)
-        long = found[:, 1] - found[:, 0] >= self._min_words
-        return *found[long].T, origin[long] >= len(plain), origin[long] < len(stretches)
-
-    def edges(self, firsts: np.ndarray, beyonds: np.ndarray) -> np.ndarray:
-        """A hash of the first and the last seed of each word range."""
-        return arrays.chain_hashes(self._seeds[firsts], self._seeds[beyonds - self._seed]).view(np.int64)
-
-
-def _shared_windows(bundle: Bundle, stretches: pa.Table, min_words: int) -> Windows:
-    """The runs of ``min_words`` inside shared stretches, among which are all that other rows have too."""
-    starts, ends = (np.sort(stretches[side].to_numpy()) for side in ("start", "end"))
-    words = arrays.Words(pa.array(bundle.excerpts(starts, ends), pa.large_binary()))
-    counts, hashes = np.diff(words.offsets) - min_words + 1, _word_hashes(words)
-    firsts, shifts = arrays.ranges(words.offsets[:-1], counts), np.repeat(starts - words.text_offsets[:-1], counts)
-    keys = (arrays.rolling(half, min_words, arrays.chain_hashes)[firsts] for half in (hashes, arrays.scramble(~hashes)))
-    return Windows(*keys, words.starts[firsts] + shifts, words.ends[firsts + min_words - 1] + shifts)
-
-
-def _describe_paragraphs(bundle: Bundle, answers: pa.Table, min_words: int, likeness: Likeness) -> pa.Table:
-    wording = _Wording(bundle, min_words, likeness)
-    firsts, beyonds, bridged, shared = wording.paragraphs(answers)
+def _describe_paragraphs(bundle: Bundle, min_words: int, likeness: Likeness) -> pa.Table:
+    wording = Wording(bundle)
+    lines = wording.words.line_offsets()
+    long = np.diff(lines) >= min_words
+    firsts, beyonds = lines[:-1][long], lines[1:][long]
     starts, ends = wording.words.starts[firsts], wording.words.ends[beyonds - 1]
     digests = [xxhash.xxh3_128_digest(text.lower()) for text in bundle.excerpts(starts, ends)]
     bands = likeness.bands(wording.hashes, firsts, beyonds)
@@ -106,13 +41,29 @@ def _describe_paragraphs(bundle: Bundle, answers: pa.Table, min_words: int, like
             "text_hash": bundle.text_hashes()[bundle.rows_at(starts)],
             "digest": pa.array(digests, pa.binary()),
             "bands": arrays.list_array(bands.ravel(), np.arange(len(bands) + 1) * bands.shape[1]),
-            "edges": wording.edges(firsts, beyonds),
-            "bridged": bridged,
-            "shared": shared,
         }
     )
 
 
+def _later_paragraphs(bundles: Bundles, min_words: int, likeness: Likeness, slice_rows: int) -> DataFrame:
+    """The (bundle, start, end) of all paragraphs but the first of each cluster."""
+    describe = partial(_describe_paragraphs, min_words=min_words, likeness=likeness)
+    paragraphs = materialize(bundles.each(describe, _PARAGRAPH_SCHEMA))
+    first = F.min(F.struct("place", "text_hash", "bundle", "start", "end")).alias("first")
+    distinct = paragraphs.groupBy("digest").agg(first, F.first("bands").alias("bands"), F.count("*").alias("copies"))
+    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    labels = cluster(bundles, distinct.select("node", "first.*", "bands"), likeness, slice_rows)
+    repeated = materialize(
+        distinct.join(labels, "node", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .selectExpr("digest", "first", "coalesce(component, node) AS component")
+    )
+    keepers = repeated.groupBy("component").agg(F.min("first").alias("kept"))
+    keepers = salted_join(repeated, keepers, ["component"], "inner", spread_by="digest").select("digest", "kept")
+    judged = salted_join(paragraphs, keepers, ["digest"], "inner", spread_by="start")
+    return judged.where("bundle <> kept.bundle OR start <> kept.start").select("bundle", "start", "end")
+
+
 def _passages(bundle: Bundle, repeats: pa.Table) -> pa.Table:
     """The byte ranges of the passages that overlapping and adjacent repeats make up.
 
@@ -143,38 +94,15 @@ def remove_repeated_paragraphs(
     """Cut out every paragraph of at least ``min_words`` that is linked, by likeness, to an earlier one.
 
     Returns every row with its ``text`` cut, the ``removed`` byte spans and the ``kept_bytes``. A cluster keeps the
-    paragraph with the smallest doc_id and position, and any that overlap it; a later repeat in the same document goes.
-    A null id comes last. Rows that share an id follow each other by a hash of their texts, so of repeated rows exactly
-    one keeps its paragraphs. Null, empty and short texts pass unchanged. The keyword parameters change no result.
+    paragraph with the smallest doc_id and position; a later repeat in the same document goes. A null id comes last.
+    Rows that share an id follow each other by a hash of their texts, so of repeated rows exactly one keeps its
+    paragraphs. Null, empty and short texts pass unchanged. The keyword parameters change no result.
 
-    Any ``min_words`` in a row that an earlier document has too are cut, whatever paragraphs they lie in. A bridged
-    paragraph goes only for an earlier one that begins and ends with the same seeds, so that text between two unrelated
-    copies is not taken for an edit.
+    A passage of ``min_words`` that equals or is like one in an earlier row goes too, wherever it starts and ends. So no
+    run of that many words is left in two rows.
     """
     if min_words < max(likeness.shingle_words, 2):
         raise ValueError("a paragraph needs at least two words, and enough for one shingle")
     bundles = Bundles(documents, bundle_bytes)
-    answers = take_census(bundles, lambda bundle: _Wording(bundle, min_words, likeness).marks, _BYTES_PER_WORD)
-    describe = partial(_describe_paragraphs, min_words=min_words, likeness=likeness)
-    paragraphs = materialize(bundles.meet(answers, describe, _PARAGRAPH_SCHEMA))
-    stretches = paragraphs.where("shared").select("bundle", "start", "end")
-    copied = later_copies(bundles, stretches, partial(_shared_windows, min_words=min_words))
-
-    first = F.min(F.struct("place", "text_hash", "bundle", "start", "end")).alias("first")
-    common = (F.first(name).alias(name) for name in ("bands", "edges"))
-    distinct = paragraphs.groupBy("digest").agg(first, *common, F.count("*").alias("copies"))
-    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    labels = cluster(bundles, distinct.select("node", "first.*", "bands"), likeness, slice_rows)
-    repeated = materialize(
-        distinct.join(labels, "node", "left")
-        .where("copies > 1 OR component IS NOT NULL")
-        .selectExpr("digest", "first", "edges", "coalesce(component, node) AS component")
-    )
-
-    rivals = repeated.withColumn("bridged", F.explode(F.lit([False, True])))
-    rivals, contest = rivals.withColumn("edges", F.expr("if(bridged, edges, 0)")), ["component", "bridged", "edges"]
-    keepers = rivals.groupBy(*contest).agg(F.min("first").alias("kept"))
-    keepers = salted_join(rivals, keepers, contest, "inner", spread_by="digest").select("digest", "bridged", "kept")
-    judged = salted_join(paragraphs, keepers, ["digest", "bridged"], "inner", spread_by="start")
-    alike = judged.where("NOT (bundle = kept.bundle AND start < kept.end AND kept.start < end)")
-    return bundles.without(alike.select(*copied.columns).union(copied), _passages)
+    copied = PassageSearch(min_words, likeness).later_copies(bundles)
+    return bundles.without(copied.union(_later_paragraphs(bundles, min_words, likeness, slice_rows)), _passages)

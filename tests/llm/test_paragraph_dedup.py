@@ -1,14 +1,18 @@
 """Band recall, planted passages, and the clustering against comparing every pair."""
 
+import itertools
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from quotelens.llm.bundles import Bundles
 from quotelens.llm.minhash import Likeness, tune_bands
 from quotelens.llm.paragraph_dedup import remove_repeated_paragraphs
+from quotelens.llm.queries import repeated_paragraphs
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, with_clashing_columns
+from tests.support import plan_of
 
 
 def jaccard(one, other):
@@ -16,6 +20,23 @@ def jaccard(one, other):
     return len(one & other) / len(one | other)
 
 
+def plain_passages(texts):
+    """Per text, the places of its words in any passage that is like the one on the same diagonal of an earlier text.
+
+    A passage has 50 words or more, and its first two and last two are those of the other.
+    """
+    split, found = [text.split() for text in texts], [set() for _ in texts]
+    for (_, other), (later, own) in itertools.combinations(enumerate(split), 2):
+        places = {pair: at for at, pair in enumerate(itertools.pairwise(other))}
+        agreeing = [(at, places[pair] - at) for at, pair in enumerate(itertools.pairwise(own)) if pair in places]
+        for (first, shift), (last, end_shift) in itertools.product(agreeing, reversed(agreeing)):
+            span = range(first, last + 2)
+            if shift == end_shift and len(span) >= 50 and not found[later].issuperset(span):
+                if jaccard(" ".join(own[first : last + 2]), " ".join(other[first + shift : last + 2 + shift])) >= 0.8:
+                    found[later].update(span)
+    return found
+
+
 def texts_of(cut):
     return Counter(map(tuple, cut.select("doc_id", "text").collect()))
 
@@ -38,8 +59,8 @@ def test_bands_reach_their_recall_at_the_threshold_and_part_unlike_pairs():
 def test_planted_passages_go_and_everything_else_stays(spark):
     pasted, line, short, nested = prose(20, 51), prose(21, 94), prose(22, 49), prose(23, 60)
     host = f"{prose(24, 200)} {nested} {prose(25, 200)}"
-    alike, unlike = edited(line, 30, 60), edited(line, 0, 45, 80)
-    assert jaccard(line, alike) == 0.8 > jaccard(line, unlike) > 0.78
+    alike, unlike = edited(line, 30, 60), edited(line, 24, 46, 70)
+    assert jaccard(line, alike) == 0.8 and not plain_passages([line, unlike])[1]
     stays = [
         (20, f"{prose(30, 90)} {pasted} {prose(31, 90)}\n{short}"),
         (21, f"title\n{line}"),
@@ -119,11 +140,12 @@ def test_overlapping_cuts_leave_their_neighbours_apart(spark):
     assert texts_of(remove_repeated_paragraphs(documents(spark, rows))) == Counter([rows[0], (2, "three\nfour")])
 
 
-def test_edited_passages_go_from_short_lines_and_from_inside_long_ones(spark):
-    def wrapped(text, width):
-        words = text.split()
-        return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+def wrapped(text, width):
+    words = text.split()
+    return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
 
+
+def test_edited_passages_go_from_short_lines_and_from_inside_long_ones(spark):
     # Per passage its length, the words in each of its lines, what parts it from its host, and the made-up edits.
     cases = [(90, 45, "\n", [22]), (90, 45, "\n", [45]), (90, 90, " ", [45]), (50, 3, "\n", [25])]
     cases += [(140, 10, " ", [46, 93]), (140, 140, " ", range(24, 33))]
@@ -143,3 +165,53 @@ def test_words_between_unrelated_copies_are_not_taken_for_an_edit(spark):
     stays = [(1, long), (2, short)]
     cut = remove_repeated_paragraphs(documents(spark, [*stays, (3, f"{long}\nmy own words\n{short}")]))
     assert texts_of(cut) == Counter([*stays, (3, f"my own words\n{short}")])
+
+
+def test_nine_in_ten_edited_copies_go_whole_in_every_layout_whatever_else_is_copied(spark):
+    # Per layout, the words in a line, what parts the passage from its host, and whether the original is there twice.
+    layouts, rows, clean = [(999, "\n", False), (999, " ", False), (12, "\n\n", False), (999, " ", True)], [], {}
+    for (layout, (width, space, twice)), number in itertools.product(enumerate(layouts), range(100)):
+        rng, id_ = random.Random(number), 10_000 * layout + 10 * number
+        passage = prose(id_, size := rng.randint(60, 120))
+        for own, text in ((id_ + 1, passage), (id_ + 2, edited(passage, rng.randrange(size)))):
+            head, tail = f"{prose(own, 70)} a{own} b{own}", f"c{own} d{own} {prose(own + 2, 70)}"
+            rows.append((own, space.join([head, wrapped(text, width), tail])))
+        clean[own] = f"{head} {tail}".split()
+        rows += [(id_ + 3, rows[-2][1])] * twice
+    left = dict(texts_of(remove_repeated_paragraphs(documents(spark, rows))).elements())
+    exact = [divmod(id_, 10_000) for id_ in clean if left[id_].split() == clean[id_]]
+    whole = [{number for own, number in exact if own == layout} for layout in range(len(layouts))]
+    assert min(map(len, whole)) >= 90 and whole[3] == whole[1]
+    assert all(left[id_] == text for id_, text in rows if id_ % 10 == 1)
+    assert all(len(left[id_].split()) <= len(words) + 2 for id_, words in clean.items())
+
+
+def test_the_query_equals_comparing_all_pairs_of_passages(spark, tmp_path):
+    rng, texts = random.Random(6), []
+    sources = [[f"s{source}w{at}" for at in range(160)] for source in range(4)]
+    # Of the last source only scraps come first, which hold every window but are too short to count.
+    held = [*sources[:3], *(sources[3][at : at + 45] for at in range(0, 120, 15)), sources[3], sources[3][20:100]]
+    for _ in range(24):
+        start, size = rng.randrange(60), rng.choice([45, 49, 50, 51, 60, 80, 100])
+        held.append(edited(" ".join(rng.choice(sources[:3])[start : start + size]), rng.randrange(size)).split())
+    for id_, words in enumerate(held):
+        own = [f"d{id_}w{at}" for at in range(120)]
+        texts.append(" ".join(own[:60] + [f"{word}d{id_}" if "edit" in word else word for word in words] + own[60:]))
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    gone = plain_passages(texts)
+    kept = (" ".join(word for at, word in enumerate(text.split()) if at not in own) for text, own in zip(texts, gone))
+    assert texts_of(repeated_paragraphs(spark, str(tmp_path))) == Counter(enumerate(kept))
+    assert 12 < sum(map(bool, gone)) < 24
+
+
+def test_texts_with_only_their_boilerplate_in_common_are_not_compared(monkeypatch):
+    compared, reached = [], Likeness._reached
+    monkeypatch.setattr(Likeness, "_reached", lambda *given: compared.append(given) or reached(*given))
+    texts = [f"{prose(1, 60)} {prose(number, 30)}".encode() for number in (*range(2, 300), 7)]
+    assert list(Likeness().spanning_links(texts)) == [(5, 298)] and len(compared) == 1
+
+
+def test_findings_go_to_the_texts_without_a_shuffle_of_those(spark):
+    spans = spark.createDataFrame([(0, 0, 2)], "bundle bigint, start bigint, end bigint")
+    excerpts = Bundles(documents(spark, [(1, "one")], partitions=1)).with_excerpts(spans)
+    assert plan_of(excerpts).count(") Exchange") == 1 and excerpts.first().excerpt == b"on"
