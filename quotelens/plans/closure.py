@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.operators import aliases
 from quotelens.session import materialize
-from quotelens.sources.store import Store
+from quotelens.sources.store import Store, Table
 
 CLOSURE = "identifier_closure"
 
@@ -37,6 +39,25 @@ def _digest(inputs: DataFrame) -> str:
     return str(tuple(inputs.agg(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(salt), text)) for salt in (0, 1))).first()))
 
 
+def _closure(table: Table) -> DataFrame:
+    return table.read().where("kind = 'ALIAS'").drop("kind")
+
+
+def _update(table: Table, inputs: DataFrame, digest: str) -> None:
+    stored = table.read()
+    before = stored.where("kind <> 'ALIAS'").withColumn("sign", F.lit(-1))
+    signs = inputs.withColumn("sign", F.lit(1)).union(before).groupBy(_COLUMNS).agg(F.sum("sign").alias("sign"))
+    changed = materialize(signs.where("sign <> 0"))
+    roots = changed.where("kind = 'ROOT'")
+    restarts = materialize(aliases.restart_depths(stored.where("kind <> 'EDGE'"), _mappings(changed), roots))
+
+    buckets = table.buckets_of(changed.select("sec_id").union(restarts.select("sec_id")))
+    nearby = table.read(buckets).exceptAll(changed.where("sign < 0").drop("sign"))
+    nearby = materialize(nearby.union(changed.where("sign > 0").drop("sign")))
+    closure = aliases.resume_closure(nearby.where("kind <> 'EDGE'").drop("kind"), restarts, _mappings(inputs))
+    table.replace_partitions(nearby.where("kind <> 'ALIAS'").union(_as_aliases(closure)), buckets, inputs=digest)
+
+
 class StoredClosure:
     """The closure, together with the roots and mappings that it was found from, in one table that changes all at once.
 
@@ -50,7 +71,7 @@ class StoredClosure:
 
     def read(self) -> DataFrame:
         """(sec_id, alias_id, alias_type, hops) as they are stored now. Later updates do not change the frame."""
-        return self._table.read().where("kind = 'ALIAS'").drop("kind")
+        return _closure(self._table)
 
     def refresh(self, universe: DataFrame, mappings: DataFrame) -> DataFrame:
         """The closure of whole tables. If they are as last time, that costs one checksum and no search."""
@@ -63,24 +84,12 @@ class StoredClosure:
 
     def _follow(self, inputs: DataFrame) -> DataFrame:
         digest = _digest(inputs)
-        if not self._table.exists():
-            closure = aliases.identifier_closure(inputs.where("kind = 'ROOT'"), _mappings(inputs))
-            self._table.replace(inputs.union(_as_aliases(closure)), inputs=digest)
-        elif self._table.version().progress["inputs"] != digest:
-            self._update(materialize(inputs), digest)
-        return self.read()
-
-    def _update(self, inputs: DataFrame, digest: str) -> None:
-        stored = self._table.read()
-        before = stored.where("kind <> 'ALIAS'").withColumn("sign", F.lit(-1))
-        signs = inputs.withColumn("sign", F.lit(1)).union(before).groupBy(_COLUMNS).agg(F.sum("sign").alias("sign"))
-        changed = materialize(signs.where("sign <> 0"))
-        roots = changed.where("kind = 'ROOT'")
-        restarts = materialize(aliases.restart_depths(stored.where("kind <> 'EDGE'"), _mappings(changed), roots))
-
-        buckets = self._table.buckets_of(changed.select("sec_id").union(restarts.select("sec_id")))
-        nearby = self._table.read(buckets).exceptAll(changed.where("sign < 0").drop("sign"))
-        nearby = materialize(nearby.union(changed.where("sign > 0").drop("sign")))
-        closure = aliases.resume_closure(nearby.where("kind <> 'EDGE'").drop("kind"), restarts, _mappings(inputs))
-        rows = nearby.where("kind <> 'ALIAS'").union(_as_aliases(closure))
-        self._table.replace_partitions(rows, buckets, inputs=digest)
+        while (table := self._table.pinned()).version().progress.get("inputs") != digest:
+            # Any job may get here, so one that another beats to publishing goes on from the other's version.
+            with suppress(FileExistsError):
+                if table.exists():
+                    _update(table, materialize(inputs), digest)
+                else:
+                    closure = aliases.identifier_closure(inputs.where("kind = 'ROOT'"), _mappings(inputs))
+                    table.replace(inputs.union(_as_aliases(closure)), inputs=digest)
+        return _closure(table)

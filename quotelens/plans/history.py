@@ -126,12 +126,16 @@ class History:
         """Take in the files and close an open live run as it stands, and return the version to build on."""
         self.take_in(missing_ok=True)
         if self.live_run:
-            self.replace(self._with_live_color())
+            self.replace(self._with_live_color(), self.version)
         return self.version
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Store a whole new history. That ends a live job's hold on it, and merges the edits that waited for this."""
-        self._table.replace(rows, **(self._lasting_notes() | notes))
+    def replace(self, rows: DataFrame, before: int | None, **notes: Any) -> None:
+        """Store a whole new history, made from the version ``before``, and merge the edits that came in since that one.
+
+        This ends a live job's hold on the table.
+        """
+        merged = self._table.pinned(before).version().progress.get("edits_through", 0)
+        self._table.replace(rows, **({"runs": self.runs, "edits_through": merged} | notes))
         self._store_edits()
 
     def export(self, path: str, date_style: str, order: Sequence[Column | str] = ()) -> DataFrame:

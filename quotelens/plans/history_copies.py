@@ -38,11 +38,12 @@ class Files:
     path: str
     stamp: str
     state: str
+    names: tuple[str, ...]
 
 
 @dataclass(frozen=True)
-class Copy(Files):
-    """Files as they were when they were written or read.
+class Copy:
+    """``Files`` as they were when they were written or read.
 
     Attributes:
         origin: The number of the export, or of the first outside files, that they descend from.
@@ -50,6 +51,9 @@ class Copy(Files):
         edited: Whether they changed anything.
     """
 
+    path: str
+    stamp: str
+    state: str
     number: int
     origin: int
     matches: int | None
@@ -121,7 +125,7 @@ class CopyLog:
         # A part of an export that was not handed back says nothing about its records.
         absent = known.limit(0)
         if files.stamp:
-            held = F.col("place.file").isin([name for (name,) in records.select("place.file").distinct().collect()])
+            held = F.col("place.file").isin(*files.names)
             known, absent = known.where(held), known.where(~held)
         found = materialize(edits.find_edits(known, records, f"edit {len(self.copies()) + 1}"))
         # Nor do files of uncertain age say anything about a run of which they have no trace.
@@ -160,8 +164,12 @@ class CopyLog:
         """The files at a path by export, newest first. Those of no known export count with the newest."""
         listed = {entry: found[1] if (found := re.search(_STAMP, entry[0])) else "" for entry in folder.listing()}
         present = [stamp for stamp in dict.fromkeys(reversed(stamps)) if stamp in listed.values()] or [""]
-        groups = {stamp: [style] for stamp in present}
+        groups = {stamp: [] for stamp in present if listed}
         for entry, stamp in listed.items():
             groups[stamp if stamp in groups else present[0]].append(entry)
-        states = {stamp: hashlib.sha256(repr(group).encode()).hexdigest() for stamp, group in groups.items() if listed}
-        return [Files(folder.url(), stamp, state) for stamp, state in states.items()]
+
+        def described(stamp: str, entries: list[tuple[str, int, int]]) -> Files:
+            state = hashlib.sha256(repr((style, entries)).encode()).hexdigest()
+            return Files(folder.url(), stamp, state, tuple(path.rpartition("/")[2] for path, _, _ in entries))
+
+        return [described(*group) for group in groups.items()]

@@ -79,9 +79,18 @@ class Table:
         self.folder = folder
         self.day_column = day_column
         self.bucket_key = bucket_key
+        self._pinned: Version | None = None
+
+    def pinned(self, number: int | None = None) -> Table:
+        """The table as it is now, or was in a version. Reads ignore later ones, and a write fails if there is one."""
+        table = Table(self.folder, self.day_column, self.bucket_key)
+        table._pinned = self.version() if number is None else self._load(number)
+        return table
 
     def version(self) -> Version:
         """The latest published version. Numbers have no gaps, so a few probes find it among any number of them."""
+        if self._pinned:
+            return self._pinned
         versions = self.folder / "versions"
         number, stride = 0, 1
         while stride:
@@ -103,8 +112,7 @@ class Table:
 
     def read_version(self, number: int) -> DataFrame:
         """The rows as they were in an earlier version."""
-        version = self._load(number)
-        return self._scan(version, version.parts)
+        return self.pinned(number).read()
 
     def buckets_of(self, rows: DataFrame) -> set[Partition]:
         """The buckets in which the keys of ``rows`` lie."""

@@ -102,3 +102,13 @@ def test_a_small_step_leaves_few_files_even_if_spark_does_not_merge_its_partitio
         stored = materialize(spark.range(2000).groupBy(F.expr("id % 1000 AS key")).count())
     assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
     assert values(stored) == [(key, 2) for key in range(1000)]
+
+
+def test_a_pinned_table_neither_sees_nor_overwrites_a_later_version(spark, store):
+    table = store.table("numbers")
+    table.replace(spark.range(1))
+    pinned = table.pinned()
+    table.replace(spark.range(2))
+    with pytest.raises(FileExistsError):
+        pinned.replace(spark.range(3))
+    assert (pinned.read().count(), table.read().count()) == (1, 2)
