@@ -48,18 +48,24 @@ class Desk:
         """Where the jobs keep their output tables."""
         return Store(self.spark, self.settings.store_dir or scratch_path(self.spark, "store"))
 
+    @cached_property
+    def _securities(self) -> DataFrame:
+        rules = self.settings.universe
+        return self.tables.having("securities", sec_type=[rules.sec_type], status=[rules.status])
+
     @cached_property
     def approved(self) -> DataFrame:
         """The securities that the desk prices."""
-        return universe.approved(self.tables["securities"], self.settings.universe)
+        return universe.approved(self._securities, self.settings.universe)
 
     @cached_property
     def universe(self) -> DataFrame:
         """The securities that may receive color."""
-        return universe.color_universe(self.tables["securities"], self.settings.universe)
+        return universe.color_universe(self._securities, self.settings.universe)
 
     def _attribute(self, field_name: str, column: str) -> DataFrame:
-        return universe.lookup_attribute(self.universe, self.tables["security_attributes"], field_name, column)
+        attributes = self.tables.having("security_attributes", field_name=[field_name])
+        return universe.lookup_attribute(self.universe, attributes, field_name, column)
 
     @cached_property
     def master_tickers(self) -> DataFrame:
@@ -130,7 +136,7 @@ class Desk:
     @cached_property
     def sheet_securities(self) -> DataFrame:
         """The approved securities of the run's sectors."""
-        in_sectors = self.tables["securities"].where(F.col("sector").isin(*self.settings.sectors))
+        in_sectors = self._securities.where(F.col("sector").isin(*self.settings.sectors))
         return universe.approved(in_sectors, self.settings.universe)
 
     @cached_property

@@ -78,6 +78,10 @@ class Catalog:
             self._tables[table] = read_table(self.spark, self.path(table), table)
         return self._tables[table]
 
+    def having(self, table: str, **wanted: Sequence[str]) -> DataFrame:
+        """At least the rows in which each named text column has one of its wanted values."""
+        return self[table]
+
     def quotes_for(self, run_day: date, lag_days: int) -> DataFrame:
         """At least the quotes of one lookback. Files need no narrowing here, as Spark pushes filters into them."""
         return self["dealer_quotes"]

@@ -90,13 +90,20 @@ def fetch_quotes(spark: SparkSession, database: Database, run_day: date, lag_day
     return fetch_table(spark, database, "dealer_quotes", f"quote_time BETWEEN {first} AND {last}")
 
 
+def _roughly_among(column: str, values: Sequence[str]) -> str:
+    """SQL that holds at least where a text column has one of some values.
+
+    LIKE does not pad with spaces, as equality does in many databases. Any character that a dialect might take for
+    syntax is left to a wildcard, so Spark has to compare exactly afterwards.
+    """
+    patterns = sorted({re.sub(r"[^A-Za-z0-9 ]+", "%", value) for value in values})
+    return "(" + " OR ".join([f"{column} LIKE '{pattern}'" for pattern in patterns] or ["1 = 0"]) + ")"
+
+
 def fetch_prices(spark: SparkSession, database: Database, pricing_date: date, batch: str) -> DataFrame:
     """The prices of one date and batch."""
-    # LIKE does not pad with spaces, as equality does in many databases. Any character that a dialect might take for
-    # syntax is left to a wildcard, and Spark then compares exactly.
-    pattern = re.sub(r"[^A-Za-z0-9 ]+", "%", batch)
-    prices = fetch_table(spark, database, "prices", f"market_date = {{d '{pricing_date}'}} AND batch LIKE '{pattern}'")
-    return materialize(prices).where(F.col("batch") == batch)
+    condition = f"market_date = {{d '{pricing_date}'}} AND {_roughly_among('batch', [batch])}"
+    return materialize(fetch_table(spark, database, "prices", condition)).where(F.col("batch") == batch)
 
 
 class DatabaseCatalog(Catalog):
@@ -108,12 +115,18 @@ class DatabaseCatalog(Catalog):
 
     def __init__(self, spark: SparkSession, folder: str, database: Database) -> None:
         super().__init__(spark, folder)
-        self._database = database
+        self._database, self._fetched = database, {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table in self._database.tables and table not in self._tables:
-            self._tables[table] = materialize(fetch_table(self.spark, self._database, table))
-        return super().__getitem__(table)
+        return self.having(table)
+
+    def having(self, table: str, **wanted: Sequence[str]) -> DataFrame:
+        if table not in self._database.tables:
+            return super().__getitem__(table)
+        condition = " AND ".join(_roughly_among(column, values) for column, values in wanted.items()) or "1 = 1"
+        if (table, condition) not in self._fetched:
+            self._fetched[table, condition] = materialize(fetch_table(self.spark, self._database, table, condition))
+        return self._fetched[table, condition]
 
     def quotes_for(self, run_day: date, lag_days: int) -> DataFrame:
         if "dealer_quotes" not in self._database.tables:
