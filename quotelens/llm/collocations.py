@@ -76,10 +76,11 @@ def _first_frontier(corpus: DataFrame, rules: PhraseRules) -> DataFrame:
 def _at_least_nth(nodes: DataFrame, ranked: DataFrame, value: str, place: int) -> DataFrame:
     """The nodes whose bound reaches the ``place``-th greatest ``value`` of their language, if it has so many.
 
-    Values are whole millionths, so a language brings at most a million rows and one to the window.
+    That value is rounded down to thousandths, which loses no node and leaves a language at most 1,001 rows to sort.
     """
     from_best = Window.partitionBy("language").orderBy(F.desc(value))
-    tallied = ranked.groupBy("language", value).count().withColumn("count", F.sum("count").over(from_best))
+    tallied = ranked.groupBy("language", F.expr(f"{value} - {value} % 1000").alias(value)).count()
+    tallied = tallied.withColumn("count", F.sum("count").over(from_best))
     limits = tallied.where(F.col("count") >= place).groupBy("language").agg(F.max(value).alias("least"))
     limited = salted_join(nodes, materialize(limits), ["language"], "left", spread_by="words")
     return limited.where("bound >= coalesce(least, 0)").drop("least")

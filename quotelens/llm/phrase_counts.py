@@ -31,7 +31,7 @@ _BLOCK_BYTES = 4 << 20
 
 # A sieve has at most 2 ** 21 cells of 8 bytes, whatever it holds.
 _MAX_CELL_BITS = 21
-_CELLS_PER_PHRASE = 4
+_CELLS_PER_PHRASE = 8
 
 
 def _hashes(texts: pa.Array) -> np.ndarray:
@@ -43,6 +43,11 @@ def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return arrays.chain_hashes(keys, words)
 
 
+def _to_extend(keys: np.ndarray) -> np.ndarray:
+    """The keys that ask for the neighbours of phrases. No word's hash is zero."""
+    return arrays.chain_hashes(keys, 0)
+
+
 def _tally(**columns: np.ndarray) -> pa.Table:
     return pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
 
@@ -110,12 +115,14 @@ def _sieve_cells(batches: Iterable[pa.RecordBatch], cell_bits: int) -> Iterator[
         words, offsets = arrays.flat_values(batch["words"])
         words, continues = words.view(np.uint64), np.ones(len(words) + 1, dtype=bool)
         continues[offsets] = False
-        keys, nexts = words, np.arange(1, len(words) + 1)
-        while len(keys):
-            cells = keys >> 64 - cell_bits
-            yield pa.record_batch({"cell": cells.view(np.int64), "mask": _cell_masks(keys).view(np.int64)})
-            keys, nexts = keys[continues[nexts]], nexts[continues[nexts]]
-            keys, nexts = _longer(keys, words[nexts]), nexts + 1
+        keys, starts = words, np.arange(len(words))
+        for size in range(1, np.diff(offsets).max() + 1):
+            goes_on = continues[starts + size]
+            marked = np.concatenate([keys, _to_extend(keys[~continues[starts] & ~goes_on])])
+            cells = marked >> 64 - cell_bits
+            yield pa.record_batch({"cell": cells.view(np.int64), "mask": _cell_masks(marked).view(np.int64)})
+            starts = starts[goes_on]
+            keys = _longer(keys[goes_on], words[starts + size])
 
 
 @dataclass(frozen=True)
@@ -127,7 +134,7 @@ class _Sieve:
 
     @classmethod
     def of(cls, phrases: DataFrame, count: int) -> _Sieve:
-        """The sieve that holds the ``words`` of ``count`` phrases, and every run of words inside one."""
+        """The sieve that asks for ``count`` phrases, every run of ``words`` inside them, and their neighbours."""
         cell_bits = min((count * _CELLS_PER_PHRASE).bit_length(), _MAX_CELL_BITS)
         marks = phrases.select("words").mapInArrow(partial(_sieve_cells, cell_bits=cell_bits), "cell long, mask long")
         filled = marks.groupBy("cell").agg(F.bit_or("mask").alias("mask")).toArrow()
@@ -144,16 +151,16 @@ class _Sieve:
 def _visit(batches: Iterable[pa.RecordBatch], sieve: _Sieve, max_words: int) -> Iterator[pa.RecordBatch]:
     # Whether an occurrence is counted depends on its words alone, so a phrase is counted everywhere or nowhere.
     for block in _blocks(batches):
-        starts, keys = np.arange(len(block.hashes)), block.hashes
+        starts, keys, neighbours = np.arange(len(block.hashes)), block.hashes, np.arange(0)
         yield block.spelled(starts, 0)
         for size in range(1, max_words + 1):
             held = sieve.held(keys)
             starts, keys = starts[held], keys[held]
+            yield block.spelled(np.union1d(starts, neighbours) if len(neighbours) else starts, size)
+            if 1 < size < max_words:
+                own = starts[sieve.held(_to_extend(keys))]
+                neighbours = np.concatenate([own[block.continues[own + size]], own[block.continues[own]] - 1])
             goes_on = block.continues[starts + size]
-            if size <= 2:
-                yield block.spelled(starts, size)
-            if 2 <= size < max_words:
-                yield block.spelled(np.union1d(starts[goes_on], starts[block.continues[starts]] - 1), size + 1)
             starts = starts[goes_on]
             keys = _longer(keys[goes_on], block.hashes[starts + size])
 
