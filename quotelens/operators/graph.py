@@ -29,6 +29,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _walks(frontier: DataFrame, edges: DataFrame, carried: list[str], hops: int) -> DataFrame:
+    """Each ``hop`` of the walks of up to so many edges, from one chain of joins that keeps the earlier hops."""
+    walks, taken, marked = frontier, [], edges.withColumn("onward", F.lit(True))
+    for hop in range(1, hops + 1):
+        step = f"if(onward, struct({', '.join(['dst', *carried])}, {hop} AS hop), NULL) AS hop{hop}"
+        walks = walks.join(marked, "node", "left").selectExpr("root", "dst AS node", *taken, step)
+        taken.append(f"hop{hop}")
+    return walks.selectExpr("root", f"inline(array({', '.join(taken)}))").where("hop IS NOT NULL")
+
+
 def reachable(roots: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Breadth-first search from every ``root``: one row (root, node, hops) per node reached, itself at 0 hops.
 
@@ -56,12 +66,12 @@ def reachable(roots: DataFrame, edges: DataFrame, max_hops: int | None = None) -
     while open_rows or not passes:
         # A pass takes as many hops as would fit a task if every node were the widest. Beyond that, keys are counted.
         harmless = sum(open_rows * widest ** (hop + 1) <= rows_per_task(spark) for hop in range(_MAX_HOPS_PER_PASS))
-        steps = []
-        for _ in range(harmless or 1):
-            joined = frontier.join(edges, "node") if harmless else balanced_join(frontier, [edges], "node", "inner")
-            steps.append(joined.selectExpr("root", "dst AS node", *carried, "hops + 1 AS hops"))
-            frontier = steps[-1].drop(*carried)
-        found, depth = nearest(_union(steps)), depth + len(steps)
+        if harmless:
+            steps = _walks(frontier, edges, carried, harmless)
+        else:
+            steps = balanced_join(frontier, [edges], "node", "inner").selectExpr("root", "dst", *carried, "1 AS hop")
+        found = nearest(steps.selectExpr("root", "dst AS node", *carried, f"{depth} + hop AS hops"))
+        depth += harmless or 1
         if passes:
             arrival = F.struct("root", "node", *carried).alias("arrival")
             found = found.select("*", arrival).join(_union(passes).select(arrival), "arrival", "left_anti")

@@ -18,7 +18,7 @@ from quotelens.operators.picking import daily_picks
 from quotelens.operators.quotes import eligible_quotes, lookback
 from quotelens.operators.rates import with_index_rate
 from quotelens.plans.closure import StoredClosure
-from quotelens.session import scratch_path
+from quotelens.session import in_parallel, materialize, scratch_path
 from quotelens.settings import Settings
 from quotelens.sources.catalog import Catalog
 from quotelens.sources.database import DatabaseCatalog
@@ -97,7 +97,9 @@ class Desk:
     @cached_property
     def aliases(self) -> DataFrame:
         """The identifiers under which dealers may quote each universe security."""
-        return aliases.security_aliases(self.universe, self.closure, self.tables["bond_info"], self.master_tickers)
+        roots, tickers = self.universe, self.master_tickers
+        closure, tickers = in_parallel(self.spark, lambda: self.closure, lambda: materialize(tickers))
+        return aliases.security_aliases(roots, closure, self.tables["bond_info"], tickers)
 
     @cached_property
     def alias_index(self) -> AliasIndex:
