@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import threading
 import uuid
@@ -49,10 +50,16 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Python workers answer short tasks sooner over Unix sockets. A cluster's temporary paths can be too long for those.
+_UNIX_SOCKETS = "spark.python.unix.domain.socket.enabled"
+_MAX_SOCKET_FOLDER = 50
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session tuned for skewed data. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("quotelens").config(map={**_SESSION_DEFAULTS, **(config or {})})
+    local = (master or "").startswith("local") and os.name == "posix"
+    defaults = _SESSION_DEFAULTS | {_UNIX_SOCKETS: local and len(tempfile.gettempdir()) <= _MAX_SOCKET_FOLDER}
+    builder = SparkSession.builder.appName("quotelens").config(map={**defaults, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
