@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.llm.arrays import ranges
-from quotelens.llm.columns import distinct_rows, row_key, unpacked, valid_text, word_count
+from quotelens.llm.columns import WORD, distinct_rows, row_key, unpacked, valid_text, word_count
 from quotelens.operators.joins import salted_join
 from quotelens.operators.ordering import running_totals
 from quotelens.session import materialize
@@ -81,15 +81,18 @@ def _permutations(quotas: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _draw_blocks(
-    batches: Iterable[pa.RecordBatch], quotas: np.ndarray, shards: int, seed: int
+    batches: Iterable[pa.RecordBatch], lengths: np.ndarray, block_words: int, shards: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
+    quotas = -(-lengths // block_words)
     strides, shifts = _permutations(quotas, seed)
     for batch in batches:
         for shard in batch["id"].to_pylist():
             before, own = shard_share(quotas, shards, shard, seed)
             stream = np.repeat(np.arange(len(quotas)), own)
             blocks = (ranges(before, own) * strides[stream] + shifts[stream]) % quotas[stream]
-            yield pa.record_batch({"stream": stream, "block": blocks, "shard": np.full(len(blocks), shard, np.int32)})
+            words = {"low": blocks * block_words, "high": np.minimum((blocks + 1) * block_words, lengths[stream])}
+            drawn = {"stream": stream, "block": blocks, "shard": np.full(len(blocks), shard, np.int32)}
+            yield pa.record_batch(drawn | words)
 
 
 @dataclass(frozen=True)
@@ -98,26 +101,44 @@ class Mix:
 
     Attributes:
         ledger: One row per input row, with its place in its source's stream.
-        placements: One row per copy that the mix takes, with its shard.
+        pieces: One row per drawn block and copy of a document in it: the block's shard, and the copy's words from
+            ``first`` up to ``beyond``.
     """
 
     documents: DataFrame
     ledger: DataFrame
-    placements: DataFrame
+    pieces: DataFrame
     shards: int
 
+    def _in_shards(self, drawn: DataFrame) -> DataFrame:
+        copies = salted_join(drawn, distinct_rows(self.documents), ["key"], "inner", spread_by="draw")
+        return copies.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "draw")
+
     def rows(self, *, with_shard: bool = True) -> DataFrame:
-        """The mixed documents, once per copy, with their ``shard``. Each shard is one partition, in random order."""
-        copies = salted_join(self.placements, distinct_rows(self.documents), ["key"], "inner", spread_by="draw")
-        shuffled = copies.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "draw")
+        """The mixed documents, whole and once per copy, with their ``shard``: a partition in random order.
+
+        A copy goes with the block that holds its middle word, so a source can miss its target by half a document.
+        """
+        shuffled = self._in_shards(self.pieces.where("size DIV 2 >= first AND size DIV 2 < beyond"))
         return unpacked(shuffled, "shard") if with_shard else unpacked(shuffled)
 
+    def exact_rows(self) -> DataFrame:
+        """``rows`` with just the words of ``usage``: a copy goes with its first word, and a source's last is cut."""
+        cut = F.regexp_substr(valid_text("row.text"), F.format_string(rf"\A(?:\s*+{WORD}+){{%d}}", "room"))
+        text = F.when(F.col("room") < F.col("size"), cut).otherwise(F.col("row.text"))
+        shuffled = self._in_shards(self.pieces.where("first = 0"))
+        return unpacked(shuffled.withColumn("row", F.col("row").withField("text", text)), "shard")
+
     def usage(self) -> DataFrame:
-        """(doc_id, size, source_size, target, taken, source) for every input row, all in words."""
+        """(doc_id, size, source_size, target, taken, source) for every input row, in words, and its blocks' ``shards``.
+
+        ``taken`` is what the drawn blocks hold of the row, so each source's comes to its target, rounded.
+        """
         place = ["stream", "start", "size"]
-        taken = self.placements.groupBy(*place).agg(F.sum("size").alias("taken"))
-        return self.ledger.join(taken, place, "left").selectExpr(
-            "key.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
+        drawn = [F.expr("sum(beyond - first) AS taken"), F.expr("sort_array(collect_set(shard)) AS shards")]
+        return self.ledger.join(self.pieces.groupBy(*place).agg(*drawn), place, "left").selectExpr(
+            *("key.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"),
+            "coalesce(shards, array()) AS shards",
         )
 
 
@@ -135,15 +156,15 @@ def mix_sources(
     total_words: int | None = None,
     max_repeats: int = 3,
     shard_words: int = 1 << 22,
+    min_shards: int = 1,
     block_words: int = 1 << 11,
     seed: int = 0,
     max_sources: int = 100_000,
 ) -> Mix:
     """Plan a mix of ``total_words``, by default as many as there are, in which each ``source`` has its weight's share.
 
-    Documents stay whole: a copy is taken if its middle lies before the target, so a source misses its target by at
-    most half a document and a word. Within a source the numbers of copies differ by at most one. The plan depends only
-    on the rows and the seed.
+    Within a source the numbers of copies differ by at most one. There are at least ``min_shards``, and enough for each
+    to hold about ``shard_words`` or fewer. The plan depends only on the rows and the seed.
 
     Null is a source of its own, a source without a weight gets nothing, and a text without words is never taken.
     Repeated rows are separate documents. One line per source is held in memory, so more than ``max_sources`` is an
@@ -159,9 +180,9 @@ def mix_sources(
 
     lengths = np.array([round(target) for target in targets], dtype=np.int64)
     block_words = max(block_words, math.ceil(lengths.sum() / _MAX_BLOCKS))
-    shards = max(math.ceil(lengths.sum() / shard_words), 1)
-    draw = partial(_draw_blocks, quotas=-(-lengths // block_words), shards=shards, seed=seed)
-    blocks = spark.range(shards).mapInArrow(draw, "stream bigint, block bigint, shard int")
+    shards = max(math.ceil(lengths.sum() / shard_words), min_shards)
+    draw = partial(_draw_blocks, lengths=lengths, block_words=block_words, shards=shards, seed=seed)
+    blocks = spark.range(shards).mapInArrow(draw, "stream bigint, block bigint, shard int, low bigint, high bigint")
 
     streams = {
         "name": pa.array(list(sizes), pa.string()),
@@ -177,12 +198,17 @@ def mix_sources(
         .withColumnRenamed("weight_before", "start")
         .drop("order", "weight_total", "name")
     )
-    placements = (
-        ledger.withColumn("lap", F.explode(F.sequence(F.lit(0), F.expr("length DIV greatest(source_size, 1)"))))
-        .withColumn("middle", F.expr("lap * source_size + start + size DIV 2"))
-        .where("size > 0 AND middle < length")
-        .withColumn("block", F.expr(f"middle DIV {block_words}"))
+    covered = f"sequence(at DIV {block_words}, (at + size - 1) DIV {block_words})"
+    pieces = (
+        ledger.where("size > 0")
+        .withColumn("at", F.expr("explode(sequence(start, greatest(length, start), source_size))"))
+        .withColumn("block", F.explode(F.expr(covered)))
         .join(blocks, ["stream", "block"])
-        .select("key", "stream", "start", "size", "shard", F.xxhash64(F.lit(seed), "stream", "middle").alias("draw"))
+        .selectExpr(
+            *("key", "stream", "start", "size", "shard", "length - at AS room"),
+            *("greatest(low - at, 0) AS first", "least(high - at, size) AS beyond"),
+            f"xxhash64({seed}, stream, at + size DIV 2) AS draw",
+        )
+        .where("first < beyond")
     )
-    return Mix(documents, ledger, materialize(placements), shards)
+    return Mix(documents, ledger, materialize(pieces), shards)

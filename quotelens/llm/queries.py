@@ -17,6 +17,7 @@ from quotelens.llm import bpe, mixing, paragraph_dedup, quality, sharding, simha
 from quotelens.llm.arrays import struct_array
 from quotelens.llm.collocations import mine_collocations
 from quotelens.llm.columns import tokenizer_file
+from quotelens.llm.spill import Spill
 from quotelens.llm.word_cache import WordRules
 from quotelens.session import scratch_path
 
@@ -50,7 +51,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix takes of every document, when sources weigh 5, 2, 1 in turn and repeat at most thrice."""
-    return mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage()
+    mix = mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, min_shards=8)
+    return mix.usage().withColumn("shards", F.array_join(F.col("shards").cast("array<string>"), ","))
 
 
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +104,9 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_collocations(read_table(spark, data_dir, "documents"))
 
 
-def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_substrings(spark: SparkSession, data_dir: str, spill: Spill | None = None) -> DataFrame:
     """What is left of every document without the 50-byte strings that a document with a smaller id has too."""
-    return suffix_dedup.remove_repeated_substrings(read_table(spark, data_dir, "documents")).selectExpr(
+    return suffix_dedup.remove_repeated_substrings(read_table(spark, data_dir, "documents"), spill=spill).selectExpr(
         "doc_id",
         f"length(kept_bytes) + {_REMOVED_BYTES} AS n_bytes",
         f"{_REMOVED_BYTES} AS n_removed",

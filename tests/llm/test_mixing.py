@@ -51,12 +51,15 @@ def test_every_source_comes_near_its_target_whatever_the_partitioning(spark):
     targets = {"Tiny": 150, "hot": 2400, "void": 0, "é": 5400, None: 2400}
     assert {source: rows[0].target for source, rows in by_source.items()} == targets
     for source, rows in by_source.items():
-        assert abs(sum(row.taken for row in rows) - targets[source]) <= max(row.size for row in rows) / 2 + 1
+        assert sum(row.taken for row in rows) == targets[source]
         copies = [row.taken / row.size for row in rows if row.size] or [0]
         assert max(copies) <= 3 and max(copies) - min(copies) <= 1
 
     mixed = mix.rows().select("doc_id", "shard", "source", F.spark_partition_id().alias("task")).collect()
-    assert Counter(row.doc_id for row in mixed) == {row.doc_id: row.taken // row.size for row in usage if row.taken}
+    nearest_whole = Counter({row.doc_id: (row.taken + (row.size - 1) // 2) // row.size for row in usage if row.size})
+    assert Counter(row.doc_id for row in mixed) == nearest_whole
+    exact = [row.doc_id for row in mix.exact_rows().collect() for _ in words_of(row.text)]
+    assert Counter(exact) == Counter({row.doc_id: row.taken for row in usage})
     assert {(row.shard, row.task) for row in mixed} == {(shard, shard) for shard in range(5)}
     assert len({row.source for row in mixed[:30]}) >= 3
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
