@@ -54,3 +54,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir):
 def test_an_empty_corpus_gives_an_empty_mix(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).count() == 0
+
+
+def test_encoding_replaces_columns_named_like_its_results_and_keeps_empty_rows(spark, data_dir):
+    docs = documents(spark, [(1, None), (2, ""), (3, "a"), (3, "a")]).selectExpr("*", "'x' token_ids", "'y' N_Tokens")
+    encoded = corpus_pipeline.tokenize(spark, docs, data_dir).select("doc_id", "token_ids", "n_tokens")
+    assert sorted(encoded.collect()) == [(1, [], 0), (2, [], 0), (3, [64], 1), (3, [64], 1)]

@@ -3,8 +3,10 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from quotelens.llm import decision_list
 from quotelens.llm.decision_list import Condition, DecisionList, Rule, learn_decision_list
 from quotelens.llm.quality import drop_low_quality, judge_quality, learn_quality_rules, with_statistics
 from quotelens.llm.queries import read_table
@@ -57,6 +59,26 @@ def test_a_conjunction_and_a_single_threshold_are_recovered_from_noisy_labels():
     assert learn_decision_list(features, rng.random(4000) < 0.8).rules == ()
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_growing_finds_the_greatest_gain_of_all_thresholds_and_rules_count_what_they_cover(seed):
+    rng = np.random.default_rng(seed)
+    features = {name: rng.integers(0, 12, 400).astype(float) for name in "abc"}
+    bad, rows = (features["a"] + features["b"] + rng.normal(0, 1, 400) > 15), rng.random(400) < 0.7
+
+    def gain(condition):
+        covered = bad[rows & condition.holds(features)]
+        return covered.sum() * np.log2(covered.mean() / bad[rows].mean()) if covered.any() else 0
+
+    every = [Condition(name, above, cut + 0.5) for name in features for above in (False, True) for cut in range(11)]
+    assert gain(decision_list._best_condition(features, bad, rows)) == pytest.approx(max(map(gain, every)))
+
+    rules, decided = learn_decision_list(features, ~bad).rules, Counter()
+    for at in range(400):
+        row = {name: column[at] for name, column in features.items()}
+        decided[next((rule for rule in rules if all(own.holds(row) for own in rule.conditions)), None), bad[at]] += 1
+    assert len(rules) > 1 and all((rule.right, rule.wrong) == (decided[rule, 1], decided[rule, 0]) for rule in rules)
+
+
 def test_the_first_matching_rule_decides(spark):
     keep, reject = Rule((Condition("id", True, 2.5),), True, 1, 0), Rule((Condition("id", True, 0.0),), False, 1, 0)
     rules = DecisionList((keep, reject))
