@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables, and works on all that the
-stage before it kept. All but the last return the columns of ``documents``.
+stage before it kept. All but the last return the columns of ``documents``, whatever their names. An empty table passes
+through every stage as an empty one, and texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -20,17 +21,26 @@ from quotelens.session import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed checks, or the rules learned from ``labels``, reject."""
+    """Drop the documents that the fixed checks, or the rules learned from ``labels``, reject.
+
+    A null or empty text has too few words and goes. Each row is judged on its own, so repeated rows share a verdict.
+    """
     return drop_low_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are linked by at most three differing bits."""
+    """Keep the first document of each group whose SimHash fingerprints are linked by at most three differing bits.
+
+    Null and empty texts are one group. A null id comes last, and of rows that tie or repeat exactly one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the repeats of earlier paragraphs out of the texts, and drop a document if that leaves it no word."""
+    """Cut the repeats of earlier paragraphs out of the texts, and drop a document if that leaves it no word.
+
+    Null, empty and short texts pass unchanged. Of rows that tie or repeat, exactly one keeps a common paragraph.
+    """
     was_cut, text = F.size("removed") > 0, F.col("text")
     left = remove_repeated_paragraphs(packed(docs, F.col("doc_id"), text)).where(~was_cut | text.rlike(WORD))
     n_chars = F.when(was_cut, F.length(text)).otherwise(F.col("row.n_chars"))
@@ -38,12 +48,18 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the sources the weights 5, 2, 1 in turn. A document comes out once for each time that it is taken."""
+    """Give the sources the weights 5, 2, 1 in turn. A document comes out once for each time that it is taken.
+
+    Null is a source of its own, a text without words is never taken, and repeated rows are separate documents.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS).rows(with_shard=False)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its byte-level BPE ``token_ids``, and count them in ``n_tokens``."""
+    """Replace each text by its byte-level BPE ``token_ids``, and count them in ``n_tokens``.
+
+    A null or empty text has no ids, and every row stays. Columns that already have one of these names are replaced.
+    """
     encoded = docs.withColumn("token_ids", encode(F.col("text"), Vocabulary.load(tokenizer_file(RANKS_FILE))))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
