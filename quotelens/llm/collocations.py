@@ -67,7 +67,7 @@ def _bounded(nodes: DataFrame) -> DataFrame:
 
 
 def _first_frontier(corpus: DataFrame, rules: PhraseRules) -> DataFrame:
-    counts = materialize(phrase_counts.survey(corpus, rules.min_count))
+    counts = materialize(phrase_counts.count_pairs(corpus, rules.min_count))
     firsts = counts.where("parent % 2 = 0").selectExpr("parent AS language", "word AS parent", "count AS first_count")
     pairs = salted_join(counts.where("parent % 2 <> 0"), firsts, ["parent"], "inner", spread_by="word")
     return _bounded(pairs.withColumn("words", F.array("parent", "word")))
@@ -145,11 +145,11 @@ def mine_collocations(
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNKNOWN_LANGUAGE))
     corpus = documents.select(lang.alias("lang"), valid_text().alias("text"))
     frontier, width = materialize(_first_frontier(corpus, rules)), first_wave or _WAVE_GROWTH * rules.top
-    found = [no_rows(spark, T.StructType.fromDDL(_SETTLED))]
+    pairs, found = phrase_counts.Sieve.of(frontier), [no_rows(spark, T.StructType.fromDDL(_SETTLED))]
 
     while waiting := frontier.count():
         wave = frontier if waiting <= width else materialize(_at_least_nth(frontier, frontier, "bound", width))
-        counts = materialize(phrase_counts.visit(corpus, wave, wave.count(), rules.max_words, rules.min_count))
+        counts = materialize(phrase_counts.visit(corpus, wave, pairs, rules.max_words, rules.min_count))
         survivors, grown = in_parallel(
             spark,
             lambda: materialize(_survivors(counts, wave, rules)),

@@ -1,12 +1,13 @@
 """The two ways in which the search for collocations reads a corpus.
 
-The *survey* counts all words and pairs by 64-bit hashes, which is cheap and serves only to rank the search. A *visit*
+The first counts all words and pairs by 64-bit hashes, which is cheap and serves only to guide the search. A *visit*
 counts chosen phrases, their parts and their neighbours by their very words, and every reported number comes from one.
 Tasks add up their blocks before Spark does, so the commonest word arrives once per task.
 """
 
 from __future__ import annotations
 
+import itertools
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -27,15 +28,20 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 _FOLDED = bytes.maketrans(
     (string.ascii_uppercase + PIECE_ENDS).encode(), (string.ascii_lowercase + "\n" * len(PIECE_ENDS)).encode()
 )
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 
-# A sieve has at most 2 ** 21 cells of 8 bytes, whatever it holds.
+# A sieve has about one cell of 8 bytes per phrase, within these powers of two.
+_MIN_CELL_BITS = 16
 _MAX_CELL_BITS = 21
-_CELLS_PER_PHRASE = 8
+
+# The hashes that ``_Block`` gives to the words of a phrase.
+_WORD_HASHES = "transform(split(phrase, ' '), word -> (xxhash64(word) | 1) ^ shiftleft(xxhash64(lang), 1))"
+_SPARK_HASH_SEED = 42
 
 
 def _hashes(texts: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+    values = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, values, itertools.repeat(_SPARK_HASH_SEED)), np.uint64)
 
 
 def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -72,36 +78,32 @@ class _Block:
         """The distinct phrases of ``size`` words that begin at ``starts``, and how many of those each has."""
         tally = _tally(lang=self._langs[starts], **{f"word{step}": self._ids[starts + step] for step in range(size)})
         langs, *ids = (tally[name].to_numpy() for name in tally.column_names if name != "count_all")
-        languages = self._language_hashes[langs]
-        hashes = np.array([self._word_hashes[own] ^ languages for own in ids], np.uint64).T.ravel()
         texts = [self._vocabulary.take(own) for own in ids] or [pa.repeat("", len(langs))]
-        return pa.record_batch(
-            {
-                "lang": self._names.take(langs),
-                "phrase": pc.binary_join_element_wise(*texts, " "),
-                "words": arrays.list_array(hashes.view(np.int64), np.arange(len(langs) + 1) * size),
-                "count": tally["count_all"].to_numpy(),
-            }
-        )
+        phrases, counts = pc.binary_join_element_wise(*texts, " "), tally["count_all"].to_numpy()
+        return pa.record_batch({"lang": self._names.take(langs), "phrase": phrases, "count": counts})
+
+    def pairs(self, starts: np.ndarray) -> np.ndarray:
+        """The keys of the pairs of words that begin at ``starts``."""
+        return _longer(self.hashes[starts], self.hashes[starts + 1])
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
     return (_Block(batch[cut]) for batch in batches for cut in arrays.text_cuts(batch["text"], _BLOCK_BYTES))
 
 
-def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
         hashes, seconds = block.hashes.view(np.int64), np.flatnonzero(block.continues)
         for parents, words in ((block.languages.view(np.int64), hashes), (hashes[seconds - 1], hashes[seconds])):
             yield from _tally(parent=parents, word=words).rename_columns({"count_all": "count"}).to_batches()
 
 
-def survey(corpus: DataFrame, min_count: int) -> DataFrame:
+def count_pairs(corpus: DataFrame, min_count: int) -> DataFrame:
     """(parent, word, count) of the frequent words and pairs in (lang, text) rows.
 
     The parent of a pair is the hash of its first word, which is odd. That of a single word is its language's.
     """
-    counted = corpus.mapInArrow(_survey, "parent bigint, word bigint, count bigint").groupBy("parent", "word")
+    counted = corpus.mapInArrow(_hashed_counts, "parent bigint, word bigint, count bigint").groupBy("parent", "word")
     return counted.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 
 
@@ -126,16 +128,16 @@ def _sieve_cells(batches: Iterable[pa.RecordBatch], cell_bits: int) -> Iterator[
 
 
 @dataclass(frozen=True)
-class _Sieve:
+class Sieve:
     """A Bloom filter of phrase keys. Its size has a fixed limit; an overfull one only lets more phrases be counted."""
 
     cells: np.ndarray
     cell_bits: int
 
     @classmethod
-    def of(cls, phrases: DataFrame, count: int) -> _Sieve:
-        """The sieve that asks for ``count`` phrases, every run of ``words`` inside them, and their neighbours."""
-        cell_bits = min((count * _CELLS_PER_PHRASE).bit_length(), _MAX_CELL_BITS)
+    def of(cls, phrases: DataFrame) -> Sieve:
+        """The sieve that asks for stored phrases, every run of ``words`` inside them, and their neighbours."""
+        cell_bits = min(max(phrases.count().bit_length() - 1, _MIN_CELL_BITS), _MAX_CELL_BITS)
         marks = phrases.select("words").mapInArrow(partial(_sieve_cells, cell_bits=cell_bits), "cell long, mask long")
         filled = marks.groupBy("cell").agg(F.bit_or("mask").alias("mask")).toArrow()
         cells = np.zeros(1 << cell_bits, np.uint64)
@@ -148,7 +150,7 @@ class _Sieve:
         return np.flatnonzero(self.cells.take((keys >> 64 - self.cell_bits).view(np.int64)) & masks == masks)
 
 
-def _visit(batches: Iterable[pa.RecordBatch], sieve: _Sieve, max_words: int) -> Iterator[pa.RecordBatch]:
+def _visit(batches: Iterable[pa.RecordBatch], sieve: Sieve, pairs: Sieve, max_words: int) -> Iterator[pa.RecordBatch]:
     # Whether an occurrence is counted depends on its words alone, so a phrase is counted everywhere or nowhere.
     for block in _blocks(batches):
         starts, keys, neighbours = np.arange(len(block.hashes)), block.hashes, np.arange(0)
@@ -159,19 +161,21 @@ def _visit(batches: Iterable[pa.RecordBatch], sieve: _Sieve, max_words: int) ->
             yield block.spelled(np.union1d(starts, neighbours) if len(neighbours) else starts, size)
             if 1 < size < max_words:
                 own = starts[sieve.held(_to_extend(keys))]
-                neighbours = np.concatenate([own[block.continues[own + size]], own[block.continues[own]] - 1])
+                right, left = own[block.continues[own + size]], own[block.continues[own]] - 1
+                right, left = right[pairs.held(block.pairs(right + size - 1))], left[pairs.held(block.pairs(left))]
+                neighbours = np.concatenate([right, left])
             goes_on = block.continues[starts + size]
             starts = starts[goes_on]
             keys = _longer(keys[goes_on], block.hashes[starts + size])
 
 
-def visit(corpus: DataFrame, phrases: DataFrame, count: int, max_words: int, min_count: int) -> DataFrame:
-    """(lang, phrase, words, count) for ``count`` stored ``phrases``, which are given by the hashes of their ``words``.
+def visit(corpus: DataFrame, phrases: DataFrame, frequent_pairs: Sieve, max_words: int, min_count: int) -> DataFrame:
+    """(lang, phrase, words, count) for stored ``phrases``, which are given by the hashes of their ``words``.
 
-    Their parts come too, and the frequent phrases that are one word longer at either end, up to ``max_words``. So may
-    some others. The empty phrase has the number of all words of its language.
+    Their parts come too, and the frequent phrases that are one word longer at either end, up to ``max_words``; those
+    can only end in ``frequent_pairs``. Some others may come. The empty phrase counts all words of its language.
     """
-    kernel = partial(_visit, sieve=_Sieve.of(phrases, count), max_words=max_words)
-    counted = corpus.mapInArrow(kernel, "lang string, phrase string, words array<bigint>, count bigint")
-    summed = counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-    return summed.where(F.col("count") >= min_count)
+    kernel = partial(_visit, sieve=Sieve.of(phrases), pairs=frequent_pairs, max_words=max_words)
+    counted = corpus.mapInArrow(kernel, "lang string, phrase string, count bigint")
+    summed = counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return summed.where(F.col("count") >= min_count).withColumn("words", F.expr(_WORD_HASHES))

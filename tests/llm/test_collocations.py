@@ -56,7 +56,7 @@ def corpus(spark, rows):
 def visited(monkeypatch):
     """The number of phrases in each wave."""
     sizes, visit = [], phrase_counts.visit
-    monkeypatch.setattr(phrase_counts, "visit", lambda *given: sizes.append(given[2]) or visit(*given))
+    monkeypatch.setattr(phrase_counts, "visit", lambda *given: sizes.append(given[1].count()) or visit(*given))
     return sizes
 
 
