@@ -35,6 +35,9 @@ _PAGE_WORDS = 128
 # A long copy is aligned in pieces of so many words, which bounds the work on each.
 _PIECE_WORDS = 1024
 
+# An anchor carries two bits of each of so many words on either side of it.
+_CONTEXT_WORDS = 15
+
 # Rows go by id, then by their text, then as they are stored.
 _AGE = ("place", "text_hash", "bundle", "row")
 _ROW_SCHEMA = "place bigint, text_hash bigint, bundle bigint, row bigint"
@@ -87,9 +90,20 @@ def _pages(bundle: Bundle, wanted: pa.Table) -> pa.Table:
     return pa.table({"source": wanted["bundle"], "page": wanted["page"], "words": pa.array(texts, pa.binary())})
 
 
-def _after_first(rows: DataFrame, key: str) -> DataFrame:
+def _context(hashes: np.ndarray, nearest: np.ndarray, step: int) -> np.ndarray:
+    bits = (hashes.take(nearest + step * away, mode="clip") >> 62 << 2 * away for away in range(_CONTEXT_WORDS))
+    return sum(bits).astype(np.int32)
+
+
+def _agreeing(side: str) -> str:
+    """SQL for how many words on one side of an anchor, at most, are those beside its first occurrence."""
+    differing = f"({side} ^ first.{side} | {1 << 2 * _CONTEXT_WORDS})"
+    return f"bit_count(({differing} & -{differing}) - 1) DIV 2"
+
+
+def _after_first(rows: DataFrame, key: str, *carried: str) -> DataFrame:
     """The stored rows, with the ``first`` that has their key, that lie in a later row of the corpus than that one."""
-    firsts = rows.groupBy(key).agg(F.min(F.struct(*_AGE, "slot")).alias("first"))
+    firsts = rows.groupBy(key).agg(F.min(F.struct(*_AGE, "slot", *carried)).alias("first"))
     joined = salted_join(rows, firsts, [key], "inner", spread_by="slot")
     return joined.where("bundle <> first.bundle OR row <> first.row")
 
@@ -105,32 +119,40 @@ class PassageSearch:
     def _window(self) -> int:
         return max(self.min_words // 2 - 1, 1)
 
+    @property
+    def _shingle(self) -> int:
+        return min(2 * self.likeness.shingle_words, self._window)
+
     @property
     def _margin(self) -> int:
         """How far beyond its anchors a passage is followed: the rest of their run, an edit and a run without anchor."""
         return 2 * self._window + MAX_EDIT_WORDS
 
     def _anchors(self, wording: Wording) -> tuple[np.ndarray, np.ndarray]:
-        """Per word the hash of the long shingle that begins there, and where the least one of that window does."""
-        shingle = min(2 * self.likeness.shingle_words, self._window)
-        hashes = arrays.scramble(arrays.rolling(wording.hashes, shingle, arrays.chain_hashes))
+        """Per word the hash of the long shingle that begins there, and where the anchor of that window does.
+
+        Neighbouring windows with the same least shingle share the first one's, so a word said over and over has one.
+        """
+        hashes = arrays.scramble(arrays.rolling(wording.hashes, self._shingle, arrays.chain_hashes))
         placed = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-        least = arrays.rolling(placed, self._window - shingle + 1, np.minimum)
-        return hashes.view(np.int64), least.astype(np.uint32).astype(np.int64)
+        least = arrays.rolling(placed, self._window - self._shingle + 1, np.minimum).astype(np.uint32).astype(np.int64)
+        alike = arrays.run_offsets(hashes[least], wording.rows[: len(least)])
+        return hashes.view(np.int64), np.repeat(least[alike[:-1]], np.diff(alike))
 
     def _report(self, bundle: Bundle) -> pa.Table:
         wording = Wording(bundle)
         hashes, least = self._anchors(wording)
         chosen = least[wording.runs(self._window)]
         words = chosen[arrays.run_offsets(chosen)[:-1]]
-        return pa.table({**wording.ages(words), "slot": words + wording.rows[words], "anchor": hashes[words]})
+        placed = {**wording.ages(words), "slot": words + wording.rows[words], "anchor": hashes[words]}
+        before, after = _context(wording.hashes, words - 1, -1), _context(wording.hashes, words + self._shingle, 1)
+        return pa.table({**placed, "before": before, "after": after})
 
     def _copied(self, wording: Wording, findings: pa.Table) -> np.ndarray:
         """Per word, whether it lies in a verified passage."""
-        is_page = findings["page"].is_valid().to_numpy()
-        sources, numbers, texts = findings.filter(is_page).select(["source", "page", "words"]).to_pydict().values()
+        sources, numbers, texts = findings.select(["source", "page", "words"]).drop_null().to_pydict().values()
         pages, copied = dict(zip(zip(sources, numbers), texts)), np.zeros(len(wording.by_slot), dtype=bool)
-        collisions = zip(*findings.filter(~is_page).select(["slots", "source", "shift"]).to_pydict().values())
+        collisions = zip(*findings.select(["slots", "source", "shift"]).drop_null().to_pydict().values())
         for slots, source, shift in sorted(collisions, key=lambda collision: -len(collision[0])):
 
             def paged(start: int, stop: int) -> list[bytes]:
@@ -168,23 +190,31 @@ class PassageSearch:
         return pa.table({**wording.ages(firsts), **spans, "digest": pa.array(digests, pa.binary())})
 
     def _collisions(self, bundles: Bundles) -> DataFrame:
-        """Per piece of a row, the ``slots`` of the anchors that an earlier row in ``source`` has at one ``shift``."""
+        """Per piece of a row, the ``slots`` of the anchors that an earlier row has at one ``shift``.
+
+        ``source`` is that row's bundle, or null if the words around the anchors rule out a common window.
+        """
         # Anchors are worked out twice rather than stored, as most are unique and then need only their hash.
-        anchors = bundles.each(self._report, f"{_ROW_SCHEMA}, slot bigint, anchor bigint")
-        repeated = materialize(anchors.groupBy("anchor").agg(F.count("*").alias("key_rows")).where("key_rows > 1"))
-        shared = salted_join(anchors, repeated, ["anchor"], "left_semi", spread_by="slot", counted_on=repeated)
-        later = _after_first(materialize(shared), "anchor")
-        alignment = ["first.bundle AS source", "first.row AS source_row", "first.slot - slot AS shift"]
-        pieces = later.groupBy("bundle", "row", F.expr(f"slot DIV {_PIECE_WORDS}"), *map(F.expr, alignment))
-        found = pieces.agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-        return materialize(found.select("bundle", "source", "shift", "slots"))
+        hashes = bundles.each(lambda bundle: self._report(bundle).select(["anchor"]), "anchor bigint")
+        repeated = materialize(hashes.groupBy("anchor").agg(F.count("*").alias("key_rows")).where("key_rows > 1"))
+        anchors = bundles.each(self._report, f"{_ROW_SCHEMA}, slot bigint, anchor bigint, before int, after int")
+        lookup = repeated.hint("shuffle_hash")
+        shared = salted_join(anchors, lookup, ["anchor"], "left_semi", spread_by="slot", counted_on=repeated)
+
+        later = _after_first(materialize(shared), "anchor", "before", "after")
+        source, shift = F.expr("struct(first.bundle, first.row) AS source"), F.expr("first.slot - slot AS shift")
+        pieces = later.groupBy("bundle", "row", F.expr(f"slot DIV {_PIECE_WORDS}"), source, shift)
+        reach = F.expr(f"max({_agreeing('before')} + {_agreeing('after')}) AS reach")
+        found = pieces.agg(F.sort_array(F.collect_list("slot")).alias("slots"), reach)
+        in_reach = f"if(reach >= {min(self._window - self._shingle, _CONTEXT_WORDS)}, source.bundle, NULL) AS source"
+        return materialize(found.selectExpr("bundle", in_reach, "shift", "slots"))
 
     def later_copies(self, bundles: Bundles) -> DataFrame:
         """The (bundle, start, end) of the passages. They may overlap."""
         collisions = self._collisions(bundles)
         low, high = f"greatest(slots[0] + shift - {self._margin}, 0)", f"array_max(slots) + shift + {self._margin}"
         page = f"explode(sequence({low} DIV {_PAGE_WORDS}, ({high}) DIV {_PAGE_WORDS})) AS page"
-        wanted = collisions.selectExpr("bundle", "source", page).distinct()
+        wanted = collisions.dropna(subset="source").selectExpr("bundle", "source", page).distinct()
         asked = wanted.selectExpr("source AS bundle", "page").distinct()
         pages = bundles.meet(asked, _pages, "source bigint, page bigint, words binary")
         sent = salted_join(wanted, pages.hint("merge"), ["source", "page"], "inner", spread_by="bundle")

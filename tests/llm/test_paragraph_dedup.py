@@ -204,6 +204,12 @@ def test_the_query_equals_comparing_all_pairs_of_passages(spark, tmp_path):
     assert 12 < sum(map(bool, gone)) < 24
 
 
+def test_a_word_said_over_and_over_goes_once_an_earlier_text_has_enough_of_it(spark):
+    rows = [(id_, f"open{id_} {'la ' * times}end{id_} {prose(id_, 90)}") for id_, times in enumerate([30, 60, 49, 400])]
+    cut = remove_repeated_paragraphs(documents(spark, rows))
+    assert texts_of(cut) == Counter([*rows[:3], (3, f"open3 end3 {prose(3, 90)}")])
+
+
 def test_texts_with_only_their_boilerplate_in_common_are_not_compared(monkeypatch):
     compared, reached = [], Likeness._reached
     monkeypatch.setattr(Likeness, "_reached", lambda *given: compared.append(given) or reached(*given))
