@@ -147,7 +147,8 @@ def _collisions(pieces: DataFrame, slice_rows: int) -> DataFrame:
     roll = [F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor(F.xxhash64("node")).alias("sum")]
     buckets = members.groupBy("band").agg(*roll, _slices(slice_rows).alias("slices")).where("low < high")
     distinct = buckets.groupBy("low", "high", "sum", "slices").agg(F.min("band").alias("band"))
-    distinct = materialize(distinct.select("band", "slices"))
+    # The buckets grow with the corpus, so they are never broadcast, but are few enough to spare the members a sort.
+    distinct = materialize(distinct.select("band", "slices")).hint("shuffle_hash")
     return materialize(salted_join(members, distinct, ["band"], "inner", spread_by="node"))
 
 
