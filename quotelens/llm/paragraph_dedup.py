@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotelens.llm import arrays
 from quotelens.llm.bundles import Bundle, Bundles
 from quotelens.llm.minhash import Likeness, cluster
-from quotelens.llm.passages import PassageSearch, Wording
+from quotelens.llm.passages import PassageSearch, Wording, later_copies
 from quotelens.operators.joins import salted_join
 from quotelens.session import materialize
 
@@ -104,5 +104,5 @@ def remove_repeated_paragraphs(
     if min_words < max(likeness.shingle_words, 2):
         raise ValueError("a paragraph needs at least two words, and enough for one shingle")
     bundles = Bundles(documents, bundle_bytes)
-    copied = PassageSearch(min_words, likeness).later_copies(bundles)
+    copied = later_copies(bundles, PassageSearch(min_words, likeness))
     return bundles.without(copied.union(_later_paragraphs(bundles, min_words, likeness, slice_rows)), _passages)

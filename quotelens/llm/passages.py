@@ -110,42 +110,45 @@ def _after_first(rows: DataFrame, key: str, *carried: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """Finds the passages of ``min_words`` or more that are like one in an earlier row."""
+    """What tasks do to find the passages of ``min_words`` or more that are like one in an earlier row."""
 
     min_words: int
     likeness: Likeness
 
     @property
-    def _window(self) -> int:
+    def window(self) -> int:
+        """The words in a window."""
         return max(self.min_words // 2 - 1, 1)
 
     @property
-    def _shingle(self) -> int:
-        return min(2 * self.likeness.shingle_words, self._window)
+    def shingle(self) -> int:
+        """The words in a long shingle."""
+        return min(2 * self.likeness.shingle_words, self.window)
 
     @property
-    def _margin(self) -> int:
+    def margin(self) -> int:
         """How far beyond its anchors a passage is followed: the rest of their run, an edit and a run without anchor."""
-        return 2 * self._window + MAX_EDIT_WORDS
+        return 2 * self.window + MAX_EDIT_WORDS
 
     def _anchors(self, wording: Wording) -> tuple[np.ndarray, np.ndarray]:
         """Per word the hash of the long shingle that begins there, and where the anchor of that window does.
 
         Neighbouring windows with the same least shingle share the first one's, so a word said over and over has one.
         """
-        hashes = arrays.scramble(arrays.rolling(wording.hashes, self._shingle, arrays.chain_hashes))
+        hashes = arrays.scramble(arrays.rolling(wording.hashes, self.shingle, arrays.chain_hashes))
         placed = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-        least = arrays.rolling(placed, self._window - self._shingle + 1, np.minimum).astype(np.uint32).astype(np.int64)
+        least = arrays.rolling(placed, self.window - self.shingle + 1, np.minimum).astype(np.uint32).astype(np.int64)
         alike = arrays.run_offsets(hashes[least], wording.rows[: len(least)])
         return hashes.view(np.int64), np.repeat(least[alike[:-1]], np.diff(alike))
 
-    def _report(self, bundle: Bundle) -> pa.Table:
+    def report(self, bundle: Bundle) -> pa.Table:
+        """A bundle's anchors, with their places and the words around them."""
         wording = Wording(bundle)
         hashes, least = self._anchors(wording)
-        chosen = least[wording.runs(self._window)]
+        chosen = least[wording.runs(self.window)]
         words = chosen[arrays.run_offsets(chosen)[:-1]]
         placed = {**wording.ages(words), "slot": words + wording.rows[words], "anchor": hashes[words]}
-        before, after = _context(wording.hashes, words - 1, -1), _context(wording.hashes, words + self._shingle, 1)
+        before, after = _context(wording.hashes, words - 1, -1), _context(wording.hashes, words + self.shingle, 1)
         return pa.table({**placed, "before": before, "after": after})
 
     def _copied(self, wording: Wording, findings: pa.Table) -> np.ndarray:
@@ -159,9 +162,9 @@ class PassageSearch:
                 held = (pages[source, page] for page in range(start // _PAGE_WORDS, stop // _PAGE_WORDS + 1))
                 return b" ".join(held).split(b" ")[start % _PAGE_WORDS :][: stop - start]
 
-            here, own = _within_row(lambda start, stop: wording.by_slot[start:stop], slots[0], slots[-1], self._margin)
+            here, own = _within_row(lambda start, stop: wording.by_slot[start:stop], slots[0], slots[-1], self.margin)
             if not (marks := copied[here : here + len(own)]).all():
-                there, other = _within_row(paged, slots[0] + shift, slots[-1] + shift, self._margin)
+                there, other = _within_row(paged, slots[0] + shift, slots[-1] + shift, self.margin)
                 seeds = (slot - here for slot in slots)
                 for passage in alike_passages(own, other, seeds, here + shift - there, self.min_words, self.likeness):
                     marks[passage] = True
@@ -172,11 +175,11 @@ class PassageSearch:
         inherited = np.zeros(len(wording.by_slot), dtype=bool)
         inherited[findings["slots"].combine_chunks().flatten().to_numpy()] = True
         least, firsts = self._anchors(wording)[1], wording.runs(self.min_words)
-        windows_in_run = self.min_words - self._window + 1
+        windows_in_run = self.min_words - self.window + 1
         known = arrays.rolling(inherited[least + wording.rows[least]], windows_in_run, np.logical_and)
         return firsts[known[firsts] & ~arrays.rolling(copied, self.min_words, np.logical_and)[firsts]]
 
-    def _settle(self, bundle: Bundle, findings: pa.Table) -> pa.Table:
+    def settle(self, bundle: Bundle, findings: pa.Table) -> pa.Table:
         """The spans of a bundle's verified passages, and those of its doubtful runs with their digests."""
         wording = Wording(bundle)
         copied = self._copied(wording, findings)
@@ -189,37 +192,39 @@ class PassageSearch:
         spans = {"slot": firsts, "start": wording.words.starts[firsts], "end": wording.words.ends[beyonds - 1]}
         return pa.table({**wording.ages(firsts), **spans, "digest": pa.array(digests, pa.binary())})
 
-    def _collisions(self, bundles: Bundles) -> DataFrame:
-        """Per piece of a row, the ``slots`` of the anchors that an earlier row has at one ``shift``.
 
-        ``source`` is that row's bundle, or null if the words around the anchors rule out a common window.
-        """
-        # Anchors are worked out twice rather than stored, as most are unique and then need only their hash.
-        hashes = bundles.each(lambda bundle: self._report(bundle).select(["anchor"]), "anchor bigint")
-        repeated = materialize(hashes.groupBy("anchor").agg(F.count("*").alias("key_rows")).where("key_rows > 1"))
-        anchors = bundles.each(self._report, f"{_ROW_SCHEMA}, slot bigint, anchor bigint, before int, after int")
-        lookup = repeated.hint("shuffle_hash")
-        shared = salted_join(anchors, lookup, ["anchor"], "left_semi", spread_by="slot", counted_on=repeated)
-
-        later = _after_first(materialize(shared), "anchor", "before", "after")
-        source, shift = F.expr("struct(first.bundle, first.row) AS source"), F.expr("first.slot - slot AS shift")
-        pieces = later.groupBy("bundle", "row", F.expr(f"slot DIV {_PIECE_WORDS}"), source, shift)
-        reach = F.expr(f"max({_agreeing('before')} + {_agreeing('after')}) AS reach")
-        found = pieces.agg(F.sort_array(F.collect_list("slot")).alias("slots"), reach)
-        in_reach = f"if(reach >= {min(self._window - self._shingle, _CONTEXT_WORDS)}, source.bundle, NULL) AS source"
-        return materialize(found.selectExpr("bundle", in_reach, "shift", "slots"))
-
-    def later_copies(self, bundles: Bundles) -> DataFrame:
-        """The (bundle, start, end) of the passages. They may overlap."""
-        collisions = self._collisions(bundles)
-        low, high = f"greatest(slots[0] + shift - {self._margin}, 0)", f"array_max(slots) + shift + {self._margin}"
-        page = f"explode(sequence({low} DIV {_PAGE_WORDS}, ({high}) DIV {_PAGE_WORDS})) AS page"
-        wanted = collisions.dropna(subset="source").selectExpr("bundle", "source", page).distinct()
-        asked = wanted.selectExpr("source AS bundle", "page").distinct()
-        pages = bundles.meet(asked, _pages, "source bigint, page bigint, words binary")
-        sent = salted_join(wanted, pages.hint("merge"), ["source", "page"], "inner", spread_by="bundle")
-
-        schema = f"{_ROW_SCHEMA}, slot bigint, start bigint, end bigint, digest binary"
-        spans = materialize(bundles.meet(collisions.unionByName(sent, allowMissingColumns=True), self._settle, schema))
-        equal = _after_first(spans.where("digest IS NOT NULL"), "digest")
-        return spans.where("digest IS NULL").select("bundle", "start", "end").union(equal["bundle", "start", "end"])
+def _collisions(bundles: Bundles, search: PassageSearch) -> DataFrame:
+    """Per piece of a row, the ``slots`` of the anchors that an earlier row has at one ``shift``.
+
+    ``source`` is that row's bundle, or null if the words around the anchors rule out a common window.
+    """
+    # Anchors are worked out twice rather than stored, as most are unique and then need only their hash.
+    hashes = bundles.each(lambda bundle: search.report(bundle).select(["anchor"]), "anchor bigint")
+    repeated = materialize(hashes.groupBy("anchor").agg(F.count("*").alias("key_rows")).where("key_rows > 1"))
+    anchors = bundles.each(search.report, f"{_ROW_SCHEMA}, slot bigint, anchor bigint, before int, after int")
+    lookup = repeated.hint("shuffle_hash")
+    shared = salted_join(anchors, lookup, ["anchor"], "left_semi", spread_by="slot", counted_on=repeated)
+
+    later = _after_first(materialize(shared), "anchor", "before", "after")
+    source, shift = F.expr("struct(first.bundle, first.row) AS source"), F.expr("first.slot - slot AS shift")
+    pieces = later.groupBy("bundle", "row", F.expr(f"slot DIV {_PIECE_WORDS}"), source, shift)
+    reach = F.expr(f"max({_agreeing('before')} + {_agreeing('after')}) AS reach")
+    found = pieces.agg(F.sort_array(F.collect_list("slot")).alias("slots"), reach)
+    in_reach = f"if(reach >= {min(search.window - search.shingle, _CONTEXT_WORDS)}, source.bundle, NULL) AS source"
+    return materialize(found.selectExpr("bundle", in_reach, "shift", "slots"))
+
+
+def later_copies(bundles: Bundles, search: PassageSearch) -> DataFrame:
+    """The (bundle, start, end) of the passages. They may overlap."""
+    collisions = _collisions(bundles, search)
+    low, high = f"greatest(slots[0] + shift - {search.margin}, 0)", f"array_max(slots) + shift + {search.margin}"
+    page = f"explode(sequence({low} DIV {_PAGE_WORDS}, ({high}) DIV {_PAGE_WORDS})) AS page"
+    wanted = collisions.dropna(subset="source").selectExpr("bundle", "source", page).distinct()
+    asked = wanted.selectExpr("source AS bundle", "page").distinct()
+    pages = bundles.meet(asked, _pages, "source bigint, page bigint, words binary")
+    sent = salted_join(wanted, pages.hint("merge"), ["source", "page"], "inner", spread_by="bundle")
+
+    schema = f"{_ROW_SCHEMA}, slot bigint, start bigint, end bigint, digest binary"
+    spans = materialize(bundles.meet(collisions.unionByName(sent, allowMissingColumns=True), search.settle, schema))
+    equal = _after_first(spans.where("digest IS NOT NULL"), "digest")
+    return spans.where("digest IS NULL").select("bundle", "start", "end").union(equal["bundle", "start", "end"])

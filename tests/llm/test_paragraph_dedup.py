@@ -2,14 +2,18 @@
 
 import itertools
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from quotelens.llm.bundles import Bundles
 from quotelens.llm.minhash import Likeness, tune_bands
 from quotelens.llm.paragraph_dedup import remove_repeated_paragraphs
+from quotelens.llm.passages import PassageSearch
 from quotelens.llm.queries import repeated_paragraphs
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, with_clashing_columns
 from tests.support import plan_of
@@ -221,3 +225,8 @@ def test_findings_go_to_the_texts_without_a_shuffle_of_those(spark):
     spans = spark.createDataFrame([(0, 0, 2)], "bundle bigint, start bigint, end bigint")
     excerpts = Bundles(documents(spark, [(1, "one")], partitions=1)).with_excerpts(spans)
     assert plan_of(excerpts).count(") Exchange") == 1 and excerpts.first().excerpt == b"on"
+
+
+def test_the_search_loads_on_an_executor_without_the_package():
+    load = "import pickle, sys; sys.modules['quotelens'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(PassageSearch(50, Likeness())), check=True)
