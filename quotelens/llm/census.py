@@ -1,26 +1,33 @@
 """A count, over the whole corpus, of hashed marks in the texts, which tells every bundle what it shares with others.
 
 Each bundle counts its own marks first, so the commonest mark arrives once per bundle. The counts travel as packed
-arrays, one per bundle and range of hashes, and only the answers for shared marks travel back.
+arrays, one per bundle and range of hashes, and only the answers for shared marks travel back. With many bundles,
+*relays* first merge the counts of a group of them and report like one bundle, and the answers go back the same way. A
+task then meets at most about the square root of the number of bundles.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotelens.llm.arrays import binary_array, chain_hashes, flat_bytes, item_of, run_offsets, scramble
+from quotelens.llm.arrays import binary_array, chain_hashes, flat_bytes, item_of, ranges, run_offsets, scramble
 from quotelens.llm.bundles import Bundle, Bundles
 from quotelens.llm.columns import LONG_VALUES
 from quotelens.session import materialize
 
 _MARKS_PER_RANGE = 1 << 19
+_BUNDLES_PER_GROUP = 4096
+
+_REPORT_SCHEMA = "range bigint, bundle bigint, rank bigint, hashes binary, counts binary, shared binary, zones binary"
+_ANSWER_SCHEMA = "bundle bigint, ranks binary, counts binary, homes binary"
 
 
 @dataclass(frozen=True)
@@ -47,9 +54,7 @@ class Marks:
         distinct, order, runs = self.in_hash_order()
         rank = np.empty(len(order), np.int64)
         rank[order] = item_of(runs)
-        counts, homes = np.zeros((2, len(distinct)), np.int64)
-        shared, _ = _unpacked(answers["ranks"], np.int32)
-        counts[shared], homes[shared] = (_unpacked(answers[name], np.int64)[0] for name in ("counts", "homes"))
+        counts, homes = _by_rank(answers, len(distinct))
         return counts[rank], homes[rank]
 
 
@@ -58,53 +63,93 @@ def _unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndar
     return data.view(dtype), offsets // np.dtype(dtype).itemsize
 
 
-def _report(
-    batches: Iterable[pa.RecordBatch], mark: Callable[[Bundle], Marks], hash_ranges: int
-) -> Iterator[pa.RecordBatch]:
-    for bundle in (bundle for batch in batches for bundle in map(Bundle, batch["bundle"], batch["content"])):
-        marks = mark(bundle)
-        distinct, order, runs = marks.in_hash_order()
-        rows = marks.rows[order]
-        hash_range = ((distinct >> 32) * np.uint64(hash_ranges) >> 32).astype(np.int64)
-        parts = run_offsets(hash_range)
-        arrays = {
-            "hashes": distinct,
-            "counts": np.diff(runs).astype(np.int32),
-            "shared": np.minimum.reduceat(rows, runs[:-1]) < np.maximum.reduceat(rows, runs[:-1]),
-            "zones": np.minimum.reduceat(marks.zones[order], runs[:-1]).astype(np.uint16),
-        }
-        head = {"range": hash_range[parts[:-1]], "bundle": np.full(len(parts) - 1, bundle.number), "rank": parts[:-1]}
-        yield pa.record_batch(head | {name: binary_array(values, parts) for name, values in arrays.items()})
-
-
-def _answer(reports: pa.Table) -> pa.Table:
-    reports = reports.sort_by("bundle")
-    hashes, offsets = _unpacked(reports["hashes"], np.uint64)
-    order = np.argsort(hashes)
-    runs = run_offsets(hashes[order])
-    shared = np.repeat(np.diff(runs) > 1, np.diff(runs)) | _unpacked(reports["shared"], bool)[0][order]
-    order = order[shared]
-    runs, report, bundles = run_offsets(hashes[order]), item_of(offsets), reports["bundle"].to_numpy()
-
-    counts = np.add.reduceat(_unpacked(reports["counts"], np.int32)[0][order], runs[:-1], dtype=np.int64)
-    first = np.minimum.reduceat(order, runs[:-1])
-    homes = chain_hashes(bundles[report[first]].view(np.uint64), _unpacked(reports["zones"], np.uint16)[0][first])
-
-    back = np.argsort(order)
-    answered, mark = order[back], item_of(runs)[back]
-    ranks = answered + (reports["rank"].to_numpy() - offsets[:-1])[report[answered]]
-    parts = run_offsets(report[answered])
-    arrays = {"ranks": ranks.astype(np.int32), "counts": counts[mark], "homes": homes[mark]}
-    head = {"bundle": bundles[report[answered[parts[:-1]]]]}
+def _by_rank(answers: pa.Table, size: int) -> np.ndarray:
+    """The counts and homes of a sender's distinct hashes, both 0 for those that are not shared."""
+    found = np.zeros((2, size), np.int64)
+    shared, _ = _unpacked(answers["ranks"], np.int32)
+    found[:, shared] = [_unpacked(answers[name], np.int64)[0] for name in ("counts", "homes")]
+    return found
+
+
+def _packets(sender: int, hash_ranges: int, **arrays: np.ndarray) -> pa.Table:
+    hash_range = ((arrays["hashes"] >> 32) * np.uint64(hash_ranges) >> 32).astype(np.int64)
+    parts = run_offsets(hash_range)
+    head = {"range": hash_range[parts[:-1]], "bundle": np.full(len(parts) - 1, sender), "rank": parts[:-1]}
     return pa.table(head | {name: binary_array(values, parts) for name, values in arrays.items()})
 
 
+def _report(bundle: Bundle, mark: Callable[[Bundle], Marks], hash_ranges: int) -> pa.Table:
+    marks = mark(bundle)
+    distinct, order, runs = marks.in_hash_order()
+    rows = marks.rows[order]
+    return _packets(
+        bundle.number,
+        hash_ranges,
+        hashes=distinct,
+        counts=np.diff(runs).astype(np.int32),
+        shared=np.minimum.reduceat(rows, runs[:-1]) < np.maximum.reduceat(rows, runs[:-1]),
+        zones=np.minimum.reduceat(marks.zones[order], runs[:-1]).astype(np.uint16),
+    )
+
+
+class _Tally:
+    """The reports on one range, merged by hash. A relay's reports have wide counts, and whole homes for zones."""
+
+    def __init__(self, reports: pa.Table, relayed: bool = False) -> None:
+        reports = reports.sort_by("bundle")
+        hashes, offsets = _unpacked(reports["hashes"], np.uint64)
+        self._order, self._report, self._senders = np.argsort(hashes), item_of(offsets), reports["bundle"].to_numpy()
+        self._runs, self._shifts = run_offsets(hashes[self._order]), reports["rank"].to_numpy() - offsets[:-1]
+        first = np.minimum.reduceat(self._order, self._runs[:-1])
+        counts, _ = _unpacked(reports["counts"], np.int64 if relayed else np.int32)
+        zones = _unpacked(reports["zones"], np.uint64 if relayed else np.uint16)[0][first]
+        self.hashes, self.counts = hashes[first], np.add.reduceat(counts[self._order], self._runs[:-1], dtype=np.int64)
+        self.shared = (np.diff(self._runs) > 1) | _unpacked(reports["shared"], bool)[0][first]
+        self.homes = zones if relayed else chain_hashes(self._senders[self._report[first]].view(np.uint64), zones)
+
+    def answers(self, counts: np.ndarray, homes: np.ndarray) -> pa.Table:
+        """Tell each sender about those of its hashes that have a count."""
+        told = np.flatnonzero(counts)
+        sizes = np.diff(self._runs)[told]
+        answered = self._order[ranges(self._runs[told], sizes)]
+        back = np.argsort(answered)
+        mark, report = np.repeat(told, sizes)[back], self._report[answered[back]]
+        parts, ranks = run_offsets(report), (answered[back] + self._shifts[report]).astype(np.int32)
+        arrays = {"ranks": ranks, "counts": counts[mark], "homes": homes[mark]}
+        head = {"bundle": self._senders[report[parts[:-1]]]}
+        return pa.table(head | {name: binary_array(values, parts) for name, values in arrays.items()})
+
+
+def _answered(reports: DataFrame, relayed: bool) -> DataFrame:
+    def answer(own: pa.Table) -> pa.Table:
+        tally = _Tally(own, relayed)
+        return tally.answers(tally.counts * tally.shared, tally.homes)
+
+    return _stored(reports.groupBy("range").applyInArrow(answer, _ANSWER_SCHEMA))
+
+
+def _stored(packets: DataFrame) -> DataFrame:
+    return materialize(packets, {**LONG_VALUES, "compression": "zstd"})
+
+
 def take_census(bundles: Bundles, mark: Callable[[Bundle], Marks], bytes_per_mark: float) -> DataFrame:
     """The answers for ``Marks.read``, by bundle. ``bytes_per_mark`` is an estimate that only sizes the work."""
-    hash_ranges = math.ceil((bundles.text_bytes + 1) / bytes_per_mark / _MARKS_PER_RANGE)
-    reports = bundles.table.mapInArrow(
-        partial(_report, mark=mark, hash_ranges=hash_ranges),
-        "range bigint, bundle bigint, rank bigint, hashes binary, counts binary, shared binary, zones binary",
-    )
-    answers = reports.groupBy("range").applyInArrow(_answer, "bundle bigint, ranks binary, counts binary, homes binary")
-    return materialize(answers, {**LONG_VALUES, "compression": "zstd"})
+    hash_ranges, count = math.ceil((bundles.text_bytes + 1) / bytes_per_mark / _MARKS_PER_RANGE), bundles.table.count()
+    groups = min(count // _BUNDLES_PER_GROUP, math.isqrt(count)) + 1
+    reports = bundles.each(partial(_report, mark=mark, hash_ranges=math.ceil(hash_ranges / groups)), _REPORT_SCHEMA)
+    if groups == 1:
+        return _answered(reports, relayed=False)
+
+    def relay(own: pa.Table) -> pa.Table:
+        tally, sender = _Tally(own), own["range"][0].as_py()
+        merged = {"hashes": tally.hashes, "counts": tally.counts, "shared": tally.shared, "zones": tally.homes}
+        return _packets(sender, hash_ranges, **merged)
+
+    def pass_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+        tally = _Tally(own)
+        return tally.answers(*_by_rank(answers, len(tally.hashes)))
+
+    own_relay = F.expr(f"range * {groups} + pmod(xxhash64(bundle), {groups})")
+    relays = reports.withColumn("range", own_relay).groupBy("range")
+    answers = _answered(relays.applyInArrow(relay, _REPORT_SCHEMA), relayed=True)
+    return _stored(relays.cogroup(answers.groupBy("bundle")).applyInArrow(pass_back, _ANSWER_SCHEMA))

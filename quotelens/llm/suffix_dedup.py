@@ -190,7 +190,12 @@ def _first_holders(copies: DataFrame, length: int, shard_bytes: int, route_bytes
 
 def _shared_spill(spark: SparkSession) -> Spill:
     shared = urlsplit(shared_folder(spark).url())
-    return Spill(shared.path if shared.scheme == "file" else None)
+    if shared.scheme != "file":
+        raise ValueError(
+            f"suffix sorting cannot map files on {shared.scheme}; pass Spill(folder) with a folder that every executor "
+            "has mounted, or Spill(None) to keep shards in memory"
+        )
+    return Spill(shared.path)
 
 
 def remove_repeated_substrings(
@@ -198,7 +203,7 @@ def remove_repeated_substrings(
     length: int = 50,
     *,
     shard_bytes: int = 3 << 20,
-    route_bytes: int = 32 << 20,
+    route_bytes: int | None = None,
     bundle_bytes: int = arrays.BLOCK_BYTES,
     spill: Spill | None = None,
 ) -> DataFrame:
@@ -209,11 +214,12 @@ def remove_repeated_substrings(
     each other, and a null id counts as the greatest. Null, empty and short texts pass unchanged.
 
     The other parameters change no result. A shard takes about ``shard_bytes`` of passages, and a route of more than
-    ``route_bytes`` is broken up. Shards spill to the session's shared folder if that is a mounted path, and may then be
-    far larger than memory. Otherwise they stay in memory unless ``spill`` names a folder.
+    ``route_bytes``, by default as many, is broken up. Shards spill to the session's shared folder, and may be far
+    larger than memory. If that folder is not a mounted path, ``spill`` must say where they go instead.
     """
     if length < 1:
         raise ValueError("a repeated string needs at least one byte")
+    spill = spill or _shared_spill(documents.sparkSession)
     bundles = Bundles(documents, bundle_bytes)
     spacing = (length - _anchor_bytes(length)) / 2 + 1
     answers = take_census(bundles, lambda bundle: _Segments(bundle, length).marks, spacing)
@@ -222,6 +228,6 @@ def remove_repeated_substrings(
     passages = materialize(passages, {"compression": "zstd"})
 
     copies = passages.withColumns({"earliest": F.col("place"), "latest": F.col("place")})
-    found = _first_holders(copies, length, shard_bytes, route_bytes, spill or _shared_spill(documents.sparkSession))
+    found = _first_holders(copies, length, shard_bytes, route_bytes or shard_bytes, spill)
     repeats = salted_join(passages, materialize(found), ["digest"], "inner", spread_by="start").where("holder < place")
     return bundles.without(materialize(repeats.selectExpr("bundle", "start + low AS start", "start + high AS end")))

@@ -10,9 +10,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from quotelens.llm import census
 from quotelens.llm.induced_sort import suffix_array
 from quotelens.llm.spill import Spill
 from quotelens.llm.suffix_dedup import remove_repeated_substrings
+from quotelens.sources.folder import Folder
 from tests.llm.corpora import ODD_ROWS, documents, edited, id_order, prose, with_clashing_columns
 
 
@@ -100,5 +102,25 @@ def test_tiny_bundles_shards_and_routes_change_nothing(spark, tmp_path, as_if_la
     assert removal(cut) == plain_removal(rows, 13)
 
 
+def test_a_phrase_in_every_bundle_is_counted_in_small_groups(spark, monkeypatch):
+    largest, answered = [], census._answered
+
+    def noting_groups(reports, relayed):
+        largest.append(reports.groupBy("range").count().agg({"count": "max"}).first()[0])
+        return answered(reports, relayed)
+
+    monkeypatch.setattr(census, "_answered", noting_groups)
+    monkeypatch.setattr(census, "_BUNDLES_PER_GROUP", 4)
+    rows = [(n, f"{prose(n % 70, 12)} {prose(1000, 12)} {prose(n + 200, 12)}") for n in range(100)]
+    assert removal(remove_repeated_substrings(documents(spark, rows), bundle_bytes=100)) == plain_removal(rows, 50)
+    assert largest == [11]
+
+
+def test_a_shared_folder_that_cannot_be_mapped_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(Folder, "url", lambda folder: "hdfs://made-up/scratch")
+    with pytest.raises(ValueError, match="cannot map files on hdfs"):
+        remove_repeated_substrings(documents(spark, ODD_ROWS))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_substrings(documents(spark, [])).count() == 0
