@@ -1,8 +1,8 @@
 """Token files: a corpus as one stream of bit-packed token ids, with random access by document or by position.
 
-A folder holds *parts*, files that follow each other in doc_id order, and ``_manifest.json``, which gives the bits per
-id and where each part starts in the stream. The manifest is written last, so a folder without one is unfinished. A
-part is a Parquet file with one row per *block* of whole documents:
+A folder holds ``parts``, files that follow each other in doc_id order, the table ``starts``, which says where each
+starts in the stream, and ``_manifest.json``, which gives the bits per id. The manifest is written last, so a folder
+without one is unfinished. A part is a Parquet file with one row per *block* of whole documents:
 
     part, offset, n_tokens      where the block lies in its part
     first_id, last_id           the range of its documents, by which readers skip it
@@ -12,30 +12,31 @@ part is a Parquet file with one row per *block* of whole documents:
 
 from __future__ import annotations
 
-import bisect
-import itertools
 import json
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotelens.llm.arrays import binary_array, cuts, list_array, offsets_of, text_cuts
 from quotelens.llm.bit_packing import bits_for, pack, unpack
-from quotelens.llm.columns import LONG_VALUES, RangeSlices, id_order, load_tokenizer, valid_text
+from quotelens.llm.columns import LONG_VALUES, id_order, load_tokenizer, valid_text
 from quotelens.llm.word_cache import WordCache, WordRules
-from quotelens.session import freeing_shuffles
+from quotelens.operators.ordering import running_totals
+from quotelens.session import freeing_shuffles, materialize
 from quotelens.sources.folder import Folder
 
 _MANIFEST = "_manifest.json"
 _BLOCK_SCHEMA = "offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, packed binary"
 
+# Parts grow beyond their usual size rather than number more than this, which bounds what is broadcast about them.
+_MAX_PARTS = 1 << 20
+
 
 def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32) for text in texts.to_pylist()]
@@ -93,10 +94,10 @@ class TokenFiles:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         manifest = json.loads(Folder(spark, path).read_text(_MANIFEST))
-        self.bits, self.end_id, self._starts = manifest["bits"], manifest["end_id"], manifest["part_starts"]
-        self.n_tokens = self._starts[-1]
-        start = F.expr(f"array({', '.join(f'{start}L' for start in self._starts)})[part] + offset")
-        self._blocks = spark.read.parquet(path).withColumn("start", start)
+        self.bits, self.end_id, self.n_tokens = manifest["bits"], manifest["end_id"], manifest["n_tokens"]
+        self._starts = spark.read.parquet(f"{path}/starts")
+        blocks = spark.read.parquet(f"{path}/parts").join(F.broadcast(self._starts), "part")
+        self._blocks = blocks.withColumn("start", F.expr("part_start + offset"))
 
     def _documents(self, blocks: DataFrame, as_bytes: bool = False) -> DataFrame:
         return blocks.select("start", "doc_ids", "lengths", "packed").mapInArrow(
@@ -118,13 +119,35 @@ class TokenFiles:
 
     def tokens(self, start: int, stop: int) -> DataFrame:
         """The stream from ``start`` up to ``stop`` as (start, token_ids), one row for each block that it touches."""
-        parts = [bisect.bisect_right(self._starts, position) - 1 for position in (start, stop - 1)]
+        parts = self._starts.selectExpr(*(f"max(if(part_start <= {at}, part, 0))" for at in (start, stop - 1))).first()
         overlaps = f"greatest(start, {start}) < least(start + n_tokens, {stop})"
         blocks = self._blocks.where(F.col("part").between(*parts)).where(overlaps).select("start", "n_tokens", "packed")
         in_range = partial(_unpack_range, bits=self.bits, start=start, stop=stop)
         return blocks.mapInArrow(in_range, "start bigint, token_ids array<int>")
 
 
+def _sortable(keys: pa.StructArray) -> np.ndarray:
+    """Structs of bigints as byte strings that sort alike."""
+    numbers = np.stack([field.to_numpy() for field in keys.flatten()], axis=1).view(np.uint64) ^ np.uint64(1 << 63)
+    return numbers.astype(">u8").view(f"S{numbers.shape[1] * 8}").ravel()
+
+
+def _parts(rows: DataFrame, part_bytes: int) -> tuple[int, Column]:
+    """The number of parts and each row's part. A new one begins whenever the running size passes a multiple."""
+    # Rows that are the same in all but their origin may be written in any order, so a part can end among them.
+    origin = F.spark_partition_id().cast("bigint").alias("origin")
+    key = F.struct(id_order().alias("id"), F.xxhash64("text").alias("digest"), origin).alias("key")
+    sizes = materialize(rows.select(key, F.expr("coalesce(octet_length(text), 0) + 1L AS size")))
+    step = max(part_bytes, (sizes.agg(F.sum("size")).first()[0] or 0) // _MAX_PARTS + 1)
+    closing = running_totals(sizes, [], "key", "size").where(f"weight_before % {step} + size >= {step}")
+    tops = np.unique(_sortable(closing.select("key").toArrow()["key"].combine_chunks()))
+
+    def part(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(tops, _sortable(keys)), pa.int32())
+
+    return len(tops) + 1, F.arrow_udf(part, "int")(key)
+
+
 def write_token_files(
     documents: DataFrame,
     path: str,
@@ -132,33 +155,37 @@ def write_token_files(
     end_id: int,
     *,
     by_word: WordRules | None = None,
-    part_documents: int = 50_000,
+    part_bytes: int = 64 << 20,
     block_tokens: int = 1 << 16,
 ) -> TokenFiles:
     """Encode all texts with a ``tokenizers`` file, end each with ``end_id``, and write them to a new folder.
 
     Documents lie in ascending doc_id order: a null id last, and equal ids by a hash of their texts. A null or empty
     text is just the end id, every repeated row is written, and other columns are ignored. The texts are shuffled once,
-    and each part takes about ``part_documents`` of them.
+    and each part takes about ``part_bytes`` of them.
 
     Give ``by_word`` for a tokenizer that works word by word. The ids are the same, and come several times faster.
     """
     spark, model = documents.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     bits = bits_for(max(*load_tokenizer(model).get_vocab().values(), end_id))
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    parts = RangeSlices(rows, F.struct(id_order()), math.ceil(rows.count() / part_documents))
+    parts, part = _parts(rows, part_bytes)
     blocks = (
-        rows.repartitionById(parts.count, parts.index)
+        rows.withColumn("part", part)
+        .repartitionById(parts, "part")
         .sortWithinPartitions(id_order(), F.xxhash64("text"))
         .select("doc_id", valid_text().alias("text"))
         .mapInArrow(lambda batches: _pack_blocks(batches, model, by_word, end_id, bits, block_tokens), _BLOCK_SCHEMA)
         .selectExpr("spark_partition_id() AS part", "array_min(doc_ids) first_id", "array_max(doc_ids) last_id", "*")
     )
     with freeing_shuffles(spark):
-        blocks.write.options(**LONG_VALUES).parquet(path, compression="none")
-
-    sizes = dict(spark.read.parquet(path).groupBy("part").agg(F.sum("n_tokens")).collect())
-    starts = itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=-1) + 1)), initial=0)
-    manifest = {"bits": bits, "end_id": end_id, "part_starts": list(starts)}
+        blocks.write.options(**LONG_VALUES).parquet(f"{path}/parts", compression="none")
+
+    sizes = spark.read.parquet(f"{path}/parts").groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    sizes = sizes.toArrow().sort_by("part")
+    starts = offsets_of(sizes["size"].to_numpy())
+    table = spark.createDataFrame(pa.table({"part": sizes["part"], "part_start": starts[:-1]}))
+    table.coalesce(1).write.parquet(f"{path}/starts")
+    manifest = {"bits": bits, "end_id": end_id, "n_tokens": int(starts[-1])}
     Folder(spark, path).create_text(_MANIFEST, json.dumps(manifest))
     return TokenFiles(spark, path)

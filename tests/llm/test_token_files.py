@@ -55,7 +55,7 @@ def test_files_hold_the_tokenizer_s_ids_in_order_and_allow_random_access(spark,
     fragments = [" ", "\n", "́", " ", "Σ", "İ", "'", "s", "ll", "7", ".", "e", "<|startoftext|>", "\x85", "ᄀ", "ᅡ"]
     rows = [*ODD_ROWS, *((100 + n, prose(n, 40) + "".join(rng.choices(fragments, k=40))) for n in range(200))]
     table = with_clashing_columns(documents(spark, rows[::-1]))
-    write_token_files(table, path, tokenizer_file(name), end_id, by_word=by_word, part_documents=60, block_tokens=500)
+    write_token_files(table, path, tokenizer_file(name), end_id, by_word=by_word, part_bytes=9000, block_tokens=500)
 
     files, tokenizer = TokenFiles(spark, path), Tokenizer.from_file(str(tokenizer_file(name)))
     found = sorted(files.documents().collect(), key=lambda row: row.start)
@@ -74,6 +74,14 @@ def test_files_hold_the_tokenizer_s_ids_in_order_and_allow_random_access(spark,
     assert [token for piece in pieces for token in piece.token_ids] == stream[-20_001:-3]
 
 
+def test_parts_follow_bytes_even_among_equal_and_null_ids(spark, tmp_path):
+    rows = [*((n, "a") for n in range(300)), *((id_, prose(n, 150)) for id_ in (500, None) for n in range(20))]
+    path, tokenizer = str(tmp_path / "tokens"), tokenizer_file("word_bpe_49k.json")
+    files = write_token_files(documents(spark, rows), path, tokenizer, 1, part_bytes=8000)
+    sizes = [size for _, size in spark.read.parquet(f"{path}/parts").groupBy("part").sum("n_tokens").collect()]
+    assert len(sizes) == 5 and max(sizes) < files.n_tokens / 4
+
+
 def test_an_empty_table_gives_empty_files_and_a_folder_is_never_overwritten(spark, tmp_path):
     arguments = (documents(spark, []), str(tmp_path / "tokens"), tokenizer_file("word_bpe_49k.json"), 1)
     files = write_token_files(*arguments)
