@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelens.models import evaluation, features
 from quotelens.models.boosting import AdaBoostRegressor
+from quotelens.models.comparables import comparable_rows
 from quotelens.models.features import FEATURES, LABEL, WEIGHT
 from quotelens.models.linear import fit_linear, linear_prediction
 from quotelens.models.suggestions import PREDICTIONS, suggest_by_sector
@@ -60,6 +61,12 @@ def suggested_prices(spark: SparkSession, data_dir: str, settings: Settings = ST
     return price_suggestions(desk, desk.tables["analyst_sheet"])
 
 
+def comparable_tranches(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """For every sheet row, the most similar recently quoted securities and their margins, as evidence for its own."""
+    desk = Desk.open(spark, data_dir, settings)
+    return comparable_rows(_features(desk), settings.as_of, settings.models)
+
+
 def feature_medians(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """How many values each model input lacks, and the exact median that fills them."""
     desk = Desk.open(spark, data_dir, settings)

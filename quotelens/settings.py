@@ -108,6 +108,7 @@ class ModelRules:
         reliable_biases: The kinds among them that count twice.
         boosting_bins: Between how many bins per feature AdaBoost tries splits; None tries every one, and is slower.
         default_index: The floating index of a security that names none.
+        comparables: How many similar quoted securities are listed as evidence for a row's margin.
     """
 
     train_days: int = 7
@@ -118,10 +119,11 @@ class ModelRules:
     boosting_bins: int | None = 64
     seed: int = 0
     default_index: str = "TERM3M"
+    comparables: int = 5
 
     def __post_init__(self) -> None:
         _check_text_lists(self, "training_biases", "reliable_biases")
-        for name in ("train_days", "forest_trees", "boosted_trees"):
+        for name in ("train_days", "forest_trees", "boosted_trees", "comparables"):
             _check_whole_number(name, getattr(self, name), 1)
         _check_whole_number("seed", self.seed, 0)
         if self.boosting_bins not in (None, *range(2, MAX_BOOSTING_BINS + 1)):
