@@ -7,17 +7,19 @@ from intersecting the character spans of its turns with those of its tokens.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken
+from tokenizers import AddedToken, Encoding
 
-from quotelens.llm.arrays import BLOCK_BYTES, cuts, offsets_of, ranges
+from quotelens.llm.arrays import BLOCK_BYTES, cuts, list_array, offsets_of
 from quotelens.llm.columns import load_tokenizer, valid_text
 from quotelens.operators.joins import broadcast_if_small
 from quotelens.operators.ordering import running_totals
@@ -38,13 +40,28 @@ class ChatTemplate:
     trained_roles: tuple[str, ...] = ("assistant",)
 
 
-def span_mask(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:
+class _TokenSpans(Sequence):
+    """An encoding's offsets, fetched one by one, since a binary search looks at only a few of them."""
+
+    def __init__(self, encoding: Encoding) -> None:
+        self._encoding = encoding
+
+    def __len__(self) -> int:
+        return len(self._encoding)
+
+    def __getitem__(self, token: int) -> tuple[int, int]:
+        if (span := self._encoding.token_to_chars(token)) is None:
+            raise IndexError(token)
+        return span
+
+
+def span_mask(tokens: Sequence[tuple[int, int]], spans: np.ndarray) -> np.ndarray:
     """Which tokens overlap a span. Both are sorted rows of (start, end), the end being exclusive."""
-    spans = spans[spans[:, 0] < spans[:, 1]]
-    first = np.searchsorted(tokens[:, 1], spans[:, 0], side="right")
-    beyond = np.searchsorted(tokens[:, 0], spans[:, 1], side="left")
     mask = np.zeros(len(tokens), dtype=bool)
-    mask[ranges(first, beyond - first)] = True
+    for start, end in spans.tolist():
+        if start < end:
+            first = bisect_right(tokens, start, key=itemgetter(1))
+            mask[first : bisect_left(tokens, end, first, key=itemgetter(0))] = True
     return mask
 
 
@@ -64,13 +81,13 @@ class ChatFormat:
         unescapable = any(len(own) < 2 or "\\" in own or own[0] in own[1:] for own in controls)
         if unescapable or len(set(markers)) < len(markers):
             raise ValueError("markers must differ, have several characters but no backslash, and use their first once")
-        inside_control = "|".join(f"(?<={re.escape(own[0])})(?={re.escape(own[1:])})" for own in controls)
-        self._needs_backslash = re.compile(rf"(?=\\)|{inside_control}")
+        opens_control = "|".join(f"{re.escape(own[0])}(?={re.escape(own[1:])})" for own in controls)
+        self._needs_backslash = re.compile(rf"\\|{opens_control}")
         self._turn = re.compile("(.*?)".join(map(re.escape, markers)), re.DOTALL)
 
     def escape(self, text: str) -> str:
         """The text with its control strings made harmless."""
-        return self._needs_backslash.sub(r"\\", text)
+        return self._needs_backslash.sub(r"\g<0>\\", text)
 
     @staticmethod
     def unescape(text: str) -> str:
@@ -102,7 +119,7 @@ class ChatFormat:
 
     def loss_text(self, ids: Sequence[int], mask: Sequence[bool]) -> str:
         """All text under the loss mask, unescaped."""
-        trained = [token for token, counts in zip(ids, mask) if counts]
+        trained = np.compress(mask, ids).tolist()
         return self.unescape(self.tokenizer.decode(trained, skip_special_tokens=False))
 
 
@@ -112,6 +129,8 @@ def _formatted(turns: DataFrame, chat: ChatFormat, *, split: bool) -> DataFrame:
             for cut in cuts(offsets_of(batch["size"].to_numpy()), BLOCK_BYTES):
                 said = batch["turns"][cut].to_pylist()
                 texts, ids, masks = zip(*(chat.encode((turn["role"], turn["text"]) for turn in own) for own in said))
+                offsets = offsets_of(list(map(len, ids)))
+                ids, masks = (list_array(np.concatenate(own), offsets) for own in (ids, masks))
                 columns = {"text": texts, "token_ids": ids, "loss_mask": masks}
                 yield pa.record_batch({"conv_id": batch["conv_id"][cut], "part": batch["part"][cut], **columns})
 

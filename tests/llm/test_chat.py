@@ -34,6 +34,15 @@ def test_a_token_is_masked_if_it_overlaps_a_span():
     assert span_mask(tokens, np.array([[1, 1], [4, 6], [9, 10]])).tolist() == [False, True, True, True, False, True]
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.tuples(st.sampled_from(["assistant", "user"]), TRICKY | st.text(max_size=8)), max_size=5))
+def test_the_mask_equals_comparing_every_token_with_every_span(chat, turns):
+    text, spans = chat.render(turns)
+    tokens = chat.tokenizer.encode(text, add_special_tokens=False).offsets
+    expected = [any(max(low, start) < min(high, end) for start, end in spans) for low, high in tokens]
+    assert chat.encode(turns)[2].tolist() == expected
+
+
 def test_markers_that_escaping_cannot_protect_are_refused():
     with pytest.raises(ValueError, match="markers"):
         ChatFormat(tokenizer_file("byte_bpe_50k.json"), ChatTemplate(begin="###"))
