@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quotelens.models import boosting, split_search
+from quotelens.models import boosting, ensemble, split_search
 from quotelens.models.boosting import AdaBoostRegressor
 from quotelens.models.evaluation import holdout_comparison
 from quotelens.models.features import FEATURES, NoTrainingRowsError
@@ -164,6 +164,16 @@ def test_rows_that_travel_through_the_node_table_get_the_same_predictions(spark,
     assert travelled == values(forest.transform(noisy)) and len(travelled) == 600
 
 
+def test_a_row_travels_to_a_few_stations_rather_than_to_a_part_for_each_tree(spark, noisy, monkeypatch):
+    forest, stored = fit_forest(noisy, trees=16), []
+    monkeypatch.setattr(ensemble, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    with spark_settings(spark, {ROWS_PER_TASK: "500", BROADCAST_BYTES: "0"}):
+        travelled = values(forest.transform(noisy))
+    assert travelled == values(forest.transform(noisy))
+    journeys = [rows.count() for rows in stored if "sheet_row" in rows.columns]
+    assert len(journeys) == 2 and max(journeys) <= 3 * 600
+
+
 def test_trees_of_one_row_or_one_label_are_single_leaves(spark):
     for rows in (table(spark, [7.0]), table(spark, [7.0] * 40, wal=np.arange(40.0))):
         for model in (fit_tree(rows), fit_forest(rows, trees=5)):
