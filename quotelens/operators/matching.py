@@ -12,13 +12,14 @@ of identifiers that they use. Each quote is then shuffled once, to meet what its
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import TICKER_PARTS
-from quotelens.operators.joins import salted_join
-from quotelens.session import broadcast_bytes, materialize
+from quotelens.operators.joins import Salting, salted_join
+from quotelens.session import broadcast_bytes, materialize, spread
 
 IDENTIFIERS = ("cusip", "isin", *TICKER_PARTS)
 
@@ -39,8 +40,12 @@ def _way_key(way: str) -> str:
     return f"concat({', '.join(parts)})"
 
 
-def _with_match_keys(rows: DataFrame) -> DataFrame:
-    """One row per row and set of ways that it has identifiers for. Rows share a match_key if all those ways agree."""
+def _way_keys() -> list[str]:
+    return [f"{_way_key(way)} AS _{way}" for way in _WAYS]
+
+
+def _combined(rows: DataFrame) -> DataFrame:
+    """Replace the ``_way_keys`` by a row for each set of them."""
     keys = (
         f"struct(concat({', '.join(f'_{way}' for way in ways)}) AS match_key,"
         f" {list(_WAYS).index(ways[0])} AS way, {1 if len(ways) % 2 else -1} AS sign)"
@@ -48,13 +53,58 @@ def _with_match_keys(rows: DataFrame) -> DataFrame:
         for ways in itertools.combinations(_WAYS, size + 1)
     )
     return (
-        rows.selectExpr("*", *(f"{_way_key(way)} AS _{way}" for way in _WAYS))
-        .selectExpr("*", f"inline(array({', '.join(keys)}))")
+        rows.selectExpr("*", f"inline(array({', '.join(keys)}))")
         .where("match_key IS NOT NULL")
         .drop(*(f"_{way}" for way in _WAYS))
     )
 
 
+def _with_match_keys(rows: DataFrame) -> DataFrame:
+    """One row per row and set of ways that it has identifiers for. Rows share a match_key if all those ways agree."""
+    return _combined(rows.selectExpr("*", *_way_keys()))
+
+
+def _as_matches(hits: DataFrame, quotes: DataFrame) -> DataFrame:
+    matched_by = F.get(F.lit(list(_WAYS)), F.col("way")).alias("matched_by")
+    return hits.select("quote_id", "sec_id", "copies", matched_by, *quotes.drop("quote_id").columns)
+
+
+class Spellings:
+    """Some quotes, and the securities that each of their spellings resolves to in the ``counts`` of an index."""
+
+    def __init__(self, quotes: DataFrame, counts: DataFrame) -> None:
+        ways = [f"_{way}" for way in _WAYS]
+        spelling, keyed = F.concat_ws("", *ways), quotes.selectExpr("*", *_way_keys())
+        spellings = materialize(keyed.groupBy(ways).agg(F.count("*").alias("key_rows")))
+        spellings = spellings.withColumn("spelling", spelling)
+        self._resolved = materialize(
+            salted_join(_combined(spellings.drop("key_rows")), counts, ["match_key"], "inner", spread_by="spelling")
+            .groupBy("spelling", "sec_id")
+            .agg(F.min("way").alias("way"), F.expr("sum(sign * alias_rows) AS copies"))
+        )
+        self._salting = Salting(keyed.withColumn("spelling", spelling).drop(*ways), ["spelling"], "quote_id", spellings)
+
+    def most_per_security(self) -> int:
+        """The number of spellings of the security that has the most."""
+        return self._resolved.groupBy("sec_id").count().agg(F.max("count")).first()[0] or 0
+
+    def _resolve(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._salting.repeat(self._resolved), self._salting.keys, how).drop(*self._salting.keys)
+
+    def hits(self, how: str = "inner") -> DataFrame:
+        """One row per quote and security that it names. A left join also keeps the quotes that name none."""
+        return self._resolve(self._salting.rows, how)
+
+    def merged_hits(self, alike: Sequence[str], *totals: Column) -> DataFrame:
+        """``hits`` in which a task's quotes that agree in spelling and ``alike`` are one row, with their ``totals``.
+
+        The merge and the join share one shuffle and one sort.
+        """
+        keys = self._salting.keys
+        merged = spread(self._salting.rows, *keys).groupBy(*keys, *alike).agg(F.count("*").alias("_quotes"), *totals)
+        return self._resolve(merged, "inner").withColumn("copies", F.expr("copies * _quotes")).drop("_quotes")
+
+
 class AliasIndex:
     """An alias table, stored once in the form that quotes are looked up in. It names about ``securities``."""
 
@@ -70,17 +120,9 @@ class AliasIndex:
         """Whether the measured index is small enough to be sent to the quotes, which then need no shuffle."""
         return self._bytes <= broadcast_bytes(self._counts.sparkSession)
 
-    def _by_spelling(self, quotes: DataFrame) -> DataFrame:
-        spelled = quotes.withColumn("spelling", F.struct(*IDENTIFIERS))
-        spellings = materialize(spelled.groupBy("spelling").agg(F.count("*").alias("key_rows")))
-        keyed = _with_match_keys(spellings.select("spelling", "spelling.*")).drop(*IDENTIFIERS)
-        resolved = (
-            salted_join(keyed, self._counts, ["match_key"], "inner", spread_by="spelling")
-            .groupBy("spelling", "sec_id")
-            .agg(F.min("way").alias("way"), F.expr("sum(sign * alias_rows) AS copies"))
-        )
-        joined = salted_join(spelled, resolved, ["spelling"], "inner", spread_by="quote_id", counted_on=spellings)
-        return joined.drop("spelling")
+    def spellings(self, quotes: DataFrame) -> Spellings:
+        """Look up the distinct spellings of a table of quotes. This works for an index of any size."""
+        return Spellings(quotes, self._counts)
 
     def hits(self, quotes: DataFrame) -> DataFrame:
         """One or more rows per quote and security that it names, whose signed ``copies`` add up to those of ``match``.
@@ -88,7 +130,7 @@ class AliasIndex:
         A step that only sums copies, and takes least or greatest values, saves a shuffle by starting from these.
         """
         if not self.is_broadcast and not quotes.isStreaming:
-            return self._by_spelling(quotes)
+            return self.spellings(quotes).hits()
         counts = F.broadcast(self._counts) if self.is_broadcast else self._counts
         joined = _with_match_keys(quotes).join(counts, "match_key")
         return joined.withColumn("copies", F.expr("sign * alias_rows")).drop("match_key", "sign", "alias_rows")
@@ -104,5 +146,4 @@ class AliasIndex:
             # Grouping by the quote's columns, rather than picking them, lets Spark hash instead of sort.
             totals = [F.sum("copies").alias("copies"), F.min("way").alias("way")]
             hits = hits.groupBy("quote_id", "sec_id", *carried).agg(*totals)
-        matched_by = F.get(F.lit(list(_WAYS)), F.col("way")).alias("matched_by")
-        return hits.select("quote_id", "sec_id", "copies", matched_by, *carried)
+        return _as_matches(hits, quotes)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelens.operators import picking
 from quotelens.operators.quotes import eligible_quotes
 from quotelens.queries import STANDARD
-from quotelens.session import ROWS_PER_TASK
+from quotelens.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.support import plan_of, spark_settings, values
 from tests.tables import at, frame, quote
 
@@ -56,3 +56,14 @@ def test_worked_case(picks, case):
 def test_all_steps_share_one_shuffle_after_the_merge_into_levels(spark):
     plan = plan_of(picks_of(spark, [quote(), quote()]))
     assert plan.count(") Exchange") == 2
+
+
+@pytest.mark.parametrize(("spellings", "shuffles"), [(2, 2), (1, 3)], ids=["few spellings", "many spellings"])
+def test_a_large_index_shuffles_only_the_columns_that_are_read(spark, make_desk, monkeypatch, spellings, shuffles):
+    desk = make_desk(dealer_quotes=[quote(99.0), quote(99.0, isin="other"), quote(99.0), quote(101.0), quote(102.0)])
+    monkeypatch.setattr(picking, "_MAX_SPELLINGS", spellings)
+    with spark_settings(spark, {BROADCAST_BYTES: "0"}):
+        prices = desk.picks("message_id").select("price")
+        plan = plan_of(prices)
+        assert values(prices) == [(99,)]
+    assert "dealer_quotes" in plan and "message_id" not in plan and plan.count(") Exchange") == shuffles
