@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from quotelens.llm import census
+from quotelens.llm.bundles import Bundles
 from quotelens.llm.induced_sort import suffix_array
 from quotelens.llm.spill import Spill
 from quotelens.llm.suffix_dedup import remove_repeated_substrings
@@ -124,3 +125,13 @@ def test_a_shared_folder_that_cannot_be_mapped_is_refused(spark, monkeypatch):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_substrings(documents(spark, [])).count() == 0
+
+
+def test_copies_of_a_passage_do_not_multiply_with_its_first_holders(spark, monkeypatch):
+    # Made-up text: each of 100 documents is the first with one more window of it, and 200 others copy all of it.
+    text, spans, without = "".join(random.Random(3).choices(string.ascii_letters, k=150)), [], Bundles.without
+    rows = list(enumerate([*(text[: 50 + more] for more in range(100)), *[text] * 200]))
+    monkeypatch.setattr(Bundles, "without", lambda bundles, own: spans.append(own.count()) or without(bundles, own))
+    cut = remove_repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert removal(cut) == plain_removal(rows, 50)
+    assert spans[0] < 20 * len(rows)
