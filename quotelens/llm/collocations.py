@@ -36,6 +36,9 @@ _SETTLED = "language bigint, lang string, phrase string, a bigint, l bigint, r b
 # The first wave visits this many phrases per place on a list, and each wave this many times more than the last.
 _WAVE_GROWTH = 4
 
+# The limits of up to this many languages are written into a filter; more are joined as a table.
+_LISTED_LANGUAGES = 256
+
 
 @dataclass(frozen=True)
 class PhraseRules:
@@ -82,6 +85,10 @@ def _at_least_nth(nodes: DataFrame, ranked: DataFrame, value: str, place: int) -
     tallied = ranked.groupBy("language", F.expr(f"{value} - {value} % 1000").alias(value)).count()
     tallied = tallied.withColumn("count", F.sum("count").over(from_best))
     limits = tallied.where(F.col("count") >= place).groupBy("language").agg(F.max(value).alias("least"))
+    listed = limits.take(_LISTED_LANGUAGES + 1)
+    if len(listed) <= _LISTED_LANGUAGES:
+        cases = " ".join(f"WHEN {language}L THEN {least}L" for language, least in listed)
+        return nodes.where(f"bound >= CASE language {cases} ELSE 0 END") if listed else nodes
     limited = salted_join(nodes, materialize(limits), ["language"], "left", spread_by="words")
     return limited.where("bound >= coalesce(least, 0)").drop("least")
 

@@ -9,7 +9,7 @@ import pytest
 from quotelens.llm import collocations, phrase_counts
 from quotelens.llm.collocations import PhraseRules, mine_collocations
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
-from tests.support import values
+from tests.support import plan_of, values
 
 
 def plain_collocations(rows, rules):
@@ -97,3 +97,14 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 2**62 + 1, 2**63 - 1, 2**63 - 3
     found = spark.sql(f"SELECT {collocations._dice(f'{a}L', f'{left}L', f'{right}L')}").first()[0]
     assert found == 2_000_000 * a // (left + right)
+
+
+@pytest.mark.parametrize(("listed", "joins"), [(2, False), (1, True)], ids=["few languages", "many languages"])
+def test_the_limits_of_few_languages_filter_the_frontier_without_a_join(spark, monkeypatch, listed, joins):
+    bounds = {-(2**63): [9000, 5500, 5000, 4999], 2: [3000, 2000, 1000], 4: [7]}
+    rows = [(language, [bound], bound) for language, own in bounds.items() for bound in own]
+    nodes = spark.createDataFrame(rows, "language long, words array<long>, bound long")
+    monkeypatch.setattr(collocations, "_LISTED_LANGUAGES", listed)
+    kept = collocations._at_least_nth(nodes, nodes, "bound", 2)
+    assert values(kept, "bound") == [(7,), (2000,), (3000,), (5000,), (5500,), (9000,)]
+    assert ("Join" in plan_of(kept)) == joins
