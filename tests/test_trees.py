@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from quotelens.models import boosting, ensemble, split_search
@@ -174,6 +175,15 @@ def test_a_row_travels_to_a_few_stations_rather_than_to_a_part_for_each_tree(spa
     assert len(journeys) == 2 and max(journeys) <= 3 * 600
 
 
+def test_tasks_are_sent_a_small_model_in_under_twenty_bytes_a_node(spark, monkeypatch):
+    rng, sent, arrow_udf = np.random.default_rng(6), [], F.arrow_udf
+    rows = table(spark, rng.normal(size=10_000), wal=rng.normal(size=10_000))
+    model = fit_tree(rows)
+    monkeypatch.setattr(F, "arrow_udf", lambda function, kind: sent.append(function) or arrow_udf(function, kind))
+    model.transform(rows)
+    assert len(cloudpickle.dumps(sent[0])) < 20 * model.nodes.count()
+
+
 def test_trees_of_one_row_or_one_label_are_single_leaves(spark):
     for rows in (table(spark, [7.0]), table(spark, [7.0] * 40, wal=np.arange(40.0))):
         for model in (fit_tree(rows), fit_forest(rows, trees=5)):
