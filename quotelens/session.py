@@ -9,7 +9,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +20,7 @@ from quotelens.sources.folder import Folder
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SCRATCH_NAME = "spark.quotelens.scratchName"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 ROWS_PER_TASK = "spark.quotelens.rowsPerTask"
 BROADCAST_BYTES = "spark.quotelens.broadcastBytes"
 KEY_BUCKETS = "spark.quotelens.keyBuckets"
@@ -30,9 +31,9 @@ NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 _INPUT_BYTES_PER_FILE = 16 << 20
 
-# Per session, the number of threads that are inside ``freeing_shuffles``.
-_freeing: Counter[SparkSession] = Counter()
-_freeing_lock = threading.Lock()
+# Per session and setting, the number of threads that are inside ``_switched_on``.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -117,20 +118,32 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write in the block when it ends, not at some garbage collection."""
-    with _freeing_lock:
-        borrowed = _freeing[spark] > 0 or spark.conf.get(_FREE_SHUFFLES) != "true"
-        _freeing[spark] += borrowed
-        spark.conf.set(_FREE_SHUFFLES, "true")
+def _switched_on(spark: SparkSession, setting: str, off: str, on: str) -> Iterator[None]:
+    """Turn on a setting that is off, until the last thread leaves the block."""
+    with _borrowers_lock:
+        borrowed = _borrowers[spark, setting] > 0 or spark.conf.get(setting).lower() == off
+        if borrowed:
+            _borrowers[spark, setting] += 1
+            spark.conf.set(setting, on)
     try:
         yield
     finally:
-        with _freeing_lock:
-            _freeing[spark] -= borrowed
-            if not _freeing[spark]:
-                del _freeing[spark]
-                spark.conf.set(_FREE_SHUFFLES, not borrowed)
+        if borrowed:
+            with _borrowers_lock:
+                _borrowers[spark, setting] -= 1
+                if not _borrowers[spark, setting]:
+                    del _borrowers[spark, setting]
+                    spark.conf.set(setting, off)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each write in the block when it ends, not at some garbage collection."""
+    return _switched_on(spark, _FREE_SHUFFLES, "false", "true")
+
+
+def writing_unsorted(spark: SparkSession, files: int) -> AbstractContextManager[None]:
+    """Let a task that writes partitions keep so many files open. It sorts its rows only if it needs more."""
+    return _switched_on(spark, _OPEN_FILES, "0", str(files))
 
 
 def _without_tiny_files(rows: DataFrame) -> DataFrame:

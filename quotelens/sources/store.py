@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelens.session import key_buckets
+from quotelens.session import key_buckets, writing_unsorted
 from quotelens.sources.folder import Folder
 
 # A day, or the number of a key bucket.
@@ -35,6 +35,10 @@ _BUCKET = "key_bucket"
 # The name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task writes to this many days at once and buffers one row group for each, however many rows it has.
+_OPEN_DAYS = 32
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty frame. The limit lets the optimizer see that it is empty, so reading it starts no task."""
@@ -169,7 +173,9 @@ class Table:
             by_bucket = rows.withColumn(_BUCKET, self._bucket(base)).hint("rebalance", _BUCKET)
             by_bucket.write.parquet(target.path, partitionBy=_BUCKET)
         elif self.day_column:
-            rows.write.parquet(target.path, partitionBy=self.day_column)
+            with writing_unsorted(rows.sparkSession, _OPEN_DAYS):
+                writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+                writer.parquet(target.path, partitionBy=self.day_column)
         else:
             rows.write.parquet(target.path)
             return [name]

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quotelens import Catalog
@@ -112,3 +113,19 @@ def test_a_pinned_table_neither_sees_nor_overwrites_a_later_version(spark, store
     with pytest.raises(FileExistsError):
         pinned.replace(spark.range(3))
     assert (pinned.read().count(), table.read().count()) == (1, 2)
+
+
+@pytest.mark.parametrize("days", [3, 40])
+def test_a_task_writes_some_days_at_once_rather_than_sort_its_rows(spark, store, monkeypatch, days):
+    table, dated = store.table("t", "day"), spark.range(0, 200, 1, 1)
+    dated = dated.selectExpr("id", f"DATE '2024-01-01' + int(id % {days}) AS day")
+    setting, open_files, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def noting_setting(*given, **options):
+        open_files.append(int(spark.conf.get(setting)))
+        write(*given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_setting)
+    table.replace(dated)
+    assert values(table.read()) == values(dated)
+    assert 3 < open_files[0] < 40 and spark.conf.get(setting) == "0"
