@@ -99,16 +99,20 @@ def _grid_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFra
 
     def in_cells(rows: DataFrame, side: int) -> DataFrame:
         own, other = (F.coalesce(F.col("_grid")[index], F.lit(1)) for index in (side, 1 - side))
-        return rows.join(grids, key, "left").select(
+        cells = rows.join(grids, key, "left").select(
             "*",
             F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), own).alias(f"_slice{side}"),
             F.explode(F.sequence(F.lit(0), other - 1)).alias(f"_slice{1 - side}"),
         )
+        # A key's cells go to the tasks in turn, as hashing them would give some tasks several times their share.
+        first = F.hash(F.col(key).cast(grids.schema[key].dataType))
+        task = F.pmod(first + F.expr("_slice0 * coalesce(_grid[1], 1) + _slice1"), F.lit(tasks))
+        return cells.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
 
-    cell = [key, "_slice0", "_slice1"]
-    joined = spread(in_cells(left, 0), *cell).join(in_cells(right, 1).withColumnRenamed("_grid", "_met"), cell, how)
+    cell, tasks = ["_task", "_slice0", "_slice1"], shuffle_partitions(left.sparkSession)
+    joined = in_cells(left, 0).join(in_cells(right, 1).withColumnRenamed("_grid", "_met"), [key, *cell], how)
     # A right side is sliced only if it has rows, so meeting an empty slice of it does not make a left row unmatched.
-    return joined.where("_met IS NOT NULL OR coalesce(_grid[1], 1) = 1").drop("_grid", "_met", "_slice0", "_slice1")
+    return joined.where("_met IS NOT NULL OR coalesce(_grid[1], 1) = 1").drop("_grid", "_met", *cell)
 
 
 def balanced_join(
