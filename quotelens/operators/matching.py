@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,30 +71,40 @@ def _as_matches(hits: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 class Spellings:
-    """Some quotes, and the securities that each of their spellings resolves to in the ``counts`` of an index."""
+    """Some quotes, and the securities that each of their spellings resolves to in the ``counts`` of an index.
 
-    def __init__(self, quotes: DataFrame, counts: DataFrame) -> None:
+    Attributes:
+        values: The distinct values of the ``listed`` columns, from the same pass that finds the spellings.
+    """
+
+    def __init__(self, quotes: DataFrame, counts: DataFrame, listed: Sequence[str] = ()) -> None:
         ways = [f"_{way}" for way in _WAYS]
         spelling, keyed = F.concat_ws("", *ways), quotes.selectExpr("*", *_way_keys())
-        spellings = materialize(keyed.groupBy(ways).agg(F.count("*").alias("key_rows")))
-        spellings = spellings.withColumn("spelling", spelling)
-        self._resolved = materialize(
+        groups = keyed.groupingSets([ways, listed] if listed else [ways], *ways, *listed)
+        groups = materialize(groups.agg(F.count("*").alias("key_rows"), F.grouping(ways[0]).alias("listed")))
+        self.values = groups.where("listed = 1").select(*listed)
+        spellings = groups.where("listed = 0").select(*ways, "key_rows", spelling.alias("spelling"))
+        self._resolved = (
             salted_join(_combined(spellings.drop("key_rows")), counts, ["match_key"], "inner", spread_by="spelling")
             .groupBy("spelling", "sec_id")
             .agg(F.min("way").alias("way"), F.expr("sum(sign * alias_rows) AS copies"))
         )
         self._salting = Salting(keyed.withColumn("spelling", spelling).drop(*ways), ["spelling"], "quote_id", spellings)
 
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return materialize(self._resolved)
+
     def most_per_security(self) -> int:
         """The number of spellings of the security that has the most."""
-        return self._resolved.groupBy("sec_id").count().agg(F.max("count")).first()[0] or 0
+        return self._stored.groupBy("sec_id").count().agg(F.max("count")).first()[0] or 0
 
-    def _resolve(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self._salting.repeat(self._resolved), self._salting.keys, how).drop(*self._salting.keys)
+    def _resolve(self, rows: DataFrame, resolved: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._salting.repeat(resolved), self._salting.keys, how).drop(*self._salting.keys)
 
     def hits(self, how: str = "inner") -> DataFrame:
         """One row per quote and security that it names. A left join also keeps the quotes that name none."""
-        return self._resolve(self._salting.rows, how)
+        return self._resolve(self._salting.rows, self._resolved, how)
 
     def merged_hits(self, alike: Sequence[str], *totals: Column) -> DataFrame:
         """``hits`` in which a task's quotes that agree in spelling and ``alike`` are one row, with their ``totals``.
@@ -102,7 +113,8 @@ class Spellings:
         """
         keys = self._salting.keys
         merged = spread(self._salting.rows, *keys).groupBy(*keys, *alike).agg(F.count("*").alias("_quotes"), *totals)
-        return self._resolve(merged, "inner").withColumn("copies", F.expr("copies * _quotes")).drop("_quotes")
+        hits = self._resolve(merged, self._stored, "inner")
+        return hits.withColumn("copies", F.expr("copies * _quotes")).drop("_quotes")
 
 
 class AliasIndex:
@@ -120,9 +132,9 @@ class AliasIndex:
         """Whether the measured index is small enough to be sent to the quotes, which then need no shuffle."""
         return self._bytes <= broadcast_bytes(self._counts.sparkSession)
 
-    def spellings(self, quotes: DataFrame) -> Spellings:
+    def spellings(self, quotes: DataFrame, listed: Sequence[str] = ()) -> Spellings:
         """Look up the distinct spellings of a table of quotes. This works for an index of any size."""
-        return Spellings(quotes, self._counts)
+        return Spellings(quotes, self._counts, listed)
 
     def hits(self, quotes: DataFrame) -> DataFrame:
         """One or more rows per quote and security that it names, whose signed ``copies`` add up to those of ``match``.
