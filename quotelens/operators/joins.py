@@ -10,18 +10,38 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.session import materialize, rows_per_task, shuffle_partitions, spread
+from quotelens.session import broadcast_bytes, materialize, rows_per_task, shuffle_partitions, spread
 
 # Keys are counted in hash buckets, enough of them to tell a hot key from its neighbours.
 _BUCKETS_PER_PARTITION = 4
 _BUCKET_RANGE = (256, 65_536)
 
+# A sieve has a 64-bit word for up to this many keys, and a broadcast word takes this much memory.
+_KEYS_PER_WORD = 8
+_BYTES_PER_WORD = 64
+
 
 def broadcast_if_small(stored: DataFrame, rows: int) -> DataFrame:
     """Broadcast a narrow table of ``rows`` counted rows if one task could hold them; else leave it to be shuffled."""
     return F.broadcast(stored) if rows <= rows_per_task(stored.sparkSession) else stored
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``key`` the stored table ``wanted`` lacks, and never any other.
+
+    Tasks are sent one hashed bit per wanted key, in a table no larger than the session may broadcast. Keys that share
+    a bit let some unwanted rows through, so an exact join has to follow.
+    """
+    affordable = broadcast_bytes(rows.sparkSession) // _BYTES_PER_WORD
+    if not affordable:
+        return rows
+    words = 1 << min((wanted.count() // _KEYS_PER_WORD).bit_length(), affordable.bit_length() - 1)
+    digest = f"xxhash64(CAST({key} AS {rows.schema[key].dataType.simpleString()}))"
+    word, bit = f"(shiftright({digest}, 6) & {words - 1})", f"shiftleft(1L, int({digest} & 63))"
+    sieve = materialize(wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    return rows.join(F.broadcast(sieve), F.expr(f"_word = {word} AND (_bits & {bit}) <> 0")).drop("_word", "_bits")
+
+
 class Salting:
     """Cuts the hot keys of a table into slices, so that different tasks join them.
 

@@ -6,7 +6,8 @@ every set of ways in which it could match, and a security's matching alias rows
 seven times, however many aliases that security has.
 
 An index that is too large to broadcast is not joined to the quotes but to their distinct *spellings*, the combinations
-of identifiers that they use. Each quote is then shuffled once, to meet what its spelling resolves to.
+of identifiers that they use. Each quote is then shuffled once, to meet what its spelling resolves to. Keys and
+spellings that lead nowhere are mostly sieved out before their shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import TICKER_PARTS
-from quotelens.operators.joins import Salting, salted_join
+from quotelens.operators.joins import Salting, salted_join, sieved
 from quotelens.session import broadcast_bytes, materialize, spread
 
 IDENTIFIERS = ("cusip", "isin", *TICKER_PARTS)
@@ -84,8 +85,10 @@ class Spellings:
         groups = materialize(groups.agg(F.count("*").alias("key_rows"), F.grouping(ways[0]).alias("listed")))
         self.values = groups.where("listed = 1").select(*listed)
         spellings = groups.where("listed = 0").select(*ways, "key_rows", spelling.alias("spelling"))
+        keys = _combined(spellings.drop("key_rows"))
+        likely = sieved(keys, counts, "match_key")
         self._resolved = (
-            salted_join(_combined(spellings.drop("key_rows")), counts, ["match_key"], "inner", spread_by="spelling")
+            salted_join(likely, counts, ["match_key"], "inner", spread_by="spelling", counted_on=keys)
             .groupBy("spelling", "sec_id")
             .agg(F.min("way").alias("way"), F.expr("sum(sign * alias_rows) AS copies"))
         )
@@ -111,8 +114,8 @@ class Spellings:
 
         The merge and the join share one shuffle and one sort.
         """
-        keys = self._salting.keys
-        merged = spread(self._salting.rows, *keys).groupBy(*keys, *alike).agg(F.count("*").alias("_quotes"), *totals)
+        keys, quotes = self._salting.keys, sieved(self._salting.rows, self._stored, "spelling")
+        merged = spread(quotes, *keys).groupBy(*keys, *alike).agg(F.count("*").alias("_quotes"), *totals)
         hits = self._resolve(merged, self._stored, "inner")
         return hits.withColumn("copies", F.expr("copies * _quotes")).drop("_quotes")
 

@@ -103,3 +103,19 @@ def assert_matches_sql(frame, data_dir, name):
 def values(frame, *columns):
     """The sorted tuples of some columns, or of all; nulls sort last."""
     return sorted(map(tuple, frame.select(*(columns or frame.columns)).collect()), key=_sort_key)
+
+
+def shuffled_rows(frame):
+    """Run a DataFrame, and list the column names and the number of rows of each of its shuffles."""
+
+    def shuffles(step):
+        if step.nodeName() == "Exchange":
+            names = [step.output().apply(at).name() for at in range(step.output().size())]
+            yield names, step.metrics().apply("shuffleRecordsWritten").value()
+        if step.nodeName().endswith("QueryStage"):
+            yield from shuffles(step.plan())
+        for at in range(step.children().size()):
+            yield from shuffles(step.children().apply(at))
+
+    frame.collect()
+    return list(shuffles(frame._jdf.queryExecution().executedPlan().executedPlan()))
