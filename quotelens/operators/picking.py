@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import map_values
-from quotelens.operators.joins import broadcast_if_small
+from quotelens.operators.joins import broadcast_if_small, sieved
 from quotelens.operators.matching import AliasIndex
 from quotelens.operators.ordering import running_totals
 from quotelens.session import materialize, rows_per_task, spread
@@ -161,3 +161,23 @@ def daily_picks(
         levels = spread(levels, *keys)
     judge = _judge_in_windows if few_prices else _judge_by_size
     return first_quote(judge(merge_levels(levels, keys), keys), keys)
+
+
+def detailed_picks(
+    eligible: DataFrame,
+    index: AliasIndex,
+    rules: ColorRules,
+    details: Sequence[str],
+    keys: Sequence[str] = SECURITY_DAY,
+) -> DataFrame:
+    """``daily_picks`` for a caller that reads many ``details`` of the chosen quotes.
+
+    Where every quote has to be shuffled, it travels without them, and one more scan fetches them for the picks alone.
+    A quote is known by its time and id; copies of it count once in that scan.
+    """
+    if index.is_broadcast:
+        return daily_picks(eligible, index, rules, details, keys)
+    picks = materialize(daily_picks(eligible, index, rules, keys=keys))
+    quotes = spread(sieved(eligible, picks, "quote_id").withColumn("_quote", _arrival(())), "_quote")
+    fetched = quotes.groupBy("_quote").agg(F.min(F.struct(*details)).alias("_details"))
+    return picks.withColumn("_quote", _arrival(())).join(fetched, "_quote").select(*picks.columns, "_details.*")

@@ -14,7 +14,7 @@ from quotelens.operators import aliases, color, pricing, universe
 from quotelens.operators.attributes import AttributeField, read_fields
 from quotelens.operators.layout import SheetField, read_layout
 from quotelens.operators.matching import AliasIndex
-from quotelens.operators.picking import daily_picks
+from quotelens.operators.picking import daily_picks, detailed_picks
 from quotelens.operators.quotes import eligible_quotes, lookback
 from quotelens.operators.rates import with_index_rate
 from quotelens.plans.closure import StoredClosure
@@ -120,6 +120,10 @@ class Desk:
         """The chosen quote of each security and day, with its ``carry`` columns."""
         return daily_picks(self.eligible, self.alias_index, self.settings.color, carry)
 
+    def detailed_picks(self, *details: str) -> DataFrame:
+        """``picks`` for a caller that reads many columns of the chosen quotes."""
+        return detailed_picks(self.eligible, self.alias_index, self.settings.color, details)
+
     def accepted(self, eligible: DataFrame) -> DataFrame:
         """The color records that some usable quotes give when no others are seen."""
         rules = self.settings.color

@@ -92,7 +92,8 @@ def enriched_color(spark: SparkSession, data_dir: str, settings: Settings = STAN
     levels = ["spread_bid", "spread_ask", "benchmark_index", "wal", "price_level"]
     source = ["contributor", "quote_owner", "confidence"]
     names = ["quote_id", "message_id", "cusip", "isin", "ticker"]
-    picks = enrich(desk.picks("message_id", "bias", *IDENTIFIERS, *levels, *source), desk.ratings, desk.currencies)
+    picks = desk.detailed_picks("message_id", "bias", *IDENTIFIERS, *levels, *source)
+    picks = enrich(picks, desk.ratings, desk.currencies)
     return picks.select(*SECURITY_DAY, "orig_best_rating", "currency", *names, "bias", "price", *levels, *source)
 
 

@@ -3,8 +3,8 @@
 import pytest
 
 from quotelens.operators import joins
-from quotelens.queries import market
-from quotelens.session import BROADCAST_BYTES
+from quotelens.queries import color, market
+from quotelens.session import BROADCAST_BYTES, materialize
 from tests.support import assert_matches_sql, shuffled_rows, spark_settings, values
 from tests.tables import at, attribute, day, desk_price, quote, security, write_tables
 
@@ -43,3 +43,21 @@ def test_most_quotes_thstepname_no_security_are_never_shuffled(spark, data_dir):
     runs = market.stale_mark_runs(spark, data_dir)
     assert 200 <= max(rows for _, rows in shuffled_rows(runs)) < 300
     assert_matches_sql(runs, data_dir, "stale_mark_runs")
+
+
+def assert_only_picks_are_shuffled(frame):
+    assert len(NAMES) <= max(rows for _, rows in shuffled_rows(frame)) < 3 * len(NAMES)
+
+
+def test_enriched_color_shuffles_the_details_of_few_quotes_but_the_picks(spark, data_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr("quotelens.operators.color.materialize", lambda rows: stored.append(rows) or materialize(rows))
+    assert_matches_sql(color.enriched_color(spark, data_dir), data_dir, "enriched_color")
+    assert_only_picks_are_shuffled(*stored)
+
+
+def test_a_quote_that_comes_twice_is_still_one_pick(spark, make_desk):
+    desk = make_desk(dealer_quotes=[quote(message_id="first"), quote(message_id="second")] * 2)
+    with spark_settings(spark, {BROADCAST_BYTES: "64"}):
+        assert not desk.alias_index.is_broadcast
+        assert values(desk.detailed_picks("message_id", "wal"), "message_id", "wal") == [("first", None)]
