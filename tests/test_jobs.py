@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from quotelens import Catalog, ColorRules, Desk, ModelRules, run_actions
 from quotelens.models.features import NoTrainingRowsError
 from quotelens.models.suggestions import PREDICTIONS
+from quotelens.operators.matching import AliasIndex
 from quotelens.plans.color_job import rebuild_history, run_color, run_intraday, trim_history
 from quotelens.plans.history import HISTORY
 from quotelens.plans.loading import land_quotes
@@ -79,6 +80,19 @@ def test_retrying_an_intraday_run_does_not_count_as_another(make_desk):
     assert values(run_intraday(desk, [at(30, 10)]), "seq", "px") == [(1, 98), (2, 99)]
 
 
+def test_intraday_runs_match_the_quotes_once_and_equal_separate_runs(make_desk, tmp_path, monkeypatch):
+    times = [at(28), at(29, 9), at(29, 15), at(30, 10), at(30, 11), at(30, 12), at(31, 0)]
+    quotes = [quote(90.0 + number, quote_time=time) for number, time in enumerate(times)]
+    tables, cutoffs = make_desk(dealer_quotes=quotes).tables, [at(29, 10), at(30, 10), at(30, 11)]
+    apart, together = (Desk(tables, replace(STANDARD, keep=9, store_dir=str(tmp_path / name))) for name in "ab")
+    expected = [values(run_color(apart, until=until)) for until in (*cutoffs, None)][-1]
+    matched, hits = [], AliasIndex.hits
+    monkeypatch.setattr(AliasIndex, "hits", lambda *given: matched.append(given) or hits(*given))
+    for _ in range(2):
+        assert values(run_intraday(together, cutoffs)) == expected
+    assert len(expected) == 4 and len(matched) == 1
+
+
 def test_a_rebuild_ignores_the_old_history_and_resumes_after_its_last_stored_day(make_desk):
     quotes = [quote(97.0, quote_time=at(25)), quote(98.0, quote_time=at(30, 0)), quote(99.0, bias="BWIC COVER")]
     desk = make_desk(dealer_quotes=quotes, color_history=[stored_color(31, 50.0)])
