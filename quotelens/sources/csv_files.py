@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +14,7 @@ from pyspark.sql import types as T
 from quotelens.functions.dates import check_date_style, format_date, parse_date
 from quotelens.functions.text import blank_to_null, first_label, plain_number
 from quotelens.operators.ordering import number_rows
-from quotelens.session import NO_CHECKSUM_FILES
+from quotelens.session import NO_CHECKSUM_FILES, materialize
 from quotelens.sources.csv_records import FIELD, split_records
 from quotelens.sources.folder import Folder
 
@@ -145,7 +147,14 @@ def export_in_order(rows: DataFrame, path: str, headings: Sequence[str], date_st
     """``export_csv`` for sorted rows. It adds ``record_no``, counted through the files by name, and the ``file``."""
     records = export_csv(rows, path, headings, date_style)
     located = records.selectExpr("*", "_metadata.file_name AS file", "monotonically_increasing_id() AS _line")
-    return number_rows(located, ["file", "_line"], "record_no").select("record_no", *records.columns, "file")
+    # One task reads a whole file, so its lines are numbered without gaps and only need shifting into place.
+    located = materialize(located, in_order=True)
+    files = sorted(located.groupBy("file").agg(F.min("_line").alias("first"), F.count("*").alias("size")).collect())
+    starts = itertools.accumulate((own.size for own in files), initial=1)
+    shifts = [{"file": own.file, "_shift": start - own.first} for own, start in zip(files, starts)]
+    shifts = pa.Table.from_pylist(shifts, pa.schema({"file": pa.string(), "_shift": pa.int64()}))
+    shifted = located.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "file")
+    return shifted.select(F.expr("_line + _shift AS record_no"), *records.columns, "file")
 
 
 def export_history_csv(history: DataFrame, path: str, date_style: str) -> DataFrame:
