@@ -24,7 +24,7 @@ from quotelens.queries import STANDARD, margins
 from quotelens.session import BROADCAST_BYTES, ROWS_PER_TASK, materialize
 from quotelens.sources.catalog import Catalog
 from quotelens.sources.store import Store
-from tests.support import spark_settings, values
+from tests.support import plan_of, spark_settings, values
 
 
 def brute_force_tree(points, labels, weights, depth=math.inf):
@@ -175,6 +175,13 @@ def test_a_row_travels_to_a_few_stations_rather_than_to_a_part_for_each_tree(spa
     assert len(journeys) == 2 and max(journeys) <= 3 * 600
 
 
+def test_the_votes_of_a_large_forest_are_summed_rather_than_gathered(spark, noisy):
+    forest = fit_forest(noisy, trees=8)
+    with spark_settings(spark, {BROADCAST_BYTES: "0"}):
+        travelled = forest.transform(noisy)
+    assert values(travelled) == values(forest.transform(noisy)) and "collect_list" not in plan_of(travelled)
+
+
 def test_tasks_are_sent_a_small_model_in_under_twenty_bytes_a_node(spark, monkeypatch):
     rng, sent, arrow_udf = np.random.default_rng(6), [], F.arrow_udf
     rows = table(spark, rng.normal(size=10_000), wal=rng.normal(size=10_000))
