@@ -17,7 +17,7 @@ from quotelens.models.features import FEATURES, NoTrainingRowsError
 from quotelens.models.kernels import grow_branches
 from quotelens.models.points import bootstrap_points
 from quotelens.models.splits import unit_scale
-from quotelens.models.suggestions import PREDICTIONS, SheetModels
+from quotelens.models.suggestions import PREDICTIONS, Regressors, SheetModels
 from quotelens.models.trees import fit_forest, fit_tree
 from quotelens.plans.suggest_job import SAVED_MODELS, run_fit, run_score
 from quotelens.queries import STANDARD, margins
@@ -182,6 +182,18 @@ def test_the_votes_of_a_large_forest_are_summed_rather_than_gathered(spark, nois
     assert values(travelled) == values(forest.transform(noisy)) and "collect_list" not in plan_of(travelled)
 
 
+def test_a_large_model_does_not_repeat_the_scoring_of_the_models_before_it(spark, noisy, monkeypatch):
+    models = Regressors.fit(noisy, replace(STANDARD.models, forest_trees=2, boosted_trees=1))
+    plans, by_travel = [], ensemble.Ensemble._by_travel
+    monkeypatch.setattr(
+        ensemble.Ensemble, "_by_travel", lambda model, rows: plans.append(plan_of(rows)) or by_travel(model, rows)
+    )
+    with spark_settings(spark, {BROADCAST_BYTES: "0"}):
+        travelled = values(models.transform(noisy))
+    assert travelled == values(models.transform(noisy))
+    assert len(plans) == 2 and not any("Join" in plan or "Exchange" in plan for plan in plans)
+
+
 def test_tasks_are_sent_a_small_model_in_under_twenty_bytes_a_node(spark, monkeypatch):
     rng, sent, arrow_udf = np.random.default_rng(6), [], F.arrow_udf
     rows = table(spark, rng.normal(size=10_000), wal=rng.normal(size=10_000))
