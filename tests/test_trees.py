@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -203,6 +204,13 @@ def test_tasks_are_sent_a_small_model_in_under_twenty_bytes_a_node(spark, monkey
     assert len(cloudpickle.dumps(sent[0])) < 20 * model.nodes.count()
 
 
+def test_unpacking_a_model_takes_under_forty_bytes_a_node():
+    node = np.arange(2**18 - 1)
+    splits = {"feature": np.where(node < len(node) // 2, 0, -1), "value": node / 2}
+    nodes = pa.table({"node": node, **splits, "left": 2 * node + 1, "right": 2 * node + 2})
+    assert peak_bytes(ensemble._Nodes, nodes) < 40 * len(nodes)
+
+
 def test_trees_of_one_row_or_one_label_are_single_leaves(spark):
     for rows in (table(spark, [7.0]), table(spark, [7.0] * 40, wal=np.arange(40.0))):
         for model in (fit_tree(rows), fit_forest(rows, trees=5)):
