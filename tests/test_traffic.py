@@ -2,8 +2,10 @@
 
 import pytest
 
+from quotelens import Desk
 from quotelens.operators import joins
-from quotelens.queries import color, market
+from quotelens.plans.color_job import color_of_runs
+from quotelens.queries import STANDARD, color, market
 from quotelens.session import BROADCAST_BYTES, materialize
 from tests.support import assert_matches_sql, shuffled_rows, spark_settings, values
 from tests.tables import at, attribute, day, desk_price, quote, security, write_tables
@@ -61,3 +63,10 @@ def test_a_quote_that_comes_twice_is_still_one_pick(spark, make_desk):
     with spark_settings(spark, {BROADCAST_BYTES: "64"}):
         assert not desk.alias_index.is_broadcast
         assert values(desk.detailed_picks("message_id", "wal"), "message_id", "wal") == [("first", None)]
+
+
+def test_a_rebuild_does_not_shuffle_a_pick_once_for_each_run_that_sees_it(spark, data_dir):
+    found = color_of_runs(Desk.open(spark, data_dir, STANDARD), [day(number) for number in range(22, 29)])
+    assert max(rows for names, rows in shuffled_rows(found) if "sec_id" in names) == 2 * len(NAMES)
+    expected = sorted((name, day(number), f"{name}-2") for name in NAMES for number in range(23, 28))
+    assert values(found, "sec_id", "run_date", "message_id") == expected
