@@ -1,6 +1,7 @@
 """The tree models: against brute force where they are determined, and by their laws and held-out error elsewhere."""
 
 import math
+import tracemalloc
 import zlib
 from dataclasses import replace
 
@@ -74,6 +75,15 @@ def grow_branch(points, labels, weights, rows, draw=1):
     return list(map(predict, rows.T))
 
 
+def peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def tree_predictions(training, rows):
     return fit_tree(training).transform(rows).select("sheet_row", "prediction")
 
@@ -121,6 +131,12 @@ def test_a_branch_grows_to_any_depth():
     assert list(grow_branch(points, labels, np.ones(600, int), points)) == list(labels)
 
 
+def test_growing_a_branch_takes_a_few_times_the_memory_of_its_points():
+    rng = np.random.default_rng(7)
+    points, labels, ones = rng.normal(size=(8, 20_000)), rng.integers(0, 1000, 20_000), np.ones(20_000, int)
+    assert peak_bytes(grow_branches, points, 0 * ones, 1.0 * labels, ones, labels, ones[:1]) < 7 * points.nbytes
+
+
 def test_trees_and_forests_are_the_same_wherever_their_trunks_end(spark, noisy):
     # The mirrored feature makes every split on it tie, and the rounded labels make more ties.
     rows = noisy.withColumns({"mvocm": -F.col("wal"), "new_dm": F.round("new_dm", -1) + 0.1})
