@@ -130,6 +130,10 @@ class Desk:
         picks = daily_picks(eligible, self.alias_index, rules, color.RECORD_INPUTS)
         return color.accepted_color(picks, self.traits, rules)
 
+    def color_records(self) -> DataFrame:
+        """The ``accepted`` records of all usable quotes, for a caller that reads all their columns."""
+        return color.accepted_color(self.detailed_picks(*color.RECORD_INPUTS), self.traits, self.settings.color)
+
     def market_color(self, until: datetime | None = None) -> DataFrame:
         """Each security's best color of the run's lookback, as far as it was quoted by ``until``."""
         period = (self.settings.as_of, self.settings.lag_days)

@@ -100,7 +100,7 @@ def enriched_color(spark: SparkSession, data_dir: str, settings: Settings = STAN
 def accepted_color(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The daily picks as ranked color records, without other currencies and wholly implausible securities."""
     desk = Desk.open(spark, data_dir, settings)
-    return desk.accepted(desk.eligible)
+    return desk.color_records()
 
 
 def market_color(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:

@@ -70,3 +70,9 @@ def test_a_rebuild_does_not_shuffle_a_pick_once_for_each_run_that_sees_it(spark,
     assert max(rows for names, rows in shuffled_rows(found) if "sec_id" in names) == 2 * len(NAMES)
     expected = sorted((name, day(number), f"{name}-2") for name in NAMES for number in range(23, 28))
     assert values(found, "sec_id", "run_date", "message_id") == expected
+
+
+def test_accepted_color_shuffles_the_details_of_few_quotes_but_the_picks(spark, data_dir):
+    records = color.accepted_color(spark, data_dir)
+    assert_only_picks_are_shuffled(records)
+    assert_matches_sql(records, data_dir, "accepted_color")
