@@ -99,11 +99,14 @@ def closing_marks(prices: DataFrame, approved: DataFrame, close: str = "EOD", mi
     batch, bid = F.col("batch"), F.col("price_bid")
     by_day = Window.partitionBy("sec_id").orderBy("market_date")
     previous_mark = F.lag("mark").over(by_day)
+    # Joining on sec_id alone lets the join, the merge of id types and the window share one shuffle.
+    id_types = approved.groupBy("sec_id").agg(F.collect_set("sec_id_type").alias("id_types"))
     return (
         prices.groupBy(*SECURITY_KEY, "market_date")
         .agg(F.max(F.when(batch == close, bid)).alias("mark"), F.max(F.when(batch == midday, bid)).alias("midday"))
-        .join(approved, SECURITY_KEY, "left_semi")
         .repartition("sec_id")
+        .join(id_types, "sec_id")
+        .where("array_contains(id_types, sec_id_type)")
         .groupBy("sec_id", "market_date")
         .agg(F.max("mark").alias("mark"), F.max("midday").alias("midday"))
         .where(F.col("mark").isNotNull())

@@ -76,3 +76,9 @@ def test_accepted_color_shuffles_the_details_of_few_quotes_but_the_picks(spark,
     records = color.accepted_color(spark, data_dir)
     assert_only_picks_are_shuffled(records)
     assert_matches_sql(records, data_dir, "accepted_color")
+
+
+def test_closing_marks_shuffle_the_prices_twice(spark, data_dir):
+    marks = market.mark_moves(spark, data_dir)
+    assert sum("market_date" in names for names, _ in shuffled_rows(marks)) == 2
+    assert_matches_sql(marks, data_dir, "mark_moves")
