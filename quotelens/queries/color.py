@@ -82,7 +82,7 @@ def daily_color(spark: SparkSession, data_dir: str, settings: Settings = STANDAR
     """The most trustworthy quote of each security and day."""
     desk = Desk.open(spark, data_dir, settings)
     source = ["message_id", "contributor", "confidence", "bias"]
-    picks = desk.picks(*source, "price_bid", "price_ask")
+    picks = desk.detailed_picks(*source, "price_bid", "price_ask")
     return picks.select(*SECURITY_DAY, "quote_id", *source, "price", "price_bid", "price_ask", "quote_time")
 
 

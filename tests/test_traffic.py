@@ -82,3 +82,9 @@ def test_closing_marks_shuffle_the_prices_twice(spark, data_dir):
     marks = market.mark_moves(spark, data_dir)
     assert sum("market_date" in names for names, _ in shuffled_rows(marks)) == 2
     assert_matches_sql(marks, data_dir, "mark_moves")
+
+
+def test_daily_color_shuffles_the_details_of_few_quotes_but_the_picks(spark, data_dir):
+    picks = color.daily_color(spark, data_dir)
+    assert_only_picks_are_shuffled(picks)
+    assert_matches_sql(picks, data_dir, "daily_color")
