@@ -3,12 +3,12 @@
 import pytest
 
 from quotelens import Desk
-from quotelens.operators import joins
+from quotelens.operators import history, joins
 from quotelens.plans.color_job import color_of_runs
 from quotelens.queries import STANDARD, color, market
-from quotelens.session import BROADCAST_BYTES, materialize
+from quotelens.session import BROADCAST_BYTES, ROWS_PER_TASK, materialize
 from tests.support import assert_matches_sql, shuffled_rows, spark_settings, values
-from tests.tables import at, attribute, day, desk_price, quote, security, write_tables
+from tests.tables import at, attribute, day, desk_price, frame, quote, security, stored_color, write_tables
 
 NAMES = [f"S{number}" for number in range(40)]
 
@@ -47,8 +47,8 @@ def test_most_quotes_thstepname_no_security_are_never_shuffled(spark, data_dir):
     assert_matches_sql(runs, data_dir, "stale_mark_runs")
 
 
-def assert_only_picks_are_shuffled(frame):
-    assert len(NAMES) <= max(rows for _, rows in shuffled_rows(frame)) < 3 * len(NAMES)
+def assert_only_picks_are_shuffled(result):
+    assert len(NAMES) <= max(rows for _, rows in shuffled_rows(result)) < 3 * len(NAMES)
 
 
 def test_enriched_color_shuffles_the_details_of_few_quotes_but_the_picks(spark, data_dir, monkeypatch):
@@ -88,3 +88,13 @@ def test_daily_color_shuffles_the_details_of_few_quotes_but_the_picks(spark, dat
     picks = color.daily_color(spark, data_dir)
     assert_only_picks_are_shuffled(picks)
     assert_matches_sql(picks, data_dir, "daily_color")
+
+
+def test_a_history_is_shuffled_once_in_a_merge_unless_a_security_overfills_a_task(spark):
+    rows = [stored_color(number) for number in (27, 20, 29, 22, 28, 21, 23)] + [stored_color(29, sec_id=None)]
+    old, new = frame(spark, "color_history", rows), frame(spark, "color_history", [stored_color(30)]).drop("row_no")
+    with spark_settings(spark, {ROWS_PER_TASK: "4"}):
+        cut = history.mergeable(old, 3)
+    merged = history.merge_color(history.mergeable(old, 3), new, 3, 3)
+    assert cut.count() == 4 and len(shuffled_rows(merged)) == 1
+    assert values(merged) == values(history.merge_color(cut, new, 3, 3))
