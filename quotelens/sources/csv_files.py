@@ -73,6 +73,11 @@ def parse_history(lines: DataFrame) -> DataFrame:
     fields = lines.where((line != "") & ~line.rlike(_HEADER_LINE)).withColumn(
         "fields", F.when(line.rlike(_WELL_FORMED), F.from_csv(line, _HISTORY_SCHEMA, _DIALECT))
     )
+    return _with_values(fields)
+
+
+def _with_values(records: DataFrame) -> DataFrame:
+    """Replace the struct ``fields``, which is null for a malformed record, by the ``problem`` and the typed values."""
     text = {name: blank_to_null(F.col("fields")[name]) for name in HISTORY_HEADER}
 
     def day(name: str) -> Column:
@@ -97,16 +102,21 @@ def parse_history(lines: DataFrame) -> DataFrame:
         "DATE": text["Date2"].isNotNull() & values["run_date"].isNull(),
         "PRICE": ~text["Px"].rlike(_PRICE),
     }
-    sound = F.col("problem").isNull()
-    return fields.withColumn("problem", first_label(problems)).select(
-        *lines.columns, "problem", *(F.when(sound, value).alias(name) for name, value in values.items())
+    sound, kept = F.col("problem").isNull(), records.drop("fields").columns
+    return records.withColumn("problem", first_label(problems)).select(
+        *kept, "problem", *(F.when(sound, value).alias(name) for name, value in values.items())
     )
 
 
 def reparse(records: DataFrame, date_style: str) -> DataFrame:
-    """``parse_history`` for the records that ``export_history_csv`` returns, which keep their record_no and file."""
-    line = F.to_csv(F.struct(*records.drop("record_no", "file").columns), _DIALECT).alias("line_text")
-    return parse_history(records.select("record_no", "file", F.lit(date_style).alias("date_style"), line))
+    """``parse_history`` for the records that ``export_history_csv`` returns, which keep their record_no and file.
+
+    They were read from the files and are already split, so only their fields' values remain to be read.
+    """
+    names = zip(records.drop("record_no", "file").columns, HISTORY_HEADER, strict=True)
+    fields = F.struct(*(F.col(name).cast("string").alias(heading) for name, heading in names)).alias("fields")
+    split = records.select("record_no", "file", F.lit(date_style).alias("date_style"), fields)
+    return _with_values(split.where(~F.col("fields")[HISTORY_HEADER[0]].eqNullSafe(HISTORY_HEADER[0])))
 
 
 def as_history(parsed: DataFrame, order: Sequence[Column | str] = ("position",)) -> DataFrame:

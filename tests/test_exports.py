@@ -2,8 +2,10 @@
 
 import pytest
 
+from quotelens.operators.edits import VALUES
 from quotelens.sources import csv_files
-from tests.support import spark_settings, values
+from tests.support import plan_of, spark_settings, values
+from tests.tables import frame, stored_color
 
 
 @pytest.mark.parametrize("size", [0, 500])
@@ -14,3 +16,15 @@ def test_records_are_numbered_through_their_files_without_another_sort(spark, tm
         records = csv_files.export_in_order(rows, str(tmp_path / "export"), rows.columns)
     assert records.columns == ["record_no", "id", "note", "file"]
     assert values(records, "record_no", "id") == [(number + 1, number) for number in range(size)]
+
+
+@pytest.mark.parametrize("style", ["US", "EU"])
+def test_an_export_is_logged_as_an_import_reads_it_without_being_split_again(spark, tmp_path, style):
+    texts = ['a, "b"', '""', "c\nd", "e\r\nf", "g\rh", " i ", "j\\", "#k", "\N{EURO SIGN}", "MESSAGE_ID", None]
+    rows = [stored_color(13, message_id=text, comment_text=text) for text in texts]
+    rows += [stored_color(None, px, bias_rank=None) for px in (None, 1e-9, -1e22, float("inf"))]
+    path = str(tmp_path / "export")
+    logged = csv_files.reparse(csv_files.export_history_csv(frame(spark, "color_history", rows), path, style), style)
+    imported = csv_files.parse_history(csv_files.read_records(spark, path, style))
+    assert values(logged, "problem", *VALUES) == values(imported, "problem", *VALUES)
+    assert logged.count() == len(rows) - 1 and "from_csv" not in plan_of(logged)
