@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotelens.functions.text import split_ticker
 from quotelens.operators.graph import reachable
 from quotelens.operators.joins import balanced_join, salted_join
+from quotelens.session import materialize
 
 
 def mapping_edges(mappings: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def security_aliases(universe: DataFrame, closure: DataFrame, bond_info: DataFra
     """
     tokens = tickers.select("sec_id", *split_ticker(F.col("ticker"))).distinct()
     vendor = bond_info.selectExpr("cusip AS sec_id", "cusip AS vendor_cusip", "isin AS vendor_isin").distinct()
-    joined = balanced_join(with_self_aliases(closure, universe), [vendor, tokens], "sec_id", "left")
+    joined = balanced_join(materialize(with_self_aliases(closure, universe)), [vendor, tokens], "sec_id", "left")
     return backfill_ids(joined).distinct()
 
 

@@ -39,6 +39,16 @@ def _walks(frontier: DataFrame, edges: DataFrame, carried: list[str], hops: int)
     return walks.selectExpr("root", f"inline(array({', '.join(taken)}))").where("hop IS NOT NULL")
 
 
+def _sent_walks(frontier: DataFrame, edges: DataFrame, carried: list[str], hops: int) -> DataFrame:
+    """``_walks`` that are known to be few, over many edges: the walks are sent to the edges, which are only scanned."""
+    steps = []
+    for hop in range(1, hops + 1):
+        taken = edges.join(F.broadcast(frontier.select("root", "node")), "node")
+        steps.append(taken.selectExpr("root", "dst", *carried, f"{hop} AS hop"))
+        frontier = steps[-1].withColumnRenamed("dst", "node")
+    return _union(steps)
+
+
 def reachable(roots: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Breadth-first search from every ``root``: one row (root, node, hops) per node reached, itself at 0 hops.
 
@@ -62,19 +72,21 @@ def reachable(roots: DataFrame, edges: DataFrame, max_hops: int | None = None) -
     def nearest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("root", "node", *carried).agg(F.min("hops").alias("hops"))
 
-    passes, depth = [], 0
+    passes, depth, many_edges = [], 0, edges.count() > rows_per_task(spark)
     while open_rows or not passes:
         # A pass takes as many hops as would fit a task if every node were the widest. Beyond that, keys are counted.
         harmless = sum(open_rows * widest ** (hop + 1) <= rows_per_task(spark) for hop in range(_MAX_HOPS_PER_PASS))
         if harmless:
-            steps = _walks(frontier, edges, carried, harmless)
+            steps = (_sent_walks if many_edges else _walks)(frontier, edges, carried, harmless)
         else:
             steps = balanced_join(frontier, [edges], "node", "inner").selectExpr("root", "dst", *carried, "1 AS hop")
         found = nearest(steps.selectExpr("root", "dst AS node", *carried, f"{depth} + hop AS hops"))
         depth += harmless or 1
         if passes:
-            arrival = F.struct("root", "node", *carried).alias("arrival")
-            found = found.select("*", arrival).join(_union(passes).select(arrival), "arrival", "left_anti")
+            arrival, known = F.struct("root", "node", *carried).alias("arrival"), _union(passes)
+            if many_edges and open_rows <= rows_per_task(spark):
+                known = known.join(F.broadcast(frontier.select("root")), "root", "left_semi")
+            found = found.select("*", arrival).join(known.select(arrival), "arrival", "left_anti")
         passes.append(materialize(found.drop("arrival")))
         frontier = passes[-1].where(f"hops = {depth} AND node <> root").drop(*carried)
         open_rows = frontier.count()

@@ -3,7 +3,7 @@
 import pytest
 
 from quotelens import Desk
-from quotelens.operators import history, joins
+from quotelens.operators import graph, history, joins
 from quotelens.plans.color_job import color_of_runs
 from quotelens.queries import STANDARD, color, market
 from quotelens.session import BROADCAST_BYTES, ROWS_PER_TASK, materialize
@@ -98,3 +98,14 @@ def test_a_history_is_shuffled_once_in_a_merge_unless_a_security_overfills_a_tas
     merged = history.merge_color(history.mergeable(old, 3), new, 3, 3)
     assert cut.count() == 4 and len(shuffled_rows(merged)) == 1
     assert values(merged) == values(history.merge_color(cut, new, 3, 3))
+
+
+def test_a_search_with_few_open_walks_shuffles_neither_all_edges_nor_all_it_has_found(spark, monkeypatch):
+    ring = [(f"n{number}", f"n{(number + 1) % 9}") for number in range(9)]
+    edges = spark.createDataFrame(ring + [(f"r{number}", "end") for number in range(200)], "src string, dst string")
+    roots, stored = edges.where("src = 'n0' OR dst = 'end'").selectExpr("src AS root"), []
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    with spark_settings(spark, {ROWS_PER_TASK: "50"}):
+        reached = graph.reachable(roots, edges)
+    assert values(reached.where("root = 'n0'"), "node", "hops") == [(f"n{number}", number) for number in range(9)]
+    assert reached.count() == 409 and max(rows for found in stored[2:] for _, rows in shuffled_rows(found)) < 10
