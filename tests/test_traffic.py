@@ -102,8 +102,8 @@ def test_a_history_is_shuffled_once_in_a_merge_unless_a_security_overfills_a_tas
 
 def test_a_search_with_few_open_walks_shuffles_neither_all_edges_nor_all_it_has_found(spark, monkeypatch):
     ring = [(f"n{number}", f"n{(number + 1) % 9}") for number in range(9)]
-    edges = spark.createDataFrame(ring + [(f"r{number}", "end") for number in range(200)], "src string, dst string")
-    roots, stored = edges.where("src = 'n0' OR dst = 'end'").selectExpr("src AS root"), []
+    edges = spark.createDataFrame(ring + [(f"r{number}", None) for number in range(200)], "src string, dst string")
+    roots, stored = edges.where("src = 'n0' OR dst IS NULL").selectExpr("src AS root"), []
     monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or materialize(rows))
     with spark_settings(spark, {ROWS_PER_TASK: "50"}):
         reached = graph.reachable(roots, edges)
