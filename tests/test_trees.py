@@ -4,6 +4,7 @@ import math
 import tracemalloc
 import zlib
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,10 +18,10 @@ from quotelens.models.boosting import AdaBoostRegressor
 from quotelens.models.evaluation import holdout_comparison
 from quotelens.models.features import FEATURES, NoTrainingRowsError
 from quotelens.models.kernels import grow_branches
-from quotelens.models.points import bootstrap_points
+from quotelens.models.points import _partial_points, _whole_points, as_lists, bootstrap_points
 from quotelens.models.splits import unit_scale
 from quotelens.models.suggestions import PREDICTIONS, Regressors, SheetModels
-from quotelens.models.trees import fit_forest, fit_tree
+from quotelens.models.trees import _deal, _entries, fit_forest, fit_tree
 from quotelens.plans.suggest_job import SAVED_MODELS, run_fit, run_score
 from quotelens.queries import STANDARD, margins
 from quotelens.session import BROADCAST_BYTES, ROWS_PER_TASK, materialize
@@ -84,6 +85,22 @@ def peak_bytes(function, *arguments):
         tracemalloc.stop()
 
 
+def task_bytes(batches):
+    """The peak memory of a task that hands each batch on as soon as it is made."""
+    return peak_bytes(sum, map(len, batches))
+
+
+def list_batch(**matrices):
+    return pa.record_batch({name: as_lists(matrix) for name, matrix in matrices.items()})
+
+
+def forest_batch(nodes):
+    """As many points as Spark puts into a batch, scattered over some nodes in each of 50 trees."""
+    rng, shape = np.random.default_rng(8), (10_000, 50)
+    x, labels = rng.random((10_000, len(FEATURES))), rng.normal(size=shape)
+    return list_batch(x=x, weights=np.ones(shape, int), labels=labels, nodes=rng.integers(0, nodes, shape))
+
+
 def tree_predictions(training, rows):
     return fit_tree(training).transform(rows).select("sheet_row", "prediction")
 
@@ -174,6 +191,40 @@ def test_a_forest_stores_each_point_once(noisy):
     assert len(drawn) == 30 and drawn.mean() == pytest.approx(weight, rel=0.03) and drawn.std() > 10
 
 
+def test_a_forest_s_points_are_merged_exactly_in_little_memory():
+    # Half of the rows share one point, whose run is then longer than a block. The hash draws every row once.
+    rng, x = np.random.default_rng(9), np.maximum(np.arange(10_000.0) - 4_999, 0).repeat(8).reshape(-1, 8)
+    rows = list_batch(x=x, hashes=np.full((10_000, 50), -(2**63)))
+    labels = rng.integers(100, 900, 10_000).astype(float)
+    rows = rows.append_column("label", pa.array(labels)).append_column("weight", pa.array(np.ones(10_000, int)))
+    merged = pa.concat_batches(list(_partial_points([rows])))
+    twice = merged.take(np.arange(len(merged)).repeat(2))
+    points = pa.concat_batches(list(_whole_points([twice]))).to_pydict()
+
+    assert len(merged) == 5_001 and points["x"] == x[4_999:].tolist()
+    assert points["weights"] == [[10_000] * 50] + [[2] * 50] * 5_000
+    assert points["labels"] == [[label] * 50 for label in (labels[:5_000].mean(), *labels[5_000:])]
+    assert task_bytes(_partial_points([rows])) < 32e6
+    assert task_bytes(_whole_points([twice])) < 8e6
+
+
+def test_a_search_holds_the_histograms_of_its_nodes_only_once():
+    nodes = split_search.MAX_NODES
+    grid = split_search._Grid(nodes, np.tile(np.arange(1, 256) / 256, (len(FEATURES), 1)))
+    read = partial(_entries, wanted=np.arange(nodes), scale=1.0)
+    search = partial(split_search._histogram, [forest_batch(nodes)], read, grid, np.zeros(nodes))
+    cells = pa.concat_batches(list(search())).to_pandas()
+    assert cells.cell.is_unique and cells["count"].sum() == 10_000 * 50 * len(FEATURES)
+    assert task_bytes(search()) < 70 * math.prod(grid.shape)
+
+
+def test_points_are_dealt_to_their_branches_in_less_memory_than_a_batch_takes():
+    batch, addresses = forest_batch(100), np.arange(100) << ensemble.PLACE_BITS
+    deal = partial(_deal, [batch], iter, addresses, len(addresses))
+    assert sum(len(dealt["nodes"].flatten()) for dealt in deal()) == 10_000 * 50
+    assert task_bytes(deal()) < batch.nbytes
+
+
 def test_rows_that_travel_through_the_node_table_get_the_same_predictions(spark, noisy):
     with spark_settings(spark, {ROWS_PER_TASK: "40"}):
         forest = fit_forest(noisy.where("sheet_row < 50"), trees=6)
@@ -227,6 +278,31 @@ def test_unpacking_a_model_takes_under_forty_bytes_a_node():
     assert peak_bytes(ensemble._Nodes, nodes) < 40 * len(nodes)
 
 
+def test_a_station_is_built_without_unpacking_its_whole_node_table(monkeypatch):
+    node, held, locate = np.arange(2**19 - 1), [], ensemble._Nodes._locate
+    splits = {"feature": np.where(node < len(node) // 2, 0, -1), "value": node / 2}
+    nodes = pa.table({"node": node, **splits, "left": 2 * node + 1, "right": 2 * node + 2})
+    traveller = {"sheet_row": [1], "x": [[1e9]], "walks": [1], "nodes": [bytes(8)]}
+    packs = pa.Table.from_batches(ensemble._pack_nodes(nodes.to_batches(10_000), width=1))
+    met = pa.concat_tables([packs, pa.table(traveller)], promote_options="default")
+    batches = met.append_column("visit", [["0"] * len(met)]).combine_chunks().to_batches()
+    monkeypatch.setattr(
+        ensemble._Nodes, "_locate", lambda *given: held.append(pa.total_allocated_bytes()) or locate(*given)
+    )
+
+    before = pa.total_allocated_bytes()
+    (walked,) = ensemble._walk_stations(batches, width=1)
+    assert walked["terms"][0].as_py()[:2] == [1, node[-1] / 2]
+    assert max(held) - before < nodes.nbytes / 10
+
+
+@pytest.mark.parametrize("broadcast", ["0", "1000000"], ids=["large models", "small models"])
+def test_scoring_by_all_models_takes_one_python_worker_per_task(spark, noisy, broadcast):
+    models = Regressors.fit(noisy, replace(STANDARD.models, forest_trees=2, boosted_trees=1))
+    with spark_settings(spark, {BROADCAST_BYTES: broadcast}):
+        assert plan_of(models.transform(noisy)).count(") ArrowEvalPython") == 1
+
+
 def test_trees_of_one_row_or_one_label_are_single_leaves(spark):
     for rows in (table(spark, [7.0]), table(spark, [7.0] * 40, wal=np.arange(40.0))):
         for model in (fit_tree(rows), fit_forest(rows, trees=5)):
